@@ -1,0 +1,21 @@
+"""Walks the declared tables so that each is handled after the tables it links to."""
+
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import TypeVar
+
+from pyspark.sql import SparkSession
+
+from duecard.parallel import run_together
+from duecard.schema import Table, generations
+
+Result = TypeVar("Result")
+
+
+def parents_first(spark: SparkSession, step: Callable[[Table, Mapping[str, Result]], Result]) -> dict[str, Result]:
+    """Call `step` with each table and the results for its parents. Unrelated tables go side by side."""
+    results: dict[str, Result] = {}
+    for tables in generations():
+        finished = run_together(spark, *(partial(step, table, results) for table in tables))
+        results.update(zip((table.name for table in tables), finished))
+    return results
