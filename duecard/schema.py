@@ -151,6 +151,12 @@ STORED_SCHEMAS = {
     **{table.name: table.ddl for table in _DECLARED if table.name not in CATALOG_KINDS},
 }
 
+# The generated key of each stored table that has one.
+STORED_KEYS = {
+    "catalog_names": "name_id",
+    **{table.name: table.key[0] for table in NUMBERED_TABLES if table.name not in CATALOG_KINDS},
+}
+
 INPUT_SCHEMAS = {
     "desk_requests": (
         "seq bigint, requested_at timestamp_ntz, kind string, request_date date, due_date date, "

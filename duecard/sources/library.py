@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from duecard.schema import CATALOG_KINDS, SCHEMAS, STORED_SCHEMAS, TABLES
+from duecard.schema import CATALOG_KINDS, SCHEMAS, STORED_KEYS, STORED_SCHEMAS, TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -60,7 +60,7 @@ class Library:
         """The largest key of each of these stored tables, or 0. New rows are numbered on from there."""
         if not names:
             return {}
-        keys = (self.table(name).select(F.lit(name).alias("name"), self.table(name)[0].alias("id")) for name in names)
+        keys = (self.table(name).selectExpr(f"'{name}' AS name", f"{STORED_KEYS[name]} AS id") for name in names)
         largest = reduce(DataFrame.union, keys).groupBy("name").max("id").collect()
         return dict.fromkeys(names, 0) | dict(largest)
 

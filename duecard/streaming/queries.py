@@ -57,7 +57,7 @@ def stream_overdue_loans(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_top_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain each month's ten most borrowed titles from arriving loans."""
-    job = partial(circulation.track_top_titles, library=open_library(spark, folder))
+    job = partial(circulation.track_top_titles, current_library=partial(open_library, spark, folder))
     return circulation.TOP_TITLES.read(replay(job, Warehouse.scratch(spark), _stored(spark, folder, "loans")))
 
 
