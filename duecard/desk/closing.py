@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecard.desk.balances import Balances
+from duecard.desk.balances import balances_of, open_loans_in
 from duecard.desk.decisions import ACCEPTED, CHECKOUT, PAYMENT, RESERVATION, RETURN, Decisions
 from duecard.desk.jobs import unanswered
 from duecard.desk.rules import Desk
@@ -47,7 +47,7 @@ def close_days(
     horizon = closed["horizon"] if closed else library.last_ids("loans", "fines")
 
     with scratch_scope(warehouse.spark):
-        desk = Desk(library, Balances(library), policy, horizon)
+        desk = Desk(library, policy, horizon, balances_of(library))
         decisions = desk.decide(unanswered(snapshot, requests), order=(day, "seq"))
         if not decisions.kinds:
             return snapshot
@@ -70,7 +70,7 @@ def _ledger_rows(desk: Desk, decisions: Decisions) -> DataFrame:
 
 def _opening_balances(desk: Desk) -> list[DataFrame]:
     return [
-        desk.balances.open_loans.selectExpr("1 AS open_loans"),
+        open_loans_in(desk.balances).selectExpr("1 AS open_loans"),
         desk.library.copies.where(F.col("status") == ON_LOAN).selectExpr("1 AS copies_on_loan"),
         desk.library.fines.where(unpaid()).selectExpr("amount AS unpaid_amount"),
     ]

@@ -24,5 +24,5 @@ def phone_key(phone: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The lower-cased runs of letters and digits in a text, in any script."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    """The runs of letters and digits in a text, in any script and without regard to case, so that ß is ss."""
+    return F.regexp_extract_all(F.lower(F.upper(text)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from duecard.desk.effects import mark_copies_loaned
 from duecard.functions.text import folded
 from duecard.loading.inserts import as_stored, assign_ids
-from duecard.loading.quarantine import LOADED, Screening, screen
+from duecard.loading.lines import FIRST_ID, lines_of
+from duecard.loading.quarantine import LOADED, screen
 from duecard.operators.keyed import join_summary, union_all
 from duecard.operators.ordered import in_slices, running, total
 from duecard.schema import NUMBERED_TABLES, STORED_SCHEMAS, TABLES, Table, stored_name
@@ -45,15 +46,16 @@ def merge_branch(warehouse: Warehouse, staged: DataFrame, branch: str) -> Snapsh
         return snapshot
     library = snapshot.library
     with scratch_scope(warehouse.spark):
-        screening = screen(staged)
-        ids = materialize(_match_ids(library, screening))
-        new = {table.name: _new_rows(screening, ids, table) for table in NUMBERED_TABLES}
-        credits = materialize(_match_credits(library, screening, ids))
+        lines = screen(staged)
+        sound = lines.where(F.col("outcome") == LOADED)
+        ids = materialize(_match_ids(library, sound))
+        new = {table.name: _new_rows(sound, ids, table) for table in NUMBERED_TABLES}
+        credits = materialize(_match_credits(library, sound, ids))
         new["book_authors"] = credits.where("action = 'inserted'")
         still_out = new["loans"].join(new["loan_returns"], "loan_id", "left_anti")
         new["copies"] = mark_copies_loaned(_renumbered_copies(library, new["copies"]), still_out)
 
-        rejected = screening.outcomes().where(F.col("outcome") != LOADED).withColumnRenamed("outcome", "action")
+        rejected = lines.where(F.col("outcome") != LOADED).selectExpr("line_id", "table_name", "outcome AS action", "payload")
         log = union_all([ids, credits.select("line_id", "table_name", "action"), rejected])
         changes = {MERGE_LOG: Append(log.withColumn("branch", F.lit(branch)))}
         for stored in STORED_SCHEMAS:
@@ -78,22 +80,19 @@ def _identities(rows_of: Callable[[str], DataFrame], *extra: str) -> DataFrame:
     return union_all(parts)
 
 
-def _match_ids(library: Library, screening: Screening) -> DataFrame:
+def _match_ids(library: Library, sound: DataFrame) -> DataFrame:
     """(line_id, table_name, action, branch_id, library_id) for every sound line with a generated key."""
     same = ["table_name", "identity"]
     stored = _identities(library.table).groupBy(same).agg(F.min("id").alias("stored_id"))
-    offered = _identities(lambda name: screening.loaded(name, "line_id"), "line_id")
+    offered = _identities(lambda name: lines_of(sound, TABLES[name], "line_id"), "line_id")
     # What the dump itself has twice is inserted by its first line and reused by the others.
     firsts = offered.groupBy(same).agg(F.min("line_id").alias("first_line_id")).join(stored, same, "left")
     recognisable = materialize(join_summary(offered, firsts, same, "inner").drop("identity"))
 
     is_new = F.expr("stored_id IS NULL AND line_id = first_line_id")
-    always_new = (
-        screening.loaded(table.name, "line_id", "table_name").selectExpr("line_id", "table_name", f"{table.key[0]} AS id")
-        for table in NUMBERED_TABLES
-        if table.name not in _IDENTIFYING_COLUMNS
-    )
-    inserted = assign_ids(library, union_all([recognisable.where(is_new).select("line_id", "table_name", "id"), *always_new]))
+    always_new = sound.where(~F.col("table_name").isin(*_IDENTIFYING_COLUMNS))
+    always_new = always_new.selectExpr("line_id", "table_name", f"{FIRST_ID} AS id")
+    inserted = assign_ids(library, recognisable.where(is_new).select(always_new.columns).union(always_new))
     reused = recognisable.where(~is_new).join(inserted.selectExpr("line_id AS first_line_id", "new_id"), "first_line_id", "left")
     return inserted.selectExpr("line_id", "table_name", "'inserted' AS action", "id AS branch_id", "new_id AS library_id").union(
         reused.selectExpr("line_id", "table_name", "'reused'", "id", "coalesce(stored_id, new_id)")
@@ -107,16 +106,16 @@ def _relinked(rows: DataFrame, ids: DataFrame, table: Table) -> DataFrame:
     return rows
 
 
-def _new_rows(screening: Screening, ids: DataFrame, table: Table) -> DataFrame:
+def _new_rows(sound: DataFrame, ids: DataFrame, table: Table) -> DataFrame:
     keys = ids.where(f"table_name = '{table.name}' AND action = 'inserted'")
-    rows = _relinked(screening.loaded(table.name, "line_id").drop(*table.key), ids, table)
+    rows = _relinked(lines_of(sound, table, "line_id").drop(*table.key), ids, table)
     return rows.join(keys.selectExpr("line_id", f"library_id AS {table.key[0]}"), "line_id").drop("line_id")
 
 
-def _match_credits(library: Library, screening: Screening, ids: DataFrame) -> DataFrame:
+def _match_credits(library: Library, sound: DataFrame, ids: DataFrame) -> DataFrame:
     """The `book_authors` lines under the library's ids. A pair that is there already is 'reused'."""
     table = TABLES["book_authors"]
-    credits = _relinked(screening.loaded(table.name, "line_id", "table_name"), ids, table)
+    credits = _relinked(lines_of(sound, table, "line_id", "table_name"), ids, table)
     firsts = credits.groupBy(table.key).agg(F.min("line_id").alias("line_id"))
     fresh = firsts.join(library.book_authors, table.key, "left_anti").selectExpr("line_id", "'inserted' AS action")
     return credits.join(fresh, "line_id", "left").fillna({"action": "reused"})

@@ -4,14 +4,12 @@ Unreadable lines are passed over. A line that was delivered twice is reported on
 dropped after parsing, so payloads are never shuffled.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecard.loading.lines import per_table, read_lines
+from duecard.loading.lines import FIRST_ID, key_sql, links_sql, read_lines, unique_value_sql
 from duecard.operators.keyed import join_summary
-from duecard.schema import NUMBERED_TABLES, TABLES, Table
+from duecard.schema import TABLES
 from duecard.sources.scratch import materialize
 
 
@@ -34,45 +32,33 @@ def failed_checks(staged: DataFrame) -> DataFrame:
 
 
 def repeated_keys(staged: DataFrame) -> DataFrame:
-    """One row per primary key that several lines claim. The parts of a composite key are joined by a comma."""
-    return _repeated(staged, "row_key", lambda table: table.key)
+    """One row per primary key that several lines claim."""
+    return _repeated(read_lines(staged), key_sql(), "row_key")
 
 
 def repeated_values(staged: DataFrame) -> DataFrame:
     """One row per value of a unique column that several lines claim."""
-    return _repeated(staged, "shared_value", lambda table: [table.unique] if table.unique else [])
+    lines = read_lines(staged, (table for table in TABLES.values() if table.unique))
+    return _repeated(lines, unique_value_sql(), "shared_value")
 
 
 def broken_links(staged: DataFrame) -> DataFrame:
     """One row per line and link column whose parent is on no readable line, however faulty otherwise."""
+    lines = read_lines(staged).selectExpr("line_id", "table_name", FIRST_ID, f"{links_sql()} AS links")
+    lines = materialize(lines)
+    keys = lines.selectExpr("table_name AS parent", f"{FIRST_ID} AS parent_id").distinct()
+    links = lines.selectExpr("line_id", "table_name", "inline(links)").where("parent_id IS NOT NULL")
+    orphans = join_summary(links, keys, keys.columns, "left_anti")
+    return orphans.selectExpr("line_id", "column_name", "table_name", "parent_id AS missing_id").distinct()
 
-    def mentioned_ids(table: Table) -> str:
-        ids = [(f"'{link.name}'", link.parent, link.name) for link in table.links]
-        if table in NUMBERED_TABLES:
-            ids.append(("string(NULL)", table.name, table.key[0]))
-        structs = (f"struct({link} AS column_name, '{owner}' AS owner, {column} AS id)" for link, owner, column in ids)
-        return f"array({', '.join(structs)})"
 
-    # Keys and links come out of one reading of the payloads. A line's own key has no `column_name`.
-    ids = read_lines(staged).selectExpr("line_id", "table_name", f"inline({per_table(TABLES.values(), mentioned_ids)})")
-    ids = materialize(ids.where("id IS NOT NULL"))
-    keys = ids.where("column_name IS NULL").select("owner", "id").distinct()
-    orphans = join_summary(ids.where("column_name IS NOT NULL"), keys, ["owner", "id"], "left_anti")
-    return orphans.selectExpr("line_id", "column_name", "table_name", "id AS missing_id").distinct()
+def _flagged_columns(staged: DataFrame, flags: str) -> DataFrame:
+    # A plain `explode` would be preceded by a filter that works the flags out a second time.
+    columns = read_lines(staged).selectExpr("line_id", f"explode_outer({flags}) AS column_name", "table_name")
+    return columns.dropna().distinct()
 
 
-def _flagged_columns(staged: DataFrame, flags: str) -> DataFrame:
-    return read_lines(staged).selectExpr("line_id", f"explode({flags}) AS column_name", "table_name").dropna().distinct()
-
-
-def _repeated(staged: DataFrame, name: str, columns_of: Callable[[Table], list[str]]) -> DataFrame:
-    tables = [table for table in TABLES.values() if columns_of(table)]
-    value = per_table(tables, lambda table: " || ',' || ".join(f"string({column})" for column in columns_of(table)))
-    return (
-        read_lines(staged, tables)
-        .selectExpr("table_name", f"{value} AS {name}", "line_id")
-        .dropna()
-        .groupBy("table_name", name)
-        .agg(F.count_distinct("line_id").alias("line_count"), F.min("line_id").alias("first_line_id"))
-        .where("line_count > 1")
-    )
+def _repeated(lines: DataFrame, value_sql: str, name: str) -> DataFrame:
+    claims = lines.selectExpr("table_name", f"{value_sql} AS {name}", "line_id").groupBy("table_name", name)
+    counted = claims.agg(F.count_distinct(name, "line_id").alias("line_count"), F.min("line_id").alias("first_line_id"))
+    return counted.where("line_count > 1")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.functions.parsing import bounded_text_sql
-from duecard.loading.lines import per_table, read_lines
+from duecard.loading.lines import by_table, lines_of, read_lines
 from duecard.operators.keyed import top_per_group
 from duecard.operators.ordered import number_rows
 from duecard.parallel import run_together
-from duecard.schema import CATALOG_KINDS, NUMBERED_TABLES, TABLES, Table, stored_name
+from duecard.schema import CATALOG_KINDS, NUMBERED_TABLES, STORED_KEYS, TABLES, Table, stored_name
 from duecard.sources.library import Library
 from duecard.sources.scratch import materialize, scratch_scope
 from duecard.sources.warehouse import Append, Replace, Snapshot, Upsert, Warehouse
@@ -21,14 +21,15 @@ def assign_ids(library: Library, lines: DataFrame) -> DataFrame:
 
     `lines` has `table_name` and a unique `line_id`. Lines of tables without a generated key drop out.
     """
-    target = F.expr(per_table(NUMBERED_TABLES, lambda table: repr(stored_name(table.name))))
+    targets = {table.name: stored_name(table.name) for table in NUMBERED_TABLES}
+    target = F.expr(by_table({name: repr(target) for name, target in targets.items()}))
     targeted = lines.withColumn("target", target).dropna(subset="target")
     numbered, last_ids = run_together(
         lines.sparkSession,
         lambda: number_rows(targeted, ["line_id"], "new_id", series="target"),
-        lambda: library.last_ids(*dict.fromkeys(stored_name(table.name) for table in NUMBERED_TABLES)),
+        lambda: library.last_ids(*STORED_KEYS),
     )
-    last_id = per_table(NUMBERED_TABLES, lambda table: f"{last_ids[stored_name(table.name)]}L")
+    last_id = by_table({name: f"{last_ids[target]}L" for name, target in targets.items()})
     return numbered.selectExpr(*lines.columns, f"new_id + {last_id} AS new_id")
 
 
@@ -55,7 +56,7 @@ def admissible_rows(library: Library, table: Table, rows: DataFrame, order: str)
     rows = with_defaults(rows, table).selectExpr(order, *fitted).toDF(order, *(field.name for field in given))
     rows = rows.dropna(subset=[field.name for field in given if field.required])
     if table.check:
-        rows = rows.where(table.check.condition)
+        rows = rows.where(table.check.sql())
     for link in table.links:
         rows = rows.join(library.table(link.parent), link.name, "left_semi")
     if unique := [table.unique] if table.unique else table.key if table not in NUMBERED_TABLES else []:
@@ -82,7 +83,7 @@ def upsert_members(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
     """
     snapshot, table = warehouse.latest(), TABLES["members"]
     library = snapshot.library
-    offered = read_lines(staged, [table]).select("line_id", "name", "phone", "email").dropna()
+    offered = lines_of(read_lines(staged, [table]), table, "line_id").drop("member_id").dropna()
     winners = top_per_group(offered, ["email"], [F.desc("line_id")], 1)
     stored = library.members.selectExpr("member_id", "email", "struct(name, phone) AS stored")
     with scratch_scope(warehouse.spark):

@@ -29,7 +29,7 @@ def _violations(library: Library, table: Table) -> Iterator[DataFrame]:
     faults = {f"not_null:{field.name}": f"{field.name} IS NULL" for field in table.fields if field.required}
     faults |= {f"length:{field.name}": f"length({field.name}) > {field.limit}" for field in table.fields if field.limit}
     if table.check:
-        faults[f"check:{table.check.name}"] = f"NOT ({table.check.condition})"
+        faults[f"check:{table.check.name}"] = f"NOT ({table.check.sql()})"
     counts = ", ".join(f"'{name}', count_if({fault})" for name, fault in faults.items())
     yield rows.selectExpr(f"map({counts}) AS counts").selectExpr("explode(counts) AS (constraint_name, violations)")
 

@@ -1,11 +1,13 @@
 """Reads staged lines (line_id, statement_id, table_name, payload) under the declared schemas.
 
-The lines of all tables are read in one pass into one wide frame, with a typed column for every
-declared column name. A column that a line's table does not declare is null.
+The lines of all tables are read in one pass into one frame. Their values share a dozen typed
+columns, the *slots*: a table's first id goes to `bigint_1`, its second date to `date_2`, and so on.
+A column for every declared name would make the generated code too large for the JVM to compile.
+`lines_of` gives one table's lines their own column names back.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,43 +15,52 @@ from pyspark.sql import functions as F
 from duecard.functions.parsing import bounded_text_sql, json_object, typed_sql
 from duecard.schema import TABLES, Field, Table
 
+# The slot of a table's first id, which is its key or the first part of it.
+FIRST_ID = "bigint_1"
 
-def read_lines(staged: DataFrame, tables: Iterable[Table] | None = None) -> DataFrame:
-    """Type and judge each staged line on its own. With `tables`, keep only the lines of those.
 
-    A value that is null, omitted without a default, or does not fit becomes null. Also added:
+def slots(table: Table) -> dict[str, str]:
+    """The slot that holds each column of a table."""
+    types = [field.type.partition("(")[0] for field in table.fields]
+    return {name: f"{types[n]}_{types[: n + 1].count(types[n])}" for n, name in enumerate(table.columns)}
+
+
+def read_lines(staged: DataFrame, only: Iterable[Table] = ()) -> DataFrame:
+    """Type and judge each staged line on its own. Given `only` some tables, keep just their lines.
+
+    A value that is null, omitted without a default, or does not fit leaves its slot null. Also added:
 
     * `fields`: the payload as a map, or null if the line is unreadable.
-    * `misfits`, `missing`: the names of the columns with such a value, among nulls.
+    * `misfits`, `missing`: the columns with a value that does not fit, and the required ones without a value.
     * `failed_check`: the name of the check that the line breaks, if any.
     * `fault`: the first of 'unreadable', 'bad_value', 'null_value' and 'check_failed' that applies, if any.
     """
-    if tables is None:
-        tables = TABLES.values()
-    else:
-        tables = list(tables)
-        staged = staged.where(_is_in(table.name for table in tables))
-    declared: dict[str, dict[str, Field]] = defaultdict(dict)
+    only = list(only)
+    tables = only or TABLES.values()
+    is_declared = F.col("table_name").isin([table.name for table in tables])
+    occupants: dict[str, dict[str, Field]] = defaultdict(dict)
     for table in tables:
-        for field in table.fields:
-            declared[field.name][table.name] = field
-
-    readable = F.when(F.expr(_is_in(TABLES)), json_object(F.col("payload")))
-    # Filters cannot be pushed through `explode`, where each would parse the payload again.
-    parsed = staged.select("*", F.explode(F.array(readable)).alias("fields"))
-    texts = parsed.selectExpr(
-        "*", *(f"if({_is_in(fields)}, fields['{name}'], NULL) AS _{name}" for name, fields in declared.items())
+        for field, slot in zip(table.fields, slots(table).values()):
+            occupants[slot][table.name] = field
+
+    # Filters cannot be pushed through `explode`, where each of them would parse the payload again.
+    fields = F.explode(F.array(F.when(is_declared, json_object(F.col("payload")))))
+    parsed = (staged.where(is_declared) if only else staged).withColumn("fields", fields)
+    typed = (
+        parsed.withColumn("table_number", F.expr(by_table({name: number for number, name in enumerate(TABLES)})))
+        .selectExpr("*", *(f"{_declared(fields, 'name')} AS {slot}_name" for slot, fields in occupants.items()))
+        .selectExpr("*", *(f"fields[{slot}_name] AS {slot}_text" for slot in occupants))
+        .selectExpr("*", *(f"{_value_sql(slot, fields)} AS {slot}" for slot, fields in occupants.items()))
     )
-    typed = texts.selectExpr("*", *(f"{_value_sql(name, fields)} AS {name}" for name, fields in declared.items()))
-
-    misfits = {name: f"_{name} IS NOT NULL AND {name} IS NULL" for name in declared}
-    missing = {
-        name: f"{_is_in(fields)} AND _{name} IS NULL AND fields IS NOT NULL"
-        for name, fields in declared.items()
-        if all(field.required for field in fields.values())
-    }
-    failed_check = per_table(
-        tables, lambda table: table.check and f"if(NOT ({table.check.condition}), '{table.check.name}', NULL)"
+
+    misfits = {slot: f"{slot}_text IS NOT NULL AND {slot} IS NULL" for slot in occupants}
+    missing = {slot: f"{slot}_text IS NULL AND {_declared(fields, 'required')}" for slot, fields in occupants.items()}
+    failed_check = by_table(
+        {
+            table.name: f"if(NOT ({table.check.sql(slots(table))}), '{table.check.name}', NULL)"
+            for table in tables
+            if table.check
+        }
     )
     fault = f"""
         CASE WHEN fields IS NULL THEN 'unreadable'
@@ -58,9 +69,9 @@ def read_lines(staged: DataFrame, tables: Iterable[Table] | None = None) -> Data
              WHEN {failed_check} IS NOT NULL THEN 'check_failed' END"""
     return typed.selectExpr(
         *parsed.columns,
-        *declared,
+        *occupants,
         f"{_names_where(misfits)} AS misfits",
-        f"{_names_where(missing)} AS missing",
+        f"if(fields IS NULL, array(), {_names_where(missing)}) AS missing",
         f"{failed_check} AS failed_check",
         f"{fault} AS fault",
     )
@@ -73,30 +84,53 @@ def loadable_lines(staged: DataFrame) -> DataFrame:
 
 
 def lines_of(lines: DataFrame, table: Table, *extra: str) -> DataFrame:
-    """One table's lines, with its declared columns after the `extra` ones."""
-    return lines.where(_is_in([table.name])).selectExpr(*extra, *table.columns)
+    """One table's lines: the `extra` expressions, then its declared columns."""
+    columns = (f"{slot} AS {name}" for name, slot in slots(table).items())
+    return lines.where(f"table_name = '{table.name}'").selectExpr(*extra, *columns)
+
+
+def by_table(expressions: Mapping[str, object]) -> str:
+    """SQL that picks one of the SQL expressions by the line's table, and is null for any other table."""
+    cases = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in expressions.items())
+    return f"CASE table_name {cases} END" if cases else "string(NULL)"
+
+
+def key_sql() -> str:
+    """SQL for a line's primary key as text, its parts joined by a comma. Null if a part has no value."""
+    keys = {name: [f"string({slots(table)[column]})" for column in table.key] for name, table in TABLES.items()}
+    return by_table({name: " || ',' || ".join(parts) for name, parts in keys.items()})
+
+
+def unique_value_sql() -> str:
+    """SQL for the value of a line's unique column as text, if its table has one."""
+    return by_table({name: f"string({slots(table)[table.unique]})" for name, table in TABLES.items() if table.unique})
+
+
+def links_sql() -> str:
+    """SQL for the array of a line's links, each a struct (column_name, parent, parent_id). Null if it has none."""
 
+    def links(table: Table) -> Iterable[str]:
+        for link in table.links:
+            yield f"struct('{link.name}' AS column_name, '{link.parent}' AS parent, {slots(table)[link.name]} AS parent_id)"
 
-def per_table(tables: Iterable[Table], sql_for: Callable[[Table], str | None]) -> str:
-    """SQL that picks an expression by the line's table. It is null for tables that `sql_for` gives none."""
-    cases = [f"WHEN '{table.name}' THEN {sql}" for table in tables if (sql := sql_for(table))]
-    return f"CASE table_name {' '.join(cases)} END" if cases else "CAST(NULL AS string)"
+    return by_table({name: f"array({', '.join(links(table))})" for name, table in TABLES.items() if table.links})
 
 
-def _value_sql(name: str, fields: Mapping[str, Field]) -> str:
-    """SQL for a column's typed value. Tables that share a column name may differ only in its length limit."""
-    field = next(iter(fields.values()))
-    if field.limit:
-        return bounded_text_sql(f"_{name}", per_table(map(TABLES.get, fields), lambda table: str(fields[table.name].limit)))
-    value = typed_sql(f"_{name}", field.type)
-    if field.default is None:
-        return value
-    return f"if({_is_in(fields)} AND NOT map_contains_key(fields, '{name}'), {field.default}, {value})"
+def _declared(fields: Mapping[str, Field], attribute: str) -> str:
+    """SQL for what the line's table declares about the column in a slot. Null if it does not use the slot."""
+    entries = (repr(getattr(fields[name], attribute)) if name in fields else "NULL" for name in TABLES)
+    return f"get(array({', '.join(entries)}), table_number)"
 
 
-def _is_in(table_names: Iterable[str]) -> str:
-    return f"table_name IN ({', '.join(map(repr, table_names))})"
+def _value_sql(slot: str, fields: Mapping[str, Field]) -> str:
+    (spark_type,) = {field.type for field in fields.values()}
+    text = f"{slot}_text"
+    value = bounded_text_sql(text, _declared(fields, "limit")) if spark_type == "string" else typed_sql(text, spark_type)
+    if defaults := {table: field.default for table, field in fields.items() if field.default is not None}:
+        return f"if(NOT map_contains_key(fields, {slot}_name), {by_table(defaults)}, {value})"
+    return value
 
 
 def _names_where(conditions: Mapping[str, str]) -> str:
-    return f"array({', '.join(f'if({condition}, {name!r}, NULL)' for name, condition in conditions.items())})"
+    names = ", ".join(f"if({condition}, {slot}_name, NULL)" for slot, condition in conditions.items())
+    return f"array_remove(split(concat_ws(',', {names}), ','), '')"

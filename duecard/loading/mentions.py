@@ -1,0 +1,24 @@
+"""Reduces typed lines to what decides whether they fit together: what each one claims and what it needs.
+
+Keys, unique values and links all become texts such as 'books:17', so one plan serves every table.
+"""
+
+from duecard.loading.lines import by_table, key_sql, slots, unique_value_sql
+from duecard.schema import GENERATIONS, TABLES
+
+LAST_GENERATION = max(GENERATIONS.values())
+
+
+def mention_columns() -> list[str]:
+    """SQL for a faultless line's `generation`, its `key` and `unique_value` claims, and the keys that it `needs`."""
+    needs = {
+        name: f"""array({", ".join(f"'{link.parent}:' || {slots(table)[link.name]}" for link in table.links)})"""
+        for name, table in TABLES.items()
+        if table.links
+    }
+    return [
+        f"{by_table(GENERATIONS)} AS generation",
+        f"table_name || ':' || {key_sql()} AS key",
+        f"table_name || '=' || {unique_value_sql()} AS unique_value",
+        f"{by_table(needs)} AS needs",
+    ]

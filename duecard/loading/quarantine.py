@@ -1,16 +1,12 @@
 """Loads a library line by line, setting aside each bad line with the reason."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.loading.lines import lines_of, loadable_lines
-from duecard.loading.order import parents_first
+from duecard.loading.mentions import LAST_GENERATION, mention_columns
 from duecard.operators.keyed import union_all
-from duecard.schema import TABLES, Table
+from duecard.schema import TABLES
 from duecard.sources.scratch import materialize, scratch_scope
 from duecard.sources.warehouse import Replace, Snapshot, Warehouse
 
@@ -19,67 +15,55 @@ QUARANTINE = "quarantine"
 OUTCOMES = "load_outcomes"
 
 
-@dataclass(frozen=True)
-class Screening:
-    """Every staged line with its `outcome`: those of each declared table, and the `strays` of no such table."""
-
-    tables: Mapping[str, DataFrame]
-    strays: DataFrame
-
-    def loaded(self, name: str, *extra: str) -> DataFrame:
-        """The rows that a table gets, with its declared columns after the `extra` ones."""
-        return self.tables[name].where(f"outcome = '{LOADED}'").selectExpr(*extra, *TABLES[name].columns)
-
-    def outcomes(self) -> DataFrame:
-        """(line_id, table_name, outcome, payload). Only rejected lines keep their payload."""
-        parts = (*self.tables.values(), self.strays)
-        return union_all(lines.selectExpr("line_id", "table_name", "outcome", "payload") for lines in parts)
-
-
-def screen(staged: DataFrame) -> Screening:
-    """Decide which lines can be loaded into an empty library, regardless of their statements.
-
-    A line's own fault comes first. Then come 'unknown_key' (a parent was not loaded, so rejections pass
-    down), 'duplicate_key' and 'duplicate_value'. Among duplicates, the lowest `line_id` is kept.
-    """
-    lines = materialize(loadable_lines(staged.distinct()))
-    strays = lines.where(~F.col("table_name").isin(*TABLES)).withColumnRenamed("fault", "outcome")
-    return Screening(parents_first(staged.sparkSession, partial(_screen_table, lines)), strays)
-
-
 def load_with_quarantine(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
-    """Publish the twelve tables, the rejected lines as `QUARANTINE`, and all lines' `OUTCOMES`, replacing any before."""
+    """Publish the twelve tables, the rejected lines as `QUARANTINE` and all lines' `OUTCOMES`, replacing any before."""
     with scratch_scope(warehouse.spark):
-        screening = screen(staged)
-        outcomes = screening.outcomes()
-        tables = {name: screening.loaded(name) for name in TABLES}
-        tables[QUARANTINE] = outcomes.where(F.col("outcome") != LOADED)
-        tables[OUTCOMES] = outcomes.drop("payload")
+        lines = screen(staged)
+        is_loaded = F.col("outcome") == LOADED
+        tables = {name: lines_of(lines.where(is_loaded), table) for name, table in TABLES.items()}
+        tables[QUARANTINE] = lines.where(~is_loaded).select("line_id", "table_name", "outcome", "payload")
+        tables[OUTCOMES] = lines.select("line_id", "table_name", "outcome")
         return warehouse.latest().commit({name: Replace(rows) for name, rows in tables.items()})
 
 
-def _screen_table(lines: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
-    rows = lines_of(lines, table, "line_id", "table_name", "payload", "fault")
-    for link in table.links:
-        keys = parents[link.parent].where(f"outcome = '{LOADED}'").selectExpr(link.name, "true AS passed")
-        rows = _reject_unless(rows, keys, link.name, "unknown_key")
-    if table.links:
-        rows = materialize(rows)
+def screen(staged: DataFrame) -> DataFrame:
+    """The distinct typed lines, each with its `outcome` when loaded into an empty library on its own merits.
 
-    # The lines to keep are found by aggregation and joined back by line, so a much-claimed key is no hot spot.
-    keepers = rows.where("fault IS NULL").groupBy(table.key)
-    keepers = keepers.agg(
-        F.min("line_id").alias("line_id"), F.min_by(table.unique or "line_id", "line_id").alias("unique_value")
+    A line's own fault comes first. Then come 'unknown_key' (a parent was not loaded, so rejections pass
+    down), 'duplicate_key' and 'duplicate_value', where the lowest `line_id` wins. Only rejected lines
+    keep their payload.
+    """
+    typed = loadable_lines(staged.distinct())
+    lines = materialize(typed.selectExpr("*", *mention_columns()))
+    faultless = lines.where("fault IS NULL")
+    verdicts = [faultless.selectExpr("line_id", "key", "'' AS outcome").limit(0)]
+    for generation in range(LAST_GENERATION + 1):
+        held = union_all(verdicts).where(F.col("outcome") == LOADED)
+        verdicts.append(materialize(_judge(faultless.where(f"generation = {generation}"), held)))
+    judged = lines.select(typed.columns).join(union_all(verdicts).drop("key"), "line_id", "left")
+    judged = judged.withColumn("outcome", F.coalesce("fault", "outcome")).drop("fault")
+    return materialize(judged.withColumn("payload", F.when(F.col("outcome") != LOADED, F.col("payload"))))
+
+
+def _judge(lines: DataFrame, held: DataFrame) -> DataFrame:
+    """(line_id, key, outcome) for one generation's faultless lines, given the keys `held` by the earlier ones.
+
+    Winners are found by aggregation and joined back by line, so a much-claimed key is no hot spot.
+    """
+    needed = lines.selectExpr("line_id", "explode(needs) AS key")
+    orphans = needed.join(held, "key", "left_anti").select("line_id").distinct().withColumn("orphaned", F.lit(True))
+    linked = lines.join(orphans, "line_id", "left")
+    first = F.min("line_id").alias("line_id")
+    own_value = F.min_by(F.coalesce("unique_value", "key"), "line_id").alias("value")
+    by_key = linked.where("orphaned IS NULL").groupBy("key").agg(first, own_value)
+    by_value = by_key.groupBy("value").agg(first)
+    outcome = f"""
+        CASE WHEN orphaned THEN 'unknown_key'
+             WHEN won_key IS NULL THEN 'duplicate_key'
+             WHEN won_value IS NULL THEN 'duplicate_value'
+             ELSE '{LOADED}' END"""
+    return (
+        linked.join(by_key.selectExpr("line_id", "value AS won_key"), "line_id", "left")
+        .join(by_value.selectExpr("line_id", "true AS won_value"), "line_id", "left")
+        .selectExpr("line_id", "key", f"{outcome} AS outcome")
     )
-    rows = _reject_unless(rows, keepers.selectExpr("line_id", "true AS passed"), "line_id", "duplicate_key")
-    if table.unique:
-        keepers = keepers.groupBy("unique_value").agg(F.min("line_id").alias("line_id"))
-        rows = _reject_unless(rows, keepers.selectExpr("line_id", "true AS passed"), "line_id", "duplicate_value")
-    outcome = (f"coalesce(fault, '{LOADED}') AS outcome", "if(fault IS NULL, NULL, payload) AS payload")
-    return materialize(rows.selectExpr("line_id", "table_name", *outcome, *table.columns))
-
-
-def _reject_unless(rows: DataFrame, passing: DataFrame, key: str, reason: str) -> DataFrame:
-    """Give `reason` as the fault of the so far faultless rows whose key is not in `passing`."""
-    fault = F.expr(f"coalesce(fault, if(passed, NULL, '{reason}'))")
-    return rows.join(passing, key, "left").withColumn("fault", fault).drop("passed")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duecard.desk.decisions import CHECKOUT
 from duecard.loading import branches, checks, inserts, integrity, quarantine, statements
-from duecard.loading.lines import read_lines
+from duecard.loading.lines import lines_of, read_lines
 from duecard.schema import TABLES
 from duecard.sources.library import read_table
 from duecard.sources.warehouse import Warehouse, open_library
@@ -15,13 +15,15 @@ def table_scan(spark: SparkSession, folder: str, table_name: str = "loans") -> D
     """Read one table's staged lines as typed rows, flagging those that are unreadable or hold a misfit."""
     table = TABLES[table_name]
     corrupt = "(fault IN ('unreadable', 'bad_value')) IS TRUE AS corrupt"
-    return read_lines(_staged(spark, folder), [table]).selectExpr("line_id", *table.columns, corrupt).distinct()
+    rows = lines_of(read_lines(_staged(spark, folder), [table]), table, "line_id", corrupt)
+    return rows.select("line_id", *table.columns, "corrupt").distinct()
 
 
 def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Read the staged fines, taking an omitted `paid` as false while an explicit null stays null."""
-    fines = read_lines(_staged(spark, folder), [TABLES["fines"]]).where("fields IS NOT NULL")
-    return fines.selectExpr("line_id", "amount", "paid", "NOT map_contains_key(fields, 'paid') AS defaulted").distinct()
+    lines = read_lines(_staged(spark, folder), [TABLES["fines"]]).where("fields IS NOT NULL")
+    fines = lines_of(lines, TABLES["fines"], "line_id", "NOT map_contains_key(fields, 'paid') AS defaulted")
+    return fines.select("line_id", "amount", "paid", "defaulted").distinct()
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,31 +1,27 @@
 """Loads a library from staged insert statements, each of which succeeds whole or not at all."""
 
-from collections.abc import Mapping
-from functools import partial
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.desk.effects import mark_copies_loaned
 from duecard.loading.lines import lines_of, loadable_lines
-from duecard.loading.order import parents_first
-from duecard.operators.admission import refused_turns
-from duecard.operators.keyed import union_all
-from duecard.schema import TABLES, Table
+from duecard.loading.mentions import LAST_GENERATION, mention_columns
+from duecard.operators.admission import oversubscribed, refused_turns
+from duecard.operators.keyed import join_summary, union_all
+from duecard.operators.ordered import POSITION, in_slices
+from duecard.schema import TABLES
 from duecard.sources.scratch import materialize, scratch_scope
 from duecard.sources.warehouse import Replace, Snapshot, Warehouse
 
+# What a load reports: whether each statement loaded, and how many rows each table got.
 STATEMENTS = "load_statements"
+ROW_COUNTS = "load_row_counts"
 
-
-class _Loaded(NamedTuple):
-    rows: DataFrame
-    statement_ids: DataFrame
+_STATEMENT = ["table_name", "statement_id"]
 
 
 def load_statements(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
-    """Publish the twelve tables that the staged statements build, and the table `STATEMENTS` on how each fared.
+    """Publish the twelve tables that the staged statements build, with `STATEMENTS` and `ROW_COUNTS`.
 
     Tables load parents first, and a table's statements by ascending id. A statement fails if a line is
     faulty, names a parent that did not load, or repeats a key or unique value of its own or of a
@@ -34,36 +30,37 @@ def load_statements(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
     """
     with scratch_scope(warehouse.spark):
         lines = materialize(loadable_lines(staged.distinct()).drop("payload"))
-        statements = materialize(
-            lines.groupBy("table_name", "statement_id").agg(
-                F.count("*").alias("line_count"), (F.count("fault") == 0).alias("sound")
-            )
-        )
-        loaded = parents_first(warehouse.spark, partial(_load_table, lines, statements))
+        statements = lines.groupBy(_STATEMENT).agg(F.count("*").alias("line_count"), F.count("fault").alias("faults"))
+        statements = in_slices(statements, *_STATEMENT).withColumnRenamed(POSITION, "turn")
+        faultless = lines.join(statements.where("faults = 0").select(*_STATEMENT, "turn"), _STATEMENT)
+        faultless = materialize(faultless.selectExpr("*", *mention_columns()))
+        failed = _failed_turns(faultless)
 
-        tables = {name: result.rows for name, result in loaded.items()}
+        loaded = faultless.join(failed, "turn", "left_anti")
+        tables = {name: lines_of(loaded, table) for name, table in TABLES.items()}
         open_loans = tables["loans"].join(tables["loan_returns"], "loan_id", "left_anti")
         tables["copies"] = mark_copies_loaned(tables["copies"], open_loans)
-        successes = union_all(
-            result.statement_ids.selectExpr(f"'{name}' AS table_name", "statement_id", "true AS loaded")
-            for name, result in loaded.items()
-        )
-        report = statements.drop("sound").join(successes, ["table_name", "statement_id"], "left")
-        tables[STATEMENTS] = report.fillna({"loaded": False})
+        report = statements.join(failed.withColumn("failed", F.lit(True)), "turn", "left")
+        tables[STATEMENTS] = report.selectExpr(*_STATEMENT, "line_count", "faults = 0 AND failed IS NULL AS loaded")
+        counts = ", ".join(f"'{name}', count_if(table_name = '{name}')" for name in TABLES)
+        tables[ROW_COUNTS] = loaded.selectExpr(f"map({counts}) AS counts").selectExpr("explode(counts) AS (table_name, total)")
         return warehouse.latest().commit({name: Replace(rows) for name, rows in tables.items()})
 
 
-def _load_table(lines: DataFrame, statements: DataFrame, table: Table, parents: Mapping[str, _Loaded]) -> _Loaded:
-    rows = lines_of(lines, table, "statement_id")
-    claims = [f"concat_ws(',', {', '.join(table.key)})"] + ([f"concat('=', {table.unique})"] if table.unique else [])
-    claims = rows.selectExpr("statement_id", f"explode(array({', '.join(claims)})) AS resource")
-
-    spoilt = [claims.groupBy("statement_id", "resource").count().where("count > 1")]
-    spoilt += [rows.join(parents[link.parent].rows, link.name, "left_anti") for link in table.links]
-    spoilt_ids = union_all(lines.select("statement_id") for lines in spoilt).distinct()
-    sound = statements.where(f"sound AND table_name = '{table.name}'").select("statement_id")
-    candidates = materialize(sound.join(spoilt_ids, "statement_id", "left_anti"))
+def _failed_turns(lines: DataFrame) -> DataFrame:
+    """The statements that fail although each of their lines is faultless on its own."""
+    claims = lines.selectExpr("generation", "turn", "explode(array(key, unique_value)) AS resource", "1 AS places")
+    contested = materialize(oversubscribed(claims.dropna()))
+    contested_counts = dict(contested.groupBy("generation").count().collect())
 
-    bids = claims.join(candidates, "statement_id").selectExpr("statement_id AS turn", "resource", "1 AS places")
-    statement_ids = materialize(candidates.join(refused_turns(bids).toDF("statement_id"), "statement_id", "left_anti"))
-    return _Loaded(rows.join(statement_ids, "statement_id").drop("statement_id"), statement_ids)
+    failed = [lines.select("turn").limit(0)]
+    for generation in range(LAST_GENERATION + 1):
+        held = lines.where(f"generation < {generation}").join(union_all(failed), "turn", "left_anti")
+        needed = lines.where(f"generation = {generation}").selectExpr("turn", "explode(needs) AS key")
+        orphaned = needed.join(held, "key", "left_anti").select("turn")
+        rivals = contested.where(f"generation = {generation}")
+        self_defeating = rivals.groupBy("turn", "resource").count().where("count > 1").select("turn")
+        hopeless = orphaned.union(self_defeating).distinct()
+        bids = join_summary(rivals, hopeless, "turn", "left_anti")
+        failed.append(materialize(hopeless.union(refused_turns(bids, at_most=contested_counts.get(generation, 0)))))
+    return union_all(failed)

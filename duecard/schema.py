@@ -4,6 +4,7 @@ Parquet enforces none of these constraints. The loading jobs and the checks read
 so a new column or rule is declared once.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 ID = "bigint"
@@ -25,10 +26,15 @@ class Field:
 
 @dataclass(frozen=True)
 class Check:
-    """A SQL condition that no row may make false. A null result passes."""
+    """`column` may not be below `minimum`, a number or another column. A check that meets a null passes."""
 
     name: str
-    condition: str
+    column: str
+    minimum: int | str
+
+    def sql(self, renamed: Mapping[str, str] | None = None) -> str:
+        renamed = renamed or {}
+        return f"{renamed.get(self.column, self.column)} >= {renamed.get(self.minimum, self.minimum)}"
 
 
 @dataclass(frozen=True)
@@ -85,7 +91,7 @@ _DECLARED = (
             _link("category_id", "categories"),
             _link("publisher_id", "publishers"),
         ),
-        check=Check("publication_year", "publication_year >= 1000"),
+        check=Check("publication_year", "publication_year", 1000),
     ),
     Table("book_authors", (_link("book_id", "books"), _link("author_id", "authors")), key_width=2),
     Table(
@@ -108,7 +114,7 @@ _DECLARED = (
             _link("copy_id", "copies"),
             _link("employee_id", "employees"),
         ),
-        check=Check("loan_dates", "due_date >= loan_date"),
+        check=Check("loan_dates", "due_date", "loan_date"),
     ),
     Table(
         "loan_returns",
@@ -124,7 +130,7 @@ _DECLARED = (
             _link("return_id", "loan_returns"),
         ),
         unique="return_id",
-        check=Check("fine_amount", "amount >= 0"),
+        check=Check("fine_amount", "amount", 0),
     ),
     Table(
         "reservations",
@@ -173,9 +179,9 @@ def stored_name(table_name: str) -> str:
     return "catalog_names" if table_name in CATALOG_KINDS else table_name
 
 
-def generations() -> list[list[Table]]:
-    """The declared tables in groups, each linking only to tables of earlier groups."""
-    depth: dict[str, int] = {}
-    for table in _DECLARED:
-        depth[table.name] = max((depth[link.parent] + 1 for link in table.links), default=0)
-    return [[table for table in _DECLARED if depth[table.name] == level] for level in sorted(set(depth.values()))]
+def _generation(table: Table) -> int:
+    return max((_generation(TABLES[link.parent]) + 1 for link in table.links), default=0)
+
+
+# How many links lie between each table and its furthest ancestor. Loading by generation puts parents first.
+GENERATIONS = {table.name: _generation(table) for table in _DECLARED}

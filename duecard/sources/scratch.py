@@ -51,9 +51,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table, as read by `spark` if given."""
-    spark = spark or rows.sparkSession
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table and return that table."""
+    spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

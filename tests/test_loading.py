@@ -12,9 +12,9 @@ from duecard.loading import queries
 from duecard.loading.branches import MERGE_LOG, merge_branch
 from duecard.loading.inserts import MEMBER_CHANGES, insert_rows, upsert_members
 from duecard.loading.integrity import constraint_violations
-from duecard.loading.lines import read_lines
+from duecard.loading.lines import read_lines, slots
 from duecard.loading.quarantine import QUARANTINE, load_with_quarantine
-from duecard.loading.statements import load_statements
+from duecard.loading.statements import ROW_COUNTS, load_statements
 from duecard.schema import STORED_SCHEMAS, TABLES
 from duecard.sources.library import read_table
 from tests.support.serial_loading import load_by_line, load_by_statement, read_line
@@ -36,10 +36,13 @@ def broken_constraints(library):
 
 
 def test_lines_are_typed_and_judged_as_plain_python_would(spark, any_folder):
-    for line in records(read_lines(read_table(spark, any_folder, "import_rows"))):
+    lines = records(read_lines(read_table(spark, any_folder, "import_rows")))
+    assert len(lines) == len(read_folder(any_folder)["import_rows"])
+    for line in lines:
         fault, row = read_line(line)
         assert line["fault"] == fault, line
-        assert row is None or row.items() <= line.items()
+        if row:
+            assert row == {name: line[slot] for name, slot in slots(TABLES[line["table_name"]]).items()}
 
 
 def test_only_one_whole_json_object_is_readable(spark, make_folder):
@@ -80,7 +83,9 @@ def test_loaded_tables_are_right_and_a_rerun_doubles_nothing(spark, odd_folder,
         assert rows
         assert_same_rows(records(library.table(name)), rows)
     assert broken_constraints(library) == {}
-    if load is load_with_quarantine:
+    if load is load_statements:
+        assert dict(tuples(loaded.table(ROW_COUNTS))) == {name: len(rows) for name, rows in expected.items()}
+    else:
         payloads = {line["line_id"]: line["payload"] for line in lines}
         rejected = [row | {"payload": payloads[row["line_id"]]} for row in report if row["outcome"] != "loaded"]
         assert_same_rows(records(loaded.table(QUARANTINE)), rejected)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import filterfalse, islice
 
 import numpy as np
 import pandas as pd
@@ -59,7 +60,7 @@ def test_recommendations_hit_more_often_than_the_most_popular_books(spark, sampl
     before, after = (books_read(sample_folder, f"loan_date {side} '2026-03-01'") for side in ("<", ">="))
     readers = Counter(book for books in before.values() for book in books)
     ranking = sorted(readers, key=lambda book: (-readers[book], book))
-    popular = {member: [book for book in ranking if book not in books][:10] for member, books in before.items()}
+    popular = {member: list(islice(filterfalse(books.__contains__, ranking), 10)) for member, books in before.items()}
 
     recommended = records(queries.book_recommendations(spark, sample_folder))
 
