@@ -7,11 +7,12 @@ from decimal import Decimal
 from functools import partial
 from inspect import signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecard.desk import closing, effects, jobs
 from duecard.desk.decisions import JOURNAL
+from duecard.functions.sql import register_spanish_sql
 from duecard.loading import branches, inserts, quarantine, statements
 from duecard.operators.keyed import row_counts
 from duecard.policy import DEFAULT_POLICY, Policy
@@ -19,6 +20,7 @@ from duecard.publishing import extracts, summaries
 from duecard.registry import named_queries
 from duecard.schema import TABLES
 from duecard.session import build_session
+from duecard.sources import spanish
 from duecard.sources.library import read_table
 from duecard.sources.warehouse import Replace, Snapshot, Warehouse, open_library
 from duecard.streaming import circulation, intake
@@ -39,6 +41,7 @@ _STREAMS = {
 _FOLDERS = {
     "library": "a warehouse, or a folder with one NAME.parquet per table",
     "inputs": "the folder with desk_requests.parquet or import_rows.parquet",
+    "export": "the folder with one NAME.csv per table",
     "warehouse": "the warehouse to write to",
     "landing": "the folder with one subfolder of arriving Parquet files per table",
     "output": "a folder that does not exist yet",
@@ -48,11 +51,13 @@ _FOLDERS = {
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and show its first rows or write them all."""
     query = named_queries()[args.name]
-    result = query(spark, args.library, **_accepted(query, as_of=args.as_of))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(query(spark, args.library, **_accepted(query, as_of=args.as_of)), args.output)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a SQL query over the tables and account functions, by their English or Spanish names."""
+    register_spanish_sql(spark, open_library(spark, args.library))
+    _deliver(spark.sql(args.statement), args.output)
 
 
 def _adopt(spark: SparkSession, args: Namespace) -> None:
@@ -60,6 +65,12 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
     _report(Warehouse(spark, args.warehouse).adopt(args.library).latest(), TABLES)
 
 
+def _import_csv(spark: SparkSession, args: Namespace) -> None:
+    """Build a library from the CSV export of a database with Spanish table and column names."""
+    read = partial(spanish.read_csv_export, spark, args.export)
+    _report(spanish.import_database(Warehouse(spark, args.warehouse), read), TABLES)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Build a library from staged lines, statement by statement or else line by line."""
     load = quarantine.load_with_quarantine if args.quarantine else statements.load_statements
@@ -90,8 +101,8 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
 
 def _close_days(spark: SparkSession, args: Namespace) -> None:
     """Close the business days of the desk log, resuming after the last closed one."""
-    requests = read_table(spark, args.inputs, "desk_requests")
-    closed = closing.close_days(Warehouse(spark, args.warehouse), requests, args.through, _policy(args))
+    warehouse, requests = Warehouse(spark, args.warehouse), read_table(spark, args.inputs, "desk_requests")
+    closed = closing.close_days(warehouse, requests, args.through, _policy(args), fixed_horizon=not args.rolling)
     closing.LEDGER.read(closed).orderBy(F.desc("business_day")).show()
 
 
@@ -104,7 +115,8 @@ def _rebuild_status(spark: SparkSession, args: Namespace) -> None:
 
 def _publish_reports(spark: SparkSession, args: Namespace) -> None:
     """Publish the ten circulation reports."""
-    published = extracts.publish_reports(open_library(spark, args.library), Warehouse(spark, args.warehouse), args.as_of)
+    library, target = open_library(spark, args.library), Warehouse(spark, args.warehouse)
+    published = extracts.publish_reports(library, target, args.as_of)
     _report(published, published.tables)
 
 
@@ -130,7 +142,7 @@ def _refresh_summaries(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job over the files that have landed, or with --every keep it running."""
     job, feeds = _STREAMS[args.name]
-    extras = {"policy": _policy(args)}
+    extras = {"policy": _policy(args), "fixed_horizon": not args.rolling}
     if args.library:
         extras["current_library"] = partial(open_library, spark, args.library)
     elif "current_library" in signature(job).parameters:
@@ -148,6 +160,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
         print(name, *compacted.folders(name))
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _report(snapshot: Snapshot, names: Iterable[str]) -> None:
     tables = {name: snapshot.library.table(name) if name in TABLES else snapshot.table(name) for name in names}
     row_counts(tables).show(len(tables), truncate=False)
@@ -166,6 +185,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    rolling = {"action": "store_true", "help": "let returns and payments reach the loans and fines of earlier batches"}
 
     def command(run: Callable, *folders: str, names: Iterable[str] = (), policy: bool = False) -> ArgumentParser:
         sub = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
@@ -180,14 +200,18 @@ def _parser() -> ArgumentParser:
         return sub
 
     command(_query, "library", "--output", names=named_queries()).add_argument("--as-of", default=date.today(), **day)
+    command(_sql, "library", "--output").add_argument("statement")
     command(_adopt, "library", "warehouse")
+    command(_import_csv, "export", "warehouse")
     command(_load, "inputs", "warehouse").add_argument(
         "--quarantine", action="store_true", help="set bad lines aside instead of failing their statements"
     )
     command(_merge_branch, "inputs", "warehouse").add_argument("--branch", required=True, help="a name for this dump")
     command(_upsert_members, "inputs", "warehouse")
     command(_serve, "inputs", "warehouse", policy=True).add_argument("--kind", action="append", help="only this kind")
-    command(_close_days, "inputs", "warehouse", policy=True).add_argument("--through", **day)
+    close = command(_close_days, "inputs", "warehouse", policy=True)
+    close.add_argument("--through", **day)
+    close.add_argument("--rolling", **rolling)
     command(_rebuild_status, "warehouse")
     command(_publish_reports, "library", "warehouse").add_argument("--as-of", default=date.today(), **day)
     command(_publish_facts, "library", "warehouse").add_argument("--month", action="append", default=[], **day)
@@ -196,6 +220,7 @@ def _parser() -> ArgumentParser:
     stream = command(_stream, "landing", "warehouse", "--library", names=_STREAMS, policy=True)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files per feed and batch")
+    stream.add_argument("--rolling", **rolling)
     command(_compact, "warehouse").add_argument("table", nargs="+")
     return parser
 

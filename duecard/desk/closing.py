@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecard.desk.balances import balances_of, open_loans_in
+from duecard.desk.balances import open_loans_in
 from duecard.desk.decisions import ACCEPTED, CHECKOUT, PAYMENT, RESERVATION, RETURN, Decisions
+from duecard.desk.handover import Handover
 from duecard.desk.jobs import unanswered
-from duecard.desk.rules import Desk
+from duecard.desk.serving import Desk
 from duecard.functions.lending import unpaid
 from duecard.operators.keyed import union_all
 from duecard.policy import DEFAULT_POLICY, ON_LOAN, Policy
@@ -18,6 +19,7 @@ from duecard.sources.warehouse import Append, JobTable, Snapshot, Warehouse
 
 _TOTALS = ("loans_opened", "reservations_made", "returns_taken", "rejected")
 _BALANCES = ("open_loans", "copies_on_loan", "unpaid_amount")
+_LAST_CLOSED_DAY = "last_closed_day"
 
 # One row per closed day: what the desk accepted and rejected, and the balances at the close.
 LEDGER = JobTable(
@@ -28,44 +30,57 @@ LEDGER = JobTable(
 
 
 def close_days(
-    warehouse: Warehouse, requests: DataFrame, through: date | None = None, policy: Policy = DEFAULT_POLICY
+    warehouse: Warehouse,
+    requests: DataFrame,
+    through: date | None = None,
+    policy: Policy = DEFAULT_POLICY,
+    fixed_horizon: bool = True,
 ) -> Snapshot:
     """Close every day of the log after the last closed one, up to `through` or else to the log's end.
 
-    All those days are decided as one batch, ordered by day and then `seq`, so catching up on a month
-    takes no more steps than closing a day. The tables, the ledger and the last closed day are published
-    together. A closed day is final: requests that turn up for it later are left to `apply_requests`.
+    The tables, the ledger and the last closed day are published together. A closed day is final:
+    requests that turn up for it later are left to `apply_requests`.
+
+    With `fixed_horizon`, returns and payments reach only what was stored before the first close. All
+    the days are then decided as one batch, so catching up on a month takes no more steps than closing
+    a day. Without it, each day is a batch of its own and reaches what the days before it created.
     """
     snapshot = warehouse.latest()
-    library = snapshot.library
-    closed = snapshot.progress.get("daily_close")
-    day = F.to_date("requested_at")
-    if closed:
-        requests = requests.where(day > date.fromisoformat(closed["last_day"]))
+    handover = Handover("daily_close", fixed_horizon)
+    days = sorted(row[0] for row in _unclosed(snapshot, requests, through).select(_business_day()).distinct().collect())
+    for last_day in days[-1:] if fixed_horizon else days:
+        with scratch_scope(warehouse.spark):
+            desk = handover.open_desk(snapshot, policy)
+            decisions = desk.decide(_unclosed(snapshot, requests, last_day), order=(F.to_date("requested_at"), "seq"))
+            update = handover.close_desk(snapshot, desk, decisions)
+            snapshot = snapshot.commit(
+                {LEDGER.name: Append(_ledger_rows(desk, decisions)), **update.changes},
+                {_LAST_CLOSED_DAY: last_day.isoformat(), **update.progress},
+            )
+    return snapshot
+
+
+def _business_day() -> Column:
+    return F.to_date("requested_at").alias("business_day")
+
+
+def _unclosed(snapshot: Snapshot, requests: DataFrame, through: date | None) -> DataFrame:
+    if closed := snapshot.progress.get(_LAST_CLOSED_DAY):
+        requests = requests.where(_business_day() > date.fromisoformat(closed))
     if through:
-        requests = requests.where(day <= through)
-    horizon = closed["horizon"] if closed else library.last_ids("loans", "fines")
-
-    with scratch_scope(warehouse.spark):
-        desk = Desk(library, policy, horizon, balances_of(library))
-        decisions = desk.decide(unanswered(snapshot, requests), order=(day, "seq"))
-        if not decisions.kinds:
-            return snapshot
-        dated = Decisions(decisions.rows.withColumn("business_day", day), decisions.kinds)
-        last_day = dated.rows.agg(F.max("business_day")).first()[0]
-        return snapshot.commit(
-            {**decisions.changes(library), LEDGER.name: Append(_ledger_rows(desk, dated))},
-            {"daily_close": {"last_day": last_day.isoformat(), "horizon": horizon}},
-        )
+        requests = requests.where(_business_day() <= through)
+    return unanswered(snapshot, requests)
 
 
 def _ledger_rows(desk: Desk, decisions: Decisions) -> DataFrame:
     """Each day's balances are the opening ones, filed under no day, plus all movements up to that day."""
-    per_day = union_all([*_opening_balances(desk), *_movements(desk, decisions)]).groupBy("business_day")
+    movements = [_request_movements(decisions), _copy_movements(desk, decisions), _payment_movements(desk, decisions)]
+    per_day = union_all([*_opening_balances(desk), *movements]).groupBy("business_day")
     sums = per_day.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _TOTALS + _BALANCES))
+    # The window holds one row per day.
     so_far = Window.orderBy(F.asc_nulls_first("business_day"))
-    closes = sums.withColumns({name: F.sum(name).over(so_far) for name in _BALANCES})
-    return closes.where("business_day IS NOT NULL").withColumn("unpaid_amount", F.col("unpaid_amount").cast(MONEY_TOTAL))
+    closes = sums.withColumns({name: F.sum(name).over(so_far) for name in _BALANCES}).where("business_day IS NOT NULL")
+    return closes.withColumn("unpaid_amount", F.col("unpaid_amount").cast(MONEY_TOTAL))
 
 
 def _opening_balances(desk: Desk) -> list[DataFrame]:
@@ -76,11 +91,11 @@ def _opening_balances(desk: Desk) -> list[DataFrame]:
     ]
 
 
-def _movements(desk: Desk, decisions: Decisions) -> list[DataFrame]:
+def _request_movements(decisions: Decisions) -> DataFrame:
     def accepted(kind: str) -> str:
         return f"int(outcome = '{ACCEPTED}' AND kind = '{kind}')"
 
-    requests = decisions.rows.selectExpr(
+    return decisions.rows.select("*", _business_day()).selectExpr(
         "business_day",
         f"{accepted(CHECKOUT)} AS loans_opened",
         f"{accepted(RESERVATION)} AS reservations_made",
@@ -90,11 +105,15 @@ def _movements(desk: Desk, decisions: Decisions) -> list[DataFrame]:
         "fine_amount AS unpaid_amount",
     )
 
-    states = decisions.copy_states("business_day").join(desk.library.copies, "copy_id")
+
+def _copy_movements(desk: Desk, decisions: Decisions) -> DataFrame:
+    states = decisions.copy_states(_business_day()).join(desk.library.copies, "copy_id")
     day_before = F.lag("on_loan").over(Window.partitionBy("copy_id").orderBy("business_day"))
-    was_on_loan = F.coalesce(day_before, F.col("status") == ON_LOAN)
-    copies = states.select("business_day", (F.col("on_loan").cast("int") - was_on_loan.cast("int")).alias("copies_on_loan"))
+    states = states.withColumn("was_on_loan", F.coalesce(day_before, F.col("status") == ON_LOAN))
+    return states.selectExpr("business_day", "int(on_loan) - int(was_on_loan) AS copies_on_loan")
+
 
-    first_paid = decisions.accepted(PAYMENT).groupBy("fine_id").agg(F.min("business_day").alias("business_day"))
+def _payment_movements(desk: Desk, decisions: Decisions) -> DataFrame:
+    first_paid = decisions.accepted(PAYMENT).groupBy("fine_id").agg(F.min("requested_at").alias("requested_at"))
     settled = desk.library.fines.where(unpaid()).join(first_paid, "fine_id")
-    return [requests, copies, settled.selectExpr("business_day", "-amount AS unpaid_amount")]
+    return settled.select(_business_day(), (-F.col("amount")).alias("unpaid_amount"))

@@ -28,7 +28,12 @@ def rebuild_copy_status(library: Library) -> DataFrame:
 
 def late_fines(loans: DataFrame, new_returns: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The unpaid fine (return_id, amount, paid) that each late return raises."""
-    late = new_returns.join(loans, "loan_id").where(returned_late())
+    return fines_for(new_returns.join(loans, "loan_id"), policy)
+
+
+def fines_for(returns: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """As `late_fines`, for returns that already carry their loan's `due_date`."""
+    late = returns.where(returned_late())
     return late.select("return_id", late_fine("return_date", policy).alias("amount"), F.lit(False).alias("paid"))
 
 

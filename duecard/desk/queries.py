@@ -6,38 +6,45 @@ from pyspark.sql import functions as F
 from duecard.desk import closing, effects, jobs
 from duecard.desk.decisions import ACCEPTED, CHECKOUT, JOURNAL, PAYMENT, RESERVATION, RETURN
 from duecard.plans.common import open_loans
+from duecard.registry import named_query
 from duecard.sources.library import read_table
 from duecard.sources.warehouse import Replace, Warehouse, open_library
 
 
+@named_query
 def register_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the checkout requests in order, and give each its outcome and new loan."""
     return _serve(spark, folder, _requests(spark, folder, CHECKOUT)).select("seq", "outcome", "new_loan_id")
 
 
+@named_query
 def register_reservations(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the reservation requests, which succeed only for copies on loan."""
     return _serve(spark, folder, _requests(spark, folder, RESERVATION)).select("seq", "outcome", "new_reservation_id")
 
 
+@named_query
 def register_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the return requests: close their loans, shelve the copies and fine the late ones."""
     answered = _serve(spark, folder, _requests(spark, folder, RETURN))
     return answered.select("seq", "outcome", "new_return_id", "new_fine_id", "fine_amount")
 
 
+@named_query
 def process_desk_log(spark: SparkSession, folder: str) -> DataFrame:
     """Serve the whole log, each request seeing the effects of all kinds of earlier ones."""
     answered = _serve(spark, folder, read_table(spark, folder, "desk_requests"))
     return answered.select("seq", "kind", (F.col("outcome") == ACCEPTED).alias("accepted"))
 
 
+@named_query
 def daily_close(spark: SparkSession, folder: str) -> DataFrame:
     """Close every day of the log and show the ledger."""
     warehouse = Warehouse.scratch(spark).adopt(folder)
     return closing.LEDGER.read(closing.close_days(warehouse, read_table(spark, folder, "desk_requests")))
 
 
+@named_query
 def pay_fines(spark: SparkSession, folder: str) -> DataFrame:
     """Book the payment requests and show all fines, flagging those that changed."""
     warehouse = Warehouse.scratch(spark).adopt(folder)
@@ -46,24 +53,28 @@ def pay_fines(spark: SparkSession, folder: str) -> DataFrame:
     return after.join(before, "fine_id").selectExpr(*after.columns, "paid IS DISTINCT FROM was_paid AS changed")
 
 
+@named_query
 def mark_copies_loaned(spark: SparkSession, folder: str) -> DataFrame:
     """Write the copies table as it would be if every checkout request had become a loan."""
     copies = open_library(spark, folder).copies
     return _written_copies(effects.mark_copies_loaned(copies, _requests(spark, folder, CHECKOUT)))
 
 
+@named_query
 def mark_copies_returned(spark: SparkSession, folder: str) -> DataFrame:
     """Write the copies table as it would be if every return request had been recorded."""
-    library = open_library(spark, folder)
-    return _written_copies(effects.mark_copies_returned(library.copies, library.loans, _requests(spark, folder, RETURN)))
+    library, returns = open_library(spark, folder), _requests(spark, folder, RETURN)
+    return _written_copies(effects.mark_copies_returned(library.copies, library.loans, returns))
 
 
+@named_query
 def update_where(spark: SparkSession, folder: str) -> DataFrame:
     """Write the copies table with every copy that has an open loan set on loan, and the others untouched."""
     library = open_library(spark, folder)
     return _written_copies(effects.mark_copies_loaned(library.copies, open_loans(library)))
 
 
+@named_query
 def rebuild_copy_status(spark: SparkSession, folder: str) -> DataFrame:
     """Write every copy's status anew from the open loans, and show it beside the stored one."""
     library = open_library(spark, folder)
@@ -72,6 +83,7 @@ def rebuild_copy_status(spark: SparkSession, folder: str) -> DataFrame:
     return both.selectExpr("copy_id", "old_status", "status", "status != old_status AS changed")
 
 
+@named_query
 def generate_late_fines(spark: SparkSession, folder: str) -> DataFrame:
     """Price every late return in the history at the current rate."""
     library = open_library(spark, folder)

@@ -8,23 +8,33 @@ from duecard.schema import ID, MONEY
 # The only spelling accepted for each type. Spark's casts alone would also take ' 7', '1e3', '2025-1' or 'yes'.
 _SPELLINGS = {
     ID: r"-?[0-9]+",
+    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "int": r"-?[0-9]+",
     MONEY: r"-?[0-9]+(\.[0-9]+)?",
-    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
     "boolean": r"(true|false)",
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def typed_sql(text: str, spark_type: str) -> str:
-    """SQL that reads the SQL expression `text` as a type. Amounts go to the nearest cent, halves away from zero."""
-    return rf"CASE WHEN {text} RLIKE r'\A{_SPELLINGS[spark_type]}\z' THEN try_cast({text} AS {spark_type}) END"
+def fitted(text: Column, spark_type: Column, limit: Column) -> Column:
+    """The value that `text` stands for in a column of that type and length limit, or null if it does not fit.
 
-
-def bounded_text_sql(text: str, limit: int | str) -> str:
-    """SQL that keeps `text` if it has at most `limit` code points. Only spaces may be cut off to get there."""
-    return f"CASE WHEN length(rtrim({text})) <= {limit} THEN left({text}, {limit}) END"
+    The result is text again, but equal values are spelt alike: '007' becomes '7', and an amount goes
+    to the nearest cent, halves away from zero.
+    """
+    value = F.when(spark_type == "string", bounded_text(text, limit))
+    for name, spelling in _SPELLINGS.items():
+        typed = text.try_cast(name)
+        # A date has only one spelling as it is, and formatting one is slow.
+        respelt = F.when(typed.isNotNull(), text) if name == "date" else typed.cast("string")
+        value = value.when((spark_type == name) & text.rlike(rf"\A{spelling}\z"), respelt)
+    return value
+
+
+def bounded_text(text: Column, limit: Column) -> Column:
+    """`text` if it has at most `limit` code points, else null. Only spaces may be cut off to get there."""
+    return F.when(F.length(F.rtrim(text)) <= limit, F.left(text, limit))
 
 
 def json_object(text: Column) -> Column:

@@ -2,26 +2,31 @@
 
 from pyspark.sql import SparkSession
 
-from duecard.schema import CATALOG_KINDS, MONEY_TOTAL, STORED_SCHEMAS
+from duecard.schema import CATALOG_KINDS, MONEY_TOTAL, STORED_SCHEMAS, TABLES
 from duecard.sources.library import Library
+from duecard.sources.spanish import SPANISH_NAMES
 
-_FUNCTIONS = (
-    """
-    member_loan_count(member BIGINT) RETURNS BIGINT
-    COMMENT 'The loans that a member has ever made; 0 for a null or unknown member.'
-    RETURN (SELECT count(*) FROM loans WHERE member_id = member)
-    """,
-    """
-    has_unpaid_fines(member BIGINT) RETURNS BOOLEAN
-    COMMENT 'Whether a member has a fine that is known to be unpaid; never null.'
-    RETURN EXISTS (SELECT 1 FROM debtors WHERE member_id = member)
-    """,
-    f"""
-    total_fines() RETURNS {MONEY_TOTAL}
-    COMMENT 'The sum of all fines, paid or not.'
-    RETURN (SELECT zeroifnull(sum(amount)) FROM fines)
-    """,
-)
+_FUNCTIONS = {
+    "member_loan_count": """
+        (member BIGINT) RETURNS BIGINT
+        COMMENT 'The loans that a member has ever made; 0 for a null or unknown member.'
+        RETURN (SELECT count(*) FROM loans WHERE member_id = member)""",
+    "total_fines": f"""
+        () RETURNS {MONEY_TOTAL}
+        COMMENT 'The sum of all fines, paid or not.'
+        RETURN (SELECT zeroifnull(sum(amount)) FROM fines)""",
+    "has_unpaid_fines": """
+        (member BIGINT) RETURNS BOOLEAN
+        COMMENT 'Whether a member has a fine that is known to be unpaid; never null.'
+        RETURN EXISTS (SELECT 1 FROM debtors WHERE member_id = member)""",
+}
+
+# What the functions are called in SQL that was written for the Spanish tables.
+_SPANISH_FUNCTIONS = {
+    "member_loan_count": "obtener_prestamos_socio",
+    "total_fines": "total_multas",
+    "has_unpaid_fines": "tiene_multas_pendientes",
+}
 
 _DEBTORS = """
     SELECT DISTINCT member_id
@@ -39,5 +44,14 @@ def register_sql(spark: SparkSession, library: Library) -> None:
     for name in (*STORED_SCHEMAS, *CATALOG_KINDS):
         library.table(name).createOrReplaceTempView(name)
     spark.sql(_DEBTORS).createOrReplaceTempView("debtors")
-    for function in _FUNCTIONS:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {function}")
+    for name, definition in _FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name} {definition}")
+
+
+def register_spanish_sql(spark: SparkSession, library: Library) -> None:
+    """As `register_sql`, and also offer the tables, their columns and the functions under their Spanish names."""
+    register_sql(spark, library)
+    for name, (table, columns) in SPANISH_NAMES.items():
+        library.table(name).select(TABLES[name].columns).toDF(*columns).createOrReplaceTempView(table)
+    for name, spanish_name in _SPANISH_FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {spanish_name} {_FUNCTIONS[name]}")

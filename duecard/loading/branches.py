@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from duecard.desk.effects import mark_copies_loaned
 from duecard.functions.text import folded
+from duecard.loading.generations import JudgedLines
 from duecard.loading.inserts import as_stored, assign_ids
-from duecard.loading.lines import FIRST_ID, lines_of
-from duecard.loading.quarantine import LOADED, screen
+from duecard.loading.keys import primary_key
+from duecard.loading.quarantine import rejected_lines, screen
 from duecard.operators.keyed import join_summary, union_all
 from duecard.operators.ordered import in_slices, running, total
+from duecard.parallel import run_together
 from duecard.schema import NUMBERED_TABLES, STORED_SCHEMAS, TABLES, Table, stored_name
 from duecard.sources.library import Library
 from duecard.sources.scratch import materialize, scratch_scope
@@ -32,6 +34,7 @@ _IDENTIFYING_COLUMNS = {
     "members": ["email"],
     "books": ["title", "publication_year", "publisher"],
 }
+_ALWAYS_NEW = [table.name for table in NUMBERED_TABLES if table.name not in _IDENTIFYING_COLUMNS]
 
 
 def merge_branch(warehouse: Warehouse, staged: DataFrame, branch: str) -> Snapshot:
@@ -46,16 +49,18 @@ def merge_branch(warehouse: Warehouse, staged: DataFrame, branch: str) -> Snapsh
         return snapshot
     library = snapshot.library
     with scratch_scope(warehouse.spark):
-        lines = screen(staged)
-        sound = lines.where(F.col("outcome") == LOADED)
-        ids = materialize(_match_ids(library, sound))
-        new = {table.name: _new_rows(sound, ids, table) for table in NUMBERED_TABLES}
-        credits = materialize(_match_credits(library, sound, ids))
+        dump = screen(staged)
+        ids = materialize(_match_ids(library, dump))
+        new = {table.name: _new_rows(dump, ids, table) for table in NUMBERED_TABLES}
+        credits, copies = run_together(
+            warehouse.spark,
+            lambda: materialize(_match_credits(library, dump, ids)),
+            lambda: _renumbered_copies(library, new["copies"]),
+        )
         new["book_authors"] = credits.where("action = 'inserted'")
-        still_out = new["loans"].join(new["loan_returns"], "loan_id", "left_anti")
-        new["copies"] = mark_copies_loaned(_renumbered_copies(library, new["copies"]), still_out)
+        new["copies"] = mark_copies_loaned(copies, new["loans"].join(new["loan_returns"], "loan_id", "left_anti"))
 
-        rejected = lines.where(F.col("outcome") != LOADED).selectExpr("line_id", "table_name", "outcome AS action", "payload")
+        rejected = rejected_lines(staged, dump).withColumnRenamed("outcome", "action")
         log = union_all([ids, credits.select("line_id", "table_name", "action"), rejected])
         changes = {MERGE_LOG: Append(log.withColumn("branch", F.lit(branch)))}
         for stored in STORED_SCHEMAS:
@@ -64,7 +69,7 @@ def merge_branch(warehouse: Warehouse, staged: DataFrame, branch: str) -> Snapsh
         return snapshot.commit(changes, {"merged_branches": [*merged, branch]})
 
 
-def _identities(rows_of: Callable[[str], DataFrame], *extra: str) -> DataFrame:
+def _identities(read: Callable[[str], DataFrame], *extra: str) -> DataFrame:
     """(table_name, id, identity) and the `extra` columns, for the tables whose rows can be recognised."""
 
     def identity(columns: list[str]) -> Column:
@@ -72,30 +77,37 @@ def _identities(rows_of: Callable[[str], DataFrame], *extra: str) -> DataFrame:
 
     parts = []
     for name, columns in _IDENTIFYING_COLUMNS.items():
-        rows = rows_of(name)
+        rows = read(name)
         if name == "books":
-            rows = rows.join(rows_of("publishers").selectExpr("publisher_id", "name AS publisher"), "publisher_id")
+            rows = rows.join(read("publishers").selectExpr("publisher_id", "name AS publisher"), "publisher_id")
         key = F.col(TABLES[name].key[0]).alias("id")
         parts.append(rows.select(F.lit(name).alias("table_name"), key, identity(columns).alias("identity"), *extra))
     return union_all(parts)
 
 
-def _match_ids(library: Library, sound: DataFrame) -> DataFrame:
-    """(line_id, table_name, action, branch_id, library_id) for every sound line with a generated key."""
+def _recognise(library: Library, dump: JudgedLines) -> DataFrame:
+    """The recognisable lines, with the `stored_id` of the same thing, if any, and the dump's `first_line_id` for it."""
     same = ["table_name", "identity"]
     stored = _identities(library.table).groupBy(same).agg(F.min("id").alias("stored_id"))
-    offered = _identities(lambda name: lines_of(sound, TABLES[name], "line_id"), "line_id")
-    # What the dump itself has twice is inserted by its first line and reused by the others.
+    offered = _identities(lambda name: dump.rows(name, "line_id"), "line_id")
     firsts = offered.groupBy(same).agg(F.min("line_id").alias("first_line_id")).join(stored, same, "left")
-    recognisable = materialize(join_summary(offered, firsts, same, "inner").drop("identity"))
+    return materialize(join_summary(offered, firsts, same, "inner").drop("identity"))
 
+
+def _match_ids(library: Library, dump: JudgedLines) -> DataFrame:
+    """(line_id, table_name, action, branch_id, library_id) for every sound line with a generated key.
+
+    What the dump itself has twice is inserted by its first line and reused by the others.
+    """
+    recognised = _recognise(library, dump)
     is_new = F.expr("stored_id IS NULL AND line_id = first_line_id")
-    always_new = sound.where(~F.col("table_name").isin(*_IDENTIFYING_COLUMNS))
-    always_new = always_new.selectExpr("line_id", "table_name", f"{FIRST_ID} AS id")
-    inserted = assign_ids(library, recognisable.where(is_new).select(always_new.columns).union(always_new))
-    reused = recognisable.where(~is_new).join(inserted.selectExpr("line_id AS first_line_id", "new_id"), "first_line_id", "left")
-    return inserted.selectExpr("line_id", "table_name", "'inserted' AS action", "id AS branch_id", "new_id AS library_id").union(
-        reused.selectExpr("line_id", "table_name", "'reused'", "id", "coalesce(stored_id, new_id)")
+    always_new = dump.loaded(*_ALWAYS_NEW).select("line_id", "table_name", primary_key().try_cast("bigint").alias("id"))
+    inserted = assign_ids(library, recognised.where(is_new).select(always_new.columns).union(always_new))
+    originals = inserted.selectExpr("line_id AS first_line_id", "new_id")
+    reused = recognised.where(~is_new).join(originals, "first_line_id", "left")
+    matched = union_all([inserted.withColumn("action", F.lit("inserted")), reused]).fillna({"action": "reused"})
+    return matched.selectExpr(
+        "line_id", "table_name", "action", "id AS branch_id", "coalesce(stored_id, new_id) AS library_id"
     )
 
 
@@ -106,16 +118,16 @@ def _relinked(rows: DataFrame, ids: DataFrame, table: Table) -> DataFrame:
     return rows
 
 
-def _new_rows(sound: DataFrame, ids: DataFrame, table: Table) -> DataFrame:
+def _new_rows(dump: JudgedLines, ids: DataFrame, table: Table) -> DataFrame:
     keys = ids.where(f"table_name = '{table.name}' AND action = 'inserted'")
-    rows = _relinked(lines_of(sound, table, "line_id").drop(*table.key), ids, table)
+    rows = _relinked(dump.rows(table.name, "line_id").drop(*table.key), ids, table)
     return rows.join(keys.selectExpr("line_id", f"library_id AS {table.key[0]}"), "line_id").drop("line_id")
 
 
-def _match_credits(library: Library, sound: DataFrame, ids: DataFrame) -> DataFrame:
+def _match_credits(library: Library, dump: JudgedLines, ids: DataFrame) -> DataFrame:
     """The `book_authors` lines under the library's ids. A pair that is there already is 'reused'."""
     table = TABLES["book_authors"]
-    credits = _relinked(lines_of(sound, table, "line_id", "table_name"), ids, table)
+    credits = _relinked(dump.rows(table.name, "line_id", "table_name"), ids, table)
     firsts = credits.groupBy(table.key).agg(F.min("line_id").alias("line_id"))
     fresh = firsts.join(library.book_authors, table.key, "left_anti").selectExpr("line_id", "'inserted' AS action")
     return credits.join(fresh, "line_id", "left").fillna({"action": "reused"})

@@ -4,25 +4,25 @@ Unreadable lines are passed over. A line that was delivered twice is reported on
 dropped after parsing, so payloads are never shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecard.loading.lines import FIRST_ID, key_sql, links_sql, read_lines, unique_value_sql
-from duecard.operators.keyed import join_summary
+from duecard.loading.keys import dangling_links, parent_keys, primary_key, unique_value
+from duecard.loading.lines import MISFIT, MISSING, read_lines
 from duecard.schema import TABLES
 from duecard.sources.scratch import materialize
 
 
 def missing_values(staged: DataFrame) -> DataFrame:
     """One row per line and required column whose value is omitted or null."""
-    return _flagged_columns(staged, "missing")
+    return _cells_where(staged, MISSING)
 
 
 def misfit_values(staged: DataFrame) -> DataFrame:
     """One row per line and column whose value is 'too_long' for a text, or a 'bad_value' for another type."""
     texts = sorted({field.name for table in TABLES.values() for field in table.fields if field.limit})
     problem = F.when(F.col("column_name").isin(texts), "too_long").otherwise("bad_value")
-    return _flagged_columns(staged, "misfits").withColumn("problem", problem)
+    return _cells_where(staged, MISFIT).withColumn("problem", problem)
 
 
 def failed_checks(staged: DataFrame) -> DataFrame:
@@ -33,32 +33,30 @@ def failed_checks(staged: DataFrame) -> DataFrame:
 
 def repeated_keys(staged: DataFrame) -> DataFrame:
     """One row per primary key that several lines claim."""
-    return _repeated(read_lines(staged), key_sql(), "row_key")
+    return _repeated(read_lines(staged), primary_key(), "row_key")
 
 
 def repeated_values(staged: DataFrame) -> DataFrame:
     """One row per value of a unique column that several lines claim."""
     lines = read_lines(staged, (table for table in TABLES.values() if table.unique))
-    return _repeated(lines, unique_value_sql(), "shared_value")
+    return _repeated(lines, unique_value(), "shared_value")
 
 
 def broken_links(staged: DataFrame) -> DataFrame:
     """One row per line and link column whose parent is on no readable line, however faulty otherwise."""
-    lines = read_lines(staged).selectExpr("line_id", "table_name", FIRST_ID, f"{links_sql()} AS links")
-    lines = materialize(lines)
-    keys = lines.selectExpr("table_name AS parent", f"{FIRST_ID} AS parent_id").distinct()
-    links = lines.selectExpr("line_id", "table_name", "inline(links)").where("parent_id IS NOT NULL")
-    orphans = join_summary(links, keys, keys.columns, "left_anti")
-    return orphans.selectExpr("line_id", "column_name", "table_name", "parent_id AS missing_id").distinct()
+    lines = materialize(read_lines(staged).select("line_id", "table_name", "fitted"))
+    broken = dangling_links(lines, parent_keys(lines).distinct())
+    return broken.selectExpr("line_id", "column_name", "table_name", "bigint(parent_id) AS missing_id").distinct()
 
 
-def _flagged_columns(staged: DataFrame, flags: str) -> DataFrame:
-    # A plain `explode` would be preceded by a filter that works the flags out a second time.
-    columns = read_lines(staged).selectExpr("line_id", f"explode_outer({flags}) AS column_name", "table_name")
-    return columns.dropna().distinct()
+def _cells_where(staged: DataFrame, condition: str) -> DataFrame:
+    cells = read_lines(staged).withColumn("cell", F.explode("cells")).where(condition)
+    return cells.selectExpr("line_id", "cell.name AS column_name", "table_name").distinct()
 
 
-def _repeated(lines: DataFrame, value_sql: str, name: str) -> DataFrame:
-    claims = lines.selectExpr("table_name", f"{value_sql} AS {name}", "line_id").groupBy("table_name", name)
-    counted = claims.agg(F.count_distinct(name, "line_id").alias("line_count"), F.min("line_id").alias("first_line_id"))
+def _repeated(lines: DataFrame, value: Column, name: str) -> DataFrame:
+    claims = lines.select("table_name", value.alias(name), "line_id").dropna().distinct()
+    counted = claims.groupBy("table_name", name).agg(
+        F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")
+    )
     return counted.where("line_count > 1")

@@ -1,14 +1,14 @@
 """Adds rows to the tables of a running library, under the declared constraints but not the lending rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecard.functions.parsing import bounded_text_sql
-from duecard.loading.lines import by_table, lines_of, read_lines
+from duecard.functions.parsing import bounded_text
+from duecard.loading.lines import by_table, read_lines, rows_of
 from duecard.operators.keyed import top_per_group
 from duecard.operators.ordered import number_rows
 from duecard.parallel import run_together
-from duecard.schema import CATALOG_KINDS, NUMBERED_TABLES, STORED_KEYS, TABLES, Table, stored_name
+from duecard.schema import CATALOG_KINDS, NUMBERED_TABLES, STORED_KEYS, TABLES, Field, Table, stored_name
 from duecard.sources.library import Library
 from duecard.sources.scratch import materialize, scratch_scope
 from duecard.sources.warehouse import Append, Replace, Snapshot, Upsert, Warehouse
@@ -22,7 +22,7 @@ def assign_ids(library: Library, lines: DataFrame) -> DataFrame:
     `lines` has `table_name` and a unique `line_id`. Lines of tables without a generated key drop out.
     """
     targets = {table.name: stored_name(table.name) for table in NUMBERED_TABLES}
-    target = F.expr(by_table({name: repr(target) for name, target in targets.items()}))
+    target = by_table({name: repr(target) for name, target in targets.items()})
     targeted = lines.withColumn("target", target).dropna(subset="target")
     numbered, last_ids = run_together(
         lines.sparkSession,
@@ -30,7 +30,7 @@ def assign_ids(library: Library, lines: DataFrame) -> DataFrame:
         lambda: library.last_ids(*STORED_KEYS),
     )
     last_id = by_table({name: f"{last_ids[target]}L" for name, target in targets.items()})
-    return numbered.selectExpr(*lines.columns, f"new_id + {last_id} AS new_id")
+    return numbered.select(*lines.columns, (F.col("new_id") + last_id).alias("new_id"))
 
 
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
@@ -49,18 +49,15 @@ def as_stored(rows: DataFrame, table: Table) -> DataFrame:
 def admissible_rows(library: Library, table: Table, rows: DataFrame, order: str) -> DataFrame:
     """The rows that `table` would accept if they were inserted one by one, by the unique column `order`."""
     given = table.fields[1:] if table in NUMBERED_TABLES else table.fields
-    fitted = (
-        bounded_text_sql(field.name, field.limit) if field.limit else f"try_cast({field.name} AS {field.type})"
-        for field in given
-    )
-    rows = with_defaults(rows, table).selectExpr(order, *fitted).toDF(order, *(field.name for field in given))
+    rows = with_defaults(rows, table).select(order, *map(_as_declared, given))
     rows = rows.dropna(subset=[field.name for field in given if field.required])
     if table.check:
         rows = rows.where(table.check.sql())
     for link in table.links:
         rows = rows.join(library.table(link.parent), link.name, "left_semi")
     if unique := [table.unique] if table.unique else table.key if table not in NUMBERED_TABLES else []:
-        rows = top_per_group(rows, unique, [order], 1).drop("place").join(library.table(table.name), unique, "left_anti")
+        firsts = top_per_group(rows, unique, [order], 1).drop("place")
+        rows = firsts.join(library.table(table.name), unique, "left_anti")
     return rows
 
 
@@ -83,7 +80,7 @@ def upsert_members(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
     """
     snapshot, table = warehouse.latest(), TABLES["members"]
     library = snapshot.library
-    offered = lines_of(read_lines(staged, [table]), table, "line_id").drop("member_id").dropna()
+    offered = rows_of(read_lines(staged, [table]), table, "line_id").drop("member_id").dropna()
     winners = top_per_group(offered, ["email"], [F.desc("line_id")], 1)
     stored = library.members.selectExpr("member_id", "email", "struct(name, phone) AS stored")
     with scratch_scope(warehouse.spark):
@@ -100,6 +97,12 @@ def upsert_members(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
         )
 
 
+def _as_declared(field: Field) -> Column:
+    """A column in its declared type and length. Null where the value does not fit."""
+    value = F.col(field.name).try_cast(field.type)
+    return (bounded_text(value, F.lit(field.limit)) if field.limit else value).alias(field.name)
+
+
 def _numbered(library: Library, table: Table, rows: DataFrame, order: str) -> DataFrame:
     key, stored = table.key[0], stored_name(table.name)
     numbered, last_ids = run_together(

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duecard.operators.keyed import union_all
 from duecard.schema import TABLES, Table
@@ -15,33 +16,40 @@ def constraint_violations(library: Library) -> DataFrame:
     Constraints are named 'not_null:', 'length:', 'check:', 'primary_key:', 'unique:' or 'foreign_key:',
     followed by the columns or the check's name. All rows that share a key or unique value count.
     """
-    parts = (
-        counts.selectExpr(f"'{name}' AS table_name", "constraint_name", "violations")
-        for name, table in TABLES.items()
-        for counts in _violations(library, table)
-    )
-    return union_all(parts)
+    parts = union_all(part for table in TABLES.values() for part in _violations(library, table))
+    return parts.groupBy("table_name", "constraint_name").agg(F.sum("count").alias("violations"))
 
 
 def _violations(library: Library, table: Table) -> Iterator[DataFrame]:
-    rows = library.table(table.name)
-
+    """Frames of (table_name, constraint_name, count). The first has a row for every constraint of the table."""
+    label = f"'{table.name}' AS table_name"
+    offenders = _offending_groups(library, table)
+    counts = {name: f"count_if({fault})" for name, fault in _row_faults(table).items()} | dict.fromkeys(offenders, "0")
+    entries = ", ".join(f"'{name}', {count}" for name, count in counts.items())
+    totals = library.table(table.name).selectExpr(f"map({entries}) AS counts")
+    yield totals.selectExpr(label, "explode(counts) AS (constraint_name, count)")
+    for name, groups in offenders.items():
+        yield groups.selectExpr(label, f"'{name}' AS constraint_name", "count")
+
+
+def _row_faults(table: Table) -> dict[str, str]:
+    """For each constraint that a row can break on its own, SQL that says whether it does."""
     faults = {f"not_null:{field.name}": f"{field.name} IS NULL" for field in table.fields if field.required}
     faults |= {f"length:{field.name}": f"length({field.name}) > {field.limit}" for field in table.fields if field.limit}
     if table.check:
         faults[f"check:{table.check.name}"] = f"NOT ({table.check.sql()})"
-    counts = ", ".join(f"'{name}', count_if({fault})" for name, fault in faults.items())
-    yield rows.selectExpr(f"map({counts}) AS counts").selectExpr("explode(counts) AS (constraint_name, violations)")
+    return faults
 
-    for kind, columns in {"primary_key": table.key, "unique": [table.unique] if table.unique else []}.items():
-        if columns:
-            repeated = rows.dropna(subset=columns).groupBy(columns).count().where("count > 1")
-            yield _summed(repeated, f"{kind}:{','.join(columns)}")
 
-    for link in table.links:
-        per_parent = rows.dropna(subset=link.name).groupBy(link.name).count()
-        yield _summed(per_parent.join(library.table(link.parent), link.name, "left_anti"), f"foreign_key:{link.name}")
+def _offending_groups(library: Library, table: Table) -> dict[str, DataFrame]:
+    """For each constraint between rows, the values that break it with their `count` of rows."""
 
+    def counted(*columns: str) -> DataFrame:
+        return library.table(table.name).dropna(subset=columns).groupBy(*columns).count()
 
-def _summed(counts: DataFrame, name: str) -> DataFrame:
-    return counts.selectExpr(f"'{name}' AS constraint_name", "zeroifnull(sum(count)) AS violations")
+    groups = {f"primary_key:{','.join(table.key)}": counted(*table.key).where("count > 1")}
+    if table.unique:
+        groups[f"unique:{table.unique}"] = counted(table.unique).where("count > 1")
+    for link in table.links:
+        groups[f"foreign_key:{link.name}"] = counted(link.name).join(library.table(link.parent), link.name, "left_anti")
+    return groups

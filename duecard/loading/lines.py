@@ -1,136 +1,102 @@
 """Reads staged lines (line_id, statement_id, table_name, payload) under the declared schemas.
 
-The lines of all tables are read in one pass into one frame. Their values share a dozen typed
-columns, the *slots*: a table's first id goes to `bigint_1`, its second date to `date_2`, and so on.
-A column for every declared name would make the generated code too large for the JVM to compile.
-`lines_of` gives one table's lines their own column names back.
+The lines of all tables are read in one pass into one frame: each line looks up its table's declared
+columns and is checked against them. `rows_of` then gives one table's lines their own typed columns.
 """
 
-from collections import defaultdict
+import json
 from collections.abc import Iterable, Mapping
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecard.functions.parsing import bounded_text_sql, json_object, typed_sql
-from duecard.schema import TABLES, Field, Table
+from duecard.functions.parsing import fitted, json_object
+from duecard.schema import TABLES, Table
 
-# The slot of a table's first id, which is its key or the first part of it.
-FIRST_ID = "bigint_1"
+_FIELD = "struct<name: string, type: string, limit: int, required: boolean, default: string>"
 
-
-def slots(table: Table) -> dict[str, str]:
-    """The slot that holds each column of a table."""
-    types = [field.type.partition("(")[0] for field in table.fields]
-    return {name: f"{types[n]}_{types[: n + 1].count(types[n])}" for n, name in enumerate(table.columns)}
+# What can be wrong with a cell.
+MISFIT = "cell.text IS NOT NULL AND cell.value IS NULL"
+MISSING = "cell.text IS NULL AND cell.required"
 
 
 def read_lines(staged: DataFrame, only: Iterable[Table] = ()) -> DataFrame:
-    """Type and judge each staged line on its own. Given `only` some tables, keep just their lines.
+    """Read and judge each staged line on its own. Given `only` some tables, keep just their lines.
 
-    A value that is null, omitted without a default, or does not fit leaves its slot null. Also added:
+    Of the columns that are added, the first three are null if the line is unreadable:
 
-    * `fields`: the payload as a map, or null if the line is unreadable.
-    * `misfits`, `missing`: the columns with a value that does not fit, and the required ones without a value.
+    * `fields`: the payload as a map.
+    * `cells`: a struct (name, required, text, value) for each declared column. An omitted `text` takes
+      the column's default, and `value` is null unless the text fits.
+    * `fitted`: just the values, in the declared order.
     * `failed_check`: the name of the check that the line breaks, if any.
     * `fault`: the first of 'unreadable', 'bad_value', 'null_value' and 'check_failed' that applies, if any.
     """
-    only = list(only)
-    tables = only or TABLES.values()
-    is_declared = F.col("table_name").isin([table.name for table in tables])
-    occupants: dict[str, dict[str, Field]] = defaultdict(dict)
-    for table in tables:
-        for field, slot in zip(table.fields, slots(table).values()):
-            occupants[slot][table.name] = field
-
-    # Filters cannot be pushed through `explode`, where each of them would parse the payload again.
-    fields = F.explode(F.array(F.when(is_declared, json_object(F.col("payload")))))
-    parsed = (staged.where(is_declared) if only else staged).withColumn("fields", fields)
-    typed = (
-        parsed.withColumn("table_number", F.expr(by_table({name: number for number, name in enumerate(TABLES)})))
-        .selectExpr("*", *(f"{_declared(fields, 'name')} AS {slot}_name" for slot, fields in occupants.items()))
-        .selectExpr("*", *(f"fields[{slot}_name] AS {slot}_text" for slot in occupants))
-        .selectExpr("*", *(f"{_value_sql(slot, fields)} AS {slot}" for slot, fields in occupants.items()))
-    )
-
-    misfits = {slot: f"{slot}_text IS NOT NULL AND {slot} IS NULL" for slot in occupants}
-    missing = {slot: f"{slot}_text IS NULL AND {_declared(fields, 'required')}" for slot, fields in occupants.items()}
-    failed_check = by_table(
-        {
-            table.name: f"if(NOT ({table.check.sql(slots(table))}), '{table.check.name}', NULL)"
-            for table in tables
-            if table.check
-        }
-    )
+    if names := [table.name for table in only]:
+        staged = staged.where(F.col("table_name").isin(names))
+    fields = F.when(F.col("table_name").isin(*TABLES), json_object(F.col("payload")))
     fault = f"""
-        CASE WHEN fields IS NULL THEN 'unreadable'
-             WHEN {" OR ".join(misfits.values())} THEN 'bad_value'
-             WHEN {" OR ".join(missing.values())} THEN 'null_value'
-             WHEN {failed_check} IS NOT NULL THEN 'check_failed' END"""
-    return typed.selectExpr(
-        *parsed.columns,
-        *occupants,
-        f"{_names_where(misfits)} AS misfits",
-        f"if(fields IS NULL, array(), {_names_where(missing)}) AS missing",
-        f"{failed_check} AS failed_check",
-        f"{fault} AS fault",
+        CASE WHEN cells IS NULL THEN 'unreadable'
+             WHEN exists(cells, cell -> {MISFIT}) THEN 'bad_value'
+             WHEN exists(cells, cell -> {MISSING}) THEN 'null_value'
+             WHEN failed_check IS NOT NULL THEN 'check_failed' END"""
+    return (
+        staged.withColumn("fields", _computed_once(fields))
+        .withColumn("cells", _computed_once(_cells(F.col("fields"))))
+        .withColumn("fitted", F.col("cells.value"))
+        .withColumn("failed_check", _failed_check())
+        .withColumn("fault", F.expr(fault))
     )
 
 
-def loadable_lines(staged: DataFrame) -> DataFrame:
-    """The typed lines with their `fault`, grouped by table so that a reader of one table can skip the others."""
-    lines = read_lines(staged.sortWithinPartitions("table_name"))
-    return lines.drop("fields", "misfits", "missing", "failed_check")
+def rows_of(lines: DataFrame, table: Table, *extra: str) -> DataFrame:
+    """One table's lines as typed rows: the `extra` expressions, then its declared columns."""
+    columns = (f"{sql} AS {name}" for name, sql in _typed_sql(table).items())
+    return lines.where(F.col("table_name") == table.name).selectExpr(*extra, *columns)
 
 
-def lines_of(lines: DataFrame, table: Table, *extra: str) -> DataFrame:
-    """One table's lines: the `extra` expressions, then its declared columns."""
-    columns = (f"{slot} AS {name}" for name, slot in slots(table).items())
-    return lines.where(f"table_name = '{table.name}'").selectExpr(*extra, *columns)
-
-
-def by_table(expressions: Mapping[str, object]) -> str:
-    """SQL that picks one of the SQL expressions by the line's table, and is null for any other table."""
+def by_table(expressions: Mapping[str, object]) -> Column:
+    """Picks one of the SQL expressions by the line's table. Null for any other table."""
     cases = " ".join(f"WHEN '{name}' THEN {sql}" for name, sql in expressions.items())
-    return f"CASE table_name {cases} END" if cases else "string(NULL)"
+    return F.expr(f"CASE table_name {cases} END")
 
 
-def key_sql() -> str:
-    """SQL for a line's primary key as text, its parts joined by a comma. Null if a part has no value."""
-    keys = {name: [f"string({slots(table)[column]})" for column in table.key] for name, table in TABLES.items()}
-    return by_table({name: " || ',' || ".join(parts) for name, parts in keys.items()})
+def value_sql(table: Table, column: str) -> str:
+    """SQL for the value, as text, that a line of `table` has in one of its columns."""
+    return f"get(fitted, {table.columns.index(column)})"
 
 
-def unique_value_sql() -> str:
-    """SQL for the value of a line's unique column as text, if its table has one."""
-    return by_table({name: f"string({slots(table)[table.unique]})" for name, table in TABLES.items() if table.unique})
+def _typed_sql(table: Table) -> dict[str, str]:
+    return {field.name: f"try_cast({value_sql(table, field.name)} AS {field.type})" for field in table.fields}
 
 
-def links_sql() -> str:
-    """SQL for the array of a line's links, each a struct (column_name, parent, parent_id). Null if it has none."""
+def _cells(fields: Column) -> Column:
+    declared = json.dumps({name: [asdict(field) for field in table.fields] for name, table in TABLES.items()})
+    columns = F.from_json(F.lit(declared), f"map<string, array<{_FIELD}>>")[F.col("table_name")]
 
-    def links(table: Table) -> Iterable[str]:
-        for link in table.links:
-            yield f"struct('{link.name}' AS column_name, '{link.parent}' AS parent, {slots(table)[link.name]} AS parent_id)"
+    def text_of(column: Column) -> Column:
+        name = column["name"]
+        return F.coalesce(fields[name], F.when(~F.map_contains_key(fields, name), column["default"]))
 
-    return by_table({name: f"array({', '.join(links(table))})" for name, table in TABLES.items() if table.links})
+    def cell(column: Column, text: Column) -> Column:
+        value = fitted(text, column["type"], column["limit"])
+        parts = {"name": column["name"], "required": column["required"], "text": text, "value": value}
+        return F.struct(*(part.alias(name) for name, part in parts.items()))
 
+    return F.when(fields.isNotNull(), F.zip_with(columns, F.transform(columns, text_of), cell))
 
-def _declared(fields: Mapping[str, Field], attribute: str) -> str:
-    """SQL for what the line's table declares about the column in a slot. Null if it does not use the slot."""
-    entries = (repr(getattr(fields[name], attribute)) if name in fields else "NULL" for name in TABLES)
-    return f"get(array({', '.join(entries)}), table_number)"
 
-
-def _value_sql(slot: str, fields: Mapping[str, Field]) -> str:
-    (spark_type,) = {field.type for field in fields.values()}
-    text = f"{slot}_text"
-    value = bounded_text_sql(text, _declared(fields, "limit")) if spark_type == "string" else typed_sql(text, spark_type)
-    if defaults := {table: field.default for table, field in fields.items() if field.default is not None}:
-        return f"if(NOT map_contains_key(fields, {slot}_name), {by_table(defaults)}, {value})"
-    return value
+def _failed_check() -> Column:
+    return by_table(
+        {
+            name: f"if(NOT ({table.check.sql(_typed_sql(table))}), '{table.check.name}', NULL)"
+            for name, table in TABLES.items()
+            if table.check
+        }
+    )
 
 
-def _names_where(conditions: Mapping[str, str]) -> str:
-    names = ", ".join(f"if({condition}, {slot}_name, NULL)" for slot, condition in conditions.items())
-    return f"array_remove(split(concat_ws(',', {names}), ','), '')"
+def _computed_once(costly: Column) -> Column:
+    """Keeps the optimizer from copying an expression into each later filter, since it cannot look past `explode`."""
+    return F.explode(F.array(costly))

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecard.loading.lines import lines_of, loadable_lines
-from duecard.loading.mentions import LAST_GENERATION, mention_columns
-from duecard.operators.keyed import union_all
+from duecard.loading.generations import JudgedLines, judge_parents_first, stage_lines, tables_of
+from duecard.loading.keys import primary_key, unique_value
+from duecard.operators.keyed import top_per_group
 from duecard.schema import TABLES
-from duecard.sources.scratch import materialize, scratch_scope
+from duecard.sources.scratch import scratch_scope
 from duecard.sources.warehouse import Replace, Snapshot, Warehouse
 
-LOADED = "loaded"
 QUARANTINE = "quarantine"
 OUTCOMES = "load_outcomes"
 
@@ -18,52 +17,42 @@ OUTCOMES = "load_outcomes"
 def load_with_quarantine(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
     """Publish the twelve tables, the rejected lines as `QUARANTINE` and all lines' `OUTCOMES`, replacing any before."""
     with scratch_scope(warehouse.spark):
-        lines = screen(staged)
-        is_loaded = F.col("outcome") == LOADED
-        tables = {name: lines_of(lines.where(is_loaded), table) for name, table in TABLES.items()}
-        tables[QUARANTINE] = lines.where(~is_loaded).select("line_id", "table_name", "outcome", "payload")
-        tables[OUTCOMES] = lines.select("line_id", "table_name", "outcome")
+        judged = screen(staged)
+        tables = {
+            QUARANTINE: rejected_lines(staged, judged),
+            OUTCOMES: judged.all().selectExpr("line_id", "table_name", "coalesce(fault, 'loaded') AS outcome"),
+            **{name: judged.rows(name) for name in TABLES},
+        }
         return warehouse.latest().commit({name: Replace(rows) for name, rows in tables.items()})
 
 
-def screen(staged: DataFrame) -> DataFrame:
-    """The distinct typed lines, each with its `outcome` when loaded into an empty library on its own merits.
+def screen(staged: DataFrame) -> JudgedLines:
+    """Judge each distinct line on its own merits, as if it were loaded into an empty library.
 
-    A line's own fault comes first. Then come 'unknown_key' (a parent was not loaded, so rejections pass
-    down), 'duplicate_key' and 'duplicate_value', where the lowest `line_id` wins. Only rejected lines
-    keep their payload.
+    A line's own fault comes first. Then come 'unknown_key' (a parent was not loaded), 'duplicate_key'
+    and 'duplicate_value', where the lowest `line_id` that got so far wins.
     """
-    typed = loadable_lines(staged.distinct())
-    lines = materialize(typed.selectExpr("*", *mention_columns()))
-    faultless = lines.where("fault IS NULL")
-    verdicts = [faultless.selectExpr("line_id", "key", "'' AS outcome").limit(0)]
-    for generation in range(LAST_GENERATION + 1):
-        held = union_all(verdicts).where(F.col("outcome") == LOADED)
-        verdicts.append(materialize(_judge(faultless.where(f"generation = {generation}"), held)))
-    judged = lines.select(typed.columns).join(union_all(verdicts).drop("key"), "line_id", "left")
-    judged = judged.withColumn("outcome", F.coalesce("fault", "outcome")).drop("fault")
-    return materialize(judged.withColumn("payload", F.when(F.col("outcome") != LOADED, F.col("payload"))))
-
-
-def _judge(lines: DataFrame, held: DataFrame) -> DataFrame:
-    """(line_id, key, outcome) for one generation's faultless lines, given the keys `held` by the earlier ones.
-
-    Winners are found by aggregation and joined back by line, so a much-claimed key is no hot spot.
-    """
-    needed = lines.selectExpr("line_id", "explode(needs) AS key")
-    orphans = needed.join(held, "key", "left_anti").select("line_id").distinct().withColumn("orphaned", F.lit(True))
-    linked = lines.join(orphans, "line_id", "left")
-    first = F.min("line_id").alias("line_id")
-    own_value = F.min_by(F.coalesce("unique_value", "key"), "line_id").alias("value")
-    by_key = linked.where("orphaned IS NULL").groupBy("key").agg(first, own_value)
-    by_value = by_key.groupBy("value").agg(first)
-    outcome = f"""
-        CASE WHEN orphaned THEN 'unknown_key'
-             WHEN won_key IS NULL THEN 'duplicate_key'
-             WHEN won_value IS NULL THEN 'duplicate_value'
-             ELSE '{LOADED}' END"""
-    return (
-        linked.join(by_key.selectExpr("line_id", "value AS won_key"), "line_id", "left")
-        .join(by_value.selectExpr("line_id", "true AS won_value"), "line_id", "left")
-        .selectExpr("line_id", "key", f"{outcome} AS outcome")
-    )
+    return judge_parents_first(stage_lines(staged, "line_id"), _judge_lines)
+
+
+def rejected_lines(staged: DataFrame, judged: JudgedLines) -> DataFrame:
+    """(line_id, table_name, outcome, payload) for the lines that do not load."""
+    rejected = judged.all().where("fault IS NOT NULL").selectExpr("line_id", "fault AS outcome")
+    return staged.join(rejected, "line_id").select("line_id", "table_name", "outcome", "payload").distinct()
+
+
+def _judge_lines(generation: int, lines: DataFrame, orphans: DataFrame) -> DataFrame:
+    """The winners are picked apart from the lines and joined back by id, so a much-claimed key is no hot spot."""
+    orphaned = orphans.selectExpr("line_id", "'unknown_key' AS link_fault").distinct()
+    linked = lines.where("fault IS NULL").join(orphaned, "line_id", "left_anti")
+    contenders = linked.select("line_id", "table_name", primary_key().alias("key"), unique_value().alias("value"))
+
+    judged = lines.join(orphaned, "line_id", "left").withColumn("fault", F.coalesce("fault", "link_fault"))
+    contests = {"duplicate_key": F.col("key")}
+    if any(table.unique for table in tables_of(generation)):
+        contests["duplicate_value"] = F.coalesce("value", "key")
+    for fault, claim in contests.items():
+        contenders = top_per_group(contenders.withColumn("claim", claim), ["table_name", "claim"], ["line_id"], 1)
+        judged = judged.join(contenders.select("line_id", "place"), "line_id", "left")
+        judged = judged.withColumn("fault", F.coalesce("fault", F.when(F.isnull("place"), fault))).drop("place")
+    return judged.select(lines.columns)

@@ -5,67 +5,80 @@ from pyspark.sql import functions as F
 
 from duecard.desk.decisions import CHECKOUT
 from duecard.loading import branches, checks, inserts, integrity, quarantine, statements
-from duecard.loading.lines import lines_of, read_lines
+from duecard.loading.lines import read_lines, rows_of
+from duecard.registry import named_query
 from duecard.schema import TABLES
 from duecard.sources.library import read_table
 from duecard.sources.warehouse import Warehouse, open_library
 
 
+@named_query
 def table_scan(spark: SparkSession, folder: str, table_name: str = "loans") -> DataFrame:
     """Read one table's staged lines as typed rows, flagging those that are unreadable or hold a misfit."""
     table = TABLES[table_name]
     corrupt = "(fault IN ('unreadable', 'bad_value')) IS TRUE AS corrupt"
-    rows = lines_of(read_lines(_staged(spark, folder), [table]), table, "line_id", corrupt)
+    rows = rows_of(read_lines(_staged(spark, folder), [table]), table, "line_id", corrupt)
     return rows.select("line_id", *table.columns, "corrupt").distinct()
 
 
+@named_query
 def apply_defaults(spark: SparkSession, folder: str) -> DataFrame:
     """Read the staged fines, taking an omitted `paid` as false while an explicit null stays null."""
     lines = read_lines(_staged(spark, folder), [TABLES["fines"]]).where("fields IS NOT NULL")
-    fines = lines_of(lines, TABLES["fines"], "line_id", "NOT map_contains_key(fields, 'paid') AS defaulted")
+    fines = rows_of(lines, TABLES["fines"], "line_id", "NOT map_contains_key(fields, 'paid') AS defaulted")
     return fines.select("line_id", "amount", "paid", "defaulted").distinct()
 
 
+@named_query
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """List the required values that staged lines leave out."""
     return checks.missing_values(_staged(spark, folder))
 
 
+@named_query
 def check_type_limits(spark: SparkSession, folder: str) -> DataFrame:
     """List the staged values that do not fit their column."""
     return checks.misfit_values(_staged(spark, folder))
 
 
+@named_query
 def check_predicates(spark: SparkSession, folder: str) -> DataFrame:
     """List the staged lines with an impossible year, loan period or amount."""
     return checks.failed_checks(_staged(spark, folder))
 
 
+@named_query
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """List the keys that are staged more than once."""
     return checks.repeated_keys(_staged(spark, folder))
 
 
+@named_query
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """List the emails, returned loans and fined returns that are staged more than once."""
     return checks.repeated_values(_staged(spark, folder))
 
 
+@named_query
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List the staged links that lead nowhere."""
     return checks.broken_links(_staged(spark, folder))
 
 
+@named_query
 def check_stored_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Count the stored rows that break each declared constraint."""
     return integrity.constraint_violations(open_library(spark, folder))
 
 
+@named_query
 def assign_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Give each staged line the next free key of its stored table."""
-    return inserts.assign_ids(open_library(spark, folder), _staged(spark, folder).select("line_id", "table_name").distinct())
+    lines = _staged(spark, folder).select("line_id", "table_name").distinct()
+    return inserts.assign_ids(open_library(spark, folder), lines)
 
 
+@named_query
 def append_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the checkout requests straight into `loans`, bypassing the desk, and show the table."""
     requests = read_table(spark, folder, "desk_requests").where(F.col("kind") == CHECKOUT)
@@ -73,6 +86,7 @@ def append_rows(spark: SparkSession, folder: str) -> DataFrame:
     return inserts.insert_rows(Warehouse.scratch(spark).adopt(folder), "loans", rows.distinct(), "seq").library.loans
 
 
+@named_query
 def upsert_members(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the staged members in by email, and show all members with what happened to each."""
     merged = inserts.upsert_members(Warehouse.scratch(spark).adopt(folder), _staged(spark, folder))
@@ -80,16 +94,19 @@ def upsert_members(spark: SparkSession, folder: str) -> DataFrame:
     return members.fillna({"action": "unchanged"})
 
 
+@named_query
 def bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the staged statements into an empty library, and show which of them succeeded."""
     return statements.load_statements(Warehouse.scratch(spark), _staged(spark, folder)).table(statements.STATEMENTS)
 
 
+@named_query
 def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the sound staged lines into an empty library, and show what became of every line."""
     return quarantine.load_with_quarantine(Warehouse.scratch(spark), _staged(spark, folder)).table(quarantine.OUTCOMES)
 
 
+@named_query
 def merge_branch_library(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the staged dumps into the stored library, and show each line's fate and its id there."""
     merged = branches.merge_branch(Warehouse.scratch(spark).adopt(folder), _staged(spark, folder), "staged")

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.desk.effects import mark_copies_loaned
-from duecard.loading.lines import lines_of, loadable_lines
-from duecard.loading.mentions import LAST_GENERATION, mention_columns
+from duecard.loading.generations import JudgedLines, judge_parents_first, stage_lines
+from duecard.loading.keys import primary_key, unique_value
 from duecard.operators.admission import oversubscribed, refused_turns
-from duecard.operators.keyed import join_summary, union_all
-from duecard.operators.ordered import POSITION, in_slices
+from duecard.operators.keyed import join_summary, row_counts, union_all
 from duecard.schema import TABLES
 from duecard.sources.scratch import materialize, scratch_scope
 from duecard.sources.warehouse import Replace, Snapshot, Warehouse
@@ -17,7 +16,8 @@ from duecard.sources.warehouse import Replace, Snapshot, Warehouse
 STATEMENTS = "load_statements"
 ROW_COUNTS = "load_row_counts"
 
-_STATEMENT = ["table_name", "statement_id"]
+# A statement as one value, which also gives its place in the order of loading.
+_TURN = "struct(table_name, statement_id) AS turn"
 
 
 def load_statements(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
@@ -29,38 +29,37 @@ def load_statements(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
     no lending rule applies and no fine is raised, but copies with an open loan are set on loan.
     """
     with scratch_scope(warehouse.spark):
-        lines = materialize(loadable_lines(staged.distinct()).drop("payload"))
-        statements = lines.groupBy(_STATEMENT).agg(F.count("*").alias("line_count"), F.count("fault").alias("faults"))
-        statements = in_slices(statements, *_STATEMENT).withColumnRenamed(POSITION, "turn")
-        faultless = lines.join(statements.where("faults = 0").select(*_STATEMENT, "turn"), _STATEMENT)
-        faultless = materialize(faultless.selectExpr("*", *mention_columns()))
-        failed = _failed_turns(faultless)
-
-        loaded = faultless.join(failed, "turn", "left_anti")
-        tables = {name: lines_of(loaded, table) for name, table in TABLES.items()}
+        judged = _judge_statements(stage_lines(staged, "statement_id"))
+        tables = {name: judged.rows(name) for name in TABLES}
+        tables[ROW_COUNTS] = row_counts(tables)
         open_loans = tables["loans"].join(tables["loan_returns"], "loan_id", "left_anti")
         tables["copies"] = mark_copies_loaned(tables["copies"], open_loans)
-        report = statements.join(failed.withColumn("failed", F.lit(True)), "turn", "left")
-        tables[STATEMENTS] = report.selectExpr(*_STATEMENT, "line_count", "faults = 0 AND failed IS NULL AS loaded")
-        counts = ", ".join(f"'{name}', count_if(table_name = '{name}')" for name in TABLES)
-        tables[ROW_COUNTS] = loaded.selectExpr(f"map({counts}) AS counts").selectExpr("explode(counts) AS (table_name, total)")
+        statements = judged.all().groupBy("table_name", "statement_id")
+        tables[STATEMENTS] = statements.agg(F.count("*").alias("line_count"), (F.count("fault") == 0).alias("loaded"))
         return warehouse.latest().commit({name: Replace(rows) for name, rows in tables.items()})
 
 
-def _failed_turns(lines: DataFrame) -> DataFrame:
-    """The statements that fail although each of their lines is faultless on its own."""
-    claims = lines.selectExpr("generation", "turn", "explode(array(key, unique_value)) AS resource", "1 AS places")
-    contested = materialize(oversubscribed(claims.dropna()))
+def _judge_statements(all_lines: DataFrame) -> JudgedLines:
+    """Statements bid for their keys and unique values in turn, leaving out those that would fail anyway."""
+    contested = materialize(oversubscribed(_claims(all_lines)))
     contested_counts = dict(contested.groupBy("generation").count().collect())
 
-    failed = [lines.select("turn").limit(0)]
-    for generation in range(LAST_GENERATION + 1):
-        held = lines.where(f"generation < {generation}").join(union_all(failed), "turn", "left_anti")
-        needed = lines.where(f"generation = {generation}").selectExpr("turn", "explode(needs) AS key")
-        orphaned = needed.join(held, "key", "left_anti").select("turn")
-        rivals = contested.where(f"generation = {generation}")
+    def judge(generation: int, lines: DataFrame, orphans: DataFrame) -> DataFrame:
+        rivals = contested.where(F.col("generation") == generation)
         self_defeating = rivals.groupBy("turn", "resource").count().where("count > 1").select("turn")
-        hopeless = orphaned.union(self_defeating).distinct()
+        faulty = lines.where("fault IS NOT NULL").selectExpr(_TURN)
+        hopeless = union_all([faulty, orphans.selectExpr(_TURN), self_defeating]).distinct()
         bids = join_summary(rivals, hopeless, "turn", "left_anti")
-        failed.append(materialize(hopeless.union(refused_turns(bids, at_most=contested_counts.get(generation, 0)))))
-    return union_all(failed)
+        failed = hopeless.union(refused_turns(bids, at_most=contested_counts.get(generation, 0)))
+        faults = failed.selectExpr("turn.*", "'statement_failed' AS fault")
+        return lines.drop("fault").join(faults, ["table_name", "statement_id"], "left")
+
+    return judge_parents_first(all_lines, judge)
+
+
+def _claims(lines: DataFrame) -> DataFrame:
+    """One row for each key and unique value of a faultless line. Each has a place for one statement."""
+    key = F.concat("table_name", F.lit(" key "), primary_key())
+    value = F.concat("table_name", F.lit(" value "), unique_value())
+    claims = lines.where("fault IS NULL").withColumn("resource", F.explode(F.array(key, value)))
+    return claims.where("resource IS NOT NULL").selectExpr("generation", _TURN, "resource", "1 AS places")

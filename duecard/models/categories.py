@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecard.functions.text import words
-from duecard.operators.keyed import join_summary
 from duecard.sources.library import Library
 from duecard.sources.scratch import materialize
 
@@ -22,14 +21,7 @@ def suggest_categories(library: Library) -> DataFrame:
     namesakes vote for their own category. A fold's model is the overall counts less its own, so all
     ten come from one pass. With nothing to learn from, the lowest category is suggested with confidence 0.
     """
-    books = library.books.select("book_id", "category_id", words("title").alias("words"))
-    tokens = books.selectExpr(
-        "book_id",
-        "category_id",
-        f"int(pmod(xxhash64(words), {_FOLDS})) AS fold",
-        f"explode(array_union(words, array('{_ANY_TITLE}'))) AS word",
-    )
-    tokens = materialize(tokens.hint("rebalance"))
+    tokens = materialize(_tokens(library.books))
     scores = (
         tokens.drop("category_id")
         .join(_word_weights(tokens), ["fold", "word"])
@@ -40,9 +32,24 @@ def suggest_categories(library: Library) -> DataFrame:
     best = relative.groupBy("book_id").agg(
         F.expr("min(category_id) FILTER (WHERE odds = 1) AS best_id"), F.expr("1 / sum(odds) AS confidence")
     )
-    suggestion = F.coalesce("best_id", library.books.agg(F.min("category_id")).scalar())
-    return books.join(best, "book_id", "left").select(
-        "book_id", "category_id", suggestion.alias("suggested_category_id"), F.zeroifnull("confidence").alias("confidence")
+    lowest_category = library.books.agg(F.min("category_id")).scalar()
+    return library.books.join(best, "book_id", "left").select(
+        "book_id",
+        "category_id",
+        F.coalesce("best_id", lowest_category).alias("suggested_category_id"),
+        F.zeroifnull("confidence").alias("confidence"),
+    )
+
+
+def _tokens(books: DataFrame) -> DataFrame:
+    """(book_id, category_id, fold, word) for each distinct word of each title."""
+    # Words and scores far outnumber the books, so the books are spread out first.
+    titles = books.hint("rebalance").withColumn("words", words("title"))
+    return titles.selectExpr(
+        "book_id",
+        "category_id",
+        f"int(pmod(xxhash64(words), {_FOLDS})) AS fold",
+        f"explode(array_union(words, array('{_ANY_TITLE}'))) AS word",
     )
 
 
@@ -54,6 +61,7 @@ def _word_weights(tokens: DataFrame) -> DataFrame:
     shares = counts.where(F.col("word") == _ANY_TITLE).selectExpr(
         "fold", "category_id", "books / sum(books) OVER (PARTITION BY fold) AS share"
     )
+    weight = F.expr(f"if(word = '{_ANY_TITLE}', ln(share), log1p(books / ({_PRIOR_BOOKS} * share)))")
+    weights = counts.join(shares, ["fold", "category_id"], "left")
     # Decimals add up to the same score in any order, which keeps ties stable from run to run.
-    weight = f"CAST(if(word = '{_ANY_TITLE}', ln(share), log1p(books / ({_PRIOR_BOOKS} * share))) AS decimal(8,6))"
-    return materialize(counts.join(shares, ["fold", "category_id"], "left").selectExpr("fold", "word", "category_id", f"{weight} AS weight"))
+    return materialize(weights.select("fold", "word", "category_id", weight.cast("decimal(8,6)").alias("weight")))

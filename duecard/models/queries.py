@@ -7,29 +7,35 @@ from pyspark.sql import DataFrame, SparkSession
 from duecard.functions.dates import add_months
 from duecard.models import categories, demand, lateness, recommendations, segments
 from duecard.policy import DEFAULT_AS_OF
+from duecard.registry import named_query
 from duecard.sources.warehouse import open_library
 
 
+@named_query
 def late_return_risk(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Score this year's loans for lateness, learning from earlier years."""
     return lateness.late_return_risk(open_library(spark, folder), date(as_of.year, 1, 1), as_of)
 
 
+@named_query
 def book_recommendations(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Pick ten new books for every borrower, learning from all but the last three calendar months."""
     return recommendations.recommend_books(open_library(spark, folder), add_months(as_of.replace(day=1), -2))
 
 
+@named_query
 def loan_demand_forecast(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Forecast this month's daily loans per category from the months before, beside what happened."""
     return demand.forecast_loans(open_library(spark, folder), as_of.replace(day=1), as_of)
 
 
+@named_query
 def member_segments(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Cluster the borrowers into five segments by their habits."""
     return segments.segment_members(open_library(spark, folder), as_of)
 
 
+@named_query
 def category_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Guess every book's category from its title and the other books."""
     return categories.suggest_categories(open_library(spark, folder))

@@ -28,15 +28,16 @@ def recommend_books(library: Library, cutoff: date, count: int = 10) -> DataFram
     from the member's books. A book that no rule leads to is ranked by readers alone, so the books that
     rules reach and the member's most popular unread ones are certain to include the best.
     """
-    loans = with_book_id(library.loans.where(F.col("loan_date") < cutoff), library)
+    loans = library.loans.where(F.col("loan_date") < cutoff)
 
     def readership() -> tuple[DataFrame, DataFrame]:
-        read = materialize(loans.select("member_id", "book_id").distinct())
+        read = materialize(with_book_id(loans, library).select("member_id", "book_id").distinct())
         return read, _ranked_books(read)
 
-    (read, books), rules = run_together(loans.sparkSession, readership, lambda: _rules(loans))
+    (read, books), rules = run_together(loans.sparkSession, readership, lambda: _rules(book_moves(loans, library)))
     members = read.groupBy("member_id").agg(F.count("*").alias("books_read"))
-    reached = join_summary(read, rules.join(books.selectExpr("book_id AS next_book_id", "popularity"), "next_book_id"), "book_id", "inner")
+    rules = rules.join(books.selectExpr("book_id AS next_book_id", "popularity"), "next_book_id")
+    reached = join_summary(read, rules, "book_id", "inner")
     candidates = [
         reached.selectExpr("member_id", "next_book_id AS book_id", "popularity", "confidence"),
         _popular_candidates(read, books, members, count),
@@ -45,7 +46,11 @@ def recommend_books(library: Library, cutoff: date, count: int = 10) -> DataFram
     unread = (
         union_all(candidates)
         .groupBy("member_id", "book_id")
-        .agg(F.max("popularity").alias("popularity"), F.sum("confidence").alias("pull"), F.max("is_read").alias("is_read"))
+        .agg(
+            F.max("popularity").alias("popularity"),
+            F.sum("confidence").alias("pull"),
+            F.max("is_read").alias("is_read"),
+        )
         .where("is_read IS NULL")
     )
     score = F.expr(f"{_POPULARITY_WEIGHT} * popularity + double(zeroifnull(pull)) / (books_read + 1)")
@@ -60,11 +65,11 @@ def _ranked_books(read: DataFrame) -> DataFrame:
     return materialize(number_rows(books, [F.desc("popularity"), "book_id"], "rank"))
 
 
-def _rules(loans: DataFrame) -> DataFrame:
+def _rules(moves: DataFrame) -> DataFrame:
     """(book_id, next_book_id, confidence) for books that follow each other, either way round, more than by chance."""
     both_ways = "stack(2, book_id, next_book_id, next_book_id, book_id) AS (book_id, next_book_id)"
-    moves = book_moves(loans).selectExpr(both_ways, "move_count")
-    pairs = materialize(moves.groupBy("book_id", "next_book_id").agg(F.sum("move_count").alias("together")))
+    pairs = moves.selectExpr(both_ways).groupBy("book_id", "next_book_id").agg(F.count("*").alias("together"))
+    pairs = materialize(pairs)
     totals = pairs.groupBy("book_id").agg(F.sum("together").alias("neighbours"))
     # Decimals add up to the same score in any order, which keeps ties stable from run to run.
     confidence = f"CAST((together - 1) / (neighbours + {_CONFIDENCE_DAMPING}) AS decimal(8,7)) AS confidence"
@@ -77,6 +82,9 @@ def _popular_candidates(read: DataFrame, books: DataFrame, members: DataFrame, c
     near_top = join_summary(read.join(books, "book_id"), members, "member_id", "inner")
     depths = near_top.groupBy("member_id").agg(F.expr(f"count_if(rank <= books_read + {count}) + {count} AS depth"))
     # A member who has read most of the catalog needs a long list, which is spread over tasks in pieces.
-    pieces = depths.selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_ROW})) AS start").repartition("member_id", "start")
-    ranks = pieces.selectExpr("member_id", f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS rank")
+    ranks = (
+        depths.selectExpr("*", f"explode(sequence(1, depth, {_RANKS_PER_ROW})) AS start")
+        .repartition("member_id", "start")
+        .selectExpr("member_id", f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS rank")
+    )
     return ranks.join(books, "rank", "left").dropna().drop("rank")

@@ -33,12 +33,16 @@ def segment_members(library: Library, as_of: date, segments: int = 5, seed: int
     placed = members.withColumn("point", _standardized(members))
     points = materialize(placed.groupBy("point").count())
     distances = _distances(sorted(_centres(points, segments, seed)))
-    return placed.select(*members.columns, (F.array_position(distances, F.array_min(distances)) - 1).cast("int").alias("segment"))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1
+    return placed.select(*members.columns, nearest.cast("int").alias("segment"))
 
 
 def _standardized(members: DataFrame) -> Column:
-    moments = members.selectExpr(*(f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for x in _FEATURES)).first()
-    scaled = ((F.expr(x) - mean) / spread if varies else F.lit(0.0) for x, (mean, spread, varies) in zip(_FEATURES, moments))
+    moments = members.selectExpr(*(f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))" for x in _FEATURES))
+    scaled = (
+        (F.expr(feature) - mean) / spread if varies else F.lit(0.0)
+        for feature, (mean, spread, varies) in zip(_FEATURES, moments.first())
+    )
     return F.array(*scaled)
 
 

@@ -15,6 +15,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def refuse_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Walk claims (turn, resource, places) sorted by turn, and give the turns that find a resource full."""
+    batches = list(batches)
     claims = (claim for batch in batches for claim in zip(*(column.to_pylist() for column in batch.columns)))
     taken: Counter = Counter()
     refused = []
@@ -24,7 +25,8 @@ def refuse_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             taken.update(wanted.keys())
         else:
             refused.append(turn)
-    yield pa.record_batch({"turn": pa.array(refused, pa.int64())})
+    if refused:
+        yield pa.record_batch({"turn": pa.array(refused, batches[0]["turn"].type)})
 
 
 def link_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, total) for each of the tables, 0 for an empty one."""
-    return union_all(rows.selectExpr(f"'{name}' AS table_name", "count(*) AS total") for name, rows in tables.items())
+    tagged = union_all(rows.selectExpr(f"{number} AS source") for number, rows in enumerate(tables.values()))
+    totals = tagged.selectExpr(*(f"count_if(source = {number}) AS {name}" for number, name in enumerate(tables)))
+    return totals.unpivot([], None, "table_name", "total")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

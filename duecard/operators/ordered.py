@@ -6,9 +6,10 @@ slice before it.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duecard.sources.scratch import materialize
@@ -20,8 +21,8 @@ POSITION = "_position"
 def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add `SLICE` and `POSITION`, which both rise with `order`. Positions are consecutive within a slice.
 
-    Spark finds the cuts by sampling, so the result is written out: every later reader, and every
-    retried task, has to see the same cuts.
+    There are at most as many slices as shuffle partitions. Spark finds the cuts by sampling, so the
+    result is written out: every later reader, and every retried task, has to see the same cuts.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
@@ -42,6 +43,26 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, serie
     return numbered.select(*rows.columns, F.expr(f"{POSITION} + _offset").alias(name))
 
 
+def number_where(sliced: DataFrame, **series: tuple[Column, int]) -> tuple[DataFrame, dict[str, int]]:
+    """For each (condition, last), add a column that numbers the rows meeting the condition on from `last`.
+
+    `sliced` comes from `in_slices`, possibly filtered or joined since, and is computed once. Returns
+    its rows with the numbers, which are null where the condition fails, and each column's last number.
+    """
+    so_far = Window.partitionBy(SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    places = {name: F.when(condition, F.count_if(condition).over(so_far)) for name, (condition, _) in series.items()}
+    placed = materialize(sliced.withColumns(places))
+    sizes = placed.groupBy(SLICE).agg(*(F.count(name).alias(name) for name in series)).collect()
+    slices = range(max((row[SLICE] for row in sizes), default=0) + 1)
+
+    numbers, last_numbers = {}, {}
+    for name, (_, last) in series.items():
+        counts = {row[SLICE]: row[name] for row in sizes}
+        *offsets, last_numbers[name] = accumulate((counts.get(number, 0) for number in slices), initial=last)
+        numbers[name] = F.expr(f"{name} + array({', '.join(f'{offset}L' for offset in offsets)})[{SLICE}]")
+    return placed.withColumns(numbers), last_numbers
+
+
 class Fold(NamedTuple):
     """An aggregate that can be taken slice by slice and put together afterwards."""
 
@@ -50,6 +71,10 @@ class Fold(NamedTuple):
     over_slice: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
+    def over(self, window: WindowSpec, carried: Column) -> Column:
+        """The aggregate over a window, continuing from what was `carried` into it."""
+        return self.combine(carried, self.over_window(self.value).over(window))
+
 
 def total(value: Column) -> Fold:
     """The sum of the earlier values, 0 if there are none."""
@@ -76,20 +101,35 @@ def running(sliced: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
 
     `sliced` comes from `in_slices`, possibly filtered or joined since. Keys must not be null.
     """
-
-    def earlier(partition: Sequence[str], order: str):
-        return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-
     part = [*keys, SLICE]
-    earlier_slices, earlier_rows = earlier(keys, SLICE), earlier(part, POSITION)
+    earlier_slices, earlier_rows = _earlier(keys, [SLICE]), _earlier(part, [POSITION])
     summaries = sliced.groupBy(part).agg(*(fold.over_slice(fold.value).alias(name) for name, fold in folds.items()))
-    carried = summaries.select(
-        *part,
-        *(fold.over_window(F.col(name)).over(earlier_slices).alias(f"_carried_{name}") for name, fold in folds.items()),
-    )
-    carried_names = [f"_carried_{name}" for name in folds]
-    results = {
-        name: fold.combine(F.col(f"_carried_{name}"), fold.over_window(fold.value).over(earlier_rows))
-        for name, fold in folds.items()
-    }
-    return sliced.join(carried.dropna("all", subset=carried_names), part, "left").withColumns(results).drop(*carried_names)
+    carries = {f"_carried_{name}": fold.over_window(F.col(name)).over(earlier_slices) for name, fold in folds.items()}
+    carried = summaries.withColumns(carries).drop(*folds).dropna("all", subset=list(carries))
+    results = {name: fold.over(earlier_rows, F.col(f"_carried_{name}")) for name, fold in folds.items()}
+    return sliced.join(carried, part, "left").withColumns(results).drop(*carries)
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys with more than one shuffle partition's share of the rows. There are fewer than partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = rows.agg(F.count("*") / partitions).scalar()
+    return [row[key] for row in rows.groupBy(key).count().where(F.col("count") > fair_share).collect()]
+
+
+def running_by_key(rows: DataFrame, key: str, order: Sequence[Column | str], hot: list, **folds: Fold) -> DataFrame:
+    """Like `running`, for rows that are not in slices yet. `order` must have no ties within a key.
+
+    Only the rows of the `hot` keys are sliced. The others need a single shuffle and a plain window.
+    Which keys are taken for hot, usually by `hot_keys`, has no bearing on the result.
+    """
+    whole = {name: fold.over(_earlier([key], order), carried=F.lit(None)) for name, fold in folds.items()}
+    if not hot:
+        return rows.withColumns(whole)
+    is_hot = F.col(key).isin(hot)
+    sliced = running(in_slices(rows.where(is_hot), key, *order), [key], **folds)
+    return rows.where(~is_hot).withColumns(whole).unionByName(sliced.drop(SLICE, POSITION))
+
+
+def _earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -77,10 +77,9 @@ def _prefixes(members: DataFrame, threshold: Fraction, min_size: int) -> DataFra
 
     words = [f"bits{word}" for word in range(_BITMAP_WORDS)]
     bit = f"pmod(hash(item), {64 * _BITMAP_WORDS})"
-    tiers = items.groupBy("id", "frequency").agg(
-        F.count("*").alias("items"),
-        *(F.expr(f"bit_xor(if({bit} div 64 = {n}, shiftleft(1L, {bit}), 0)) AS {word}") for n, word in enumerate(words)),
-    )
+    bitmap = (f"bit_xor(if({bit} div 64 = {n}, shiftleft(1L, {bit}), 0)) AS {word}" for n, word in enumerate(words))
+    # A tier is a set's items of one frequency. A set has few of them, however many items it has.
+    tiers = items.groupBy("id", "frequency").agg(F.count("*").alias("items"), *map(F.expr, bitmap))
     whole_set = Window.partitionBy("id")
     commoner = whole_set.orderBy(F.desc("frequency")).rowsBetween(Window.unboundedPreceding, -1)
     tiers = tiers.withColumns(
@@ -118,7 +117,10 @@ def _candidate_pairs(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
         AND {differing} <= a.size + b.size - 2 * {needed}"""
     # Up to the shorter reach, every shared item is matched. Beyond it, that set has only `left_out` more.
     matches = one_block.join(every_block.hint("merge"), F.expr(plausible)).selectExpr(
-        "a.id AS id_a", "b.id AS id_b", "a.size + b.size AS sizes", "if(a.reach < b.reach, a.left_out, b.left_out) AS unseen"
+        "a.id AS id_a",
+        "b.id AS id_b",
+        "a.size + b.size AS sizes",
+        "if(a.reach < b.reach, a.left_out, b.left_out) AS unseen",
     )
     counted = matches.groupBy("id_a", "id_b", "sizes", "unseen").count()
     return counted.where(f"count + unseen >= {_shared_needed('sizes', threshold)}").select("id_a", "id_b", "sizes")

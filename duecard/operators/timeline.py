@@ -41,7 +41,9 @@ def daily_levels(
 def _on_every_day(levels: DataFrame, keys: Sequence[str], names: Sequence[str], first: date, last: date) -> DataFrame:
     """Repeat each level until the next one, and put zeros before the first."""
     in_order = Window.partitionBy(*keys).orderBy("day")
-    bounded = levels.withColumns({"until": F.lead("day").over(in_order) - 1, "is_first": F.row_number().over(in_order) == 1})
+    bounded = levels.withColumns(
+        {"until": F.lead("day").over(in_order) - 1, "is_first": F.row_number().over(in_order) == 1}
+    )
     zeros = ", ".join("0L" for _ in names)
     stretches = bounded.selectExpr(
         *keys,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duecard.functions.lending import ever_out, late_fine, returned_late
 from duecard.operators.keyed import join_summary
-from duecard.operators.ordered import Fold, in_slices, lowest, running, total
+from duecard.operators.ordered import Fold, hot_keys, lowest, running_by_key, total
 from duecard.operators.timeline import as_of_join
 from duecard.plans.common import loans_with_returns
 from duecard.policy import DEFAULT_POLICY, Policy
@@ -25,9 +25,8 @@ def fine_reconciliation(library: Library, policy: Policy = DEFAULT_POLICY) -> Da
         .when(~returned_late() & stored.isNotNull(), "not_late")
         .when(stored != expected, "amount_differs")
     )
-    return returns.select(
-        "return_id", "loan_id", finding.alias("finding"), expected.alias("expected_amount"), stored.alias("stored_amount")
-    ).where("finding IS NOT NULL")
+    amounts = (expected.alias("expected_amount"), stored.alias("stored_amount"))
+    return returns.select("return_id", "loan_id", finding.alias("finding"), *amounts).where("finding IS NOT NULL")
 
 
 def loan_limit_audit(library: Library, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -51,7 +50,12 @@ def reservation_audit(library: Library) -> DataFrame:
     `finding` is the first that applies of 'no_loan', 'already_back', 'own_loan' and 'ok'.
     """
     waiting = as_of_join(
-        library.reservations, library.loans, ["copy_id"], day="reservation_date", event_day="loan_date", event_id="loan_id"
+        library.reservations,
+        library.loans,
+        ["copy_id"],
+        day="reservation_date",
+        event_day="loan_date",
+        event_id="loan_id",
     )
     loans = loans_with_returns(library).selectExpr("loan_id", "member_id AS borrower_id", "return_date")
     finding = """
@@ -77,5 +81,5 @@ def _with_earlier_loans_out(library: Library, key: str, **folds: Fold) -> DataFr
         "stack(2, loan_date, true, -was_out, return_date, false, was_out) AS (day, is_start, step)",
     ).where("is_start OR step = 1")
     backwards = (F.desc_nulls_first("day"), F.desc("is_start"), F.desc("loan_id"))
-    swept = running(in_slices(events, key, *backwards), [key], out=total(F.col("step")), **folds)
+    swept = running_by_key(events, key, backwards, hot_keys(library.loans, key), out=total(F.col("step")), **folds)
     return swept.where("is_start").withColumn("earlier_out", F.expr("out + step"))

@@ -64,5 +64,6 @@ def checkout_accounts(spark: SparkSession, library: Library, requests: DataFrame
     accounts = accounts.selectExpr(
         "member_id", "member_loan_count(member_id) AS loan_count", "has_unpaid_fines(member_id) AS has_unpaid_fines"
     )
-    answered = join_summary(checkouts.distinct(), accounts, "member_id").fillna({"loan_count": 0, "has_unpaid_fines": False})
+    no_history = {"loan_count": 0, "has_unpaid_fines": False}
+    answered = join_summary(checkouts.distinct(), accounts, "member_id").fillna(no_history)
     return answered.selectExpr("seq", "member_id", "loan_count", "has_unpaid_fines", "total_fines() AS total_fines")

@@ -6,240 +6,288 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecard.plans import accounts, audits, lookups, matching, reports, reservations, stock, trends
 from duecard.policy import DEFAULT_AS_OF, HISTORY_START
+from duecard.registry import named_query
 from duecard.sources.library import read_table
 from duecard.sources.warehouse import open_library
 
 
+@named_query
 def book_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """List the books with their category and publisher."""
     return reports.book_catalog(open_library(spark, folder))
 
 
+@named_query
 def books_with_authors(spark: SparkSession, folder: str) -> DataFrame:
     """List every book with each of its authors."""
     return reports.books_with_authors(open_library(spark, folder))
 
 
+@named_query
 def available_copies(spark: SparkSession, folder: str) -> DataFrame:
     """List the copies on the shelf, and where to find them."""
     return reports.available_copies(open_library(spark, folder))
 
 
+@named_query
 def return_history(spark: SparkSession, folder: str) -> DataFrame:
     """List who brought back which title, and when."""
     return reports.return_history(open_library(spark, folder))
 
 
+@named_query
 def fine_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """List all fines with the member behind each."""
     return reports.fine_ledger(open_library(spark, folder))
 
 
+@named_query
 def most_borrowed_titles(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Rank the titles lent in the last three months."""
     return reports.most_borrowed_titles(open_library(spark, folder), as_of)
 
 
+@named_query
 def unpaid_fines(spark: SparkSession, folder: str) -> DataFrame:
     """List the fines still to collect, with whom to contact."""
     return reports.unpaid_fines(open_library(spark, folder))
 
 
+@named_query
 def author_title_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rank author names by their books in the catalog."""
     return reports.author_title_counts(open_library(spark, folder))
 
 
+@named_query
 def never_loaned_copies(spark: SparkSession, folder: str) -> DataFrame:
     """List the copies that nobody has ever borrowed."""
     return reports.never_loaned_copies(open_library(spark, folder))
 
 
+@named_query
 def employee_loans_latest_month(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the staff by their checkouts in the latest month."""
     return reports.employee_loans_latest_month(open_library(spark, folder))
 
 
+@named_query
 def member_loan_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each member's loans, returned or not."""
     return accounts.member_loan_counts(open_library(spark, folder))
 
 
+@named_query
 def member_open_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Count the loans that each member still holds."""
     return accounts.member_open_loans(open_library(spark, folder))
 
 
+@named_query
 def member_has_unpaid_fines(spark: SparkSession, folder: str) -> DataFrame:
     """Flag the members who owe a fine."""
     return accounts.member_has_unpaid_fines(open_library(spark, folder))
 
 
+@named_query
 def total_fines(spark: SparkSession, folder: str) -> DataFrame:
     """Add up all fines, paid or not."""
     return accounts.total_fines(open_library(spark, folder))
 
 
+@named_query
 def loan_fine_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the fines that each loan led to."""
     return accounts.loan_fine_counts(open_library(spark, folder))
 
 
+@named_query
 def eligible_members(spark: SparkSession, folder: str) -> DataFrame:
     """List the members whom the desk would lend to now."""
     return accounts.eligible_members(open_library(spark, folder))
 
 
+@named_query
 def member_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Sum up each member's loans, fines, reservations and standing."""
     return accounts.member_statements(open_library(spark, folder))
 
 
+@named_query
 def overdue_notices(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """List the reminders to send, with the fine accrued so far."""
     return accounts.overdue_notices(open_library(spark, folder), as_of)
 
 
+@named_query
 def fine_aging(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Break the unpaid fines down by age."""
     return accounts.fine_aging(open_library(spark, folder), as_of)
 
 
+@named_query
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of all twelve tables."""
     return lookups.table_row_counts(open_library(spark, folder))
 
 
+@named_query
 def first_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Pick the first available copy, employee and member by id."""
     return lookups.lowest_ids(open_library(spark, folder))
 
 
+@named_query
 def latest_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Show the loan and the fine that were entered last."""
     return lookups.newest_loan_and_fine(open_library(spark, folder))
 
 
+@named_query
 def members_except_latest_borrower(spark: SparkSession, folder: str) -> DataFrame:
     """Pick the first member who did not make the newest loan."""
     return lookups.members_except_latest_borrower(open_library(spark, folder))
 
 
+@named_query
 def lookup_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Show the stored copy, loan and fine behind each desk request."""
     return lookups.request_context(open_library(spark, folder), read_table(spark, folder, "desk_requests"))
 
 
+@named_query
 def sql_functions(spark: SparkSession, folder: str) -> DataFrame:
     """Register the views and SQL functions, and answer them for each checkout request."""
     return lookups.checkout_accounts(spark, open_library(spark, folder), read_table(spark, folder, "desk_requests"))
 
 
+@named_query
 def fine_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """List the returns whose fine disagrees with the late-fee rule."""
     return audits.fine_reconciliation(open_library(spark, folder))
 
 
+@named_query
 def loan_limit_audit(spark: SparkSession, folder: str) -> DataFrame:
     """List the past loans that exceeded the member's limit."""
     return audits.loan_limit_audit(open_library(spark, folder))
 
 
+@named_query
 def overlapping_loans(spark: SparkSession, folder: str) -> DataFrame:
     """List the loans of a copy that was already out."""
     return audits.overlapping_loans(open_library(spark, folder))
 
 
+@named_query
 def reservation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Check each reservation against the loan that it waited for."""
     return audits.reservation_audit(open_library(spark, folder))
 
 
+@named_query
 def reservation_queues(spark: SparkSession, folder: str) -> DataFrame:
     """Line up the members waiting for each copy that is out."""
     return reservations.reservation_queues(open_library(spark, folder))
 
 
+@named_query
 def reservation_waits(spark: SparkSession, folder: str) -> DataFrame:
     """Measure the days from each reservation to the loan that met it."""
     return reservations.reservation_waits(open_library(spark, folder))
 
 
+@named_query
 def book_availability(spark: SparkSession, folder: str) -> DataFrame:
     """Count each book's copies in and out, with the next due date."""
     return stock.book_availability(open_library(spark, folder))
 
 
+@named_query
 def book_peak_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each book's busiest day with its number of copies."""
     return stock.book_peak_demand(open_library(spark, folder))
 
 
+@named_query
 def copy_utilization(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Measure the share of the last year that each copy was out."""
     return stock.copy_utilization(open_library(spark, folder), as_of)
 
 
+@named_query
 def idle_books(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """List the books without demand for a year, which could be withdrawn."""
     return stock.idle_books(open_library(spark, folder), as_of)
 
 
+@named_query
 def daily_loans_out(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Count the loans out and overdue, by category and day."""
     return trends.daily_loans_out(open_library(spark, folder), HISTORY_START, as_of)
 
 
+@named_query
 def circulation_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Total the lending by category and month, with subtotals."""
     return trends.circulation_rollup(open_library(spark, folder))
 
 
+@named_query
 def top_authors_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each category's ten most borrowed authors."""
     return trends.top_authors_by_category(open_library(spark, folder))
 
 
+@named_query
 def member_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each month's new borrowers through the months after."""
     return trends.member_cohort_retention(open_library(spark, folder))
 
 
+@named_query
 def borrowed_next(spark: SparkSession, folder: str) -> DataFrame:
     """Name the three books that most often follow each book."""
     return trends.borrowed_next(open_library(spark, folder))
 
 
+@named_query
 def approx_loan_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Give the percentiles of how long books are kept, by category and term."""
     return trends.loan_durations(open_library(spark, folder))
 
 
+@named_query
 def approx_popular_titles(spark: SparkSession, folder: str) -> DataFrame:
     """List the titles with at least one in 2,000 of all loans."""
     return trends.popular_titles(open_library(spark, folder))
 
 
+@named_query
 def duplicate_member_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the accounts that share an email or phone."""
     return matching.duplicate_member_groups(open_library(spark, folder))
 
 
+@named_query
 def coauthor_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the authors who are linked by joint books."""
     return matching.coauthor_groups(open_library(spark, folder))
 
 
+@named_query
 def duplicate_books(spark: SparkSession, folder: str) -> DataFrame:
     """List the books that were catalogued twice."""
     return matching.duplicate_books(open_library(spark, folder))
 
 
+@named_query
 def similar_author_names(spark: SparkSession, folder: str) -> DataFrame:
     """Pair the author names that differ by one character."""
     return matching.similar_author_names(open_library(spark, folder))
 
 
+@named_query
 def similar_books(spark: SparkSession, folder: str) -> DataFrame:
     """Pair the books that have half their readers or more in common."""
     return matching.similar_books(open_library(spark, folder))

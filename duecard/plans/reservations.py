@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.operators.keyed import join_summary
-from duecard.operators.ordered import in_slices, running, total
+from duecard.operators.ordered import hot_keys, running_by_key, total
 from duecard.operators.timeline import as_of_join
 from duecard.plans.common import open_loans, with_book_id
 from duecard.sources.library import Library
@@ -20,8 +20,9 @@ def reservation_queues(library: Library) -> DataFrame:
         .agg(F.min(F.struct("reservation_date", "reservation_id")).alias("first"))
         .select("copy_id", "member_id", "first.reservation_id", "first.reservation_date")
     )
-    in_line = in_slices(waiting, "copy_id", "reservation_date", "reservation_id")
-    queued = running(in_line, ["copy_id"], ahead=total(F.lit(1)))
+    in_demand = hot_keys(library.reservations, "copy_id")
+    order = ["reservation_date", "reservation_id"]
+    queued = running_by_key(waiting, "copy_id", order, in_demand, ahead=total(F.lit(1)))
     return queued.selectExpr(*waiting.columns, "int(ahead + 1) AS queue_place")
 
 
@@ -36,4 +37,5 @@ def reservation_waits(library: Library) -> DataFrame:
         event_id="loan_id",
         forward=True,
     )
-    return served.selectExpr("reservation_id", "book_id", "loan_id", "datediff(loan_date, reservation_date) AS wait_days")
+    wait_days = F.datediff("loan_date", "reservation_date")
+    return served.select("reservation_id", "book_id", "loan_id", wait_days.alias("wait_days"))

@@ -57,8 +57,7 @@ def publish_facts(library: Library, target: Warehouse, months: Sequence[date] =
     if starts := sorted(month.replace(day=1) for month in months):
         # The plain range is what lets the scan of the loans skip other months' files.
         facts = facts.where((F.col("loan_date") >= starts[0]) & (F.col("loan_date") < add_months(starts[-1], 1)))
-        facts = facts.where(F.col("loan_month").isin(starts))
-    return target.latest().commit({FACTS: ReplacePartitions(facts, "loan_month")})
+    return target.latest().commit({FACTS: ReplacePartitions(facts, "loan_month", starts or None)})
 
 
 def catalog_records(library: Library) -> DataFrame:

@@ -7,21 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from duecard.operators.keyed import row_counts
 from duecard.policy import DEFAULT_AS_OF
 from duecard.publishing import extracts, summaries
+from duecard.registry import named_query
 from duecard.sources.scratch import scratch_path
 from duecard.sources.warehouse import Warehouse, open_library
 
 
+@named_query
 def publish_reports(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Publish the ten reports and count the rows written for each."""
     published = extracts.publish_reports(open_library(spark, folder), Warehouse.scratch(spark), as_of)
     return row_counts({name: published.table(name) for name in published.tables}).toDF("report", "row_count")
 
 
+@named_query
 def circulation_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the wide loan table, one folder per month."""
     return extracts.publish_facts(open_library(spark, folder), Warehouse.scratch(spark)).table(extracts.FACTS)
 
 
+@named_query
 def catalog_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the books with their authors and shelves as JSON lines."""
     target = scratch_path(spark, "catalog")
@@ -29,6 +33,7 @@ def catalog_export(spark: SparkSession, folder: str) -> DataFrame:
     return extracts.read_catalog(spark, target)
 
 
+@named_query
 def refresh_monthly_book_loans(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
     """Build the monthly loans per book from nothing, in several incremental runs of about equal size."""
     library, target = open_library(spark, folder), Warehouse.scratch(spark)
@@ -37,6 +42,7 @@ def refresh_monthly_book_loans(spark: SparkSession, folder: str, runs: int = 3)
     return summaries.MONTHLY_LOANS.read(summaries.refresh_monthly_book_loans(library, target))
 
 
+@named_query
 def approx_active_readers(spark: SparkSession, folder: str) -> DataFrame:
     """Store monthly sketches of each category's borrowers, and estimate months, years and the total from them."""
     stored = summaries.publish_reader_sketches(open_library(spark, folder), Warehouse.scratch(spark))

@@ -10,7 +10,9 @@ from duecard.plans.common import with_book, with_book_id
 from duecard.sources.library import Library
 from duecard.sources.warehouse import JobTable, Replace, Snapshot, Upsert, Warehouse
 
-MONTHLY_LOANS = JobTable("monthly_book_loans", "loan_month date, book_id bigint, loan_count bigint, last_loan_id bigint")
+MONTHLY_LOANS = JobTable(
+    "monthly_book_loans", "loan_month date, book_id bigint, loan_count bigint, last_loan_id bigint"
+)
 _SKETCHES = "reader_sketches"
 
 # HyperLogLog sketches with 2^14 registers take at most 16 KB and have a standard error of about 0.8%.

@@ -1,20 +1,34 @@
-"""Finds the named queries: the public functions of (spark, folder) in each package's `queries` module."""
+"""The named queries: ready-made jobs that take a session and a folder of tables, and return a DataFrame."""
 
 from collections.abc import Callable
+from functools import wraps
 from importlib import import_module
-from inspect import isfunction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from duecard.session import tune
+
+Query = Callable[..., DataFrame]
+
+# Each of these packages defines its named queries in a module called `queries`.
 _PACKAGES = ("plans", "desk", "loading", "publishing", "streaming", "models")
 
+_registered: dict[str, Query] = {}
+
+
+def named_query(function: Query) -> Query:
+    """Offer a function of (spark, folder) under its name. It will tune whichever session it is run in."""
+
+    @wraps(function)
+    def query(spark: SparkSession, *args: object, **options: object) -> DataFrame:
+        return function(tune(spark), *args, **options)
+
+    _registered[function.__name__] = query
+    return query
+
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every named query, in the order of the packages above and then as defined."""
-    modules = (import_module(f"duecard.{package}.queries") for package in _PACKAGES)
-    return {
-        name: query
-        for module in modules
-        for name, query in vars(module).items()
-        if isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
-    }
+def named_queries() -> dict[str, Query]:
+    """Every named query, in alphabetical order."""
+    for package in _PACKAGES:
+        import_module(f"duecard.{package}.queries")
+    return dict(sorted(_registered.items()))

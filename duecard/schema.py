@@ -14,7 +14,7 @@ MONEY_TOTAL = "decimal(20,2)"
 
 @dataclass(frozen=True)
 class Field:
-    """A column. `limit` bounds a text's length, `parent` names the table it links to, `default` is SQL."""
+    """A column. `limit` bounds a text's length, `parent` names the table it links to, `default` is a literal."""
 
     name: str
     type: str

@@ -51,11 +51,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table."""
+def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table and return that table.
+
+    Given `by`, each value of that column gets a folder, so that a filter on it reads no other.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 from functools import cached_property, partial
 from typing import Any
 from uuid import uuid4
@@ -52,15 +53,27 @@ class Upsert:
 
 @dataclass(frozen=True)
 class ReplacePartitions:
-    """In a table with one folder per value of `by`, replace the folders that these rows fall in."""
+    """Write the rows with one folder per value of `by`, in place of the whole table or `only` some values' folders."""
 
     rows: DataFrame
     by: str
+    only: Sequence[date | int] | None = None
+
+    def keeps(self, folder_name: str) -> bool:
+        return self.only is not None and folder_name not in {f"{self.by}={value}" for value in self.only}
 
 
 Change = Append | Replace | Upsert | ReplacePartitions
 
 
+@dataclass(frozen=True)
+class Update:
+    """What one step of a job wants committed: changes by table name, and notes of how far it has come."""
+
+    changes: Mapping[str, Change]
+    progress: Mapping[str, Any] = field(default_factory=dict)
+
+
 class ConcurrentCommitError(RuntimeError):
     """Another job published first. Nothing was changed, and the job can simply be run again."""
 
@@ -123,9 +136,10 @@ class Snapshot:
             entry, rows = {"schema": _ddl(change.rows), "folders": []}, change.rows
 
         if isinstance(change, ReplacePartitions):
+            rows = rows if change.only is None else rows.where(F.col(change.by).isin(*change.only))
             rows.hint("rebalance", change.by).write.partitionBy(change.by).parquet(path)
             written = Folder(self.warehouse.spark, path).subfolders()
-            kept = [old for old in entry["folders"] if old.rpartition("/")[2] not in written]
+            kept = [old for old in entry["folders"] if change.keeps(old.rpartition("/")[2])]
             return {**entry, "partitioned": True, "folders": kept + [f"{folder}/{part}" for part in written]}
 
         if isinstance(change, Upsert) and entry["folders"]:

@@ -5,37 +5,44 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from duecard.desk.decisions import JOURNAL
+from duecard.registry import named_query
 from duecard.sources.library import read_table
 from duecard.sources.warehouse import Warehouse, open_library
 from duecard.streaming import circulation, intake
 from duecard.streaming.replay import replay
 
 
+@named_query
 def stream_desk_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Run the desk over the log as it arrives, and list the loans that it opens."""
     warehouse = Warehouse.scratch(spark).adopt(folder)
-    served = replay(intake.serve_requests, warehouse, _raw(spark, folder, "desk_requests"), order="seq")
-    return JOURNAL.read(served).where("new_loan_id IS NOT NULL").selectExpr("seq", "new_loan_id AS loan_id", "member_id", "copy_id")
+    served = replay(intake.serve_requests, warehouse, _raw(spark, folder, "desk_requests"))
+    opened = JOURNAL.read(served).where("new_loan_id IS NOT NULL")
+    return opened.selectExpr("seq", "new_loan_id AS loan_id", "member_id", "copy_id")
 
 
+@named_query
 def stream_desk_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Count the desk's calls by hour and kind as they arrive."""
     final = replay(intake.track_desk_traffic, Warehouse.scratch(spark), _raw(spark, folder, "desk_requests"))
     return intake.DESK_TRAFFIC.read(final)
 
 
+@named_query
 def stream_import_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Sort arriving staged lines into typed tables and a quarantine, and count the verdicts."""
     final = replay(intake.validate_imports, Warehouse.scratch(spark), _raw(spark, folder, "import_rows"))
     return intake.VERDICT_COUNTS.read(final)
 
 
+@named_query
 def stream_late_fines(spark: SparkSession, folder: str) -> DataFrame:
     """Fine the late returns as they arrive."""
     job = partial(circulation.raise_late_fines, current_library=partial(open_library, spark, folder))
     return circulation.LATE_FINES.read(replay(job, Warehouse.scratch(spark), _stored(spark, folder, "loan_returns")))
 
 
+@named_query
 def stream_copy_status(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each copy's status through arriving loans and returns."""
     tables = _stored(spark, folder, "loans", "loan_returns")
@@ -43,18 +50,21 @@ def stream_copy_status(spark: SparkSession, folder: str) -> DataFrame:
     return circulation.COPY_STATUS.read(final).select("copy_id", "status")
 
 
+@named_query
 def stream_member_standing(spark: SparkSession, folder: str) -> DataFrame:
     """Follow each borrower's right to borrow through arriving loans, returns and fines."""
     tables = _stored(spark, folder, "loans", "loan_returns", "fines")
     return circulation.MEMBER_STANDING.read(replay(circulation.track_member_standing, Warehouse.scratch(spark), tables))
 
 
+@named_query
 def stream_overdue_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the overdue list from arriving loans and returns."""
     tables = _stored(spark, folder, "loans", "loan_returns")
     return circulation.OVERDUE_LOANS.read(replay(circulation.track_overdue_loans, Warehouse.scratch(spark), tables))
 
 
+@named_query
 def stream_top_titles(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain each month's ten most borrowed titles from arriving loans."""
     job = partial(circulation.track_top_titles, current_library=partial(open_library, spark, folder))

@@ -15,7 +15,10 @@ from duecard.schema import TABLES
 _NAMES = ["Ana", "ana", "Ana ", "Anna", "Ane", "Straße", "José", "José", 'O\'Neil "Jr"', "鹿𠀋", "鹿", "", " ", "Жол"]
 _TITLES = ["El mar", " el  MAR ", "El mar, tomo 2", "Große Reise", "¿Qué?", "", 'Los "otros"', "灯\\舟", "a\tb\nc"]
 _STATUSES = ["Disponible"] * 9 + ["Prestado"] * 4 + ["disponible", "Disponible ", "PRESTADO", ""]
-_DAYS = [date(2023, 12, 20), date(2024, 1, 1), date(2025, 5, 31), date(2025, 12, 25), date(2026, 2, 28), date(2026, 5, 30)]
+_DAYS = [
+    date.fromisoformat(day)
+    for day in ("2023-12-20", "2024-01-01", "2025-05-31", "2025-12-25", "2026-02-28", "2026-05-30")
+]
 
 _MISFITS = {
     "bigint": ["", " 1", "1 ", "1\n", "+1", "1.0", "1e2", "١", "-", "9223372036854775808"],
@@ -57,9 +60,13 @@ def odd_tables(seed):
         "catalog_names": [(key, kind, random.choice(_NAMES)) for key, kind in zip(names, kinds)],
         "employees": [(key, random.choice(_NAMES[:3]), "Mostrador") for key in employees],
         "members": [(key, random.choice(_NAMES), *_contacts(random, n)) for n, key in enumerate(members)],
-        "books": [(key, random.choice(_TITLES), 1999, link(categories + authors[:1]), link(publishers)) for key in books],
+        "books": [
+            (key, random.choice(_TITLES), 1999, link(categories + authors[:1]), link(publishers)) for key in books
+        ],
         "book_authors": sorted({(random.choice([*books, -1000]), link(authors)) for _ in range(70)}),
-        "copies": [(key, 1, random.choice(_STATUSES), random.choice(["", "b", "B", "é"]), link(books)) for key in copies],
+        "copies": [
+            (key, 1, random.choice(_STATUSES), random.choice(["", "b", "B", "é"]), link(books)) for key in copies
+        ],
         "reservations": [(key, day(), link(members), link(copies)) for key in ids(200)],
     }
     lent_on = {key: day() for key in loans}
@@ -77,7 +84,8 @@ def odd_tables(seed):
     fines = ids(len(fined))
     amounts = [Decimal(amount) for amount in ("0.00", "0.50", "1.00", "1.00", "99999999.99")]
     tables["fines"] = [
-        (key, random.choice(amounts), random.choice([True, True, False, None]), parent) for key, parent in zip(fines, fined)
+        (key, random.choice(amounts), random.choice([True, True, False, None]), parent)
+        for key, parent in zip(fines, fined)
     ]
 
     def sometimes(value):
@@ -85,7 +93,8 @@ def odd_tables(seed):
 
     def request(seq):
         kind = random.choice(["loan"] * 8 + ["return"] * 7 + ["reservation"] * 3 + ["payment"] * 3 + ["LOAN"])
-        row = {"seq": seq, "kind": kind, "requested_at": datetime(2026, 6, 1) + timedelta(minutes=random.randrange(5000))}
+        moment = datetime(2026, 6, 1) + timedelta(minutes=random.randrange(5000))
+        row = {"seq": seq, "kind": kind, "requested_at": moment}
         if kind == "payment":
             return row | {"fine_id": sometimes(link(fines))}
         row["request_date"] = sometimes(random.choice([_DAYS[0] - timedelta(200)] * 5 + [date(2026, 6, 1)]))
@@ -104,9 +113,9 @@ def odd_tables(seed):
 
 def _contacts(random, number):
     """A phone and a unique email that often equal another member's once they are normalised."""
-    phone = random.choice(["", "0", "s/n", "123456", f"555-01{random.randrange(60):02}", f"(555)01{random.randrange(60):02}"])
-    email = [f"user{number // 3}@example.org", f"USER{number // 3}@example.org ", f"own{number}@example.org"][number % 3]
-    return phone, " " * number if number < 2 else email
+    layouts = [f"555-01{random.randrange(60):02}", f"(555)01{random.randrange(60):02}"]
+    emails = [f"user{number // 3}@example.org", f"USER{number // 3}@example.org ", f"own{number}@example.org"]
+    return random.choice(["", "0", "s/n", "123456", *layouts]), " " * number if number < 2 else emails[number % 3]
 
 
 def _redelivered(random, rows):
@@ -135,7 +144,8 @@ def _payload(random, table):
     text = json.dumps(values, ensure_ascii=random.random() < 0.5, indent=random.choice([None, None, 1]))
     if random.random() < 0.96:
         return random.choice([text, f" {text}\n"])
-    return random.choice([None, "", "[]", "null", '"x"', text[:-1], f"[{text}]", text + text, f"{text},{{}}]", f"{text} x"])
+    mangled = [text[:-1], f"[{text}]", text + text, f"{text},{{}}]", f"{text} x"]
+    return random.choice([None, "", "[]", "null", '"x"', *mangled])
 
 
 def _staged_value(random, field):

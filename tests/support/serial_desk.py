@@ -1,7 +1,6 @@
 """The lending desk as a clerk would run it: one request after another, on Python dicts."""
 
 from collections import Counter, defaultdict
-from decimal import Decimal
 from itertools import groupby
 
 from duecard import Policy
@@ -46,7 +45,7 @@ class SerialDesk:
                     "rejected": tally["rejected"],
                     "open_loans": self.held.total(),
                     "copies_on_loan": sum(row["status"] == "Prestado" for row in self.table("copies")),
-                    "unpaid_amount": sum((row["amount"] for row in self.table("fines") if row["paid"] is False), Decimal(0)),
+                    "unpaid_amount": sum(row["amount"] for row in self.table("fines") if row["paid"] is False),
                 }
             )
         return ledger

@@ -27,7 +27,8 @@ def _typed(text, field):
         return date.fromisoformat(text)
     if field.type == "boolean" and text in ("true", "false"):
         return text == "true"
-    if field.name == "amount" and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) and abs(Decimal(text)) < Decimal("99999999.995"):
+    is_amount = field.name == "amount" and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text)
+    if is_amount and abs(Decimal(text)) < Decimal("99999999.995"):
         return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
     raise ValueError(text)
 
@@ -107,5 +108,8 @@ def load_by_line(staged):
                 held.update(_claims(table, row))
                 tables[table.name].append(row)
             outcomes[line["line_id"]] = fault or "loaded"
-    report = [{"line_id": line["line_id"], "table_name": line["table_name"], "outcome": outcomes[line["line_id"]]} for line in lines]
+    report = [
+        {"line_id": line["line_id"], "table_name": line["table_name"], "outcome": outcomes[line["line_id"]]}
+        for line in lines
+    ]
     return report, tables

@@ -24,8 +24,7 @@ def request(kind, **arguments):
 
 
 def checkout(member, copy, **overrides):
-    due_date = TODAY + timedelta(7)
-    return request("loan", **{"member_id": member, "copy_id": copy, "employee_id": 1, "due_date": due_date, **overrides})
+    return request("loan", member_id=member, copy_id=copy, employee_id=1, due_date=TODAY + timedelta(7)) | overrides
 
 
 def in_order(requests, first=1):
@@ -182,6 +181,18 @@ def test_closing_in_steps_gives_the_same_ledger_and_tables(spark, odd_folder, wa
     assert_same_tables(closed, desk)
 
 
+def test_a_rolling_close_reaches_the_loans_and_fines_of_the_days_before(spark, make_folder, warehouse, branch):
+    late_return = request("return", loan_id=4, request_date=TODAY + timedelta(9))
+    steps = [checkout(2, 2), late_return, request("payment", fine_id=2)]
+    log = in_order(step | {"requested_at": datetime(2026, 6, day)} for day, step in enumerate(steps, 1))
+    folder = make_folder(desk_requests=log, **branch)
+
+    closed = close_days(warehouse.adopt(folder), read_table(spark, folder, "desk_requests"), fixed_horizon=False)
+
+    balances = LEDGER.read(closed).orderBy("business_day").select("open_loans", "copies_on_loan", "unpaid_amount")
+    assert tuples(balances) == [(3, 3, 0), (2, 2, 2), (2, 2, 0)]
+
+
 @pytest.mark.parametrize("arguments", [{"max_open_loans": 0}, {"daily_fine": Decimal("-1")}])
 def test_a_senseless_policy_is_refused(arguments):
     with pytest.raises(ValueError):

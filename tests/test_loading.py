@@ -12,11 +12,12 @@ from duecard.loading import queries
 from duecard.loading.branches import MERGE_LOG, merge_branch
 from duecard.loading.inserts import MEMBER_CHANGES, insert_rows, upsert_members
 from duecard.loading.integrity import constraint_violations
-from duecard.loading.lines import read_lines, slots
+from duecard.loading.lines import read_lines, rows_of
 from duecard.loading.quarantine import QUARANTINE, load_with_quarantine
 from duecard.loading.statements import ROW_COUNTS, load_statements
 from duecard.schema import STORED_SCHEMAS, TABLES
 from duecard.sources.library import read_table
+from duecard.sources.scratch import materialize
 from tests.support.serial_loading import load_by_line, load_by_statement, read_line
 from tests.support.tables import assert_same_rows, bag, read_folder, records, tuples
 
@@ -36,13 +37,15 @@ def broken_constraints(library):
 
 
 def test_lines_are_typed_and_judged_as_plain_python_would(spark, any_folder):
-    lines = records(read_lines(read_table(spark, any_folder, "import_rows")))
-    assert len(lines) == len(read_folder(any_folder)["import_rows"])
-    for line in lines:
-        fault, row = read_line(line)
-        assert line["fault"] == fault, line
-        if row:
-            assert row == {name: line[slot] for name, slot in slots(TABLES[line["table_name"]]).items()}
+    judged = [(line, *read_line(line)) for line in read_folder(any_folder)["import_rows"]]
+
+    lines = materialize(read_lines(read_table(spark, any_folder, "import_rows")))
+
+    faults = [{"line_id": line["line_id"], "fault": fault} for line, fault, _ in judged]
+    assert_same_rows(records(lines.select("line_id", "fault")), faults)
+    for name, table in TABLES.items():
+        sound = [{"line_id": line["line_id"], **row} for line, _, row in judged if row and line["table_name"] == name]
+        assert_same_rows(records(rows_of(lines.where("fault IS NULL"), table, "line_id")), sound)
 
 
 def test_only_one_whole_json_object_is_readable(spark, make_folder):
@@ -69,7 +72,9 @@ def test_lines_load_as_they_would_one_by_one(spark, any_folder):
 
 
 @pytest.mark.parametrize("load, serial", [(load_statements, load_by_statement), (load_with_quarantine, load_by_line)])
-def test_loaded_tables_are_right_and_a_rerun_doubles_nothing(spark, odd_folder, warehouse, stop_at_commit, load, serial):
+def test_loaded_tables_are_right_and_a_rerun_doubles_nothing(
+    spark, odd_folder, warehouse, stop_at_commit, load, serial
+):
     lines = read_folder(odd_folder)["import_rows"]
     report, expected = serial(lines)
     stop_at_commit(after_publishing=True)
@@ -201,7 +206,8 @@ def test_a_merge_accounts_for_every_line_keeps_all_constraints_and_happens_once(
     assert sorted(outcomes) == [(row["line_id"], row["outcome"]) for row in load_by_line(before["import_rows"])[0]]
     after = {name: records(merged.library.table(name)) for name in STORED_SCHEMAS}
     assert all(bag(before[name]) <= bag(rows) for name, rows in after.items())
-    assert sum(len(rows) - len(before[name]) for name, rows in after.items()) == sum(row["action"] == "inserted" for row in log)
+    added = sum(len(rows) - len(before[name]) for name, rows in after.items())
+    assert added == sum(row["action"] == "inserted" for row in log)
     assert broken_constraints(merged.library) == {}
     assert merge_branch(warehouse, lines, "all").version == merged.version
 

@@ -165,10 +165,12 @@ def test_a_suggestion_ignores_the_books_own_category_and_the_titles_case(spark,
     refiled = book | {"category_id": -1, "title": f"  {book['title'].lower().replace(' ', '  ')}"}
 
     def suggestion(folder):
-        return records(queries.category_suggestions(spark, folder).where(f"book_id = {book['book_id']}").drop("category_id"))
+        books = queries.category_suggestions(spark, folder)
+        return records(books.where(f"book_id = {book['book_id']}").drop("category_id"))
 
     assert_same_rows(suggestion(sample_folder), suggestion(make_folder(books=[refiled, *others])))
 
 
 def test_a_lone_book_gets_a_suggestion_without_confidence(spark, make_folder):
-    assert tuple(queries.category_suggestions(spark, make_folder(books=[(1, "", 2000, 7, 1)])).first()) == (1, 7, 7, 0.0)
+    folder = make_folder(books=[(1, "", 2000, 7, 1)])
+    assert tuple(queries.category_suggestions(spark, folder).first()) == (1, 7, 7, 0.0)

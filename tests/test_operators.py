@@ -16,7 +16,17 @@ from duecard.operators.admission import refused_turns
 from duecard.operators.components import linked_groups
 from duecard.operators.kernels import link_to_lowest
 from duecard.operators.keyed import first_by_key, latest_by_key, lookup, update_where
-from duecard.operators.ordered import SLICE, in_slices, latest, lowest, number_rows, running, total
+from duecard.operators.ordered import (
+    SLICE,
+    hot_keys,
+    in_slices,
+    latest,
+    lowest,
+    number_rows,
+    number_where,
+    running_by_key,
+    total,
+)
 from duecard.operators.similarity import one_edit_pairs, similar_sets
 from duecard.operators.timeline import as_of_join, daily_levels
 from tests.support.tables import tuples
@@ -56,13 +66,21 @@ def test_slices_are_even_although_one_key_has_most_rows(spark):
     assert len(sizes) == 8 and max(sizes) < 1500
 
 
-def test_running_values_carry_across_slices(spark):
+def test_a_key_is_hot_when_it_would_overfill_a_partition(spark):
+    rows = spark.range(9000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 9 = 1 THEN -2 ELSE id END AS key")
+    assert hot_keys(rows, "key") == [-1]
+    assert hot_keys(rows.limit(0), "key") == []
+
+
+@pytest.mark.parametrize("hot", [[], [0], list(range(9))])
+def test_running_values_are_the_same_whichever_keys_are_sliced(spark, hot):
     random = Random(1)
-    rows = [(random.choice([0, 0, 0, n % 9]), n, random.choice([None] * 30 + [random.randrange(99)])) for n in range(900)]
-    value = F.col("value")
-    sliced = in_slices(spark.createDataFrame(rows, "key int, n int, value int"), "key", "n")
+    rows = [
+        (random.choice([0, 0, 0, n % 9]), n, random.choice([None] * 30 + [random.randrange(99)])) for n in range(900)
+    ]
+    frame, value = spark.createDataFrame(rows, "key int, n int, value int"), F.col("value")
 
-    result = running(sliced, ["key"], sum=total(value), min=lowest(value), last=latest(value))
+    result = running_by_key(frame, "key", ["n"], hot, sum=total(value), min=lowest(value), last=latest(value))
 
     expected = []
     for key, n, _ in rows:
@@ -81,13 +99,28 @@ def test_numbering_has_no_gaps_whatever_the_layout(spark, partitions):
     assert sorted(tuples(number_rows(rows, ["key"], "n", series="odd"))) == sorted(by_series)
 
 
+def test_chosen_rows_are_numbered_on_across_slices_that_have_none(spark):
+    keys = [*range(200), *range(600, 800)]
+    sliced = in_slices(spark.range(800), "id").where("id < 200 OR id >= 600")
+
+    numbered, last = number_where(sliced, third=(F.expr("id % 3 = 0"), 2**40), never=(F.lit(False), -5))
+
+    thirds = {key: number for number, key in enumerate((key for key in keys if key % 3 == 0), 2**40 + 1)}
+    assert sorted(tuples(numbered.select("id", "third", "never"))) == [(key, thirds.get(key), None) for key in keys]
+    assert last == {"third": max(thirds.values()), "never": -5}
+
+
 @pytest.mark.parametrize("walk_limit", [1, 200, 100_000])
 def test_admission_equals_serving_bidders_one_by_one(spark, walk_limit):
     random = Random(walk_limit)
+
+    def any_resource():
+        return random.choice(["hot", f"r{random.randrange(150)}", f"s{random.randrange(150)}"])
+
     claims = [
         (turn * 7 - 50, resource, random.randint(1, 3))
         for turn in range(400)
-        for resource in {random.choice(["hot", f"r{random.randrange(150)}", f"s{random.randrange(150)}"]) for _ in range(2)}
+        for resource in sorted({any_resource(), any_resource()})
     ]
     refused = refused_turns(spark.createDataFrame(claims, CLAIMS), max_places=3, walk_limit=walk_limit)
     assert sorted(tuples(refused)) == refused_one_by_one(claims)
@@ -95,7 +128,8 @@ def test_admission_equals_serving_bidders_one_by_one(spark, walk_limit):
 
 def test_admission_gets_through_a_long_chain_of_conflicts(spark):
     claims = [(turn, str(turn + step), 1) for turn in range(1500) for step in (0, 1)]
-    refused = refused_turns(spark.createDataFrame(claims, CLAIMS), walk_limit=1001)
+    composite = spark.createDataFrame(claims, CLAIMS).withColumn("turn", F.expr("struct('a' AS name, turn AS number)"))
+    refused = refused_turns(composite, walk_limit=1001).select("turn.number")
     assert sorted(tuples(refused)) == [(turn,) for turn in range(1, 1500, 2)]
 
 

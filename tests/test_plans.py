@@ -67,7 +67,7 @@ def test_the_policy_sets_the_limit_and_the_rate(library):
 def test_sql_functions_take_literals_nulls_and_columns(spark, library):
     register_sql(spark, library)
 
-    literals = "member_loan_count(1), member_loan_count(NULL), has_unpaid_fines(1), has_unpaid_fines(NULL), total_fines()"
-    assert tuples(spark.sql(f"SELECT {literals}")) == [(5, 0, True, False, Decimal("100000002.99"))]
+    literals = "member_loan_count(1), member_loan_count(NULL), has_unpaid_fines(1), has_unpaid_fines(NULL)"
+    assert tuples(spark.sql(f"SELECT {literals}, total_fines()")) == [(5, 0, True, False, Decimal("100000002.99"))]
     columns = "SELECT member_id, member_loan_count(member_id) FROM members WHERE NOT has_unpaid_fines(member_id)"
     assert tuples(spark.sql(columns)) == [(2, 0)]

@@ -41,7 +41,8 @@ def test_a_rerun_replaces_all_reports_and_rankings_are_stored_in_order(spark, od
         assert_equals_sql(published.table(name), odd_folder, sql_definition(getattr(plans, name)))
     for name in ("most_borrowed_titles", "author_title_counts", "employee_loans_latest_month"):
         (folder,) = published.folders(name)
-        counts = [count for file in sorted(Path(folder).glob("*.parquet")) for count in pq.read_table(file)[1].to_pylist()]
+        files = sorted(Path(folder).glob("*.parquet"))
+        counts = [count for file in files for count in pq.read_table(file)[1].to_pylist()]
         assert counts and counts == sorted(counts, reverse=True)
 
 
