@@ -1,5 +1,6 @@
 """The command line: `python -m duecard COMMAND ...`, or `spark-submit duecard/__main__.py COMMAND ...`."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
@@ -153,6 +154,21 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     writer.trigger(**trigger).start().awaitTermination()
 
 
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """List a warehouse's tables with their sizes, or show or write out one of them."""
+    warehouse = Warehouse(spark, args.warehouse)
+    snapshot = warehouse.latest() if args.version is None else warehouse.snapshot(args.version)
+    if not snapshot.tables:
+        raise SystemExit(f"nothing has been published in {args.warehouse}")
+    if args.table is None:
+        print(f"version {snapshot.version}")
+        _report(snapshot, snapshot.tables)
+    elif args.table in snapshot.tables:
+        _deliver(snapshot.table(args.table), args.output)
+    else:
+        raise SystemExit(f"no table {args.table}; there are: {', '.join(snapshot.tables)}")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite tables as one plain Parquet folder each, and print where those are."""
     compacted = Warehouse(spark, args.warehouse).compact(*args.table)
@@ -221,6 +237,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files per feed and batch")
     stream.add_argument("--rolling", **rolling)
+    show = command(_show, "warehouse", "--output")
+    show.add_argument("table", nargs="?")
+    show.add_argument("--version", type=int, help="an earlier version instead of the latest")
     command(_compact, "warehouse").add_argument("table", nargs="+")
     return parser
 
@@ -228,6 +247,8 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.run:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("duecard").setLevel(logging.INFO)
         args.run(build_session(), args)
         return
     for name, query in named_queries().items():

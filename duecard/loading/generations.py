@@ -3,6 +3,7 @@
 All tables of one generation are judged by one plan. The twelve tables thus take six steps.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,8 @@ from duecard.operators.keyed import union_all
 from duecard.schema import GENERATIONS, TABLES, Table
 from duecard.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 # Takes a generation's number, its lines, and those of them that name a parent which did not load, once per link.
 # Gives the same lines back, with a `fault` on each one that is not to load.
 Judge = Callable[[int, DataFrame, DataFrame], DataFrame]
@@ -54,6 +57,7 @@ def judge_parents_first(lines: DataFrame, judge: Judge) -> JudgedLines:
     """Have `judge` decide on each generation of the lines from `stage_lines` in turn."""
     judged: list[DataFrame] = []
     for generation in sorted(set(GENERATIONS.values())):
+        _log.info("judging %s", ", ".join(table.name for table in tables_of(generation)))
         candidates = lines.where(F.col("generation") == generation).drop("generation")
         orphans = candidates.limit(0)
         if parents := sorted({link.parent for table in tables_of(generation) for link in table.links}):

@@ -51,8 +51,8 @@ def _judge_statements(all_lines: DataFrame) -> JudgedLines:
         hopeless = union_all([faulty, orphans.selectExpr(_TURN), self_defeating]).distinct()
         bids = join_summary(rivals, hopeless, "turn", "left_anti")
         failed = hopeless.union(refused_turns(bids, at_most=contested_counts.get(generation, 0)))
-        faults = failed.selectExpr("turn.*", "'statement_failed' AS fault")
-        return lines.drop("fault").join(faults, ["table_name", "statement_id"], "left")
+        faults = failed.withColumn("fault", F.lit("statement_failed"))
+        return lines.drop("fault").selectExpr("*", _TURN).join(faults, "turn", "left").drop("turn")
 
     return judge_parents_first(all_lines, judge)
 

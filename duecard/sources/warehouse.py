@@ -8,6 +8,7 @@ manifest, so a job that stops halfway changes nothing they see. Nothing is overw
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -25,6 +26,8 @@ from duecard.sources.files import Folder
 from duecard.sources.library import Library, empty_table, table_path
 from duecard.sources.scratch import scratch_path
 
+_log = logging.getLogger(__name__)
+
 # Reading a table applies its pending upserts. After this many, the next one rewrites the table.
 MAX_PENDING_UPSERTS = 16
 
@@ -124,6 +127,7 @@ class Snapshot:
             self.warehouse.manifests.publish_text(_manifest_name(self.version + 1), json.dumps(manifest, indent=1))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.warehouse.root} has moved on from version {self.version}") from error
+        _log.info("published version %d of %s: %s", self.version + 1, self.warehouse.root, ", ".join(tables))
         return Snapshot(self.warehouse, self.version + 1, **manifest)
 
     def _write(self, name: str, change: Change) -> dict:

@@ -1,6 +1,8 @@
 """Moves small tables between Python rows, Parquet folders, Spark and DuckDB."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -47,6 +49,12 @@ def tuples(frame):
     return [tuple(row) for row in frame.collect()]
 
 
+def plan_of(frame):
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def bag(rows):
     """Dict rows in a form that compares regardless of the order of rows and columns."""
 

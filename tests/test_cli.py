@@ -44,6 +44,8 @@ def test_a_day_of_operations(spark, odd_folder, warehouse, tmp_path):
         ["publish-reports", warehouse.root, published.root, "--as-of", "2026-06-01"],
         ["publish-facts", warehouse.root, published.root],
         ["refresh-summaries", warehouse.root, published.root],
+        ["show", published.root],
+        ["show", published.root, "circulation_facts", "--output", str(tmp_path / "facts")],
         ["export-catalog", warehouse.root, str(tmp_path / "catalog")],
     ):
         main(command)
@@ -51,6 +53,9 @@ def test_a_day_of_operations(spark, odd_folder, warehouse, tmp_path):
     loans = open_library(spark, warehouse.root).loans.count()
     assert loans == len(read_folder(odd_folder)["loans"]) + LEDGER.read(warehouse.latest()).first().loans_opened
     assert published.latest().table("circulation_facts").count() == loans
+    assert spark.read.parquet(str(tmp_path / "facts")).count() == loans
+    with pytest.raises(SystemExit, match="no table circulation_facts"):
+        main(["show", published.root, "circulation_facts", "--version", "1"])
 
 
 def test_a_stream_takes_its_policy_and_batch_size_from_the_options(odd_folder, warehouse, tmp_path):

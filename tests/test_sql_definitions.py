@@ -1,10 +1,12 @@
 """Every query whose result can be stated in SQL returns exactly that, on ordinary, odd and empty libraries."""
 
+import re
+
 import pytest
 
 from duecard.definitions import sql_definition
 from duecard.registry import named_queries
-from tests.support.tables import assert_equals_sql
+from tests.support.tables import assert_equals_sql, plan_of
 
 DEFINED = {name: query for name, query in named_queries().items() if sql_definition(query)}
 
@@ -12,4 +14,6 @@ DEFINED = {name: query for name, query in named_queries().items() if sql_definit
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_equals_its_sql(spark, any_folder, name):
     query = DEFINED[name]
-    assert_equals_sql(query(spark, any_folder), any_folder, sql_definition(query))
+    result = query(spark, any_folder)
+    assert_equals_sql(result, any_folder, sql_definition(query))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
