@@ -1,15 +1,15 @@
 """Where the recorded history breaks the lending rules. Audits only report; they change nothing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecard.functions.lending import ever_out, late_fine, returned_late
-from duecard.operators.keyed import join_summary
+from duecard.functions.lending import ever_out, late_fine, returned_late, unpaid
+from duecard.operators.keyed import join_summary, union_all
 from duecard.operators.ordered import Fold, hot_keys, lowest, running_by_key, total
 from duecard.operators.timeline import as_of_join
-from duecard.plans.common import loans_with_returns
+from duecard.plans.common import fines_with_loans, loans_with_returns
 from duecard.policy import DEFAULT_POLICY, Policy
-from duecard.schema import MONEY
+from duecard.schema import MONEY, MONEY_TOTAL
 from duecard.sources.library import Library
 
 
@@ -35,6 +35,28 @@ def loan_limit_audit(library: Library, policy: Policy = DEFAULT_POLICY) -> DataF
     return loans.selectExpr("loan_id", "member_id", "loan_date", "earlier_out AS held_before")
 
 
+def unpaid_fine_audit(library: Library) -> DataFrame:
+    """The loans that were granted to a member in debt, with the number and the sum of the fines they owed.
+
+    Payments carry no date, so only the fines that are unpaid to this day are known to have been owed.
+    A fine counts from the day after its return.
+    """
+    fined = fines_with_loans(library).where(unpaid()).selectExpr("member_id", "return_date AS day", "amount")
+    lent = library.loans.selectExpr("member_id", "loan_date AS day")
+    # One row per member and day, so that no member brings more rows to the window than the calendar has days.
+    days = union_all([fined, lent]).groupBy("member_id", "day")
+    days = days.agg(F.count("amount").alias("fines"), F.sum("amount").alias("amount"))
+    before = Window.partitionBy("member_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    owed = days.select(
+        "member_id",
+        F.col("day").alias("loan_date"),
+        F.sum("fines").over(before).alias("fines_owed"),
+        F.sum("amount").over(before).cast(MONEY_TOTAL).alias("amount_owed"),
+    )
+    loans = join_summary(library.loans, owed.where("fines_owed > 0"), ["member_id", "loan_date"], "inner")
+    return loans.select("loan_id", *owed.columns)
+
+
 def overlapping_loans(library: Library) -> DataFrame:
     """The loans that were made while their copy was still out, with the first loan that had it."""
     oldest = lowest(F.expr("if(step = 1, struct(loan_date, loan_id), NULL)"))

@@ -173,6 +173,12 @@ def loan_limit_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.loan_limit_audit(open_library(spark, folder))
 
 
+@named_query
+def unpaid_fine_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """List the past loans to members who owed a fine at the time."""
+    return audits.unpaid_fine_audit(open_library(spark, folder))
+
+
 @named_query
 def overlapping_loans(spark: SparkSession, folder: str) -> DataFrame:
     """List the loans of a copy that was already out."""

@@ -19,9 +19,7 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ids and dates compress so well that a table's size on disk would pass millions of rows as fit to broadcast.
     "spark.sql.sources.fileCompressionFactor": "4",
-    # Join by hashing instead of sorting, once every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streams that drop redelivered rows remember every id, which is more than a heap should hold.
+    # The traffic stream remembers every request id, which is more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -246,6 +246,13 @@ class JobTable:
     def read(self, snapshot: Snapshot) -> DataFrame:
         return snapshot.table(self.name, self.schema)
 
+    def lacking(self, snapshot: Snapshot, rows: DataFrame, key: str) -> DataFrame:
+        """The `rows` whose `key` this table does not hold. Its files from before their lowest key are skipped."""
+        if self.name not in snapshot.tables:
+            return rows
+        lowest = rows.agg(F.min(key)).first()[0]
+        return rows.join(self.read(snapshot).where(F.col(key) >= F.lit(lowest)), key, "left_anti")
+
 
 def open_library(spark: SparkSession, folder: str) -> Library:
     """The library in `folder`: the latest state of a warehouse, or else plain `NAME.parquet` tables."""
