@@ -43,6 +43,7 @@ _FOLDERS = {
     "library": "a warehouse, or a folder with one NAME.parquet per table",
     "inputs": "the folder with desk_requests.parquet or import_rows.parquet",
     "export": "the folder with one NAME.csv per table",
+    "rows": "Parquet files with the table's columns, except its generated key",
     "warehouse": "the warehouse to write to",
     "landing": "the folder with one subfolder of arriving Parquet files per table",
     "output": "a folder that does not exist yet",
@@ -91,6 +92,12 @@ def _upsert_members(spark: SparkSession, args: Namespace) -> None:
     merged.table(inserts.MEMBER_CHANGES).groupBy("action").count().show()
 
 
+def _insert(spark: SparkSession, args: Namespace) -> None:
+    """Add rows to one table under its constraints, giving them new ids. No lending rule applies."""
+    rows = spark.read.parquet(args.rows)
+    _report(inserts.insert_rows(Warehouse(spark, args.warehouse), args.name, rows, args.order), [args.name])
+
+
 def _serve(spark: SparkSession, args: Namespace) -> None:
     """Answer the desk requests that have not been answered yet."""
     requests = read_table(spark, args.inputs, "desk_requests")
@@ -224,6 +231,8 @@ def _parser() -> ArgumentParser:
     )
     command(_merge_branch, "inputs", "warehouse").add_argument("--branch", required=True, help="a name for this dump")
     command(_upsert_members, "inputs", "warehouse")
+    insert = command(_insert, "rows", "warehouse", names=TABLES)
+    insert.add_argument("--order", required=True, help="a unique column that orders the rows")
     command(_serve, "inputs", "warehouse", policy=True).add_argument("--kind", action="append", help="only this kind")
     close = command(_close_days, "inputs", "warehouse", policy=True)
     close.add_argument("--through", **day)

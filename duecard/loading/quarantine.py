@@ -8,7 +8,7 @@ from duecard.loading.keys import primary_key, unique_value
 from duecard.operators.keyed import top_per_group
 from duecard.schema import TABLES
 from duecard.sources.scratch import scratch_scope
-from duecard.sources.warehouse import Replace, Snapshot, Warehouse
+from duecard.sources.warehouse import Snapshot, Warehouse
 
 QUARANTINE = "quarantine"
 OUTCOMES = "load_outcomes"
@@ -23,7 +23,7 @@ def load_with_quarantine(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
             OUTCOMES: judged.all().selectExpr("line_id", "table_name", "coalesce(fault, 'loaded') AS outcome"),
             **{name: judged.rows(name) for name in TABLES},
         }
-        return warehouse.latest().commit({name: Replace(rows) for name, rows in tables.items()})
+        return warehouse.replace_library(tables)
 
 
 def screen(staged: DataFrame) -> JudgedLines:

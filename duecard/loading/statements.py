@@ -10,7 +10,7 @@ from duecard.operators.admission import oversubscribed, refused_turns
 from duecard.operators.keyed import join_summary, row_counts, union_all
 from duecard.schema import TABLES
 from duecard.sources.scratch import materialize, scratch_scope
-from duecard.sources.warehouse import Replace, Snapshot, Warehouse
+from duecard.sources.warehouse import Snapshot, Warehouse
 
 # What a load reports: whether each statement loaded, and how many rows each table got.
 STATEMENTS = "load_statements"
@@ -36,7 +36,7 @@ def load_statements(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
         tables["copies"] = mark_copies_loaned(tables["copies"], open_loans)
         statements = judged.all().groupBy("table_name", "statement_id")
         tables[STATEMENTS] = statements.agg(F.count("*").alias("line_count"), (F.count("fault") == 0).alias("loaded"))
-        return warehouse.latest().commit({name: Replace(rows) for name, rows in tables.items()})
+        return warehouse.replace_library(tables)
 
 
 def _judge_statements(all_lines: DataFrame) -> JudgedLines:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecard.schema import TABLES
-from duecard.sources.warehouse import Replace, Snapshot, Warehouse
+from duecard.sources.warehouse import Snapshot, Warehouse
 
 # The Spanish name of each declared table, and those of its columns in the declared order.
 SPANISH_NAMES = {
@@ -31,12 +31,12 @@ def import_database(warehouse: Warehouse, read: Callable[[str], DataFrame]) -> S
     `read` may use any source, such as `spark.read.jdbc` or `read_csv_export`. Ids are kept. The
     database is trusted to have enforced its constraints; `constraint_violations` can confirm that.
     """
-    changes = {}
+    tables = {}
     for name, (spanish_table, spanish_columns) in SPANISH_NAMES.items():
         pairs = zip(spanish_columns, TABLES[name].fields, strict=True)
         columns = (F.col(column).cast(field.type).alias(field.name) for column, field in pairs)
-        changes[name] = Replace(read(spanish_table).select(*columns))
-    return warehouse.latest().commit(changes)
+        tables[name] = read(spanish_table).select(*columns)
+    return warehouse.replace_library(tables)
 
 
 def read_csv_export(spark: SparkSession, folder: str, spanish_table: str) -> DataFrame:

@@ -207,6 +207,13 @@ class Warehouse:
             snapshot._publish(tables, {})
         return self
 
+    def replace_library(self, tables: Mapping[str, DataFrame]) -> Snapshot:
+        """Publish the twelve declared tables, and any others given, in place of whichever library was here."""
+        snapshot = self.latest()
+        if "catalog_names" in snapshot.tables:
+            tables = {**tables, "catalog_names": empty_table(self.spark, STORED_SCHEMAS["catalog_names"])}
+        return snapshot.commit({name: Replace(rows) for name, rows in tables.items()})
+
     def latest(self) -> Snapshot:
         return self.snapshot(self._latest_version())
 

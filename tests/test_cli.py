@@ -58,6 +58,15 @@ def test_a_day_of_operations(spark, odd_folder, warehouse, tmp_path):
         main(["show", published.root, "circulation_facts", "--version", "1"])
 
 
+def test_inserted_rows_are_numbered_in_the_given_order(spark, warehouse, tmp_path):
+    rows = str(tmp_path / "rows")
+    spark.createDataFrame([(2, "Sur"), (1, "Norte"), (3, None)], "n int, name string").write.parquet(rows)
+
+    main(["insert", "publishers", rows, warehouse.root, "--order", "n"])
+
+    assert dict(warehouse.latest().library.publishers.collect()) == {1: "Norte", 2: "Sur"}
+
+
 def test_a_stream_takes_its_policy_and_batch_size_from_the_options(odd_folder, warehouse, tmp_path):
     returns = read_folder(odd_folder)["loan_returns"]
     for part in (0, 1):

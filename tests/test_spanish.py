@@ -26,12 +26,12 @@ def as_exported(value):
     return "" if value is None else "ft"[value] if isinstance(value, bool) else value
 
 
-def test_an_export_is_imported_without_loss(spark, odd_folder, warehouse, tmp_path):
+def test_an_export_replaces_the_former_library_without_loss(spark, odd_folder, warehouse, tmp_path):
     stored = open_library(spark, odd_folder)
     for name, (table, columns) in SPANISH_NAMES.items():
         export(tmp_path / f"{table}.csv", columns, tuples(stored.table(name)))
 
-    main(["import-csv", str(tmp_path), warehouse.root])
+    main(["import-csv", str(tmp_path), warehouse.adopt(odd_folder).root])
 
     imported = open_library(spark, warehouse.root)
     for name in SPANISH_NAMES:
