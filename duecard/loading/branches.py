@@ -13,7 +13,6 @@ from duecard.desk.effects import mark_copies_loaned
 from duecard.functions.text import folded
 from duecard.loading.generations import JudgedLines
 from duecard.loading.inserts import as_stored, assign_ids
-from duecard.loading.keys import primary_key
 from duecard.loading.quarantine import rejected_lines, screen
 from duecard.operators.keyed import join_summary, union_all
 from duecard.operators.ordered import in_slices, running, total
@@ -101,7 +100,7 @@ def _match_ids(library: Library, dump: JudgedLines) -> DataFrame:
     """
     recognised = _recognise(library, dump)
     is_new = F.expr("stored_id IS NULL AND line_id = first_line_id")
-    always_new = dump.loaded(*_ALWAYS_NEW).select("line_id", "table_name", primary_key().try_cast("bigint").alias("id"))
+    always_new = dump.loaded(*_ALWAYS_NEW).selectExpr("line_id", "table_name", "try_cast(row_key AS bigint) AS id")
     inserted = assign_ids(library, recognised.where(is_new).select(always_new.columns).union(always_new))
     originals = inserted.selectExpr("line_id AS first_line_id", "new_id")
     reused = recognised.where(~is_new).join(originals, "first_line_id", "left")

@@ -4,10 +4,10 @@ Unreadable lines are passed over. A line that was delivered twice is reported on
 dropped after parsing, so payloads are never shuffled.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecard.loading.keys import dangling_links, parent_keys, primary_key, unique_value
+from duecard.loading.keys import dangling_links, parent_keys, with_keys
 from duecard.loading.lines import MISFIT, MISSING, read_lines
 from duecard.schema import TABLES
 from duecard.sources.scratch import materialize
@@ -33,18 +33,18 @@ def failed_checks(staged: DataFrame) -> DataFrame:
 
 def repeated_keys(staged: DataFrame) -> DataFrame:
     """One row per primary key that several lines claim."""
-    return _repeated(read_lines(staged), primary_key(), "row_key")
+    return _repeated(read_lines(staged), "row_key")
 
 
 def repeated_values(staged: DataFrame) -> DataFrame:
     """One row per value of a unique column that several lines claim."""
     lines = read_lines(staged, (table for table in TABLES.values() if table.unique))
-    return _repeated(lines, unique_value(), "shared_value")
+    return _repeated(lines, "unique_value").withColumnRenamed("unique_value", "shared_value")
 
 
 def broken_links(staged: DataFrame) -> DataFrame:
     """One row per line and link column whose parent is on no readable line, however faulty otherwise."""
-    lines = materialize(read_lines(staged).select("line_id", "table_name", "fitted"))
+    lines = materialize(with_keys(read_lines(staged)).select("line_id", "table_name", "row_key", "links"))
     broken = dangling_links(lines, parent_keys(lines).distinct())
     return broken.selectExpr("line_id", "column_name", "table_name", "bigint(parent_id) AS missing_id").distinct()
 
@@ -54,8 +54,8 @@ def _cells_where(staged: DataFrame, condition: str) -> DataFrame:
     return cells.selectExpr("line_id", "cell.name AS column_name", "table_name").distinct()
 
 
-def _repeated(lines: DataFrame, value: Column, name: str) -> DataFrame:
-    claims = lines.select("table_name", value.alias(name), "line_id").dropna().distinct()
+def _repeated(lines: DataFrame, name: str) -> DataFrame:
+    claims = with_keys(lines).select("table_name", name, "line_id").dropna().distinct()
     counted = claims.groupBy("table_name", name).agg(
         F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")
     )

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecard.loading.keys import dangling_links, parent_keys
+from duecard.loading.keys import dangling_links, parent_keys, with_keys
 from duecard.loading.lines import by_table, read_lines, rows_of
 from duecard.operators.keyed import union_all
 from duecard.schema import GENERATIONS, TABLES, Table
@@ -50,7 +50,7 @@ def stage_lines(staged: DataFrame, *carried: str) -> DataFrame:
     """Parse each distinct line once, into a scratch table with a folder per `generation`."""
     generation = F.zeroifnull(by_table(GENERATIONS)).alias("generation")
     lines = read_lines(staged.distinct()).select(*carried, "table_name", "fitted", "fault", generation)
-    return materialize(lines, by="generation")
+    return materialize(with_keys(lines), by="generation")
 
 
 def judge_parents_first(lines: DataFrame, judge: Judge) -> JudgedLines:
@@ -63,5 +63,5 @@ def judge_parents_first(lines: DataFrame, judge: Judge) -> JudgedLines:
         if parents := sorted({link.parent for table in tables_of(generation) for link in table.links}):
             loaded_keys = parent_keys(JudgedLines(judged).loaded(*parents))
             orphans = dangling_links(candidates.where("fault IS NULL"), loaded_keys)
-        judged.append(materialize(judge(generation, candidates, orphans)))
+        judged.append(materialize(judge(generation, candidates, orphans).drop("unique_value", "links")))
     return JudgedLines(judged)

@@ -1,36 +1,44 @@
 """The keys, unique values and links of lines from `read_lines`, in a form that is the same for every table."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from duecard.loading.lines import by_table, value_sql
 from duecard.operators.keyed import join_summary
 from duecard.schema import TABLES, Table
 
 
-def primary_key() -> Column:
-    """A line's primary key as text, its parts joined by a comma. Null if a part has no value."""
-    parts = {name: [value_sql(table, column) for column in table.key] for name, table in TABLES.items()}
-    return by_table({name: " || ',' || ".join(values) for name, values in parts.items()})
-
-
-def unique_value() -> Column:
-    """The value of a line's unique column as text, if its table has one."""
-    return by_table({name: value_sql(table, table.unique) for name, table in TABLES.items() if table.unique})
+def with_keys(lines: DataFrame) -> DataFrame:
+    """Add what decides whether a line fits in with the others. All values are text.
+
+    * `row_key`: the primary key, its parts joined by a comma. Null if a part has no value.
+    * `unique_value`: the value of the table's unique column, if it has one.
+    * `links`: a struct (column_name, parent, parent_id) for each link column, if the table has any.
+    """
+    tables = TABLES.items()
+    return lines.withColumns(
+        {
+            "row_key": by_table({name: _key_sql(table) for name, table in tables}),
+            "unique_value": by_table({name: value_sql(table, table.unique) for name, table in tables if table.unique}),
+            "links": by_table({name: _links_sql(table) for name, table in tables if table.links}),
+        }
+    )
 
 
 def parent_keys(lines: DataFrame) -> DataFrame:
-    """What the lines offer for others to link to: (parent, parent_id)."""
-    return lines.select(F.col("table_name").alias("parent"), primary_key().alias("parent_id"))
+    """What lines from `with_keys` offer for others to link to: (parent, parent_id)."""
+    return lines.selectExpr("table_name AS parent", "row_key AS parent_id")
 
 
 def dangling_links(lines: DataFrame, parents: DataFrame) -> DataFrame:
-    """Each line once for every link (column_name, parent, parent_id) whose value is not among `parents`."""
-    links = by_table({name: _links_sql(table) for name, table in TABLES.items() if table.links})
-    linked = lines.select("*", F.inline(links)).where("parent_id IS NOT NULL")
+    """Each line from `with_keys` once for every link whose value is not among `parents`, with that link's fields."""
+    linked = lines.selectExpr("*", "inline(links)").where("parent_id IS NOT NULL")
     return join_summary(linked, parents, ["parent", "parent_id"], "left_anti")
 
 
+def _key_sql(table: Table) -> str:
+    return " || ',' || ".join(value_sql(table, column) for column in table.key)
+
+
 def _links_sql(table: Table) -> str:
     links = (
         f"struct('{link.name}' AS column_name, '{link.parent}' AS parent, {value_sql(table, link.name)} AS parent_id)"

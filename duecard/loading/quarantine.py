@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.loading.generations import JudgedLines, judge_parents_first, stage_lines, tables_of
-from duecard.loading.keys import primary_key, unique_value
 from duecard.operators.keyed import top_per_group
 from duecard.schema import TABLES
 from duecard.sources.scratch import scratch_scope
@@ -44,13 +43,12 @@ def rejected_lines(staged: DataFrame, judged: JudgedLines) -> DataFrame:
 def _judge_lines(generation: int, lines: DataFrame, orphans: DataFrame) -> DataFrame:
     """The winners are picked apart from the lines and joined back by id, so a much-claimed key is no hot spot."""
     orphaned = orphans.selectExpr("line_id", "'unknown_key' AS link_fault").distinct()
-    linked = lines.where("fault IS NULL").join(orphaned, "line_id", "left_anti")
-    contenders = linked.select("line_id", "table_name", primary_key().alias("key"), unique_value().alias("value"))
-
+    contenders = lines.where("fault IS NULL").join(orphaned, "line_id", "left_anti")
     judged = lines.join(orphaned, "line_id", "left").withColumn("fault", F.coalesce("fault", "link_fault"))
-    contests = {"duplicate_key": F.col("key")}
+
+    contests = {"duplicate_key": F.col("row_key")}
     if any(table.unique for table in tables_of(generation)):
-        contests["duplicate_value"] = F.coalesce("value", "key")
+        contests["duplicate_value"] = F.coalesce("unique_value", "row_key")
     for fault, claim in contests.items():
         contenders = top_per_group(contenders.withColumn("claim", claim), ["table_name", "claim"], ["line_id"], 1)
         judged = judged.join(contenders.select("line_id", "place"), "line_id", "left")

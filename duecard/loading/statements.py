@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from duecard.desk.effects import mark_copies_loaned
 from duecard.loading.generations import JudgedLines, judge_parents_first, stage_lines
-from duecard.loading.keys import primary_key, unique_value
 from duecard.operators.admission import oversubscribed, refused_turns
 from duecard.operators.keyed import join_summary, row_counts, union_all
 from duecard.schema import TABLES
@@ -59,7 +58,7 @@ def _judge_statements(all_lines: DataFrame) -> JudgedLines:
 
 def _claims(lines: DataFrame) -> DataFrame:
     """One row for each key and unique value of a faultless line. Each has a place for one statement."""
-    key = F.concat("table_name", F.lit(" key "), primary_key())
-    value = F.concat("table_name", F.lit(" value "), unique_value())
+    key = F.concat("table_name", F.lit(" key "), "row_key")
+    value = F.concat("table_name", F.lit(" value "), "unique_value")
     claims = lines.where("fault IS NULL").withColumn("resource", F.explode(F.array(key, value)))
     return claims.where("resource IS NOT NULL").selectExpr("generation", _TURN, "resource", "1 AS places")
