@@ -5,13 +5,12 @@ from array import array
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecard.llm.arrays import cut_bytes, flat_bytes, list_array, struct_array
+from duecard.llm.arrays import list_array, struct_array
 from duecard.llm.frames import computed, share, text_of, with_fields
 from duecard.llm.merge_tree import MergeTree
 from duecard.llm.pieces import PieceMemo
@@ -20,10 +19,7 @@ from duecard.llm.pieces import PieceMemo
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [chr(point).encode()[0] for point in range(0x3001) if chr(point).isspace()])
-
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 6 << 20
 
 
 class BytePairCodec:
@@ -31,7 +27,7 @@ class BytePairCodec:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._tree = MergeTree(ranks)
-        self._memo = PieceMemo(self._encode_stretches)
+        self._memo = PieceMemo(self._encode_pieces)
 
     @classmethod
     def from_file(cls, rank_file: str) -> "BytePairCodec":
@@ -40,18 +36,8 @@ class BytePairCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's ids.
-
-        A space before anything but white space always begins a match of the pattern. Texts are cut
-        there into stretches, whose encodings join by concatenation and are remembered.
-        """
-        data, text_bounds = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BEGIN_SPACE[data[1:]]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        ids, id_bounds = self._memo.ids_of(cut_bytes(data, cuts).view(pa.large_string()))
-        return list_array(ids, id_bounds[np.searchsorted(cuts, text_bounds)])
+        """Each text's ids. The encodings of the pattern's matches join by plain concatenation."""
+        return list_array(*self._memo.encode(texts))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """Each list's bytes, or null if it is null or holds an id that the vocabulary lacks."""
@@ -62,11 +48,11 @@ class BytePairCodec:
         ids = self.encode(texts)
         return struct_array(ids=ids, decoded=self.decode(ids))
 
-    def _encode_stretches(self, stretches: list[str]) -> Iterator[bytes]:
-        for stretch in stretches:
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+        for piece in pieces:
             ids = array("i")
-            for piece in _SPLIT.findall(stretch):
-                ids.extend(self._tree.encode_piece(piece.encode()))
+            for match in _SPLIT.findall(piece):
+                ids.extend(self._tree.encode_match(match.encode()))
             yield ids.tobytes()
 
     def _try_decode(self, ids: pa.ListScalar) -> bytes | None:

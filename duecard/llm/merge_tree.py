@@ -39,9 +39,9 @@ class MergeTree:
         self._spelling_array = pa.array(self._spellings, pa.large_binary())
         self._memo: dict[bytes, Tokens] = {}
 
-    def encode_piece(self, piece: bytes) -> Tokens:
+    def encode_match(self, match: bytes) -> Tokens:
         """The ids of one match of the split pattern. A match that is a token is taken as it is."""
-        return (self._ranks[piece],) if piece in self._ranks else self.encode(piece)
+        return (self._ranks[match],) if match in self._ranks else self.encode(match)
 
     def encode(self, data: bytes) -> Tokens:
         """Encode both halves, and join them."""

@@ -1,16 +1,29 @@
-"""Tokenizes each distinct piece of text once, however often it occurs."""
+"""Tokenizes each distinct piece of text once, however often it occurs.
 
+Texts are cut at places where tokenizers split them anyway:
+- before the last space or line feed of a run of white space, and after that line feed;
+- between an ASCII letter and a punctuation mark.
+"""
+
+import string
 from collections.abc import Callable, Iterable
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
-from duecard.llm.arrays import flat_bytes
+from duecard.llm.arrays import cut_bytes, flat_bytes
+
+# The memo holds at most this many pieces of at most this many bytes: about 100 MB of ordinary words.
+_CAPACITY = 690_000
+_LONGEST_PIECE = 48
 
-# The memo holds at most this many pieces of at most this many characters: about 100 MB of ordinary words.
-_CAPACITY = 600_000
-_LONGEST_PIECE = 40
+# Kinds of bytes. A space is any byte with which a white-space character can begin in UTF-8.
+_OTHER, _LETTER, _MARK, _SPACE = range(4)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_KINDS[list(b'.,;:!?")')] = _MARK
+_KINDS[[sign.encode()[0] for sign in map(chr, range(0x3001)) if sign.isspace()]] = _SPACE
 
 
 class PieceMemo:
@@ -18,20 +31,38 @@ class PieceMemo:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
 
-    def ids_of(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `pieces` end to end, and the bounds of each piece in them."""
-        coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encodings = list(map(self._known.get, distinct))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all `texts` end to end, and the bounds of each text in them."""
+        data, text_bounds = flat_bytes(texts)
+        cuts = _cuts(data, text_bounds)
+        pieces = cut_bytes(data, cuts).dictionary_encode()
+        encodings = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids, id_bounds = flat_bytes(pa.array(encodings, pa.large_binary()).take(pieces.indices))
+        return ids.view(np.int32), id_bounds[np.searchsorted(cuts, text_bounds)] // 4
+
+    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
+        encodings = list(map(self._known.get, pieces))
         missing = [place for place, encoding in enumerate(encodings) if encoding is None]
-        for place, encoding in zip(missing, self._encode([distinct[place] for place in missing])):
-            encodings[place] = encoding
-            if len(distinct[place]) <= _LONGEST_PIECE:
-                self._known[distinct[place]] = encoding
-        if len(self._known) > _CAPACITY:
+        if len(self._known) + len(missing) > _CAPACITY:
             # Frequent pieces are met early, so the oldest entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _CAPACITY * 3 // 4))
-        data, bounds = flat_bytes(pa.array(encodings, pa.large_binary()).take(coded.indices))
-        return data.view(np.int32), bounds // 4
+            self._known = dict(islice(self._known.items(), _CAPACITY * 2 // 3))
+        for place, encoding in zip(missing, self._encode([pieces[place].decode() for place in missing])):
+            encodings[place] = encoding
+            if len(pieces[place]) <= _LONGEST_PIECE:
+                self._known[pieces[place]] = encoding
+        return encodings
+
+
+def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    kinds = _KINDS[data]
+    ends_space = kinds[1:] != _SPACE
+    ends_line = ends_space & (data[:-1] == ord("\n"))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = ends_line | ends_space & (data[:-1] == ord(" "))
+    is_cut[1:-1] |= ends_line | (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+    # A text's last byte was judged by the first byte of the next text.
+    is_cut[np.maximum(text_bounds - 1, 0)] = False
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)

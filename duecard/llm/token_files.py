@@ -14,7 +14,6 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,7 +33,7 @@ _MANIFEST_SCHEMA = pa.schema(
     | dict.fromkeys(["shard", "first_doc_id", "last_doc_id", "n_documents", "n_tokens"], pa.int64())
 )
 
-_WRITE_BYTES = 2 << 20
+_WRITE_BYTES = 6 << 20
 _READ_IDS = 1 << 18
 _WORDS_PER_CALL = 256
 
@@ -42,8 +41,8 @@ _WORDS_PER_CALL = 256
 class TextEncoder:
     """Encodes texts with a file of the `tokenizers` library, adding no special tokens.
 
-    Pass `by_word` only for a tokenizer that splits at white space and drops it. A text's ids are then
-    those of its words, so that the library has to see each distinct word only once.
+    Pass `by_word` only for a tokenizer that encodes words and punctuation separately (see `pieces`). A
+    text's ids are then those of its words, so that the library has to see each distinct word only once.
     """
 
     def __init__(self, tokenizer_file: str, by_word: bool = False):
@@ -54,19 +53,17 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the bounds of each text in them."""
-        if self._memo is None:
-            rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-            return np.fromiter(chain.from_iterable(rows), np.int32), bounds_of([len(row) for row in rows])
-        words = pc.ascii_split_whitespace(texts)
-        ids, word_bounds = self._memo.ids_of(words.flatten())
-        return ids, word_bounds[words.offsets.to_numpy()]
+        if self._memo:
+            return self._memo.encode(texts)
+        rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(rows), np.int32), bounds_of([len(row) for row in rows])
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             data = np.array(encoding.ids, np.int32).tobytes()
-            bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            bounds = 4 * np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(some) + 1))
             yield from (data[start:stop] for start, stop in pairwise(bounds.tolist()))
 
 
