@@ -5,7 +5,6 @@ them: they say a result in the most direct way, and the tests hold the Spark pla
 """
 
 import re
-import sys
 from collections.abc import Callable
 from importlib.resources import files
 
@@ -17,7 +16,10 @@ def sql_definition(query: Callable) -> str | None:
 
     A line `-- include NAME.sql` stands for that file of the same folder.
     """
-    folder = files(sys.modules[query.__module__].__package__) / "sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    folder = files(package) / "sql"
     source = folder / f"{query.__name__}.sql"
     if not source.is_file():
         return None

@@ -22,11 +22,17 @@ def linked_groups(mentions: DataFrame, record: str, value: str) -> DataFrame:
     holders = mentions.select(F.col(record).alias("node"), value)
     lowest = holders.groupBy(value).agg(F.min("node").alias("parent"), F.count("*").alias("holders"))
     edges = join_summary(holders, lowest.where("holders > 1"), value, "inner").where("node > parent")
+    stars = contract_to_stars(edges)
+    roots = stars.select("parent").distinct().selectExpr("parent AS node", "parent")
+    return stars.unionByName(roots).toDF(record, "group_id")
+
+
+def contract_to_stars(edges: DataFrame) -> DataFrame:
+    """Turn edges (node, parent), each from a higher to a lower number, into edges to the lowest node of each group."""
     stars = _contract_partitions(edges)
     while not _are_stars(stars):
         stars = _contract_partitions(_skip_to_grandparents(stars))
-    roots = stars.select("parent").distinct().selectExpr("parent AS node", "parent")
-    return stars.unionByName(roots).toDF(record, "group_id")
+    return stars
 
 
 def _contract_partitions(edges: DataFrame) -> DataFrame:
