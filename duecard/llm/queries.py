@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecard.llm.byte_pairs import BytePairCodec, encode_and_decode
+from duecard.llm.contamination import mark_contaminated, questions_and_answers
 from duecard.llm.exact_copies import mark_copies
 from duecard.llm.html_text import extract_text
 from duecard.llm.languages import identify_languages, train_language_model
+from duecard.llm.line_chunks import remove_repeated_chunks
+from duecard.llm.near_copies import near_duplicate_classes
 from duecard.llm.token_files import TextEncoder, read_token_files, write_token_files
+from duecard.llm.toxicity import SeverityModel, score_severity, train_severity_model
 from duecard.session import tune
 from duecard.sources.library import table_path
 from duecard.sources.scratch import scratch_path
@@ -22,6 +26,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 2
 
+# The labels only say toxic or not. From so many abusive words on, a toxic text is graded 2 and 3 instead of 1.
+INTENSITY_CUTS = (5, 15)
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One table of the folder, in a session that is tuned for the operators."""
@@ -40,6 +47,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_text(read_corpus_table(spark, folder, "pages")).select("page_id", "url", "title", "text")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its class of near duplicates, and whether it is the one that stays."""
+    return near_duplicate_classes(read_corpus_table(spark, folder))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the test items that it contains."""
+    docs = read_corpus_table(spark, folder).select("doc_id", "text")
+    return mark_contaminated(docs, benchmark_items(spark, folder)).drop("text")
+
+
 def packed_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as packed token files, and give each document's place, length and checksum as read back."""
     output = scratch_path(spark, "tokens")
@@ -58,6 +76,28 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str |
     return round_trip_digests(read_corpus_table(spark, folder), tokenizer_dir).drop("ids")
 
 
+def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected severity of every document, from 0 for clean to 3, and whether it is toxic."""
+    docs = read_corpus_table(spark, folder).select("doc_id", "text")
+    return score_severity(docs, severity_model(spark, folder)).drop("text")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier in the corpus, and which lines those were."""
+    return remove_repeated_chunks(read_corpus_table(spark, folder).select("doc_id", "text"))
+
+
+def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's test items, as questions and answers."""
+    return questions_and_answers(read_corpus_table(spark, folder, "benchmark"))
+
+
+def severity_model(spark: SparkSession, folder: str) -> SeverityModel:
+    """The toxicity model that the folder's labelled documents give."""
+    labels = read_corpus_table(spark, folder, "labels").selectExpr("doc_id", "toxic AS grade")
+    return train_severity_model(read_corpus_table(spark, folder), labels, INTENSITY_CUTS)
+
+
 def round_trip_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256, ids) for each of `docs`."""
     codec = BytePairCodec.from_file(_vocabulary(tokenizer_dir, BYTE_PAIR_RANKS))
