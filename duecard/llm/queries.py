@@ -4,6 +4,7 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (pag
 `labels` (doc_id, toxic) and `benchmark` (item_id, text), each as `NAME.parquet`.
 """
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,19 @@ from duecard.llm.html_text import extract_text
 from duecard.llm.languages import identify_languages, train_language_model
 from duecard.llm.line_chunks import remove_repeated_chunks
 from duecard.llm.near_copies import near_duplicate_classes
+from duecard.llm.pseudonyms import pseudonymize
 from duecard.llm.token_files import TextEncoder, read_token_files, write_token_files
 from duecard.llm.toxicity import SeverityModel, score_severity, train_severity_model
 from duecard.session import tune
 from duecard.sources.library import table_path
 from duecard.sources.scratch import scratch_path
 
+_log = logging.getLogger(__name__)
+
+# The session setting that holds the key for surrogates, and the public key that stands in for it in trial runs.
+KEY_SETTING = "spark.duecard.surrogates.secret"
+_TRIAL_KEY = "trial run"
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 2
@@ -76,6 +84,14 @@ def byte_pair_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str |
     return round_trip_digests(read_corpus_table(spark, folder), tokenizer_dir).drop("ids")
 
 
+def pseudonymized_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of its personal data, and where those stand."""
+    key = spark.conf.get(KEY_SETTING, _TRIAL_KEY)
+    if key == _TRIAL_KEY:
+        _log.warning("%s is not set, so anyone can recompute these surrogates", KEY_SETTING)
+    return pseudonymize(read_corpus_table(spark, folder).select("doc_id", "text"), key.encode())
+
+
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """The expected severity of every document, from 0 for clean to 3, and whether it is toxic."""
     docs = read_corpus_table(spark, folder).select("doc_id", "text")
