@@ -31,6 +31,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], h
     return rows.join(summary.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys}), keys, how)
 
 
+def with_totals(rows: DataFrame, key: str, spread_by: str, having: str = "true", **totals: Column) -> DataFrame:
+    """Add aggregates over all rows of the same `key`, keeping the rows of the groups `having` a condition.
+
+    Unlike a window, this salts every group into up to 64 parts by the column `spread_by`. The
+    aggregation notes which parts a group has, so its totals are copied only to those.
+    """
+    salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), 64))"))
+    groups = salted.groupBy(key).agg(
+        F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"), *(total.alias(name) for name, total in totals.items())
+    )
+    used = F.expr("explode(filter(sequence(0, 63), salt -> bit_get(_salts, salt) = 1))")
+    return salted.join(groups.where(having).withColumn("_salt", used), [key, "_salt"]).drop("_salt", "_salts")
+
+
 def lookup(rows: DataFrame, asked: DataFrame | None = None, /, **tables: DataFrame) -> DataFrame:
     """Add the columns of each table, by the key column that its keyword names. A null or unknown key gives nulls.
 

@@ -24,8 +24,13 @@ def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     There are at most as many slices as shuffle partitions. Spark finds the cuts by sampling, so the
     result is written out: every later reader, and every retried task, has to see the same cuts.
     """
+    return materialize(in_passing_slices(rows, *order))
+
+
+def in_passing_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """As `in_slices`, but not written out. The result must be read only once, and `order` must have no ties."""
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
+    return ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, series: str | None = None) -> DataFrame:
@@ -46,7 +51,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, serie
 def number_where(sliced: DataFrame, **series: tuple[Column, int]) -> tuple[DataFrame, dict[str, int]]:
     """For each (condition, last), add a column that numbers the rows meeting the condition on from `last`.
 
-    `sliced` comes from `in_slices`, possibly filtered or joined since, and is computed once. Returns
+    `sliced` is in slices or passing slices, possibly filtered or joined since, and is read once. Returns
     its rows with the numbers, which are null where the condition fails, and each column's last number.
     """
     so_far = Window.partitionBy(SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -2,10 +2,11 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecard.operators.keyed import join_summary
+from duecard.operators.ordered import hot_keys, running_by_key, total
 from duecard.sources.scratch import materialize
 
 # A set's bitmap has this many 64-bit words. It tells apart sets of up to about 170 items.
@@ -15,6 +16,12 @@ _BITMAP_WORDS = 4
 _BLOCK_SIZE = 2_000
 
 
+def set_fingerprint(*columns: str) -> Column:
+    """An aggregate over distinct rows that ignores their order: their number, and 128 bits. No list is built."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *columns)).alias(half) for half in ("high", "low"))
+    return F.struct(F.count("*").alias("size"), *halves)
+
+
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """The pairs of distinct `texts` (id, text) that differ by inserting, deleting or replacing one code point.
 
@@ -68,59 +75,59 @@ def _share_of(count: str, share: Fraction) -> str:
 def _prefixes(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """Each set's rarest items: enough of them that any similar set has one of them among its own.
 
-    This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006). An item that is in most sets
-    comes last in all of them, and so pairs none. Large sets get a tenth more than they need, which lets
-    the number of matches rule out most of their chance partners.
+    This is the prefix filter of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
+    (WWW 2008). Items are ordered by frequency and then by id, and `commoner` counts those that a set
+    has after an item. An item that is in most sets comes last in all of them, and so pairs none.
     """
     frequencies = members.groupBy("item").agg(F.count("*").alias("frequency"))
-    items = join_summary(members, frequencies, "item", "inner")
+    shared = join_summary(members, frequencies.where("frequency > 1"), "item", "inner")
+    commonest_first = [F.desc("frequency"), F.desc("item")]
+    placed = running_by_key(shared, "id", commonest_first, hot_keys(members, "id"), commoner=total(F.lit(1)))
 
-    words = [f"bits{word}" for word in range(_BITMAP_WORDS)]
     bit = f"pmod(hash(item), {64 * _BITMAP_WORDS})"
-    bitmap = (f"bit_xor(if({bit} div 64 = {n}, shiftleft(1L, {bit}), 0)) AS {word}" for n, word in enumerate(words))
-    # A tier is a set's items of one frequency. A set has few of them, however many items it has.
-    tiers = items.groupBy("id", "frequency").agg(F.count("*").alias("items"), *map(F.expr, bitmap))
-    whole_set = Window.partitionBy("id")
-    commoner = whole_set.orderBy(F.desc("frequency")).rowsBetween(Window.unboundedPreceding, -1)
-    tiers = tiers.withColumns(
-        {"size": F.sum("items").over(whole_set), "left_out": F.zeroifnull(F.sum("items").over(commoner))}
-    )
-    shared_at_least = f"greatest({_share_of('size', threshold)}, {_shared_needed(f'size + {min_size}', threshold)})"
-    enough = f"left_out < greatest({shared_at_least} - size div 10, 1)"
-    sets = (
-        tiers.where(f"size >= {min_size}")
-        .groupBy("id", "size")
-        .agg(
-            F.expr(f"min(frequency) FILTER (WHERE {enough}) AS reach"),
-            F.expr(f"max(left_out) FILTER (WHERE {enough}) AS left_out"),
-            *(F.bit_xor(word).alias(word) for word in words),
-        )
+    bitmap = (f"bit_xor(if({bit} div 64 = {n}, shiftleft(1L, {bit}), 0)) AS bits{n}" for n in range(_BITMAP_WORDS))
+    sets = members.groupBy("id").agg(F.count("*").alias("size"), *map(F.expr, bitmap)).where(f"size >= {min_size}")
+    with_smaller = f"greatest({_share_of('size', threshold)}, {_shared_needed(f'size + {min_size}', threshold)})"
+    sets = sets.selectExpr(
+        "*",
+        f"{_left_out(with_smaller)} AS long_prefix_lacks",
+        f"{_left_out(_shared_needed('2 * size', threshold))} AS short_prefix_lacks",
     )
-    return join_summary(items, sets, "id", "inner").where("frequency BETWEEN 2 AND reach")
+    return join_summary(placed, sets, "id", "inner").where("commoner >= long_prefix_lacks")
+
+
+def _left_out(shared_at_least: str) -> str:
+    """SQL for how many of a set's commonest items a prefix goes without.
+
+    Large sets keep a tenth more than they need, which lets the number of matches rule out most chance partners.
+    """
+    return f"greatest({shared_at_least} - 1 - size div 10, 0)"
 
 
 def _candidate_pairs(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that share a prefix item and that no cheap bound on their overlap rules out.
+    """The pairs of `_prefix_matches` that no cheap bound on their overlap rules out.
 
     The bitmap bound is that of Sandes, Teodoro and Melo, "Bitmap Filter" (2017): two sets differ in at
     least as many items as their bitmaps do in bits. It is tested inside the join, before any shuffle.
     """
-    blocks = f"(frequency div {_BLOCK_SIZE} + 1)"
-    one_block = prefixes.selectExpr("*", f"pmod(xxhash64(id), {blocks}) AS block").alias("a")
-    every_block = prefixes.selectExpr("*", f"explode(sequence(0, {blocks} - 1)) AS block").alias("b")
-
     needed = _shared_needed("a.size + b.size", threshold)
     differing = " + ".join(f"bit_count(a.bits{word} ^ b.bits{word})" for word in range(_BITMAP_WORDS))
-    plausible = f"""
-        a.item = b.item AND a.block = b.block AND a.id < b.id
-        AND least(a.size, b.size) >= {needed}
-        AND {differing} <= a.size + b.size - 2 * {needed}"""
-    # Up to the shorter reach, every shared item is matched. Beyond it, that set has only `left_out` more.
-    matches = one_block.join(every_block.hint("merge"), F.expr(plausible)).selectExpr(
-        "a.id AS id_a",
-        "b.id AS id_b",
+    plausible = _prefix_matches(prefixes).where(f"a.size >= {needed} AND {differing} <= a.size + b.size - 2 * {needed}")
+    # Up to the end of the prefix that ends first, every shared item is matched. Its set has only so many more.
+    matches = plausible.selectExpr(
+        "least(a.id, b.id) AS id_a",
+        "greatest(a.id, b.id) AS id_b",
         "a.size + b.size AS sizes",
-        "if(a.reach < b.reach, a.left_out, b.left_out) AS unseen",
+        "greatest(a.short_prefix_lacks, b.long_prefix_lacks) AS unseen",
     )
     counted = matches.groupBy("id_a", "id_b", "sizes", "unseen").count()
     return counted.where(f"count + unseen >= {_shared_needed('sizes', threshold)}").select("id_a", "id_b", "sizes")
+
+
+def _prefix_matches(prefixes: DataFrame) -> DataFrame:
+    """One row for each item in both the short prefix of a set `a` and the long prefix of a larger set `b`."""
+    blocks = f"(frequency div {_BLOCK_SIZE} + 1)"
+    short = prefixes.where("commoner >= short_prefix_lacks").selectExpr("*", f"pmod(xxhash64(id), {blocks}) AS block")
+    long = prefixes.selectExpr("*", f"explode(sequence(0, {blocks} - 1)) AS block")
+    same_item = F.expr("a.item = b.item AND a.block = b.block AND (a.size, a.id) < (b.size, b.id)")
+    return short.alias("a").join(long.alias("b").hint("merge"), same_item)

@@ -56,6 +56,10 @@ class Library:
         names = self._read("catalog_names").where(F.col("kind") == CATALOG_KINDS[name])
         return names.select("name_id", "name").toDF(*TABLES[name].columns)
 
+    def replacing(self, **tables: DataFrame) -> Library:
+        """This library with other rows in some of its stored tables."""
+        return Library(lambda name: tables[name] if name in tables else self._read(name))
+
     def last_ids(self, *names: str) -> dict[str, int]:
         """The largest key of each of these stored tables, or 0. New rows are numbered on from there."""
         if not names:

@@ -56,10 +56,29 @@ def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
 
     Given `by`, each value of that column gets a folder, so that a filter on it reads no other.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _stored(rows, scratch_path(rows.sparkSession, "table"), by)
+
+
+class SuccessiveTables:
+    """The scratch tables of a loop, of which only the latest is kept."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`, and then remove the table of the call before. Nothing may read that afterwards."""
+        former = self._latest
+        self._latest = TemporaryFolder(self._spark, _scoped_folder.get() or _application_folder(self._spark))
+        table = _stored(rows, f"{self._latest.path}/table")
+        if former:
+            former.remove()
+        return table
+
+
+def _stored(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _application_folder(spark: SparkSession) -> str:
