@@ -13,20 +13,21 @@ from duecard.plans.trends import book_moves
 from duecard.sources.library import Library
 from duecard.sources.scratch import materialize
 
-# A rule must explain this share of a book's neighbours, so no book can have more than a hundred rules.
-_MIN_CONFIDENCE = 0.01
 # Added to a book's number of neighbours, so that a little-read book cannot make confident rules.
 _CONFIDENCE_DAMPING = 10
 _POPULARITY_WEIGHT = 0.5
 _RANKS_PER_ROW = 10_000
 
 
-def recommend_books(library: Library, cutoff: date, count: int = 10) -> DataFrame:
+def recommend_books(library: Library, cutoff: date, count: int = 10, min_confidence: float = 0.01) -> DataFrame:
     """(member_id, place, book_id, score): the best `count` unread books for everyone who borrowed before `cutoff`.
 
     A book's score is its share of all readers plus the mean confidence of the rules that lead to it
     from the member's books. A book that no rule leads to is ranked by readers alone, so the books that
     rules reach and the member's most popular unread ones are certain to include the best.
+
+    A rule must explain `min_confidence` of a book's neighbours, so a book has at most 1 / `min_confidence`
+    rules. With 0, every pair of books that follow each other more than once is a rule.
     """
     loans = library.loans.where(F.col("loan_date") < cutoff)
 
@@ -36,6 +37,7 @@ def recommend_books(library: Library, cutoff: date, count: int = 10) -> DataFram
 
     (read, books), rules = run_together(loans.sparkSession, readership, lambda: _rules(book_moves(loans, library)))
     members = read.groupBy("member_id").agg(F.count("*").alias("books_read"))
+    rules = rules.where(F.col("confidence") >= min_confidence)
     rules = rules.join(books.selectExpr("book_id AS next_book_id", "popularity"), "next_book_id")
     reached = join_summary(read, rules, "book_id", "inner")
     candidates = [
@@ -74,7 +76,7 @@ def _rules(moves: DataFrame) -> DataFrame:
     # Decimals add up to the same score in any order, which keeps ties stable from run to run.
     confidence = f"CAST((together - 1) / (neighbours + {_CONFIDENCE_DAMPING}) AS decimal(8,7)) AS confidence"
     rules = join_summary(pairs.where("together > 1"), totals, "book_id", "inner")
-    return rules.selectExpr("book_id", "next_book_id", confidence).where(F.col("confidence") >= _MIN_CONFIDENCE)
+    return rules.selectExpr("book_id", "next_book_id", confidence)
 
 
 def _popular_candidates(read: DataFrame, books: DataFrame, members: DataFrame, count: int) -> DataFrame:

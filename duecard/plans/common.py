@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duecard.operators.keyed import having_key
 from duecard.sources.library import Library
 
 
+def history_of(library: Library, members: DataFrame | None) -> Library:
+    """The library with only the loans and returns of the `member_id`s in `members`. None stands for everyone."""
+    if members is None:
+        return library
+    loans = having_key(library.loans, members, "member_id")
+    return library.replacing(loans=loans, loan_returns=library.loan_returns.join(loans, "loan_id", "left_semi"))
+
+
 def open_loans(library: Library) -> DataFrame:
     """The loans without a return, whatever their due date or the copy's stored status."""
     return library.loans.join(library.loan_returns, "loan_id", "left_anti")

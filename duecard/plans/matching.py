@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from duecard.functions.text import email_key, folded, phone_key
 from duecard.operators.components import linked_groups
-from duecard.operators.keyed import join_summary
-from duecard.operators.similarity import one_edit_pairs, similar_sets
+from duecard.operators.keyed import join_summary, with_totals
+from duecard.operators.similarity import one_edit_pairs, set_fingerprint, similar_sets
 from duecard.plans.common import open_loans, with_book_id
 from duecard.sources.library import Library
 
@@ -18,16 +18,17 @@ def duplicate_member_groups(library: Library) -> DataFrame:
 
     A group that holds more than the limit may be one person with several accounts.
     """
+    held = open_loans(library).groupBy("member_id").count()
+    members = linked_members(library).join(held, "member_id", "left")
+    totals = {"group_size": F.count("*"), "group_open_loans": F.zeroifnull(F.sum("count"))}
+    return with_totals(members, "group_id", "member_id", **totals).select("member_id", "group_id", *totals)
+
+
+def linked_members(library: Library) -> DataFrame:
+    """(member_id, group_id) for the members who share an email or a phone with another, directly or by a chain."""
     contact = F.array(F.concat(F.lit("mailto:"), email_key("email")), F.concat(F.lit("tel:"), phone_key("phone")))
     contacts = library.members.select("member_id", F.explode(contact).alias("contact")).dropna()
-    members = linked_groups(contacts, "member_id", "contact")
-    held = open_loans(library).groupBy("member_id").count()
-    groups = (
-        members.join(held, "member_id", "left")
-        .groupBy("group_id")
-        .agg(F.count("*").alias("group_size"), F.zeroifnull(F.sum("count")).alias("group_open_loans"))
-    )
-    return join_summary(members, groups, "group_id", "inner").select("member_id", *groups.columns)
+    return linked_groups(contacts, "member_id", "contact")
 
 
 def coauthor_groups(library: Library) -> DataFrame:
@@ -36,29 +37,20 @@ def coauthor_groups(library: Library) -> DataFrame:
     linked = linked_groups(credits, "author_id", "book_id")
     # A book belongs to one group, so it is counted through just one of its authors.
     books = credits.groupBy("book_id").agg(F.min("author_id").alias("author_id")).groupBy("author_id").count()
-    authors = credits.select("author_id").distinct().join(linked, "author_id", "left")
-    authors = authors.selectExpr("author_id", "coalesce(group_id, author_id) AS group_id")
-    groups = (
-        authors.join(books, "author_id", "left")
-        .groupBy("group_id")
-        .agg(F.count("*").alias("group_size"), F.sum("count").alias("book_count"))
-    )
-    return join_summary(authors, groups, "group_id", "inner").select("author_id", *groups.columns)
+    authors = credits.select("author_id").distinct().join(linked, "author_id", "left").join(books, "author_id", "left")
+    authors = authors.withColumn("group_id", F.coalesce("group_id", "author_id"))
+    totals = {"group_size": F.count("*"), "book_count": F.sum("count")}
+    return with_totals(authors, "group_id", "author_id", **totals).select("author_id", "group_id", *totals)
 
 
 def duplicate_books(library: Library) -> DataFrame:
     """The books catalogued more than once under the same folded title and the same authors.
 
-    A book's authors are compared by their number and a 128-bit fingerprint that ignores their order,
-    so no list is ever built. `keep_book_id` is the oldest record of each set of duplicates.
+    `keep_book_id` is the oldest record of each set of duplicates.
     """
-    fingerprints = library.book_authors.groupBy("book_id").agg(
-        F.count("*").alias("authors"),
-        F.expr("bit_xor(xxhash64(1, author_id)) AS high_bits"),
-        F.expr("bit_xor(xxhash64(2, author_id)) AS low_bits"),
-    )
+    fingerprints = library.book_authors.groupBy("book_id").agg(set_fingerprint("author_id").alias("authors"))
     books = library.books.select("book_id", folded("title").alias("title")).join(fingerprints, "book_id")
-    identity = ["title", "authors", "high_bits", "low_bits"]
+    identity = ["title", "authors"]
     groups = books.groupBy(identity).agg(F.min("book_id").alias("keep_book_id"), F.count("*").alias("group_size"))
     duplicates = join_summary(books, groups.where("group_size > 1"), identity, "inner")
     return duplicates.select("book_id", "keep_book_id", "group_size")
