@@ -195,16 +195,12 @@ class Warehouse:
     def adopt(self, folder: str) -> Warehouse:
         """Start from the library stored in `folder`, unless the warehouse has already been started.
 
-        The files are read where they lie; they are neither copied nor ever changed.
+        The files are read where they lie; they are neither copied nor ever changed. If `folder` is a
+        warehouse, this starts from the library's tables as they are there now.
         """
         snapshot = self.latest()
         if snapshot.version == 0:
-            address = Folder(self.spark, folder).address()
-            tables = {
-                name: {"schema": schema, "folders": [table_path(address, name)]}
-                for name, schema in STORED_SCHEMAS.items()
-            }
-            snapshot._publish(tables, {})
+            snapshot._publish(_library_entries(self.spark, Folder(self.spark, folder).address()), {})
         return self
 
     def replace_library(self, tables: Mapping[str, DataFrame]) -> Snapshot:
@@ -267,6 +263,18 @@ def open_library(spark: SparkSession, folder: str) -> Library:
     return warehouse.latest().library if warehouse.manifests.exists() else Library.from_folder(spark, folder)
 
 
+def _library_entries(spark: SparkSession, address: str) -> dict[str, dict]:
+    """Manifest entries that name the tables of the library at `address` by their full addresses."""
+    source = Warehouse(spark, address).latest()
+    if source.version == 0:
+        return {name: {"schema": ddl, "folders": [table_path(address, name)]} for name, ddl in STORED_SCHEMAS.items()}
+    return {
+        name: entry | {part: list(map(source._resolve, entry[part])) for part in ("folders", "upserts") if part in entry}
+        for name, entry in source.tables.items()
+        if name in STORED_SCHEMAS or name in CATALOG_KINDS
+    }
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
