@@ -1,19 +1,23 @@
 """Lets a job that serves batch after batch pick up where it left off, without going back to the history.
 
-Each batch commits the members' balances and the last ids along with its changes. They hold for as
-long as that commit is the latest. After any other job's commit they are worked out afresh.
+Each batch commits the balances that it added and settled, and the last ids, along with its changes. They
+hold for as long as that commit is the latest. After any other job's commit they are worked out afresh.
 """
 
 from dataclasses import dataclass
 
-from duecard.desk.balances import balances_after, balances_of
+from duecard.desk.balances import balances_of, incurred_by, outstanding, settled_by
 from duecard.desk.decisions import Decisions
 from duecard.desk.serving import GROWING_TABLES, Desk
 from duecard.parallel import run_together
 from duecard.policy import Policy
-from duecard.sources.warehouse import Replace, Snapshot, Update
+from duecard.sources.warehouse import Append, Change, JobTable, Replace, Snapshot, Update
 
-_BALANCES = "desk_balances"
+_BALANCES = JobTable("desk_balances", "member_id bigint, loan_id bigint, fine_id bigint")
+_SETTLED = JobTable("desk_settled", "loan_id bigint, fine_id bigint")
+
+# Once in so many batches, the balances are written anew without those that have been settled.
+_BATCHES_PER_REWRITE = 32
 
 
 @dataclass(frozen=True)
@@ -31,8 +35,8 @@ class Handover:
     def open_desk(self, snapshot: Snapshot, policy: Policy) -> Desk:
         library = snapshot.library
         note = snapshot.progress.get(self._progress_key, {})
-        if note.get("version") == snapshot.version:
-            balances, last_ids = snapshot.table(_BALANCES), note["last_ids"]
+        if self._is_current(snapshot):
+            balances, last_ids = outstanding(_BALANCES.read(snapshot), _SETTLED.read(snapshot)), note["last_ids"]
         else:
             balances, last_ids = run_together(
                 snapshot.warehouse.spark, lambda: balances_of(library), lambda: library.last_ids(*GROWING_TABLES)
@@ -43,8 +47,20 @@ class Handover:
     def close_desk(self, snapshot: Snapshot, desk: Desk, decisions: Decisions) -> Update:
         """What to commit as the successor of `snapshot`: the batch's changes, and what the next batch needs."""
         note = {"version": snapshot.version + 1, "last_ids": decisions.last_ids, "horizon": desk.horizon}
-        balances = balances_after(desk.balances, decisions) if decisions.kinds else desk.balances
-        return Update({**decisions.changes(desk.library), _BALANCES: Replace(balances)}, {self._progress_key: note})
+        changes = decisions.changes(desk.library) | self._balance_changes(snapshot, desk, decisions)
+        return Update(changes, {self._progress_key: note})
+
+    def _balance_changes(self, snapshot: Snapshot, desk: Desk, decisions: Decisions) -> dict[str, Change]:
+        added, settled = desk.balances.limit(0), _SETTLED.read(snapshot).limit(0)
+        if decisions.kinds:
+            added, settled = incurred_by(decisions), settled_by(decisions, desk.last_ids["fines"])
+        if self._is_current(snapshot) and snapshot.version % _BATCHES_PER_REWRITE:
+            return {_BALANCES.name: Append(added), _SETTLED.name: Append(settled)}
+        balances = desk.balances.unionByName(added).sortWithinPartitions("member_id")
+        return {_BALANCES.name: Replace(balances), _SETTLED.name: Replace(settled)}
+
+    def _is_current(self, snapshot: Snapshot) -> bool:
+        return snapshot.progress.get(self._progress_key, {}).get("version") == snapshot.version
 
     @property
     def _progress_key(self) -> str:

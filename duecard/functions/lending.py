@@ -22,9 +22,9 @@ def unpaid() -> Column:
     return F.expr("paid = false")
 
 
-def late_fine(returned_on: Column | str, policy: Policy) -> Column:
+def late_fine(returned_on: Column | str, policy: Policy, due_on: str = "due_date") -> Column:
     """The fine for returning a loan on the given day, without cap or grace. Null if that is not late."""
-    days = F.datediff(returned_on, "due_date")
+    days = F.datediff(returned_on, due_on)
     return F.when(days > 0, (days * F.lit(policy.daily_fine)).cast(MONEY))
 
 

@@ -14,22 +14,21 @@ _SPELLINGS = {
     "boolean": r"(true|false)",
 }
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1)}
 
+# The parser refuses names of over 50,000 characters, and has no setting for that. No column has so long a name,
+# so longer ones than this are cut. The second alternative steps over every other string as a whole.
+_LONGEST_NAME = 10_000
+_NAME_CHARACTER = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})"""
+_LONG_NAME = rf"""("{_NAME_CHARACTER}{{{_LONGEST_NAME}}}+){_NAME_CHARACTER}++("\s*+:)|("(?:[^"\\]++|\\.)*+"?)"""
 
-def fitted(text: Column, spark_type: Column, limit: Column) -> Column:
-    """The value that `text` stands for in a column of that type and length limit, or null if it does not fit.
 
-    The result is text again, but equal values are spelt alike: '007' becomes '7', and an amount goes
-    to the nearest cent, halves away from zero.
+def fitted(text: Column, spark_type: str) -> Column:
+    """The value that `text` stands for in a column of a type other than text, or null if it does not fit.
+
+    An amount goes to the nearest cent, halves away from zero.
     """
-    value = F.when(spark_type == "string", bounded_text(text, limit))
-    for name, spelling in _SPELLINGS.items():
-        typed = text.try_cast(name)
-        # A date has only one spelling as it is, and formatting one is slow.
-        respelt = F.when(typed.isNotNull(), text) if name == "date" else typed.cast("string")
-        value = value.when((spark_type == name) & text.rlike(rf"\A{spelling}\z"), respelt)
-    return value
+    return F.when(text.rlike(rf"\A{_SPELLINGS[spark_type]}\z"), text.try_cast(spark_type))
 
 
 def bounded_text(text: Column, limit: Column) -> Column:
@@ -44,7 +43,8 @@ def json_object(text: Column) -> Column:
     inside an array that ends with a marker, which is in second place only if nothing else is.
     """
     marker = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), marker, F.lit('"}]'))
+    parsable = F.when(F.octet_length(text) > _LONGEST_NAME, F.regexp_replace(text, _LONG_NAME, "$1$2$3")).otherwise(text)
+    wrapped = F.concat(F.lit("["), parsable, F.lit(',{"end":"'), marker, F.lit('"}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
 
     def checked(items: Column) -> Column:

@@ -1,51 +1,50 @@
 """Merges a branch's dump into the network's library.
 
-A dump's ids are its own. Names, books and people that the library already has are recognised and
-reused; copies and their history are always new. Every link is then rewritten to the library's ids.
+A dump's ids are its own. Names, books and members that the library already has are recognised and
+reused; employees, copies and their history are always new. Every link is then rewritten to the library's ids.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.desk.effects import mark_copies_loaned
-from duecard.functions.text import folded
-from duecard.loading.generations import JudgedLines
-from duecard.loading.inserts import as_stored, assign_ids
-from duecard.loading.quarantine import rejected_lines, screen
+from duecard.functions.text import email_key, folded
+from duecard.loading.inserts import as_stored, assign_ids, numbered_after
+from duecard.loading.keys import with_keys
+from duecard.loading.quarantine import JudgedLines, rejected_lines, screen
 from duecard.operators.keyed import join_summary, union_all
-from duecard.operators.ordered import in_slices, running, total
+from duecard.operators.similarity import set_fingerprint
 from duecard.parallel import run_together
-from duecard.schema import NUMBERED_TABLES, STORED_SCHEMAS, TABLES, Table, stored_name
+from duecard.schema import CATALOG_KINDS, NUMBERED_TABLES, STORED_SCHEMAS, TABLES, Table, stored_name
 from duecard.sources.library import Library
 from duecard.sources.scratch import materialize, scratch_scope
 from duecard.sources.warehouse import Append, Snapshot, Warehouse
 
 MERGE_LOG = "merge_log"
 
-# The columns by which two rows are taken for the same thing, apart from case and spacing.
-_IDENTIFYING_COLUMNS = {
-    "categories": ["name"],
-    "publishers": ["name"],
-    "authors": ["name"],
-    "employees": ["name", "job_title"],
-    "members": ["email"],
-    "books": ["title", "publication_year", "publisher"],
-}
-_ALWAYS_NEW = [table.name for table in NUMBERED_TABLES if table.name not in _IDENTIFYING_COLUMNS]
+_ALWAYS_NEW = ["employees", "copies", "loans", "loan_returns", "fines", "reservations"]
 
 
 def merge_branch(warehouse: Warehouse, staged: DataFrame, branch: str) -> Snapshot:
-    """Add the sound lines of a dump to the library in one commit. A `branch` that was merged before is skipped.
+    """Add the sound lines of a dump to the library in one commit.
+
+    Names match apart from case and spacing, and members by their email unless it is blank. Books match
+    by title, year, publisher and the set of their authors. Merging the same dump under the same
+    `branch` again does nothing, and another dump under that name is refused.
 
     The table `MERGE_LOG` accounts for every line: its `action` is 'reused', 'inserted' or the reason it
     was rejected, and `branch_id` and `library_id` translate its key. Stored rows are never altered.
     """
     snapshot = warehouse.latest()
-    merged = snapshot.progress.get("merged_branches", [])
-    if branch in merged:
+    merged = snapshot.progress.get("merged_dumps", {})
+    lines = staged.select("line_id", F.xxhash64("table_name", "payload").alias("content")).distinct()
+    fingerprint = list(lines.agg(set_fingerprint(*lines.columns)).first()[0])
+    if merged.get(branch) == fingerprint:
         return snapshot
+    if branch in merged:
+        raise ValueError(f"another dump was already merged as {branch!r}; give this one a name of its own")
     library = snapshot.library
     with scratch_scope(warehouse.spark):
         dump = screen(staged)
@@ -54,8 +53,9 @@ def merge_branch(warehouse: Warehouse, staged: DataFrame, branch: str) -> Snapsh
         credits, copies = run_together(
             warehouse.spark,
             lambda: materialize(_match_credits(library, dump, ids)),
-            lambda: _renumbered_copies(library, new["copies"]),
+            lambda: numbered_after(library.copies, new["copies"], "copy_number", "copy_id"),
         )
+        new["members"] = _with_unused_emails(library, new["members"])
         new["book_authors"] = credits.where("action = 'inserted'")
         new["copies"] = mark_copies_loaned(copies, new["loans"].join(new["loan_returns"], "loan_id", "left_anti"))
 
@@ -65,23 +65,30 @@ def merge_branch(warehouse: Warehouse, staged: DataFrame, branch: str) -> Snapsh
         for stored in STORED_SCHEMAS:
             parts = (as_stored(rows, TABLES[name]) for name, rows in new.items() if stored_name(name) == stored)
             changes[stored] = Append(union_all(parts))
-        return snapshot.commit(changes, {"merged_branches": [*merged, branch]})
+        return snapshot.commit(changes, {"merged_dumps": {**merged, branch: fingerprint}})
 
 
 def _identities(read: Callable[[str], DataFrame], *extra: str) -> DataFrame:
-    """(table_name, id, identity) and the `extra` columns, for the tables whose rows can be recognised."""
-
-    def identity(columns: list[str]) -> Column:
-        return F.to_json(F.array(*(folded(F.col(column).cast("string")) for column in columns)))
+    """(table_name, id, identity) and the `extra` columns, for the tables whose rows can be recognised.
 
-    parts = []
-    for name, columns in _IDENTIFYING_COLUMNS.items():
-        rows = read(name)
-        if name == "books":
-            rows = rows.join(read("publishers").selectExpr("publisher_id", "name AS publisher"), "publisher_id")
-        key = F.col(TABLES[name].key[0]).alias("id")
-        parts.append(rows.select(F.lit(name).alias("table_name"), key, identity(columns).alias("identity"), *extra))
-    return union_all(parts)
+    The identity is null for a row that nothing identifies.
+    """
+    authors = read("authors").select("author_id", folded("name").alias("author"))
+    credits = read("book_authors").join(authors, "author_id").select("book_id", "author").distinct()
+    books = (
+        read("books")
+        .join(read("publishers").select("publisher_id", folded("name").alias("publisher")), "publisher_id")
+        .join(credits.groupBy("book_id").agg(set_fingerprint("author").alias("authors")), "book_id", "left")
+    )
+    known_by = {
+        **{name: (read(name), folded("name")) for name in CATALOG_KINDS},
+        "members": (read("members"), email_key("email")),
+        "books": (books, F.to_json(F.struct(folded("title"), "publication_year", "publisher", "authors"))),
+    }
+    return union_all(
+        rows.select(F.lit(name), TABLES[name].key[0], identity, *extra).toDF("table_name", "id", "identity", *extra)
+        for name, (rows, identity) in known_by.items()
+    )
 
 
 def _recognise(library: Library, dump: JudgedLines) -> DataFrame:
@@ -90,7 +97,8 @@ def _recognise(library: Library, dump: JudgedLines) -> DataFrame:
     stored = _identities(library.table).groupBy(same).agg(F.min("id").alias("stored_id"))
     offered = _identities(lambda name: dump.rows(name, "line_id"), "line_id")
     firsts = offered.groupBy(same).agg(F.min("line_id").alias("first_line_id")).join(stored, same, "left")
-    return materialize(join_summary(offered, firsts, same, "inner").drop("identity"))
+    recognised = join_summary(offered, firsts, same).withColumn("first_line_id", F.coalesce("first_line_id", "line_id"))
+    return materialize(recognised.drop("identity"))
 
 
 def _match_ids(library: Library, dump: JudgedLines) -> DataFrame:
@@ -100,7 +108,7 @@ def _match_ids(library: Library, dump: JudgedLines) -> DataFrame:
     """
     recognised = _recognise(library, dump)
     is_new = F.expr("stored_id IS NULL AND line_id = first_line_id")
-    always_new = dump.loaded(*_ALWAYS_NEW).selectExpr("line_id", "table_name", "try_cast(row_key AS bigint) AS id")
+    always_new = with_keys(dump.loaded(*_ALWAYS_NEW)).select("line_id", "table_name", "row_key.id")
     inserted = assign_ids(library, recognised.where(is_new).select(always_new.columns).union(always_new))
     originals = inserted.selectExpr("line_id AS first_line_id", "new_id")
     reused = recognised.where(~is_new).join(originals, "first_line_id", "left")
@@ -132,9 +140,8 @@ def _match_credits(library: Library, dump: JudgedLines, ids: DataFrame) -> DataF
     return credits.join(fresh, "line_id", "left").fillna({"action": "reused"})
 
 
-def _renumbered_copies(library: Library, copies: DataFrame) -> DataFrame:
-    """Number each book's new copies on from the copies that it already has."""
-    stocked = library.copies.groupBy("book_id").agg(F.max("copy_number").alias("last_number"))
-    counted = running(in_slices(copies, "book_id", "copy_number", "copy_id"), ["book_id"], before=total(F.lit(1)))
-    number = F.expr("int(zeroifnull(last_number) + before + 1)")
-    return join_summary(counted, stocked, "book_id").withColumn("copy_number", number).select(copies.columns)
+def _with_unused_emails(library: Library, members: DataFrame) -> DataFrame:
+    """Emails must be unique, so a new member whose blank one a stored member has too gets a placeholder."""
+    blanks = library.members.where(email_key("email").isNull()).selectExpr("email", "true AS is_taken")
+    placeholder = F.expr("if(is_taken, 'member-' || member_id || '@email.invalid', email)")
+    return members.join(blanks, "email", "left").withColumn("email", placeholder).select(members.columns)

@@ -8,21 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.loading.keys import dangling_links, parent_keys, with_keys
-from duecard.loading.lines import MISFIT, MISSING, read_lines
+from duecard.loading.lines import SLOTS, read_lines
 from duecard.schema import TABLES
 from duecard.sources.scratch import materialize
 
 
 def missing_values(staged: DataFrame) -> DataFrame:
     """One row per line and required column whose value is omitted or null."""
-    return _cells_where(staged, MISSING)
+    return _columns_listed(staged, "missing")
 
 
 def misfit_values(staged: DataFrame) -> DataFrame:
     """One row per line and column whose value is 'too_long' for a text, or a 'bad_value' for another type."""
     texts = sorted({field.name for table in TABLES.values() for field in table.fields if field.limit})
     problem = F.when(F.col("column_name").isin(texts), "too_long").otherwise("bad_value")
-    return _cells_where(staged, MISFIT).withColumn("problem", problem)
+    return _columns_listed(staged, "misfits").withColumn("problem", problem)
 
 
 def failed_checks(staged: DataFrame) -> DataFrame:
@@ -44,14 +44,15 @@ def repeated_values(staged: DataFrame) -> DataFrame:
 
 def broken_links(staged: DataFrame) -> DataFrame:
     """One row per line and link column whose parent is on no readable line, however faulty otherwise."""
-    lines = materialize(with_keys(read_lines(staged)).select("line_id", "table_name", "row_key", "links"))
+    lines = materialize(read_lines(staged).select("line_id", "table_name", "table_no", *SLOTS))
     broken = dangling_links(lines, parent_keys(lines).distinct())
-    return broken.selectExpr("line_id", "column_name", "table_name", "bigint(parent_id) AS missing_id").distinct()
+    return broken.selectExpr("line_id", "column_name", "table_name", "parent_id AS missing_id").distinct()
 
 
-def _cells_where(staged: DataFrame, condition: str) -> DataFrame:
-    cells = read_lines(staged).withColumn("cell", F.explode("cells")).where(condition)
-    return cells.selectExpr("line_id", "cell.name AS column_name", "table_name").distinct()
+def _columns_listed(staged: DataFrame, listing: str) -> DataFrame:
+    # An inner `explode` would make the optimizer work the list out a second time, to filter on its size.
+    listed = read_lines(staged).select("line_id", F.explode_outer(listing).alias("column_name"), "table_name")
+    return listed.dropna().distinct()
 
 
 def _repeated(lines: DataFrame, name: str) -> DataFrame:
@@ -59,4 +60,4 @@ def _repeated(lines: DataFrame, name: str) -> DataFrame:
     counted = claims.groupBy("table_name", name).agg(
         F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")
     )
-    return counted.where("line_count > 1")
+    return counted.where("line_count > 1").withColumn(name, F.expr(f"concat_ws(',', {name}.*)"))

@@ -1,67 +1,21 @@
-"""What the two ways of loading share: lines are judged parents first, so that a rejection passes down.
-
-All tables of one generation are judged by one plan. The twelve tables thus take six steps.
-"""
-
-import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+"""What the two ways of loading share: parsed lines, stored by how far their table is from having no parent."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecard.loading.keys import dangling_links, parent_keys, with_keys
-from duecard.loading.lines import by_table, read_lines, rows_of
-from duecard.operators.keyed import union_all
+from duecard.loading.lines import SLOTS, by_table, read_lines
 from duecard.schema import GENERATIONS, TABLES, Table
 from duecard.sources.scratch import materialize
 
-_log = logging.getLogger(__name__)
-
-# Takes a generation's number, its lines, and those of them that name a parent which did not load, once per link.
-# Gives the same lines back, with a `fault` on each one that is not to load.
-Judge = Callable[[int, DataFrame, DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class JudgedLines:
-    """Lines with their final `fault`, which is null for those that load. There is one frame per generation."""
-
-    generations: Sequence[DataFrame]
-
-    def all(self) -> DataFrame:
-        return union_all(self.generations)
-
-    def loaded(self, *names: str) -> DataFrame:
-        """The lines of these tables that load. No other generation is read."""
-        lines = union_all(self.generations[number] for number in sorted({GENERATIONS[name] for name in names}))
-        return lines.where(F.isnull("fault") & F.col("table_name").isin(*names))
-
-    def rows(self, name: str, *extra: str) -> DataFrame:
-        """The typed rows that load into a table, after any `extra` columns of their lines."""
-        return rows_of(self.loaded(name), TABLES[name], *extra)
-
 
 def tables_of(generation: int) -> list[Table]:
     return [table for name, table in TABLES.items() if GENERATIONS[name] == generation]
 
 
-def stage_lines(staged: DataFrame, *carried: str) -> DataFrame:
-    """Parse each distinct line once, into a scratch table with a folder per `generation`."""
-    generation = F.zeroifnull(by_table(GENERATIONS)).alias("generation")
-    lines = read_lines(staged.distinct()).select(*carried, "table_name", "fitted", "fault", generation)
-    return materialize(with_keys(lines), by="generation")
-
+def stage_lines(staged: DataFrame) -> DataFrame:
+    """Parse the lines into a scratch table with a folder per `generation`.
 
-def judge_parents_first(lines: DataFrame, judge: Judge) -> JudgedLines:
-    """Have `judge` decide on each generation of the lines from `stage_lines` in turn."""
-    judged: list[DataFrame] = []
-    for generation in sorted(set(GENERATIONS.values())):
-        _log.info("judging %s", ", ".join(table.name for table in tables_of(generation)))
-        candidates = lines.where(F.col("generation") == generation).drop("generation")
-        orphans = candidates.limit(0)
-        if parents := sorted({link.parent for table in tables_of(generation) for link in table.links}):
-            loaded_keys = parent_keys(JudgedLines(judged).loaded(*parents))
-            orphans = dangling_links(candidates.where("fault IS NULL"), loaded_keys)
-        judged.append(materialize(judge(generation, candidates, orphans).drop("unique_value", "links")))
-    return JudgedLines(judged)
+    Repeats are dropped after parsing, so only typed values are shuffled and never a payload.
+    """
+    lines = read_lines(staged).select("line_id", "statement_id", "table_name", "table_no", "fault", *SLOTS).distinct()
+    return materialize(lines.withColumn("generation", F.zeroifnull(by_table(GENERATIONS))), by="generation")

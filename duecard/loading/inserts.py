@@ -1,19 +1,24 @@
 """Adds rows to the tables of a running library, under the declared constraints but not the lending rules."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecard.desk.effects import late_fines, mark_copies_loaned, mark_copies_returned
 from duecard.functions.parsing import bounded_text
 from duecard.loading.lines import by_table, read_lines, rows_of
-from duecard.operators.keyed import top_per_group
-from duecard.operators.ordered import number_rows
+from duecard.operators.keyed import join_summary, lookup, top_per_group
+from duecard.operators.ordered import in_slices, number_rows, running, total
 from duecard.parallel import run_together
+from duecard.policy import Policy
 from duecard.schema import CATALOG_KINDS, NUMBERED_TABLES, STORED_KEYS, TABLES, Field, Table, stored_name
 from duecard.sources.library import Library
 from duecard.sources.scratch import materialize, scratch_scope
-from duecard.sources.warehouse import Append, Replace, Snapshot, Upsert, Warehouse
+from duecard.sources.warehouse import Append, Change, Replace, Snapshot, Warehouse
 
 MEMBER_CHANGES = "member_changes"
+REFUSED_INSERTS = "refused_inserts"
 
 
 def assign_ids(library: Library, lines: DataFrame) -> DataFrame:
@@ -46,30 +51,77 @@ def as_stored(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(f"{table.key[0]} AS name_id", f"'{CATALOG_KINDS[table.name]}' AS kind", "name")
 
 
-def admissible_rows(library: Library, table: Table, rows: DataFrame, order: str) -> DataFrame:
-    """The rows that `table` would accept if they were inserted one by one, by the unique column `order`."""
+def numbered_after(stocked: DataFrame, copies: DataFrame, *order: str) -> DataFrame:
+    """Give each book's `copies` the numbers that follow those of its `stocked` copies, in this order."""
+    last = stocked.groupBy("book_id").agg(F.max("copy_number").alias("last_number"))
+    counted = running(in_slices(copies, "book_id", *order), ["book_id"], before=total(F.lit(1)))
+    number = F.expr("int(zeroifnull(last_number) + before + 1)")
+    return join_summary(counted, last, "book_id").withColumn("copy_number", number).select(copies.columns)
+
+
+def with_unknown_link(library: Library, table: Table, rows: DataFrame) -> DataFrame:
+    """Add `unknown_link`: the first of the table's link columns whose value finds no parent, if any."""
+    parents = {
+        link.name: library.table(link.parent).selectExpr(link.name, f"true AS {link.name}_known").distinct()
+        for link in table.links
+    }
+    unknown = first_name_where({name: F.isnull(f"{name}_known") for name in parents})
+    return lookup(rows, **parents).select(*rows.columns, unknown.alias("unknown_link"))
+
+
+def first_name_where(conditions: Mapping[str, Column]) -> Column:
+    """The name of the first condition that is true, or null."""
+    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()), F.lit(None).cast("string"))
+
+
+def judge_inserts(library: Library, table: Table, rows: DataFrame, order: str) -> DataFrame:
+    """Judge rows as if they were inserted one by one, by the unique column `order`.
+
+    Gives `order`, the typed columns, the row as `offered` in JSON, and the first `constraint_name` that it breaks.
+    """
     given = table.fields[1:] if table in NUMBERED_TABLES else table.fields
-    rows = with_defaults(rows, table).select(order, *map(_as_declared, given))
-    rows = rows.dropna(subset=[field.name for field in given if field.required])
-    if table.check:
-        rows = rows.where(table.check.sql())
-    for link in table.links:
-        rows = rows.join(library.table(link.parent), link.name, "left_semi")
-    if unique := [table.unique] if table.unique else table.key if table not in NUMBERED_TABLES else []:
-        firsts = top_per_group(rows, unique, [order], 1).drop("place")
-        rows = firsts.join(library.table(table.name), unique, "left_anti")
-    return rows
-
-
-def insert_rows(warehouse: Warehouse, table_name: str, rows: DataFrame, order: str) -> Snapshot:
-    """Append the admissible rows to a declared table by column name, numbering them by `order` without gaps."""
+    misfits = {
+        f"{'length' if field.limit else 'type'}:{field.name}": F.isnotnull(field.name) & _as_declared(field).isNull()
+        for field in given
+    }
+    missing = {f"not_null:{field.name}": F.isnull(field.name) for field in given if field.required}
+    typed = with_defaults(rows, table).select(
+        order,
+        *(_as_declared(field).alias(field.name) for field in given),
+        F.to_json(F.struct(*rows.columns)).alias("offered"),
+        first_name_where(misfits | missing).alias("constraint_name"),
+    )
+    checks = {f"check:{table.check.name}": ~F.expr(table.check.sql())} if table.check else {}
+    broken = F.coalesce("constraint_name", first_name_where(checks), F.expr("'foreign_key:' || unknown_link"))
+    judged = with_unknown_link(library, table, typed).withColumn("constraint_name", broken).drop("unknown_link")
+    if table in NUMBERED_TABLES and not table.unique:
+        return judged
+
+    label, unique = ("unique", [table.unique]) if table.unique else ("primary_key", table.key)
+    firsts = top_per_group(judged.where("constraint_name IS NULL"), unique, [order], 1)
+    winners = firsts.join(library.table(table.name), unique, "left_anti").select(order, "place")
+    broken = F.coalesce("constraint_name", F.when(F.isnull("place"), f"{label}:{','.join(unique)}"))
+    return judged.join(winners, order, "left").withColumn("constraint_name", broken).drop("place")
+
+
+def insert_rows(
+    warehouse: Warehouse, table_name: str, rows: DataFrame, order: str, effects: Policy | None = None
+) -> Snapshot:
+    """Append the admissible rows to a declared table by column name, numbering them by `order` without gaps.
+
+    The others are listed in `REFUSED_INSERTS`, in place of those of the run before. Given a policy for
+    `effects`, a new loan also puts its copy on loan, and a new return shelves its copy and raises any fine.
+    """
     snapshot, table, stored = warehouse.latest(), TABLES[table_name], stored_name(table_name)
     library = snapshot.library
     with scratch_scope(warehouse.spark):
-        rows = admissible_rows(library, table, rows, order)
+        judged = materialize(judge_inserts(library, table, rows, order))
+        refused = judged.selectExpr(f"'{table_name}' AS table_name", "constraint_name", "offered").dropna()
+        inserted = judged.where("constraint_name IS NULL").drop("offered")
         if table in NUMBERED_TABLES:
-            rows = _numbered(library, table, rows, order)
-        return snapshot.commit({stored: Append(as_stored(rows, table))})
+            inserted = _numbered(library, table, inserted, order)
+        changes = {stored: Append(as_stored(inserted, table)), REFUSED_INSERTS: Replace(refused)}
+        return snapshot.commit(changes | (_effects_of(library, table_name, inserted, effects) if effects else {}))
 
 
 def upsert_members(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
@@ -89,18 +141,25 @@ def upsert_members(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
         updated = changed.where("member_id IS NOT NULL").withColumn("action", F.lit("updated"))
         unknown = changed.where("member_id IS NULL").drop("member_id").withColumn("action", F.lit("inserted"))
         changes = updated.unionByName(_numbered(library, table, unknown, "line_id"))
-        return snapshot.commit(
-            {
-                "members": Upsert(changes.select(table.columns), table.key),
-                MEMBER_CHANGES: Replace(changes.select("member_id", "action")),
-            }
-        )
+        members = library.members.join(updated, "member_id", "left_anti").unionByName(changes.select(table.columns))
+        actions = changes.select("member_id", "action")
+        return snapshot.commit({"members": Replace(members), MEMBER_CHANGES: Replace(actions)})
+
+
+def _effects_of(library: Library, table_name: str, inserted: DataFrame, policy: Policy) -> dict[str, Change]:
+    if table_name == "loans":
+        return {"copies": Replace(mark_copies_loaned(library.copies, inserted))}
+    if table_name != "loan_returns":
+        return {}
+    fines = _numbered(library, TABLES["fines"], late_fines(library.loans, inserted, policy), "return_id")
+    copies = mark_copies_returned(library.copies, library.loans, inserted)
+    return {"copies": Replace(copies), "fines": Append(fines.select(TABLES["fines"].columns))}
 
 
 def _as_declared(field: Field) -> Column:
     """A column in its declared type and length. Null where the value does not fit."""
     value = F.col(field.name).try_cast(field.type)
-    return (bounded_text(value, F.lit(field.limit)) if field.limit else value).alias(field.name)
+    return bounded_text(value, F.lit(field.limit)) if field.limit else value
 
 
 def _numbered(library: Library, table: Table, rows: DataFrame, order: str) -> DataFrame:

@@ -2,46 +2,54 @@
 
 from pyspark.sql import DataFrame
 
-from duecard.loading.lines import by_table, value_sql
+from duecard.loading.lines import by_table, slot_of
 from duecard.operators.keyed import join_summary
-from duecard.schema import TABLES, Table
+from duecard.schema import ID, TABLES, Table
 
 
 def with_keys(lines: DataFrame) -> DataFrame:
-    """Add what decides whether a line fits in with the others. All values are text.
+    """Add what decides whether a line fits in with the others.
 
-    * `row_key`: the primary key, its parts joined by a comma. Null if a part has no value.
-    * `unique_value`: the value of the table's unique column, if it has one.
-    * `links`: a struct (column_name, parent, parent_id) for each link column, if the table has any.
+    * `row_key` and `unique_value`: the primary key and the value of the unique column, each as a struct
+      (id, second_id, text) in which the unused fields are null. Null where a value is lacking.
+    * `links`: a struct (column_name, parent_no, parent_id) for each link column, if the table has any.
     """
     tables = TABLES.items()
     return lines.withColumns(
         {
-            "row_key": by_table({name: _key_sql(table) for name, table in tables}),
-            "unique_value": by_table({name: value_sql(table, table.unique) for name, table in tables if table.unique}),
+            "row_key": by_table({name: _value_sql(table, table.key) for name, table in tables}),
+            "unique_value": by_table({name: _value_sql(table, [table.unique]) for name, table in tables if table.unique}),
             "links": by_table({name: _links_sql(table) for name, table in tables if table.links}),
         }
     )
 
 
 def parent_keys(lines: DataFrame) -> DataFrame:
-    """What lines from `with_keys` offer for others to link to: (parent, parent_id)."""
-    return lines.selectExpr("table_name AS parent", "row_key AS parent_id")
+    """What lines offer for others to link to: (parent_no, parent_id)."""
+    return with_keys(lines).selectExpr("table_no AS parent_no", "row_key.id AS parent_id")
 
 
 def dangling_links(lines: DataFrame, parents: DataFrame) -> DataFrame:
-    """Each line from `with_keys` once for every link whose value is not among `parents`, with that link's fields."""
-    linked = lines.selectExpr("*", "inline(links)").where("parent_id IS NOT NULL")
-    return join_summary(linked, parents, ["parent", "parent_id"], "left_anti")
+    """Each line once for every link whose value is not among `parents`, with that link's fields."""
+    linked = with_keys(lines).selectExpr("*", "inline(links)").where("parent_id IS NOT NULL")
+    return join_summary(linked, parents, ["parent_no", "parent_id"], "left_anti")
 
 
-def _key_sql(table: Table) -> str:
-    return " || ',' || ".join(value_sql(table, column) for column in table.key)
+def key_sql(first_id: str = "NULL", second_id: str = "NULL", text: str = "NULL") -> str:
+    """SQL for a struct like `row_key`."""
+    return f"struct(bigint({first_id}) AS id, bigint({second_id}) AS second_id, string({text}) AS text)"
+
+
+def _value_sql(table: Table, columns: list[str]) -> str:
+    slots = [slot_of(table, column) for column in columns]
+    value = key_sql(*slots) if slots[0].startswith(ID) else key_sql(text=slots[0])
+    return f"if({' AND '.join(f'{slot} IS NOT NULL' for slot in slots)}, {value}, NULL)"
 
 
 def _links_sql(table: Table) -> str:
     links = (
-        f"struct('{link.name}' AS column_name, '{link.parent}' AS parent, {value_sql(table, link.name)} AS parent_id)"
+        f"struct('{link.name}' AS column_name, {list(TABLES).index(link.parent)} AS parent_no, "
+        f"{slot_of(table, link.name)} AS parent_id)"
         for link in table.links
     )
     return f"array({', '.join(links)})"

@@ -1,58 +1,73 @@
 """Reads staged lines (line_id, statement_id, table_name, payload) under the declared schemas.
 
-The lines of all tables are read in one pass into one frame: each line looks up its table's declared
-columns and is checked against them. `rows_of` then gives one table's lines their own typed columns.
+The lines of all tables are read in one pass into one flat frame. Its typed columns, the `SLOTS`, are
+shared by the tables: `bigint_0` holds a line's first id, `date_1` its second date, and so on. `rows_of`
+gives one table's lines their own column names.
 """
 
-import json
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecard.functions.parsing import fitted, json_object
-from duecard.schema import TABLES, Table
+from duecard.functions.parsing import bounded_text, fitted, json_object
+from duecard.schema import TABLES, Field, Table
 
-_FIELD = "struct<name: string, type: string, limit: int, required: boolean, default: string>"
 
-# What can be wrong with a cell.
-MISFIT = "cell.text IS NOT NULL AND cell.value IS NULL"
-MISSING = "cell.text IS NULL AND cell.required"
+def slot_of(table: Table, column: str) -> str:
+    """The slot in which a line of `table` has its value for one of its columns."""
+    *earlier, own = (field.type for field in table.fields[: table.columns.index(column) + 1])
+    return f"{own.partition('(')[0]}_{earlier.count(own)}"
+
+
+def _slots() -> dict[str, dict[str, Field]]:
+    slots: dict[str, dict[str, Field]] = {}
+    for table in TABLES.values():
+        for field in table.fields:
+            slots.setdefault(slot_of(table, field.name), {})[table.name] = field
+    return slots
+
+
+# For each slot, the tables that use it and what for.
+SLOTS = _slots()
 
 
 def read_lines(staged: DataFrame, only: Iterable[Table] = ()) -> DataFrame:
     """Read and judge each staged line on its own. Given `only` some tables, keep just their lines.
 
-    Of the columns that are added, the first three are null if the line is unreadable:
+    These columns are added:
 
-    * `fields`: the payload as a map.
-    * `cells`: a struct (name, required, text, value) for each declared column. An omitted `text` takes
-      the column's default, and `value` is null unless the text fits.
-    * `fitted`: just the values, in the declared order.
+    * `fields`: the payload as a map, or null if the line is unreadable.
+    * `table_no`: the place of its table among `TABLES`, or -1.
+    * the `SLOTS`: each value that fits its column. An omitted one takes the column's default.
+    * `misfits` and `missing`: the names of the columns whose value does not fit, or is required and absent.
     * `failed_check`: the name of the check that the line breaks, if any.
     * `fault`: the first of 'unreadable', 'bad_value', 'null_value' and 'check_failed' that applies, if any.
     """
     if names := [table.name for table in only]:
         staged = staged.where(F.col("table_name").isin(names))
     fields = F.when(F.col("table_name").isin(*TABLES), json_object(F.col("payload")))
+    misfits = {slot: f"text_{slot} IS NOT NULL AND {slot} IS NULL" for slot in SLOTS}
+    missing = {slot: f"text_{slot} IS NULL AND fields IS NOT NULL AND {_is_required(slot)}" for slot in SLOTS}
     fault = f"""
-        CASE WHEN cells IS NULL THEN 'unreadable'
-             WHEN exists(cells, cell -> {MISFIT}) THEN 'bad_value'
-             WHEN exists(cells, cell -> {MISSING}) THEN 'null_value'
+        CASE WHEN fields IS NULL THEN 'unreadable'
+             WHEN {" OR ".join(misfits.values())} THEN 'bad_value'
+             WHEN {" OR ".join(missing.values())} THEN 'null_value'
              WHEN failed_check IS NOT NULL THEN 'check_failed' END"""
     return (
         staged.withColumn("fields", _computed_once(fields))
-        .withColumn("cells", _computed_once(_cells(F.col("fields"))))
-        .withColumn("fitted", F.col("cells.value"))
+        .withColumn("table_no", F.expr(f"int(array_position(array{tuple(TABLES)}, table_name)) - 1"))
+        .withColumns({f"text_{slot}": _text(slot) for slot in SLOTS})
+        .withColumns({slot: _value(slot) for slot in SLOTS})
         .withColumn("failed_check", _failed_check())
-        .withColumn("fault", F.expr(fault))
+        .withColumns({"misfits": _names_where(misfits), "missing": _names_where(missing), "fault": F.expr(fault)})
+        .drop(*(f"text_{slot}" for slot in SLOTS))
     )
 
 
 def rows_of(lines: DataFrame, table: Table, *extra: str) -> DataFrame:
     """One table's lines as typed rows: the `extra` expressions, then its declared columns."""
-    columns = (f"{sql} AS {name}" for name, sql in _typed_sql(table).items())
+    columns = (f"{slot_of(table, name)} AS {name}" for name in table.columns)
     return lines.where(F.col("table_name") == table.name).selectExpr(*extra, *columns)
 
 
@@ -62,39 +77,39 @@ def by_table(expressions: Mapping[str, object]) -> Column:
     return F.expr(f"CASE table_name {cases} END")
 
 
-def value_sql(table: Table, column: str) -> str:
-    """SQL for the value, as text, that a line of `table` has in one of its columns."""
-    return f"get(fitted, {table.columns.index(column)})"
+def _declared(slot: str, attribute: str) -> str:
+    """SQL for an attribute of the field that the line's table has in a slot. Null if it has none there."""
+    values = (getattr(SLOTS[slot].get(name), attribute, None) for name in TABLES)
+    return f"get(array({', '.join('NULL' if value is None else repr(value) for value in values)}), table_no)"
 
 
-def _typed_sql(table: Table) -> dict[str, str]:
-    return {field.name: f"try_cast({value_sql(table, field.name)} AS {field.type})" for field in table.fields}
+def _is_required(slot: str) -> str:
+    return f"{_declared(slot, 'required')} IS TRUE"
 
 
-def _cells(fields: Column) -> Column:
-    declared = json.dumps({name: [asdict(field) for field in table.fields] for name, table in TABLES.items()})
-    columns = F.from_json(F.lit(declared), f"map<string, array<{_FIELD}>>")[F.col("table_name")]
+def _text(slot: str) -> Column:
+    name = _declared(slot, "name")
+    if all(field.default is None for field in SLOTS[slot].values()):
+        return F.expr(f"fields[{name}]")
+    return F.expr(f"if(NOT map_contains_key(fields, {name}), {_declared(slot, 'default')}, fields[{name}])")
 
-    def text_of(column: Column) -> Column:
-        name = column["name"]
-        return F.coalesce(fields[name], F.when(~F.map_contains_key(fields, name), column["default"]))
 
-    def cell(column: Column, text: Column) -> Column:
-        value = fitted(text, column["type"], column["limit"])
-        parts = {"name": column["name"], "required": column["required"], "text": text, "value": value}
-        return F.struct(*(part.alias(name) for name, part in parts.items()))
+def _value(slot: str) -> Column:
+    text, (spark_type,) = F.col(f"text_{slot}"), {field.type for field in SLOTS[slot].values()}
+    return bounded_text(text, F.expr(_declared(slot, "limit"))) if spark_type == "string" else fitted(text, spark_type)
 
-    return F.when(fields.isNotNull(), F.zip_with(columns, F.transform(columns, text_of), cell))
+
+def _names_where(conditions: Mapping[str, str]) -> Column:
+    names = (f"if({condition}, {_declared(slot, 'name')}, NULL)" for slot, condition in conditions.items())
+    return F.expr(f"array_compact(array({', '.join(names)}))")
 
 
 def _failed_check() -> Column:
-    return by_table(
-        {
-            name: f"if(NOT ({table.check.sql(_typed_sql(table))}), '{table.check.name}', NULL)"
-            for name, table in TABLES.items()
-            if table.check
-        }
-    )
+    def unless_met(table: Table) -> str:
+        slots = {name: slot_of(table, name) for name in table.columns}
+        return f"if(NOT ({table.check.sql(slots)}), '{table.check.name}', NULL)"
+
+    return by_table({name: unless_met(table) for name, table in TABLES.items() if table.check})
 
 
 def _computed_once(costly: Column) -> Column:

@@ -1,18 +1,45 @@
 """Loads a library line by line, setting aside each bad line with the reason."""
 
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecard.loading.generations import JudgedLines, judge_parents_first, stage_lines, tables_of
-from duecard.operators.keyed import top_per_group
-from duecard.schema import TABLES
-from duecard.sources.scratch import scratch_scope
+from duecard.loading.generations import stage_lines, tables_of
+from duecard.loading.keys import dangling_links, parent_keys, with_keys
+from duecard.loading.lines import rows_of
+from duecard.operators.keyed import top_per_group, union_all
+from duecard.schema import GENERATIONS, TABLES
+from duecard.sources.scratch import materialize, scratch_scope
 from duecard.sources.warehouse import Snapshot, Warehouse
 
+_log = logging.getLogger(__name__)
+
 QUARANTINE = "quarantine"
 OUTCOMES = "load_outcomes"
 
 
+@dataclass(frozen=True)
+class JudgedLines:
+    """Lines with their final `fault`, which is null for those that load. There is one frame per generation."""
+
+    generations: Sequence[DataFrame]
+
+    def all(self) -> DataFrame:
+        return union_all(self.generations)
+
+    def loaded(self, *names: str) -> DataFrame:
+        """The lines of these tables that load. No other generation is read."""
+        lines = union_all(self.generations[number] for number in sorted({GENERATIONS[name] for name in names}))
+        return lines.where(F.isnull("fault") & F.col("table_name").isin(*names))
+
+    def rows(self, name: str, *extra: str) -> DataFrame:
+        """The typed rows that load into a table, after any `extra` columns of their lines."""
+        return rows_of(self.loaded(name), TABLES[name], *extra)
+
+
 def load_with_quarantine(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
     """Publish the twelve tables, the rejected lines as `QUARANTINE` and all lines' `OUTCOMES`, replacing any before."""
     with scratch_scope(warehouse.spark):
@@ -29,9 +56,19 @@ def screen(staged: DataFrame) -> JudgedLines:
     """Judge each distinct line on its own merits, as if it were loaded into an empty library.
 
     A line's own fault comes first. Then come 'unknown_key' (a parent was not loaded), 'duplicate_key'
-    and 'duplicate_value', where the lowest `line_id` that got so far wins.
+    and 'duplicate_value', where the lowest `line_id` that got so far wins. Parents are judged first, so
+    that a rejection passes down, and all tables of one generation by one plan.
     """
-    return judge_parents_first(stage_lines(staged, "line_id"), _judge_lines)
+    lines, judged = stage_lines(staged), []
+    for generation in sorted(set(GENERATIONS.values())):
+        _log.info("judging %s", ", ".join(table.name for table in tables_of(generation)))
+        candidates = lines.where(F.col("generation") == generation).drop("generation", "statement_id")
+        orphans = candidates.limit(0)
+        if parents := sorted({link.parent for table in tables_of(generation) for link in table.links}):
+            loaded_keys = parent_keys(JudgedLines(judged).loaded(*parents))
+            orphans = dangling_links(candidates.where("fault IS NULL"), loaded_keys)
+        judged.append(materialize(_judge_lines(generation, candidates, orphans)))
+    return JudgedLines(judged)
 
 
 def rejected_lines(staged: DataFrame, judged: JudgedLines) -> DataFrame:
@@ -43,7 +80,7 @@ def rejected_lines(staged: DataFrame, judged: JudgedLines) -> DataFrame:
 def _judge_lines(generation: int, lines: DataFrame, orphans: DataFrame) -> DataFrame:
     """The winners are picked apart from the lines and joined back by id, so a much-claimed key is no hot spot."""
     orphaned = orphans.selectExpr("line_id", "'unknown_key' AS link_fault").distinct()
-    contenders = lines.where("fault IS NULL").join(orphaned, "line_id", "left_anti")
+    contenders = with_keys(lines).where("fault IS NULL").join(orphaned, "line_id", "left_anti")
     judged = lines.join(orphaned, "line_id", "left").withColumn("fault", F.coalesce("fault", "link_fault"))
 
     contests = {"duplicate_key": F.col("row_key")}

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.desk.effects import mark_copies_loaned
-from duecard.loading.generations import JudgedLines, judge_parents_first, stage_lines
-from duecard.operators.admission import oversubscribed, refused_turns
-from duecard.operators.keyed import join_summary, row_counts, union_all
-from duecard.schema import TABLES
+from duecard.loading.generations import stage_lines
+from duecard.loading.keys import key_sql, with_keys
+from duecard.loading.lines import rows_of
+from duecard.operators.admission import refused_turns
+from duecard.operators.keyed import join_summary, union_all
+from duecard.schema import GENERATIONS, TABLES
 from duecard.sources.scratch import materialize, scratch_scope
 from duecard.sources.warehouse import Snapshot, Warehouse
 
@@ -16,7 +18,10 @@ STATEMENTS = "load_statements"
 ROW_COUNTS = "load_row_counts"
 
 # A statement as one value, which also gives its place in the order of loading.
-_TURN = "struct(table_name, statement_id) AS turn"
+_TURN = "struct(table_no, statement_id) AS turn"
+
+# What statements contend for. The last stands for all keys and values that only one statement has.
+_KEY, _UNIQUE_VALUE, _STATEMENT = range(3)
 
 
 def load_statements(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
@@ -28,37 +33,53 @@ def load_statements(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
     no lending rule applies and no fine is raised, but copies with an open loan are set on loan.
     """
     with scratch_scope(warehouse.spark):
-        judged = _judge_statements(stage_lines(staged, "statement_id"))
-        tables = {name: judged.rows(name) for name in TABLES}
-        tables[ROW_COUNTS] = row_counts(tables)
+        lines = stage_lines(staged)
+        statements = materialize(_judge_statements(lines))
+        tables = {name: _loaded_rows(lines, statements, name) for name in TABLES}
         open_loans = tables["loans"].join(tables["loan_returns"], "loan_id", "left_anti")
         tables["copies"] = mark_copies_loaned(tables["copies"], open_loans)
-        statements = judged.all().groupBy("table_name", "statement_id")
-        tables[STATEMENTS] = statements.agg(F.count("*").alias("line_count"), (F.count("fault") == 0).alias("loaded"))
-        return warehouse.replace_library(tables)
+        totals = (f"zeroifnull(sum(line_count) FILTER (WHERE table_name = '{name}')) AS {name}" for name in TABLES)
+        counts = statements.where("loaded").selectExpr(*totals).unpivot([], None, "table_name", "total")
+        return warehouse.replace_library({**tables, STATEMENTS: statements, ROW_COUNTS: counts})
 
 
-def _judge_statements(all_lines: DataFrame) -> JudgedLines:
-    """Statements bid for their keys and unique values in turn, leaving out those that would fail anyway."""
-    contested = materialize(oversubscribed(_claims(all_lines)))
-    contested_counts = dict(contested.groupBy("generation").count().collect())
+def _judge_statements(lines: DataFrame) -> DataFrame:
+    """The statements of all tables bid in turn for their keys and values, and require those of their parents."""
+    refused = refused_turns(materialize(_claims(lines))).selectExpr("turn.*", "true AS refused")
+    statements = lines.groupBy("table_name", "table_no", "statement_id").agg(
+        F.count("*").alias("line_count"), F.count("fault").alias("faults")
+    )
+    judged = statements.join(refused, ["table_no", "statement_id"], "left")
+    return judged.selectExpr("table_name", "statement_id", "line_count", "faults = 0 AND refused IS NULL AS loaded")
 
-    def judge(generation: int, lines: DataFrame, orphans: DataFrame) -> DataFrame:
-        rivals = contested.where(F.col("generation") == generation)
-        self_defeating = rivals.groupBy("turn", "resource").count().where("count > 1").select("turn")
-        faulty = lines.where("fault IS NOT NULL").selectExpr(_TURN)
-        hopeless = union_all([faulty, orphans.selectExpr(_TURN), self_defeating]).distinct()
-        bids = join_summary(rivals, hopeless, "turn", "left_anti")
-        failed = hopeless.union(refused_turns(bids, at_most=contested_counts.get(generation, 0)))
-        faults = failed.withColumn("fault", F.lit("statement_failed"))
-        return lines.drop("fault").selectExpr("*", _TURN).join(faults, "turn", "left").drop("turn")
 
-    return judge_parents_first(all_lines, judge)
+def _claims(lines: DataFrame) -> DataFrame:
+    """One row per statement and resource. A statement with a fault, or with a key twice, finds no place."""
 
+    def resource(table_no: str, sort: int, value: str) -> str:
+        return f"struct({table_no} AS table_no, {sort} AS sort, {value}.id, {value}.second_id, {value}.text)"
 
-def _claims(lines: DataFrame) -> DataFrame:
-    """One row for each key and unique value of a faultless line. Each has a place for one statement."""
-    key = F.concat("table_name", F.lit(" key "), "row_key")
-    value = F.concat("table_name", F.lit(" value "), "unique_value")
-    claims = lines.where("fault IS NULL").withColumn("resource", F.explode(F.array(key, value)))
-    return claims.where("resource IS NOT NULL").selectExpr("generation", _TURN, "resource", "1 AS places")
+    sound = with_keys(lines.where("fault IS NULL"))
+    own = f"{resource('table_no', _KEY, 'row_key')}, {resource('table_no', _UNIQUE_VALUE, 'unique_value')}"
+    taken = sound.selectExpr(
+        _TURN, f"explode(slice(array({own}), 1, if(unique_value IS NULL, 1, 2))) AS resource", "1 AS places"
+    )
+    required = sound.selectExpr(_TURN, "inline(links)").selectExpr(
+        "turn", f"{resource('parent_no', _KEY, key_sql('parent_id'))} AS resource"
+    )
+    takers = taken.groupBy("resource").agg(F.min("turn.statement_id").alias("first"), F.count("*").alias("takers"))
+    only_taker = resource("resource.table_no", _STATEMENT, key_sql("first"))
+    claims = join_summary(union_all([taken, required]), takers, "resource").selectExpr(
+        "turn", f"if(takers = 1, {only_taker}, resource) AS resource", "places"
+    )
+    faulty = lines.where("fault IS NOT NULL").selectExpr(
+        _TURN, f"{resource('table_no', _STATEMENT, key_sql('statement_id'))} AS resource", "0 AS places"
+    )
+    places = F.expr(f"if(count(places) > 1 AND resource.sort != {_STATEMENT}, 0, min(places)) AS places")
+    return claims.union(faulty).groupBy("turn", "resource").agg(places)
+
+
+def _loaded_rows(lines: DataFrame, statements: DataFrame, name: str) -> DataFrame:
+    rows = rows_of(lines.where(F.col("generation") == GENERATIONS[name]), TABLES[name], "statement_id")
+    failed = statements.where(f"table_name = '{name}' AND NOT loaded")
+    return rows.join(failed, "statement_id", "left_anti").drop("statement_id")

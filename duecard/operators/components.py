@@ -1,16 +1,21 @@
 """Groups of records that are connected through shared values.
 
-The edges are contracted into stars by alternating two steps, after Kiveris et al., "Connected
-Components in MapReduce and Beyond" (SoCC 2014). The number of passes grows with the logarithm of a
-group's size, not with the length of its chains, and the edges never grow in number.
+Each pass is a large-star and a small-star step of Kiveris et al., "Connected Components in MapReduce and
+Beyond" (SoCC 2014). Between passes, every task also contracts the edges that it happens to hold. No step
+adds edges, and none brings all edges of a node to one task.
 """
 
+import logging
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.operators.kernels import link_to_lowest
-from duecard.operators.keyed import join_summary
-from duecard.sources.scratch import materialize
+from duecard.operators.keyed import with_totals
+from duecard.sources.scratch import SuccessiveTables
+
+_log = logging.getLogger(__name__)
 
 
 def linked_groups(mentions: DataFrame, record: str, value: str) -> DataFrame:
@@ -20,33 +25,38 @@ def linked_groups(mentions: DataFrame, record: str, value: str) -> DataFrame:
     rather than to each other, so a value held by n records costs n edges.
     """
     holders = mentions.select(F.col(record).alias("node"), value)
-    lowest = holders.groupBy(value).agg(F.min("node").alias("parent"), F.count("*").alias("holders"))
-    edges = join_summary(holders, lowest.where("holders > 1"), value, "inner").where("node > parent")
-    stars = contract_to_stars(edges)
+    tied = with_totals(holders, value, "node", "parent < last", parent=F.min("node"), last=F.max("node"))
+    stars = contract_to_stars(tied.where("node > parent"))
     roots = stars.select("parent").distinct().selectExpr("parent AS node", "parent")
     return stars.unionByName(roots).toDF(record, "group_id")
 
 
 def contract_to_stars(edges: DataFrame) -> DataFrame:
-    """Turn edges (node, parent), each from a higher to a lower number, into edges to the lowest node of each group."""
-    stars = _contract_partitions(edges)
-    while not _are_stars(stars):
-        stars = _contract_partitions(_skip_to_grandparents(stars))
-    return stars
+    """Turn edges (node, parent) between numbers into one edge from each node to the lowest node of its group."""
+    tables = SuccessiveTables(edges.sparkSession)
+    for passes in count():
+        spread = edges.select("node", "parent").hint("rebalance", "node", "parent")
+        edges = tables.advance(spread.mapInArrow(link_to_lowest, "node bigint, parent bigint"))
+        if not (loose := _loose_nodes(edges)):
+            return edges
+        _log.info("after %d passes, %d nodes are not yet the tip of a star", passes, loose)
+        edges = _small_star(tables.advance(_large_star(edges)))
 
 
-def _contract_partitions(edges: DataFrame) -> DataFrame:
-    """Bring each node's edges together and make stars within each partition. Spark splits oversized ones."""
-    partitioned = edges.select("node", "parent").hint("rebalance", "node")
-    return materialize(partitioned.mapInArrow(link_to_lowest, "node bigint, parent bigint"))
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's higher neighbours to the lowest of its neighbours and itself."""
+    ends = edges.selectExpr("stack(2, parent, node, node, parent) AS (centre, neighbour)")
+    around = with_totals(ends, "centre", "neighbour", lowest=F.min(F.least("centre", "neighbour")))
+    return around.where("neighbour > centre").selectExpr("neighbour AS node", "lowest AS parent").distinct()
 
 
-def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
-    above = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-    return join_summary(edges, above, "parent").selectExpr("node", "coalesce(grandparent, parent) AS parent")
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node, and its lower neighbours, to the lowest of them."""
+    around = with_totals(edges, "node", "parent", lowest=F.min("parent"))
+    return around.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """True once no node that has a parent is on any other edge."""
+def _loose_nodes(edges: DataFrame) -> int:
+    """How many nodes have a parent and are on another edge too."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    return ends.groupBy("node").agg(F.expr("max(has_parent) AND count(*) > 1 AS loose")).where("loose").isEmpty()
+    return ends.groupBy("node").agg(F.expr("max(has_parent) AND count(*) > 1 AS loose")).where("loose").count()

@@ -1,9 +1,10 @@
-"""The two small routines that run inside tasks, each on one bounded partition of Arrow batches."""
+"""The two small routines that run inside tasks, each on a bounded part of the rows."""
 
 import sys
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -12,29 +13,65 @@ from pyspark import cloudpickle
 # Sent along with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What is known about a claim, from best to worst. A bidder fares as their worst claim does.
+HOLDS, OPEN, FAILS = range(3)
 
-def refuse_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk claims (turn, resource, places) sorted by turn, and give the turns that find a resource full."""
-    batches = list(batches)
-    claims = (claim for batch in batches for claim in zip(*(column.to_pylist() for column in batch.columns)))
-    taken: Counter = Counter()
-    refused = []
-    for turn, group in groupby(claims, key=lambda claim: claim[0]):
-        wanted = {resource: places for _, resource, places in group}
-        if all(taken[resource] < places for resource, places in wanted.items()):
-            taken.update(wanted.keys())
-        else:
-            refused.append(turn)
-    if refused:
-        yield pa.record_batch({"turn": pa.array(refused, batches[0]["turn"].type)})
+# The most edges that are contracted together.
+MAX_EDGES = 2_000_000
 
 
-def link_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace edges (node, parent) by one edge from each node to the lowest node they connect it with."""
-    batches = list(batches)
+def judge_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Judge one `slice` of claims (turn, resource, places, rivals), in which each bidder's claims are adjacent.
+
+    `rivals` counts the earlier claims that would take the resource, in any slice, up to the most places there are.
+    """
+    batches = [batch for batch in batches if len(batch)]
     if not batches:
         return
-    edges = pa.Table.from_batches(batches)
+    claims = pa.Table.from_batches(batches)
+    counts = (claims[name].to_pylist() for name in ("places", "rivals"))
+    rows = zip(_codes(claims["turn"]), _codes(claims["resource"]), *counts)
+    # For each resource, how many bidders got it for certain and how many may have.
+    certain, possible, verdicts = Counter(), {}, []
+    # A slice's first bidder may have further claims in the slice before.
+    is_whole = claims["slice"][0].as_py() == 0
+    for _, bid in groupby(rows, key=itemgetter(0)):
+        bid = [(resource, places, possible.setdefault(resource, rivals)) for _, resource, places, rivals in bid]
+        verdict = max(_verdict(places, certain[resource], at_most) for resource, places, at_most in bid)
+        for resource, places, _ in bid:
+            if places and verdict != FAILS:
+                possible[resource] += 1
+                certain[resource] += is_whole and verdict == HOLDS
+        verdicts += [verdict] * len(bid)
+        is_whole = True
+    yield from claims.drop(["rivals", "slice"]).append_column("verdict", pa.array(verdicts, pa.int8())).to_batches()
+
+
+def link_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace edges (node, parent), `MAX_EDGES` at a time, by one from each node to the lowest that it reaches."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered, size = [*gathered, batch], size + len(batch)
+        if size >= MAX_EDGES:
+            yield _stars(pa.Table.from_batches(gathered))
+            gathered, size = [], 0
+    if size:
+        yield _stars(pa.Table.from_batches(gathered))
+
+
+def _verdict(places: int | None, at_least: int, at_most: int) -> int:
+    if places is None:
+        return HOLDS if at_least else OPEN if at_most else FAILS
+    return HOLDS if at_most < places else OPEN if at_least < places else FAILS
+
+
+def _codes(values: pa.ChunkedArray) -> Iterator[tuple[int, ...]]:
+    """Small numbers that are equal where the values, or all their fields, are."""
+    fields = (field.combine_chunks().dictionary_encode(null_encoding="encode") for field in values.flatten())
+    return zip(*(field.indices.to_numpy().tolist() for field in fields))
+
+
+def _stars(edges: pa.Table) -> pa.RecordBatch:
     ends = np.concatenate([edges["node"].to_numpy(), edges["parent"].to_numpy()])
     nodes, index = np.unique(ends, return_inverse=True)
     left, right = np.split(index, 2)
@@ -46,4 +83,4 @@ def link_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         apart = lowest[left] != lowest[right]
         left, right = lowest[left[apart]], lowest[right[apart]]
     linked = lowest != np.arange(len(nodes))
-    yield pa.record_batch({"node": nodes[linked], "parent": nodes[lowest[linked]]})
+    return pa.record_batch({"node": nodes[linked], "parent": nodes[lowest[linked]]})

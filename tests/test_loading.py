@@ -7,10 +7,10 @@ from decimal import Decimal
 
 import pytest
 
-from duecard import Library, open_library
+from duecard import Library, Policy, open_library
 from duecard.loading import queries
 from duecard.loading.branches import MERGE_LOG, merge_branch
-from duecard.loading.inserts import MEMBER_CHANGES, insert_rows, upsert_members
+from duecard.loading.inserts import MEMBER_CHANGES, REFUSED_INSERTS, insert_rows, upsert_members
 from duecard.loading.integrity import constraint_violations
 from duecard.loading.lines import read_lines, rows_of
 from duecard.loading.quarantine import QUARANTINE, load_with_quarantine
@@ -61,6 +61,19 @@ def test_only_one_whole_json_object_is_readable(spark, make_folder):
     assert [row.fault for row in faults.collect()] == [None] * len(readable) + ["unreadable"] * len(unreadable)
 
 
+def test_undeclared_fields_may_be_of_any_length(spark, make_folder):
+    declared = {"author_id": "1", "name": 'a": "b'}
+    fields = [{"note": "x" * 25_000_000}, {'n"\\é' * 30_000: "x", 'n"\\é' * 30_001: None}, {"note": '": ' * 30_000}]
+    payloads = [json.dumps(extra | declared) for extra in fields]
+    # The last two are deliberately corrupted.
+    payloads += [payloads[2][:-30], payloads[1].replace('": "x"', '\t": "x"')]
+    folder = make_folder(import_rows=[(n, 1, "authors", payload) for n, payload in enumerate(payloads)])
+
+    rows = sorted(tuples(queries.table_scan(spark, folder, "authors")))
+
+    assert rows == [*((n, 1, 'a": "b', False) for n in range(3)), (3, None, None, True), (4, None, None, True)]
+
+
 def test_statements_load_as_they_would_one_by_one(spark, any_folder):
     expected, _ = load_by_statement(read_folder(any_folder)["import_rows"])
     assert_same_rows(records(queries.bulk_load(spark, any_folder)), expected)
@@ -141,6 +154,41 @@ def test_inserts_apply_defaults_and_keep_unique_values_unique(spark, make_folder
     assert sorted(tuples(fines)) == [(7, 1, True, 1), (8, Decimal("0.01"), False, 2), (9, 6, None, 3)]
 
 
+def test_every_refused_insert_is_listed_with_its_constraint(spark, make_folder, warehouse):
+    day = date(2026, 1, 1)
+    warehouse.adopt(make_folder(loan_returns=[(1, day, 1), (2, day, 2)], fines=[(7, Decimal("1.00"), True, 1)]))
+    cases = [
+        (2, "x", "type:amount"),
+        (None, "1", "not_null:return_id"),
+        (2, "-1", "check:fine_amount"),
+        (404, "1", "foreign_key:return_id"),
+        (1, "1", "unique:return_id"),
+        (2, "1", None),
+        (2, "1", "unique:return_id"),
+    ]
+    offered = spark.createDataFrame([(n, *case[:2]) for n, case in enumerate(cases)], "n int, return_id long, amount string")
+
+    inserted = insert_rows(warehouse, "fines", offered, "n")
+
+    refused = {json.loads(row.offered)["n"]: row.constraint_name for row in inserted.table(REFUSED_INSERTS).collect()}
+    assert refused == {n: constraint for n, (*_, constraint) in enumerate(cases) if constraint}
+    assert inserted.library.fines.count() == 2
+
+
+def test_on_request_an_inserted_loan_moves_its_copy_and_a_late_return_raises_a_fine(spark, make_folder, warehouse):
+    # The people are made up for the test.
+    people = {"employees": [(1, "Eva", "Mostrador")], "members": [(1, "Bo", "", "bo@example.org")]}
+    warehouse.adopt(make_folder(copies=[(1, 1, "Disponible", "A", 1)], **people))
+    row = {"n": 1, "loan_date": "2026-01-01", "due_date": "2026-01-08", "return_date": "2026-01-11"}
+    rows = spark.createDataFrame([row | dict.fromkeys(["member_id", "copy_id", "employee_id", "loan_id"], 1)])
+
+    lent = insert_rows(warehouse, "loans", rows, "n", effects=Policy()).library
+    returned = insert_rows(warehouse, "loan_returns", rows, "n", effects=Policy()).library
+
+    assert (lent.copies.first().status, returned.copies.first().status) == ("Prestado", "Disponible")
+    assert tuples(returned.fines) == [(1, 3, False, 1)]
+
+
 def test_inserts_into_a_name_list_and_a_table_with_a_composite_key(spark, make_folder, warehouse):
     warehouse.adopt(make_folder(catalog_names=[(5, "category", "Novela")], books=[(1, "Mar", 2000, 5, 5)]))
     insert_rows(warehouse, "authors", spark.createDataFrame([(1, "x" * 101), (2, "Ana")], "n int, name string"), "n")
@@ -160,6 +208,7 @@ def test_merging_the_same_members_again_changes_nothing(spark, odd_folder, wareh
     assert {row.action for row in first.table(MEMBER_CHANGES).collect()} == {"inserted", "updated"}
     assert second.table(MEMBER_CHANGES).isEmpty()
     assert_same_rows(records(second.library.members), records(first.library.members))
+    assert_same_rows(records(spark.read.parquet(*first.folders("members"))), records(first.library.members))
 
 
 def test_a_branch_reuses_what_the_library_has_and_its_links_follow(spark, make_folder, warehouse):
@@ -197,6 +246,39 @@ def test_a_branch_reuses_what_the_library_has_and_its_links_follow(spark, make_f
     assert actions == {"inserted": 11, "reused": 8, "unknown_key": 1}
 
 
+def test_a_merge_keeps_namesakes_blank_emails_and_books_by_other_authors_apart(spark, make_folder, warehouse):
+    # The people are made up for the test.
+    folder = make_folder(
+        catalog_names=[(10, "category", "Poesía"), (11, "publisher", "Sur"), (12, "author", "Ana")],
+        employees=[(1, "Di", "Mostrador")],
+        members=[(20, "Bo", "1", "")],
+        books=[(30, "Poems", 9999, 10, 11)],
+        book_authors=[(30, 12)],
+        import_rows=staged(
+            ("categories", (1, "Poesía")),
+            ("publishers", (1, "Sur")),
+            ("authors", (1, "Zed"), (2, "Ana")),
+            ("employees", (1, "Di", "Mostrador"), (2, "Di", "Mostrador")),
+            ("members", (1, "Cy", "2", ""), (2, "Ed", "3", " ")),
+            ("books", *((key, "Poems", 9999, 1, 1) for key in (1, 2, 3))),
+            ("book_authors", (1, 1), (2, 1), (2, 2), (3, 2)),
+        ),
+    )
+    lines = read_table(spark, folder, "import_rows")
+
+    library = merge_branch(warehouse.adopt(folder), lines, "north").library
+
+    assert library.employees.count() == 3
+    assert sorted(tuples(library.members.select("name", "email"))) == [
+        ("Bo", ""),
+        ("Cy", "member-21@email.invalid"),
+        ("Ed", " "),
+    ]
+    assert sorted(tuples(library.book_authors)) == [(30, 12), (31, 13), (32, 12), (32, 13)]
+    with pytest.raises(ValueError, match="another dump"):
+        merge_branch(warehouse, lines.where("line_id > 1"), "north")
+
+
 def test_a_merge_accounts_for_every_line_keeps_all_constraints_and_happens_once(spark, sample_folder, warehouse):
     before, lines = read_folder(sample_folder), read_table(spark, sample_folder, "import_rows")
     merged = merge_branch(warehouse.adopt(sample_folder), lines, "all")

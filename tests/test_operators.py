@@ -1,5 +1,6 @@
 """The generic operators against brute force, with hot keys and spread over many partitions."""
 
+import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from fractions import Fraction
@@ -12,10 +13,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from duecard.operators import similarity
 from duecard.operators.admission import refused_turns
 from duecard.operators.components import linked_groups
 from duecard.operators.kernels import link_to_lowest
-from duecard.operators.keyed import first_by_key, latest_by_key, lookup, update_where
+from duecard.operators.keyed import first_by_key, latest_by_key, lookup, update_where, with_totals
 from duecard.operators.ordered import (
     SLICE,
     hot_keys,
@@ -27,6 +29,7 @@ from duecard.operators.ordered import (
     running_by_key,
     total,
 )
+from duecard.operators.ranges import key_ranges
 from duecard.operators.similarity import one_edit_pairs, similar_sets
 from duecard.operators.timeline import as_of_join, daily_levels
 from tests.support.tables import tuples
@@ -45,10 +48,10 @@ def refused_one_by_one(claims):
     for turn, resource, places in sorted(claims):
         wanted[turn][resource] = places
     for turn, resources in wanted.items():
-        if any(taken[resource] >= places for resource, places in resources.items()):
-            refused.append((turn,))
+        if all(taken[key] if places is None else taken[key] < places for key, places in resources.items()):
+            taken.update(key for key, places in resources.items() if places)
         else:
-            taken.update(list(resources))
+            refused.append((turn,))
     return refused
 
 
@@ -110,9 +113,9 @@ def test_chosen_rows_are_numbered_on_across_slices_that_have_none(spark):
     assert last == {"third": max(thirds.values()), "never": -5}
 
 
-@pytest.mark.parametrize("walk_limit", [1, 200, 100_000])
-def test_admission_equals_serving_bidders_one_by_one(spark, walk_limit):
-    random = Random(walk_limit)
+@pytest.mark.parametrize("slice_claims", [25, 200, 100_000])
+def test_admission_equals_serving_bidders_one_by_one(spark, slice_claims):
+    random = Random(slice_claims)
 
     def any_resource():
         return random.choice(["hot", f"r{random.randrange(150)}", f"s{random.randrange(150)}"])
@@ -122,18 +125,53 @@ def test_admission_equals_serving_bidders_one_by_one(spark, walk_limit):
         for turn in range(400)
         for resource in sorted({any_resource(), any_resource()})
     ]
-    refused = refused_turns(spark.createDataFrame(claims, CLAIMS), max_places=3, walk_limit=walk_limit)
+    refused = refused_turns(spark.createDataFrame(claims, CLAIMS), max_places=3, slice_claims=slice_claims)
     assert sorted(tuples(refused)) == refused_one_by_one(claims)
 
 
 def test_admission_gets_through_a_long_chain_of_conflicts(spark):
     claims = [(turn, str(turn + step), 1) for turn in range(1500) for step in (0, 1)]
     composite = spark.createDataFrame(claims, CLAIMS).withColumn("turn", F.expr("struct('a' AS name, turn AS number)"))
-    refused = refused_turns(composite, walk_limit=1001).select("turn.number")
+    refused = refused_turns(composite, slice_claims=1001).select("turn.number")
     assert sorted(tuples(refused)) == [(turn,) for turn in range(1, 1500, 2)]
 
 
-def test_groups_follow_long_chains_and_hot_values(spark):
+def test_separate_chains_of_conflicts_are_settled_side_by_side(spark, caplog):
+    caplog.set_level("INFO", "duecard.operators.admission")
+    claims = [(turn, str(turn + 20 * step), 1) for turn in range(2000) for step in (0, 1)]
+    refused = refused_turns(spark.createDataFrame(claims, CLAIMS), slice_claims=1000)
+    assert sorted(tuples(refused)) == refused_one_by_one(claims)
+    assert sum(record.name.endswith("admission") for record in caplog.records) <= 2
+
+
+def test_a_bidder_may_span_many_slices_and_others_may_require_what_it_got(spark):
+    claims = [(0, "r0", 1), *((turn, f"r{n}", 1) for turn, first in ((1, 0), (2, 1), (3, 1)) for n in range(first, 300))]
+    claims += [(4, "r299", None), (4, "s", 1), (5, "nobody's", None), (5, "t", 1), (6, "t", None), (7, "s", None)]
+    claims += [(8, "u", None), (9, "u", 1), (10, "v", 0)]
+    refused = refused_turns(spark.createDataFrame(claims, CLAIMS))
+    assert sorted(tuples(refused)) == refused_one_by_one(claims) == [(1,), (3,), (5,), (6,), (8,), (10,)]
+
+
+def test_totals_are_those_of_a_window_but_a_hot_group_is_spread(spark):
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, id div 2) AS key")
+
+    totals = with_totals(rows, "key", "id", "size > 1", size=F.count("*")).withColumn("task", F.spark_partition_id())
+
+    sizes, result = Counter(key for _, key in tuples(rows)), totals.collect()
+    assert sorted((row.id, row.size) for row in result) == [(n, sizes[k]) for n, k in tuples(rows) if sizes[k] > 1]
+    assert max(Counter(row.task for row in result).values()) < 2 * len(result) / 8
+
+
+def test_key_ranges_cover_every_key_and_little_else(spark):
+    keys = [-(2**63), 5, 7, *range(500_000, 500_100), 2**63 - 1, None]
+    reach = key_ranges(spark.createDataFrame([(key, None) for key in keys], "id bigint, other bigint"), "id", "other")
+    table = spark.range(10**6).union(spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "id bigint"))
+    assert sorted(row.id for row in table.where(reach["id"]).collect()) == sorted([6, *keys[:-1]])
+    assert table.where(reach["other"]).isEmpty()
+
+
+def test_groups_follow_long_chains_and_hot_values(spark, caplog):
+    caplog.set_level("INFO", "duecard.operators.components")
     random = Random(3)
     chain = random.sample(range(1000, 9000), 700)
     edges = [*pairwise(chain), *((random.randrange(400), random.randrange(400)) for _ in range(150))]
@@ -145,6 +183,7 @@ def test_groups_follow_long_chains_and_hot_values(spark):
     groups = linked_groups(spark.createDataFrame(mentions, "id bigint, value string"), "id", "value")
 
     assert sorted(tuples(groups)) == sorted(item for item in labels.items() if sizes[item[1]] > 1)
+    assert 0 < len(caplog.records) <= math.log2(len(chain))
 
 
 @settings(database=None, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -174,6 +213,11 @@ def test_similar_sets_misses_no_pair(spark, monkeypatch, threshold, min_size):
     assert expected and sorted(tuples(pairs)) == expected
 
 
+def test_sets_that_share_only_their_common_items_are_never_compared(spark):
+    rows = spark.range(7 * 3000).selectExpr("id div 7 AS id", "if(id % 7 < 4, -1 - id % 7, id) AS item")
+    assert similarity._prefix_matches(similarity._prefixes(rows, Fraction(1, 2), 5)).isEmpty()
+
+
 def test_one_edit_pairs_counts_code_points_and_ignores_swaps(spark):
     def one_apart(a, b):
         short, long = sorted((a, b), key=len)
