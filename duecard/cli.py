@@ -11,13 +11,13 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecard.desk import closing, effects, jobs
+from duecard.desk import closing, direct, effects, jobs
 from duecard.desk.decisions import JOURNAL
 from duecard.functions.sql import register_spanish_sql
 from duecard.loading import branches, inserts, quarantine, statements
 from duecard.operators.keyed import row_counts
 from duecard.policy import DEFAULT_POLICY, Policy
-from duecard.publishing import extracts, summaries
+from duecard.publishing import extracts, seed, summaries
 from duecard.registry import named_queries
 from duecard.schema import TABLES
 from duecard.session import build_session
@@ -26,6 +26,7 @@ from duecard.sources.library import read_table
 from duecard.sources.warehouse import Replace, Snapshot, Warehouse, open_library
 from duecard.streaming import circulation, intake
 from duecard.streaming.runner import read_feed
+from duecard.upkeep import archive, consolidation, history, recovery
 
 # Each streaming job with the feeds that it takes, in order.
 _STREAMS = {
@@ -41,7 +42,7 @@ _STREAMS = {
 
 _FOLDERS = {
     "library": "a warehouse, or a folder with one NAME.parquet per table",
-    "inputs": "the folder with desk_requests.parquet or import_rows.parquet",
+    "inputs": "the folder with desk_requests.parquet, import_rows.parquet or recovered_rows.parquet",
     "export": "the folder with one NAME.csv per table",
     "rows": "Parquet files with the table's columns, except its generated key",
     "warehouse": "the warehouse to write to",
@@ -94,8 +95,10 @@ def _upsert_members(spark: SparkSession, args: Namespace) -> None:
 
 def _insert(spark: SparkSession, args: Namespace) -> None:
     """Add rows to one table under its constraints, giving them new ids. No lending rule applies."""
-    rows = spark.read.parquet(args.rows)
-    _report(inserts.insert_rows(Warehouse(spark, args.warehouse), args.name, rows, args.order), [args.name])
+    rows, policy = spark.read.parquet(args.rows), _policy(args) if args.effects else None
+    inserted = inserts.insert_rows(Warehouse(spark, args.warehouse), args.name, rows, args.order, policy)
+    _report(inserted, [args.name, inserts.REFUSED_INSERTS])
+    inserted.table(inserts.REFUSED_INSERTS).groupBy("constraint_name").count().show(truncate=False)
 
 
 def _serve(spark: SparkSession, args: Namespace) -> None:
@@ -104,7 +107,13 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
     if args.kind:
         requests = requests.where(F.col("kind").isin(args.kind))
     served = jobs.apply_requests(Warehouse(spark, args.warehouse), requests, _policy(args))
-    JOURNAL.read(served).groupBy("outcome").count().orderBy("outcome").show()
+    _show_outcomes(JOURNAL.read(served))
+
+
+def _record(spark: SparkSession, args: Namespace) -> None:
+    """Record loans, reservations and returns that have happened, with their effects. No lending rule applies."""
+    warehouse, requests = Warehouse(spark, args.warehouse), read_table(spark, args.inputs, "desk_requests")
+    _show_outcomes(direct.DIRECT_JOURNAL.read(direct.insert_requests(warehouse, requests, _policy(args))))
 
 
 def _close_days(spark: SparkSession, args: Namespace) -> None:
@@ -121,6 +130,37 @@ def _rebuild_status(spark: SparkSession, args: Namespace) -> None:
     rebuilt.library.copies.groupBy("status").count().show()
 
 
+def _restore(spark: SparkSession, args: Namespace) -> None:
+    """Put rows salvaged from a backup back into the library, and set aside those that break a constraint."""
+    restored = recovery.restore_rows(Warehouse(spark, args.warehouse), read_table(spark, args.inputs, "recovered_rows"))
+    _show_outcomes(restored.table(recovery.OUTCOMES))
+
+
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Fold duplicate members and books into one record each."""
+    consolidated = consolidation.consolidate(Warehouse(spark, args.warehouse))
+    consolidation.CHANGE_LOG.read(consolidated).groupBy("table_name").count().show()
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move the loans that were settled before a day to the archive, with their returns and fines."""
+    archived = archive.archive_settled(Warehouse(spark, args.warehouse), args.before)
+    _report(archived, [*archive.ARCHIVES, *(table.name for table in archive.ARCHIVES.values())])
+
+
+def _update_history(spark: SparkSession, args: Namespace) -> None:
+    """Bring the dated history of the copies' status up to date."""
+    updated = history.update_status_history(open_library(spark, args.library), Warehouse(spark, args.warehouse))
+    _report(updated, [history.STATUS_HISTORY.name])
+
+
+def _export_seed(spark: SparkSession, args: Namespace) -> None:
+    """Export the library as SQL insert statements, and print the folder that holds them."""
+    exported = seed.export_seed(open_library(spark, args.library), Warehouse(spark, args.warehouse))
+    exported.table(seed.SEED_COUNTS).show()
+    print(seed.script_folder(exported))
+
+
 def _publish_reports(spark: SparkSession, args: Namespace) -> None:
     """Publish the ten circulation reports."""
     library, target = open_library(spark, args.library), Warehouse(spark, args.warehouse)
@@ -195,6 +235,10 @@ def _report(snapshot: Snapshot, names: Iterable[str]) -> None:
     row_counts(tables).show(len(tables), truncate=False)
 
 
+def _show_outcomes(rows: DataFrame) -> None:
+    rows.groupBy("outcome").count().orderBy("outcome").show()
+
+
 def _policy(args: Namespace) -> Policy:
     return Policy(args.max_open_loans, args.daily_fine)
 
@@ -231,13 +275,20 @@ def _parser() -> ArgumentParser:
     )
     command(_merge_branch, "inputs", "warehouse").add_argument("--branch", required=True, help="a name for this dump")
     command(_upsert_members, "inputs", "warehouse")
-    insert = command(_insert, "rows", "warehouse", names=TABLES)
+    insert = command(_insert, "rows", "warehouse", names=TABLES, policy=True)
+    insert.add_argument("--effects", action="store_true", help="let loans and returns move their copies and raise fines")
     insert.add_argument("--order", required=True, help="a unique column that orders the rows")
     command(_serve, "inputs", "warehouse", policy=True).add_argument("--kind", action="append", help="only this kind")
     close = command(_close_days, "inputs", "warehouse", policy=True)
     close.add_argument("--through", **day)
     close.add_argument("--rolling", **rolling)
+    command(_record, "inputs", "warehouse", policy=True)
     command(_rebuild_status, "warehouse")
+    command(_restore, "inputs", "warehouse")
+    command(_consolidate, "warehouse")
+    command(_archive, "warehouse").add_argument("--before", required=True, **day)
+    command(_update_history, "library", "warehouse")
+    command(_export_seed, "library", "warehouse")
     command(_publish_reports, "library", "warehouse").add_argument("--as-of", default=date.today(), **day)
     command(_publish_facts, "library", "warehouse").add_argument("--month", action="append", default=[], **day)
     command(_export_catalog, "library", "output")

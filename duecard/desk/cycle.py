@@ -1,6 +1,9 @@
-"""Derives four batches of requests from the stored tables, to take loans through their whole life."""
+"""Takes loans through their whole life: checkout, reservation, return and payment, one published batch each.
 
-from datetime import date, timedelta
+Run on a copy of a library, this rehearses a desk's policy from end to end at the library's full size.
+"""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,29 +15,33 @@ from duecard.operators.ordered import number_rows
 from duecard.parallel import run_together
 from duecard.plans.accounts import eligible_members, member_loan_counts
 from duecard.plans.reports import available_copies
+from duecard.policy import DEFAULT_POLICY, Policy
 from duecard.schema import INPUT_SCHEMAS
-from duecard.session import tune
 from duecard.sources.library import Library, empty_table
 from duecard.sources.scratch import materialize
 from duecard.sources.warehouse import Warehouse
 
-LENT_ON = date(2026, 6, 1)
-DUE_ON = LENT_ON + timedelta(days=7)
-RETURNED_ON = DUE_ON + timedelta(days=3)
-STEPS = (CHECKOUT, RESERVATION, RETURN)
+_STEPS = (CHECKOUT, RESERVATION, RETURN)
+
+
+def run_cycle(
+    warehouse: Warehouse, lent_on: date, due_on: date, returned_on: date, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Lend every eligible member a copy, reserve it, return it and pay any fine, in a warehouse without a journal.
 
+    Gives one row per loan from the final tables. The fine's columns are null if the return was on time.
+    """
+    if JOURNAL.name in warehouse.latest().tables:
+        raise ValueError("the cycle numbers its own requests, so it needs a warehouse that has served none")
 
-def lending_cycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Lend every eligible member a copy, reserve it, return it late and pay the fine, one published batch each."""
-    warehouse = Warehouse.scratch(tune(spark)).adopt(folder)
-    pairs = _pairs(spark, warehouse.latest().library)
+    def serve(rows: DataFrame, kind: str, day: date) -> DataFrame:
+        return JOURNAL.read(apply_requests(warehouse, _requests(rows, kind, F.lit(day)), policy))
 
-    checkouts = pairs.select("pair", "member_id", "copy_id", "employee_id", F.lit(DUE_ON).alias("due_date"))
-    lent = JOURNAL.read(apply_requests(warehouse, _requests(checkouts, CHECKOUT, F.lit(LENT_ON))))
-    reservations = pairs.selectExpr("pair", "reserver_id AS member_id", "copy_id")
-    apply_requests(warehouse, _requests(reservations, RESERVATION, F.lit(LENT_ON)))
-    returns = lent.selectExpr(f"seq div {len(STEPS)} AS pair", "new_loan_id AS loan_id")
-    journal = JOURNAL.read(apply_requests(warehouse, _requests(returns, RETURN, F.lit(RETURNED_ON))))
+    pairs = _pairs(warehouse.spark, warehouse.latest().library)
+    lent = serve(pairs.drop("reserver_id").withColumn("due_date", F.lit(due_on)), CHECKOUT, lent_on)
+    serve(pairs.selectExpr("pair", "reserver_id AS member_id", "copy_id"), RESERVATION, lent_on)
+    returns = lent.selectExpr(f"seq div {len(_STEPS)} AS pair", "new_loan_id AS loan_id")
+    journal = serve(returns, RETURN, returned_on)
     final = pay_fines(warehouse, journal.selectExpr("new_fine_id AS fine_id")).library
 
     reserved = final.reservations.join(journal.selectExpr("new_reservation_id AS reservation_id"), "reservation_id")
@@ -42,7 +49,7 @@ def lending_cycle(spark: SparkSession, folder: str) -> DataFrame:
         final.loans.join(returns, "loan_id")
         .join(reserved.selectExpr("copy_id", "member_id AS reserver_id", "reservation_id"), "copy_id")
         .join(final.loan_returns, "loan_id")
-        .join(final.fines, "return_id")
+        .join(final.fines, "return_id", "left")
         .join(final.copies, "copy_id")
     )
     ids = ("member_id", "copy_id", "reserver_id", "loan_id", "reservation_id", "return_id", "fine_id")
@@ -66,7 +73,7 @@ def _pairs(spark: SparkSession, library: Library) -> DataFrame:
 
 def _requests(rows: DataFrame, kind: str, day: Column) -> DataFrame:
     stamps = {
-        "seq": F.col("pair") * len(STEPS) + STEPS.index(kind),
+        "seq": F.col("pair") * len(_STEPS) + _STEPS.index(kind),
         "requested_at": day.cast("timestamp_ntz"),
         "kind": F.lit(kind),
         "request_date": day,

@@ -1,11 +1,14 @@
 """The desk's jobs as named queries. Each runs on a scratch warehouse, so `folder` is never changed."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecard.desk import closing, effects, jobs
+from duecard.desk import closing, cycle, direct, effects, jobs
 from duecard.desk.decisions import ACCEPTED, CHECKOUT, JOURNAL, PAYMENT, RESERVATION, RETURN
 from duecard.plans.common import open_loans
+from duecard.policy import DEFAULT_AS_OF
 from duecard.registry import named_query
 from duecard.sources.library import read_table
 from duecard.sources.warehouse import Replace, Warehouse, open_library
@@ -44,6 +47,26 @@ def daily_close(spark: SparkSession, folder: str) -> DataFrame:
     return closing.LEDGER.read(closing.close_days(warehouse, read_table(spark, folder, "desk_requests")))
 
 
+@named_query
+def lending_cycle(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, term_days: int = 7, days_late: int = 3
+) -> DataFrame:
+    """Lend every eligible member a copy on the next day, reserve it, return it late and pay the fine."""
+    days = (as_of + timedelta(days) for days in (1, 1 + term_days, 1 + term_days + days_late))
+    return cycle.run_cycle(Warehouse.scratch(spark).adopt(folder), *days)
+
+
+@named_query
+def insert_with_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert the requests without the lending rules, and show each one's outcome, fine and copy's final status."""
+    warehouse = Warehouse.scratch(spark).adopt(folder)
+    inserted = direct.insert_requests(warehouse, read_table(spark, folder, "desk_requests"))
+    loan = f"CASE kind WHEN '{CHECKOUT}' THEN new_id WHEN '{RETURN}' THEN if(new_id IS NULL, NULL, loan_id) END"
+    statuses = inserted.library.loans.join(inserted.library.copies, "copy_id").select("loan_id", "status")
+    journal = direct.DIRECT_JOURNAL.read(inserted).withColumn("loan_id", F.expr(loan)).join(statuses, "loan_id", "left")
+    return journal.selectExpr("seq", "kind", "outcome", "new_id", "fine_amount", "status AS final_status")
+
+
 @named_query
 def pay_fines(spark: SparkSession, folder: str) -> DataFrame:
     """Book the payment requests and show all fines, flagging those that changed."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecard.operators.keyed import row_counts
 from duecard.policy import DEFAULT_AS_OF
-from duecard.publishing import extracts, summaries
+from duecard.publishing import extracts, seed, summaries
 from duecard.registry import named_query
 from duecard.sources.scratch import scratch_path
 from duecard.sources.warehouse import Warehouse, open_library
@@ -33,6 +33,12 @@ def catalog_export(spark: SparkSession, folder: str) -> DataFrame:
     return extracts.read_catalog(spark, target)
 
 
+@named_query
+def export_seed_script(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the library as SQL insert statements for an empty database, and show each row as written."""
+    return seed.export_seed(open_library(spark, folder), Warehouse.scratch(spark)).table(seed.SEED_ROWS)
+
+
 @named_query
 def refresh_monthly_book_loans(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
     """Build the monthly loans per book from nothing, in several incremental runs of about equal size."""

@@ -11,7 +11,7 @@ from duecard.session import tune
 Query = Callable[..., DataFrame]
 
 # Each of these packages defines its named queries in a module called `queries`.
-_PACKAGES = ("plans", "desk", "loading", "publishing", "streaming", "models")
+_PACKAGES = ("plans", "desk", "loading", "upkeep", "publishing", "streaming", "models")
 
 _registered: dict[str, Query] = {}
 

@@ -169,6 +169,10 @@ INPUT_SCHEMAS = {
         "member_id bigint, copy_id bigint, employee_id bigint, loan_id bigint, fine_id bigint"
     ),
     "import_rows": "line_id bigint, statement_id bigint, table_name string, payload string",
+    # Rows of any stored table, in one set of all their columns.
+    "recovered_rows": ", ".join(
+        dict.fromkeys(["row_id bigint", "table_name string", *", ".join(STORED_SCHEMAS.values()).split(", ")])
+    ),
 }
 
 SCHEMAS = STORED_SCHEMAS | INPUT_SCHEMAS

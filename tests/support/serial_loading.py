@@ -8,7 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from duecard.schema import TABLES
 
-_CHECKS = {
+CHECKS = {
     "books": lambda row: row["publication_year"] >= 1000,
     "loans": lambda row: row["due_date"] >= row["loan_date"],
     "fines": lambda row: row["amount"] >= 0,
@@ -46,7 +46,7 @@ def read_line(line):
         return "bad_value", None
     if any(value is None for name, value in row.items() if name != "paid"):
         return "null_value", None
-    if table.name in _CHECKS and not _CHECKS[table.name](row):
+    if table.name in CHECKS and not CHECKS[table.name](row):
         return "check_failed", None
     return None, row
 

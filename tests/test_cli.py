@@ -40,6 +40,9 @@ def test_a_day_of_operations(spark, odd_folder, warehouse, tmp_path):
         ["close-days", odd_folder, warehouse.root, "--through", "2026-06-01"],
         ["serve", odd_folder, warehouse.root, "--kind", "payment"],
         ["rebuild-status", warehouse.root],
+        ["consolidate", warehouse.root],
+        ["archive", warehouse.root, "--before", "2000-01-01"],
+        ["update-history", warehouse.root, warehouse.root],
         ["compact", warehouse.root, "fines"],
         ["publish-reports", warehouse.root, published.root, "--as-of", "2026-06-01"],
         ["publish-facts", warehouse.root, published.root],

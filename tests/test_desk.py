@@ -9,6 +9,7 @@ from duecard import Policy
 from duecard.desk import queries
 from duecard.desk.closing import LEDGER, close_days
 from duecard.desk.decisions import JOURNAL
+from duecard.desk.direct import DIRECT_JOURNAL, insert_requests
 from duecard.desk.jobs import apply_requests, pay_fines
 from duecard.plans import accounts
 from duecard.sources.library import read_table
@@ -146,6 +147,49 @@ def test_a_loan_through_its_whole_life(spark, serve, warehouse):
     assert sorted(tuples(accounts.eligible_members(paid.library))) == [(1,), (2,)]
 
 
+def test_paying_writes_the_whole_table_as_plain_parquet(spark, odd_folder, warehouse, stop_at_commit):
+    fines = read_folder(odd_folder)["fines"]
+    payments = spark.createDataFrame([(fine["fine_id"],) for fine in fines[:9]], "fine_id bigint")
+    warehouse.adopt(odd_folder)
+    stop_at_commit()
+    with pytest.raises(InterruptedError):
+        pay_fines(warehouse, payments)
+    assert_same_rows(records(spark.read.parquet(*warehouse.latest().folders("fines"))), fines)
+
+    (folder,) = pay_fines(warehouse, payments).folders("fines")
+
+    assert_same_rows(records(spark.read.parquet(folder)), [fine | {"paid": True} for fine in fines[:9]] + fines[9:])
+
+
+def test_a_long_chain_of_checkouts_equals_serial_service(spark, make_folder, warehouse, many_partitions):
+    chain = [checkout(step // 2, (step + 1) // 2) for step in range(600)]
+    # The people are made up for the test.
+    folder = make_folder(
+        employees=[(1, "Eva", "Mostrador")],
+        members=[(n, "Bo", "", f"m{n}@example.org") for n in range(301)],
+        copies=[(n, n, "Disponible", "A", 1) for n in range(301)],
+        desk_requests=in_order(chain),
+    )
+    served = apply_requests(warehouse.adopt(folder), read_table(spark, folder, "desk_requests"), Policy(1))
+    expected = SerialDesk(read_folder(folder), Policy(1)).serve_log()
+    assert_same_rows(records(JOURNAL.read(served).select(*ANSWER_COLUMNS)), expected)
+
+
+def test_a_direct_return_reaches_a_loan_inserted_before_it_and_a_rerun_nothing(spark, make_folder, warehouse, branch):
+    late = request("return", loan_id=4, request_date=TODAY + timedelta(9))
+    folder = make_folder(desk_requests=in_order([late, checkout(3, 9), late, late, checkout(3, 2)]), **branch)
+    requests = read_table(spark, folder, "desk_requests")
+
+    insert_requests(warehouse.adopt(folder), requests)
+    final = insert_requests(warehouse, requests)
+
+    outcomes = [row.outcome for row in DIRECT_JOURNAL.read(final).orderBy("seq").collect()]
+    assert outcomes == ["unknown_loan", "inserted", "inserted", "already_returned", "inserted"]
+    assert sorted(tuples(final.library.fines)) == [*branch["fines"], (2, 2, False, 2)]
+    statuses = dict(tuples(final.library.copies.select("copy_id", "status")))
+    assert (statuses[9], statuses[2], final.library.loans.count()) == ("Disponible", "Prestado", 5)
+
+
 def test_a_stopped_run_changes_nothing_and_reruns_apply_each_request_once(spark, odd_folder, warehouse, stop_at_commit):
     requests = read_table(spark, odd_folder, "desk_requests")
     desk = SerialDesk(read_folder(odd_folder))

@@ -2,16 +2,19 @@
 
 import json
 from datetime import date
+from operator import itemgetter
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from duecard import open_library
 from duecard.definitions import sql_definition
 from duecard.plans import queries as plans
-from duecard.publishing import extracts, queries, summaries
-from tests.support.tables import assert_equals_sql, records, run_sql
+from duecard.publishing import extracts, queries, seed, summaries
+from duecard.schema import CATALOG_KINDS, TABLES
+from tests.support.tables import assert_equals_sql, read_folder, records, run_sql, tuples
 
 EXACT_READERS = """
     SELECT category_id, period_key, count(*) AS loan_count, count(DISTINCT member_id) AS readers
@@ -87,3 +90,42 @@ def test_recent_sketches_can_be_renewed_alone(spark, odd_folder, warehouse):
     summaries.publish_reader_sketches(library, warehouse)
     renewed = summaries.publish_reader_sketches(library, warehouse, since=date(2026, 2, 20))
     assert_close_to_exact_readers(summaries.active_readers(renewed), odd_folder)
+
+
+def placed_rows(tables):
+    """Each table's exported rows by place, without their own key and with their parents' places for links."""
+    exported, places = {}, {}
+    for name, table in TABLES.items():
+        names = ((row["name_id"], row["name"]) for row in tables["catalog_names"] if row["kind"] == CATALOG_KINDS[name])
+        rows = [dict(zip(table.columns, row)) for row in names] if name in CATALOG_KINDS else tables[name]
+        rows = [row for row in rows if all(row[link.name] in places[link.parent] for link in table.links)]
+        rows.sort(key=itemgetter(*table.key))
+        places[name] = {row[table.key[0]]: place for place, row in enumerate(rows, 1)}
+        fields = table.fields[table.key_width == 1 :]
+        exported[name] = [tuple(places[f.parent][row[f.name]] if f.parent else row[f.name] for f in fields) for row in rows]
+    return exported
+
+
+def literal(value):
+    if isinstance(value, str | date):
+        return "'" + str(value).replace("'", "''") + "'"
+    return "NULL" if value is None else str(value).upper()
+
+
+def test_the_seed_script_fills_a_database_that_numbers_its_own_rows(spark, any_folder, warehouse):
+    expected = placed_rows(read_folder(any_folder))
+
+    exported = seed.export_seed(open_library(spark, any_folder), warehouse, rows_per_statement=70)
+
+    texts = [(name, n, f"({', '.join(map(literal, row))})") for name in TABLES for n, row in enumerate(expected[name], 1)]
+    assert sorted(tuples(exported.table(seed.SEED_ROWS))) == sorted(texts)
+    counts = {name: counts for name, *counts in tuples(exported.table(seed.SEED_COUNTS))}
+    assert counts["fines"] == [len(expected["fines"]), len(read_folder(any_folder)["fines"]) - len(expected["fines"])]
+    with duckdb.connect() as database:
+        for name, table in TABLES.items():
+            columns = ", ".join(f"{field.name} {field.type}" for field in table.fields[table.key_width == 1 :])
+            database.sql(f"CREATE SEQUENCE {name}_ids; CREATE TABLE {name} (id int DEFAULT nextval('{name}_ids'), {columns})")
+        for file in sorted(Path(seed.script_folder(exported)).glob("*/part-*")):
+            database.execute(file.read_bytes().decode())
+        for name, rows in expected.items():
+            assert database.sql(f"FROM {name} ORDER BY id").fetchall() == [(n, *row) for n, row in enumerate(rows, 1)]
