@@ -13,6 +13,9 @@ from duecard.llm.fitting import Adam
 
 _MIN_GAP = 1e-3
 
+# The part of the penalty that grows with a weight. It shares the credit between features that occur together.
+_RIDGE = 0.5
+
 
 class SparseRows(NamedTuple):
     """A matrix of `height` rows, given by its entries that are not zero."""
@@ -34,9 +37,9 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 def fit_ordinal(
     features: SparseRows, width: int, ranks: np.ndarray, importance: np.ndarray, penalty: float, steps: int = 600
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The `width` weights and the thresholds of the greatest likelihood, less `penalty` times the weights' sum.
+    """The `width` weights and the thresholds of the greatest likelihood, less an elastic-net `penalty`.
 
-    `ranks` count from 0, and each row counts `importance` times. No weight is negative, so most are zero.
+    `ranks` count from 0, and each row counts `importance` times. No weight is negative, so many are zero.
     """
     weights = np.zeros(width)
     # The first threshold, and then the gap from each to the next.
@@ -51,7 +54,7 @@ def fit_ordinal(
         by_upper = -importance * (_sigmoid(scores - upper) + apart)
         by_edge = np.bincount(ranks, by_lower, len(edges)) + np.bincount(ranks + 1, by_upper, len(edges))
         by_weight = np.bincount(features.columns, -(by_lower + by_upper)[features.rows] * features.values, width)
-        optimizer.step([by_weight + penalty, np.cumsum(by_edge[-2:0:-1])[::-1]])
+        optimizer.step([by_weight + penalty * (1 + _RIDGE * weights), np.cumsum(by_edge[-2:0:-1])[::-1]])
         np.maximum(weights, 0, out=weights)
         np.maximum(gaps[1:], _MIN_GAP, out=gaps[1:])
     return weights, np.cumsum(gaps)

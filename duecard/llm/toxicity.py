@@ -21,7 +21,8 @@ from duecard.llm.ordinal import SparseRows, exceedance, fit_ordinal
 from duecard.llm.words import read_words
 from duecard.sources.scratch import materialize, scratch_scope
 
-STEM_LENGTH = 4
+# A word also counts by its first so many letters, so that its other forms share what is learned about it.
+STEM_LENGTHS = (4, 7)
 
 # A term is a feature if it is so many times more common in toxic texts than in clean ones, with a G statistic
 # of at least so much. Chance alone gives that to about one term in 100,000.
@@ -57,7 +58,7 @@ def train_severity_model(
     intensity_cuts: Sequence[int] = (),
     sample_size: int = 24_000,
     max_features: int = 2_000,
-    penalty: float = 0.3,
+    penalty: float = 0.1,
 ) -> SeverityModel:
     """Fit a model to `labels` (doc_id, grade), where grade 0 is clean and higher whole numbers are worse.
 
@@ -135,10 +136,10 @@ def _fit(
 
 
 def _slots_of_words(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, its text and two places in `terms`: of the word and of its stem, or -1."""
-    words = read_words(texts, STEM_LENGTH)
-    slots = pc.index_in(np.concatenate([words.hashes, words.stems]).view(np.int64), pa.array(terms))
-    return owners(np.diff(words.bounds)), slots.fill_null(-1).to_numpy().reshape(2, -1)
+    """For each word, its text, and the places in `terms` of the word and of each of its stems, or -1."""
+    words = read_words(texts, STEM_LENGTHS)
+    slots = pc.index_in(np.concatenate([words.hashes, *words.stems]).view(np.int64), pa.array(terms))
+    return owners(np.diff(words.bounds)), slots.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
 
 
 def _term_counts(texts: pa.Array, terms: np.ndarray) -> SparseRows:
@@ -164,6 +165,6 @@ def _count_words(terms: np.ndarray, texts: pa.Array) -> pa.Array:
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    words = read_words(texts, STEM_LENGTH)
-    terms = np.stack([words.hashes, words.stems], axis=1).view(np.int64)
-    return pa.array([np.unique(own) for own in np.split(terms, words.bounds[1:-1])], pa.list_(pa.int64()))
+    words = read_words(texts, STEM_LENGTHS)
+    terms = np.stack([words.hashes, *words.stems], axis=1).view(np.int64)
+    return pa.array([np.unique(own[own != 0]) for own in np.split(terms, words.bounds[1:-1])], pa.list_(pa.int64()))

@@ -5,6 +5,7 @@ are written without spaces, so each of their characters is a word.
 """
 
 import unicodedata
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,15 +24,15 @@ _FOLDED = np.array(
 
 
 class Words(NamedTuple):
-    """The words of text `i` are `hashes[bounds[i]:bounds[i + 1]]`. `stems` hashes only their first letters."""
+    """The words of text `i` are `hashes[bounds[i]:bounds[i + 1]]`. Each of `stems` is laid out like `hashes`."""
 
     hashes: np.ndarray
     bounds: np.ndarray
-    stems: np.ndarray | None = None
+    stems: Sequence[np.ndarray] = ()
 
 
-def read_words(texts: pa.Array, stem_length: int = 0) -> Words:
-    """The words of all `texts`, with their stems if a `stem_length` is given."""
+def read_words(texts: pa.Array, stem_lengths: Sequence[int] = ()) -> Words:
+    """The words of all `texts`, and for each of the `stem_lengths` their first so many letters, or 0 if too short."""
     strings = [unicodedata.normalize("NFC", text) for text in texts.to_pylist()]
     points = np.frombuffer(" ".join(["", *strings, ""]).encode("utf-32-le"), np.uint32)
     folded = _FOLDED.take(points, mode="clip")
@@ -47,7 +48,10 @@ def read_words(texts: pa.Array, stem_length: int = 0) -> Words:
     sums = np.cumsum(powers * folded)
     lead, shift = sums[before], powers[::-1][before] * pow(_BASE, -len(folded), 1 << 64)
     hashes = scramble((sums[last] - lead) * shift)
-    stems = ~scramble((sums[np.minimum(last, before + stem_length)] - lead) * shift) if stem_length else None
+    stems = [
+        ~scramble((sums.take(before + length, mode="clip") - lead) * shift) * (before + length <= last)
+        for length in stem_lengths
+    ]
     return Words(hashes, np.searchsorted(before, bounds_of([len(text) + 1 for text in strings])), stems)
 
 
