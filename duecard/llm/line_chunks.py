@@ -84,10 +84,16 @@ def _chunks(text: bytes) -> Iterator[tuple[int, ...]]:
     lines = text.split(b"\n")
     spans = list(pairwise(chunk_bounds(lines)))
     # A neighbour that is a passage is matched as a whole, so there is no need to look into it.
-    sizes = [0 if _is_passage(lines[start]) else stop - start for start, stop in spans]
-    for (start, stop), size, before, after in zip(spans, sizes, [0, *sizes], [*sizes[1:], 0]):
-        if not size or sum(1 for line in lines[start:stop] if line.strip()) > 1:
-            yield _chunk_digest(lines[start:stop]), start - before, start, stop, stop + after
+    sizes = [0, 0, *(0 if _is_passage(lines[start]) else stop - start for start, stop in spans), 0, 0]
+
+    def reach(neighbour: int, beyond: int) -> int:
+        """A cut close to the end of a passage depends on the text outside, so the end may lie just past it."""
+        return sizes[neighbour] and sizes[neighbour] + min(sizes[beyond], _WINDOW // 2)
+
+    for own, (start, stop) in enumerate(spans, 2):
+        if not sizes[own] or sum(1 for line in lines[start:stop] if line.strip()) > 1:
+            low, high = start - reach(own - 1, own - 2), stop + reach(own + 1, own + 2)
+            yield _chunk_digest(lines[start:stop]), low, start, stop, high
 
 
 def _chunk_lists(texts: pa.Array) -> pa.Array:
