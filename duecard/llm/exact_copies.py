@@ -1,6 +1,6 @@
 """Exact deduplication that keeps very frequent texts out of the shuffle. It uses only built-in functions.
 
-1. A Misra-Gries summary names the digests that may be frequent. Spark's `approx_top_k` functions are
+1. A Misra-Gries summary names the digests that may be frequent. Spark's `approx_top_k` aggregate is
    that summary in its mergeable form (Anderson et al., "A High-Performance Algorithm for Identifying
    Frequent Items in Data Streams", 2017): each task keeps a fixed number of counters, and lowers all
    of them whenever they run out. Only the counters are shuffled.
@@ -22,8 +22,9 @@ from duecard.sources.scratch import materialize
 # A text is frequent if it has copies and fills at least this share of the rows.
 FREQUENT_SHARE = 1e-4
 
-# With k counters a count is short by under 3.5 / k of the rows, and a digest is reported from twice that on.
-_COUNTERS_PER_SHARE = 7
+# With k counters, the summaries miss under 7 / k of the rows for any digest, and at most double its count. So
+# at this ratio every frequent digest shows with over half the share, and at most 4 / share digests do.
+_COUNTERS_PER_SHARE = 14
 
 # The tasks' summaries are merged in so many groups first, so that no task has to merge them all.
 _MERGE_GROUPS = 64
@@ -69,18 +70,17 @@ def drop_copies(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> Data
 
 def frequent_winners(rows: DataFrame, share: float) -> DataFrame:
     """(digest, winner, group_size) for the frequent digests of `rows` (digest, claim): at most 1 / `share` rows."""
-    counters = math.ceil(_COUNTERS_PER_SHARE / share)
+    counters, enough = math.ceil(_COUNTERS_PER_SHARE / share), max(share * rows.count(), 2)
     summaries = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate(hex(digest), {counters}) AS summary"), F.count("*").alias("total")
+        F.expr(f"approx_top_k(xxhash64(digest), {counters}, {counters}) AS counters")
     )
-    merged = summaries.selectExpr(f"approx_top_k_combine(summary, {counters}) AS summary", "sum(total) AS total")
-    candidates = merged.selectExpr(f"inline(approx_top_k_estimate(summary, {counters}))", "total")
+    estimates = summaries.select(F.inline("counters")).groupBy("item").agg(F.sum("count").alias("estimate"))
+    candidates = estimates.where(F.col("estimate") > enough / 2)
     return materialize(
-        rows.join(F.broadcast(candidates.selectExpr("unhex(item) AS digest", "total")), "digest")
-        .groupBy("digest", "total")
+        rows.join(F.broadcast(candidates), F.xxhash64("digest") == F.col("item"), "left_semi")
+        .groupBy("digest")
         .agg(F.max("claim").alias("winner"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") >= F.greatest(F.col("total") * share, F.lit(2)))
-        .drop("total")
+        .where(F.col("group_size") >= enough)
     )
 
 
