@@ -56,7 +56,7 @@ class Handover:
             added, settled = incurred_by(decisions), settled_by(decisions, desk.last_ids["fines"])
         if self._is_current(snapshot) and snapshot.version % _BATCHES_PER_REWRITE:
             return {_BALANCES.name: Append(added), _SETTLED.name: Append(settled)}
-        balances = desk.balances.unionByName(added).sortWithinPartitions("member_id")
+        balances = desk.balances.unionByName(added).orderBy("member_id")
         return {_BALANCES.name: Replace(balances), _SETTLED.name: Replace(settled)}
 
     def _is_current(self, snapshot: Snapshot) -> bool:
