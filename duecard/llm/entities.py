@@ -85,7 +85,8 @@ def mention_pattern(name_words: Column) -> Column:
 
 def kind_of(match: Column) -> Column:
     """The kind of a match of `mention_pattern`."""
-    return F.coalesce(*(F.when(match.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()), F.lit("name"))
+    formatted = (F.when(match.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items())
+    return F.coalesce(*formatted, F.lit("name"))
 
 
 def entity_of(kind: Column, written: Column) -> Column:

@@ -75,7 +75,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def join_by_row(docs: DataFrame, findings: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
-    """Give each row of `docs` the row of `findings` with its `ROW_KEY`, as a struct. Also returns that column's name."""
+    """Give each row of `docs` the row of `findings` with its `ROW_KEY`, as a struct, and name that column."""
     name = unused_name(docs, "found")
     found = F.col(name)
     same_row = docs["doc_id"].eqNullSafe(found["doc_id"]) & _row_hash(docs).eqNullSafe(found["row_hash"])

@@ -45,10 +45,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     joined, found = join_by_row(docs, broadcast_if_few(spark.read.schema(edits.schema).parquet(path), count))
     edit = F.col(found)["edits"]
     gaps = F.split(text_of(), mention_pattern(people_in(text_of())["word"]))
-    text = F.concat_ws("", F.zip_with(gaps, edit["match"], lambda gap, match: F.concat_ws("", gap, match)))
-    return joined.withColumns(
-        {"text": F.when(edit.isNull(), F.col("text")).otherwise(text), "surrogates": F.coalesce(edit["span"], F.array())}
-    ).drop(found)
+    rewritten = F.concat_ws("", F.zip_with(gaps, edit["match"], lambda gap, match: F.concat_ws("", gap, match)))
+    text = F.when(edit.isNull(), F.col("text")).otherwise(rewritten)
+    return joined.withColumns({"text": text, "surrogates": F.coalesce(edit["span"], F.array())}).drop(found)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:

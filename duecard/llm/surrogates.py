@@ -114,7 +114,8 @@ def written_like(surrogate: Column, kind: Column, written: Column) -> Column:
         cased = F.when(old == F.lower(old), new).otherwise(F.upper(new))
         return F.when(old.rlike(_SIGN) & (from_right <= F.length(signs)), cased).otherwise(old)
 
-    laid_over = F.concat_ws("", F.left(signs, F.length(signs) - count(written)), F.transform(_letters(written), replace))
+    surplus = F.left(signs, F.length(signs) - count(written))
+    laid_over = F.concat_ws("", surplus, F.transform(_letters(written), replace))
     return F.when(kind.isin("ipv4", "name", "secret"), surrogate).otherwise(laid_over)
 
 
@@ -153,7 +154,8 @@ def _given_name(scrambled: Column, role: Column, seed: Column, attempt: Column)
     choices = []
     for (gender, script), names in GIVEN_NAMES.items():
         listed = F.split(F.lit(names), " ")[_draw(seed, F.lit(-1), F.lit(len(names.split())))]
-        name = F.when(attempt < LISTED_ATTEMPTS, listed).otherwise(F.concat(stem, F.lit(_GIVEN_ENDINGS[gender, script])))
+        coined = F.concat(stem, F.lit(_GIVEN_ENDINGS[gender, script]))
+        name = F.when(attempt < LISTED_ATTEMPTS, listed).otherwise(coined)
         choices.append(F.when((role == gender) & scrambled.rlike(rf"^\p{{Is{script}}}"), name))
     return F.coalesce(*choices)
 

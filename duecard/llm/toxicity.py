@@ -75,8 +75,8 @@ def train_severity_model(
     graded = labels.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.expr("max(int(grade)) AS grade"))
     with scratch_scope(docs.sparkSession):
         chosen = broadcast_if_few(balanced_sample(graded, "grade", sample_size), sample_size)
-        texts = docs.select("doc_id", text_of().alias("text")).join(chosen, "doc_id")
-        examples = materialize(texts.groupBy("text").agg(F.max("grade").alias("grade"), F.min("weight").alias("weight")))
+        texts = docs.select("doc_id", text_of().alias("text")).join(chosen, "doc_id").groupBy("text")
+        examples = materialize(texts.agg(F.max("grade").alias("grade"), F.min("weight").alias("weight")))
         terms = _telling_terms(examples, max_features)
         counted = computed(F.col("text"), "slots array<int>, counts array<int>", partial(_count_lists, terms))
         table = examples.select("grade", "weight", counted.alias("terms"), F.xxhash64("text").alias("key"))

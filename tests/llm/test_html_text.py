@@ -80,7 +80,7 @@ def test_table_cells_line_up(rows, expected):
 @settings(database=None, deadline=None)
 @given(st.lists(st.sampled_from("p b ul ol li table tr td th caption tbody pre div br dd a form".split()), max_size=40))
 def test_no_visible_word_is_lost_or_doubled_in_any_markup(names):
-    tags = (f"</{name}>" if place % 3 == 2 else f"<{name} colspan=2 rowspan={place % 3}>" for place, name in enumerate(names))
+    tags = (f"</{name}>" if n % 3 == 2 else f"<{name} colspan=2 rowspan={n % 3}>" for n, name in enumerate(names))
     html = "".join(f"{tag} w{place} " for place, tag in enumerate(tags))
     assert sorted(map(int, re.findall(r"w(\d+)", text_of(html)))) == list(range(len(names)))
 

@@ -50,7 +50,7 @@ def test_gradients_agree_with_finite_differences():
 def test_held_out_documents_get_their_language(spark, sample_folder, sample_documents):
     result = document_languages(spark, sample_folder)
 
-    assert result.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("lang_pred", "string"), ("score", "double")]
+    assert result.schema.simpleString() == "struct<doc_id:bigint,held_out:boolean,lang_pred:string,score:double>"
     rows = by_id(result)
     held_out = [doc for doc in sample_documents if zlib.crc32(str(doc["doc_id"]).encode()) % 4 == 2]
     assert len(rows) == len(sample_documents) and all(0 <= row["score"] <= 1 for row in rows.values())
@@ -77,7 +77,7 @@ def test_a_model_of_no_language_or_of_one_still_answers(spark, labelled, expecte
 
 
 def test_the_sample_is_bounded_balanced_and_the_same_in_any_layout(spark):
-    rows = spark.range(9_000).selectExpr("id", "CASE WHEN id < 30 THEN 'rare' WHEN id < 8000 THEN 'common' END AS label")
+    rows = spark.range(9_000).selectExpr("id", "if(id < 30, 'rare', if(id < 8000, 'common', NULL)) AS label")
 
     sample = tuples(balanced_sample(rows, "label", 400))
 
