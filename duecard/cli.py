@@ -276,7 +276,7 @@ def _parser() -> ArgumentParser:
     command(_merge_branch, "inputs", "warehouse").add_argument("--branch", required=True, help="a name for this dump")
     command(_upsert_members, "inputs", "warehouse")
     insert = command(_insert, "rows", "warehouse", names=TABLES, policy=True)
-    insert.add_argument("--effects", action="store_true", help="let loans and returns move their copies and raise fines")
+    insert.add_argument("--effects", action="store_true", help="let loans and returns move copies and raise fines")
     insert.add_argument("--order", required=True, help="a unique column that orders the rows")
     command(_serve, "inputs", "warehouse", policy=True).add_argument("--kind", action="append", help="only this kind")
     close = command(_close_days, "inputs", "warehouse", policy=True)

@@ -43,7 +43,8 @@ def json_object(text: Column) -> Column:
     inside an array that ends with a marker, which is in second place only if nothing else is.
     """
     marker = F.xxhash64(text).cast("string")
-    parsable = F.when(F.octet_length(text) > _LONGEST_NAME, F.regexp_replace(text, _LONG_NAME, "$1$2$3")).otherwise(text)
+    with_short_names = F.regexp_replace(text, _LONG_NAME, "$1$2$3")
+    parsable = F.when(F.octet_length(text) > _LONGEST_NAME, with_short_names).otherwise(text)
     wrapped = F.concat(F.lit("["), parsable, F.lit(',{"end":"'), marker, F.lit('"}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
 

@@ -15,13 +15,10 @@ def with_keys(lines: DataFrame) -> DataFrame:
     * `links`: a struct (column_name, parent_no, parent_id) for each link column, if the table has any.
     """
     tables = TABLES.items()
-    return lines.withColumns(
-        {
-            "row_key": by_table({name: _value_sql(table, table.key) for name, table in tables}),
-            "unique_value": by_table({name: _value_sql(table, [table.unique]) for name, table in tables if table.unique}),
-            "links": by_table({name: _links_sql(table) for name, table in tables if table.links}),
-        }
-    )
+    keys = {name: _value_sql(table, table.key) for name, table in tables}
+    values = {name: _value_sql(table, [table.unique]) for name, table in tables if table.unique}
+    links = {name: _links_sql(table) for name, table in tables if table.links}
+    return lines.withColumns({"row_key": by_table(keys), "unique_value": by_table(values), "links": by_table(links)})
 
 
 def parent_keys(lines: DataFrame) -> DataFrame:

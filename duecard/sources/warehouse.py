@@ -269,7 +269,7 @@ def _library_entries(spark: SparkSession, address: str) -> dict[str, dict]:
     if source.version == 0:
         return {name: {"schema": ddl, "folders": [table_path(address, name)]} for name, ddl in STORED_SCHEMAS.items()}
     return {
-        name: entry | {part: list(map(source._resolve, entry[part])) for part in ("folders", "upserts") if part in entry}
+        name: entry | {part: list(map(source._resolve, entry.get(part, []))) for part in ("folders", "upserts")}
         for name, entry in source.tables.items()
         if name in STORED_SCHEMAS or name in CATALOG_KINDS
     }

@@ -71,7 +71,7 @@ def _judge(library: Library, table: Table, recovered: DataFrame) -> DataFrame:
 
 
 def _with_own_fault(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's columns with surplus spaces cut off, the `fault` that a row has by itself, and its `faulty_column`."""
+    """The table's columns with surplus spaces cut off, a row's own `fault`, and its `faulty_column`."""
     cut = {field.name: bounded_text(F.col(field.name), _limit(table, field)) for field in table.fields if field.limit}
     too_long = first_name_where({name: F.isnotnull(name) & text.isNull() for name, text in cut.items()})
     missing = first_name_where({field.name: F.isnull(field.name) for field in table.fields if field.required})

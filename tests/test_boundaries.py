@@ -65,7 +65,8 @@ def test_a_debt_counts_from_the_day_after_its_return(run):
 
 def test_a_reservation_is_judged_by_the_latest_loan_before_it(run):
     reservations = [(n, day(on), member, 1) for n, (on, member) in enumerate([(-1, 2), (0, 1), (5, 2), (6, 2), (9, 1)])]
-    findings = run(queries.reservation_audit, loan(1, 0, 5), loan(2, 9), loan(3, 9, member=3), reservations=reservations)
+    loans = [loan(1, 0, 5), loan(2, 9), loan(3, 9, member=3)]
+    findings = run(queries.reservation_audit, *loans, reservations=reservations)
     assert findings == [(0, None, "no_loan"), (1, 1, "own_loan"), (2, 1, "ok"), (3, 1, "already_back"), (4, 3, "ok")]
 
 

@@ -166,7 +166,8 @@ def test_every_refused_insert_is_listed_with_its_constraint(spark, make_folder,
         (2, "1", None),
         (2, "1", "unique:return_id"),
     ]
-    offered = spark.createDataFrame([(n, *case[:2]) for n, case in enumerate(cases)], "n int, return_id long, amount string")
+    rows = [(n, *case[:2]) for n, case in enumerate(cases)]
+    offered = spark.createDataFrame(rows, "n int, return_id long, amount string")
 
     inserted = insert_rows(warehouse, "fines", offered, "n")
 

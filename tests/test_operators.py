@@ -145,7 +145,7 @@ def test_separate_chains_of_conflicts_are_settled_side_by_side(spark, caplog):
 
 
 def test_a_bidder_may_span_many_slices_and_others_may_require_what_it_got(spark):
-    claims = [(0, "r0", 1), *((turn, f"r{n}", 1) for turn, first in ((1, 0), (2, 1), (3, 1)) for n in range(first, 300))]
+    claims = [(0, "r0", 1), *((turn, f"r{n}", 1) for turn, low in ((1, 0), (2, 1), (3, 1)) for n in range(low, 300))]
     claims += [(4, "r299", None), (4, "s", 1), (5, "nobody's", None), (5, "t", 1), (6, "t", None), (7, "s", None)]
     claims += [(8, "u", None), (9, "u", 1), (10, "v", 0)]
     refused = refused_turns(spark.createDataFrame(claims, CLAIMS))

@@ -102,7 +102,9 @@ def placed_rows(tables):
         rows.sort(key=itemgetter(*table.key))
         places[name] = {row[table.key[0]]: place for place, row in enumerate(rows, 1)}
         fields = table.fields[table.key_width == 1 :]
-        exported[name] = [tuple(places[f.parent][row[f.name]] if f.parent else row[f.name] for f in fields) for row in rows]
+        exported[name] = [
+            tuple(places[f.parent][row[f.name]] if f.parent else row[f.name] for f in fields) for row in rows
+        ]
     return exported
 
 
@@ -117,14 +119,17 @@ def test_the_seed_script_fills_a_database_that_numbers_its_own_rows(spark, any_f
 
     exported = seed.export_seed(open_library(spark, any_folder), warehouse, rows_per_statement=70)
 
-    texts = [(name, n, f"({', '.join(map(literal, row))})") for name in TABLES for n, row in enumerate(expected[name], 1)]
+    texts = [
+        (name, n, f"({', '.join(map(literal, row))})") for name in TABLES for n, row in enumerate(expected[name], 1)
+    ]
     assert sorted(tuples(exported.table(seed.SEED_ROWS))) == sorted(texts)
     counts = {name: counts for name, *counts in tuples(exported.table(seed.SEED_COUNTS))}
     assert counts["fines"] == [len(expected["fines"]), len(read_folder(any_folder)["fines"]) - len(expected["fines"])]
     with duckdb.connect() as database:
         for name, table in TABLES.items():
             columns = ", ".join(f"{field.name} {field.type}" for field in table.fields[table.key_width == 1 :])
-            database.sql(f"CREATE SEQUENCE {name}_ids; CREATE TABLE {name} (id int DEFAULT nextval('{name}_ids'), {columns})")
+            database.sql(f"CREATE SEQUENCE {name}_ids")
+            database.sql(f"CREATE TABLE {name} (id int DEFAULT nextval('{name}_ids'), {columns})")
         for file in sorted(Path(seed.script_folder(exported)).glob("*/part-*")):
             database.execute(file.read_bytes().decode())
         for name, rows in expected.items():

@@ -25,7 +25,7 @@ CATALOG = Table("catalog_names", (Field("name_id", "bigint"), Field("kind", "str
 def restore_one_by_one(tables):
     """The report, after adding the inserted rows to `tables`."""
     offered = [row for _, row in sorted({row["row_id"]: row for row in tables["recovered_rows"]}.items())]
-    verdicts, held = {}, set()
+    verdicts, held = {row["row_id"]: ("unknown_table", None) for row in offered}, set()
     for table in (TABLES.get(name, CATALOG) for name in STORED_SCHEMAS):
         before = {tuple(row.values()) for row in tables[table.name]}
         held.update(claim for row in tables[table.name] for claim in claims_of(table, row).values())
@@ -44,7 +44,7 @@ def restore_one_by_one(tables):
             if not faults:
                 held.update(claims_of(table, row).values())
                 tables[table.name].append(row)
-    return [(row["row_id"], row["table_name"], *verdicts.get(row["row_id"], ("unknown_table", None))) for row in offered]
+    return [(row["row_id"], row["table_name"], *verdicts[row["row_id"]]) for row in offered]
 
 
 def claims_of(table, row):
@@ -65,7 +65,7 @@ def salvaged(tables, random):
             if column.endswith("_id") and random.random() < (0.8 if column == STORED_KEYS.get(name) else 0.3):
                 row[column] = 5000 + random.randrange(40)
             elif random.random() < 0.06:
-                odd = {str: [f"{value}{' ' * 200}", "x" * 51], int: [999], Decimal: [Decimal("-1")], date: [date(1, 1, 1)]}
+                odd = {str: [f"{value}{' ' * 200}", "x" * 51], int: [999], Decimal: [Decimal(-1)], date: [date.min]}
                 row[column] = random.choice([None, *odd.get(type(value), [])])
             elif column == "email" and random.random() < 0.8:
                 row[column] = f"found{random.randrange(40)}@example.org"
@@ -104,7 +104,8 @@ def test_consolidating_moves_every_link_and_a_second_run_nothing(spark, any_fold
     kept = {"member_id": moves(duplicate_member_groups), "book_id": moves(duplicate_books)}
     for copy in tables["copies"]:
         last_numbers[copy["book_id"]] = max(last_numbers[copy["book_id"]], copy["copy_number"])
-    links = dict.fromkeys(["members", "loans", "reservations"], "member_id") | dict.fromkeys(["books", "copies"], "book_id")
+    links = dict.fromkeys(["members", "loans", "reservations"], "member_id")
+    links |= dict.fromkeys(["books", "copies"], "book_id")
     for name, link in links.items():
         for row in sorted(tables[name], key=lambda row: row[STORED_KEYS[name]]):
             if (new := kept[link].get(row[link])) is not None:
@@ -118,7 +119,8 @@ def test_consolidating_moves_every_link_and_a_second_run_nothing(spark, any_fold
 
     assert sorted(tuples(CHANGE_LOG.read(final))) == sorted(log)
     for name, link in (links | {"book_authors": "book_id"}).items():
-        assert_same_rows(records(final.library.table(name)), [row for row in tables[name] if row[link] not in kept[link]])
+        remaining = [row for row in tables[name] if row[link] not in kept[link]]
+        assert_same_rows(records(final.library.table(name)), remaining)
 
 
 def test_archiving_puts_every_row_on_exactly_one_side_despite_a_stop(odd_folder, warehouse, stop_at_commit):
