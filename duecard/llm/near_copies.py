@@ -1,8 +1,8 @@
 """Groups near-duplicate documents by banded DartMinHash signatures.
 
 1. Each text is sketched once. Texts with the same shingles become one node, however many they are.
-2. The nodes of a bucket are compared with its lowest node only, so n nodes cost n comparisons. The
-   pairs that are similar enough, measured exactly on their texts, are joined into classes.
+2. The nodes of a bucket are compared with its most central node only, so n nodes cost n comparisons.
+   The pairs that are similar enough, measured exactly on their texts, are joined into classes.
 3. A bucket that still spans several classes may hide further links. Its nodes go through an exact
    prefix filter, which pairs only nodes of different classes that share enough to be similar. A
    passage that many texts have in common therefore makes no pairs, and no bucket needs a cap.
@@ -25,7 +25,7 @@ from duecard.llm.frames import (
 )
 from duecard.llm.shingle_sets import Likeness
 from duecard.operators.components import contract_to_stars
-from duecard.operators.keyed import join_summary
+from duecard.operators.keyed import join_summary, with_totals
 from duecard.sources.scratch import materialize
 
 # Sums of weights are compared with this much to spare, so that a pair right at the threshold is not lost.
@@ -80,15 +80,12 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """(node, parent): the lowest node of each class, for all its other nodes."""
-    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
-    hubs = banded.groupBy("bucket").agg(F.min("node").alias("parent"), F.count("*").alias("size")).where("size > 1")
-    members = materialize(join_summary(banded, hubs.hint("shuffle_hash"), "bucket", "inner"))
-
+    members = materialize(_bucket_members(nodes))
     involved = materialize(nodes.join(members.select("node").distinct(), "node").select("node", "claim.*"))
     joined, found = join_by_row(docs, broadcast_if_few(involved, involved.count()), "inner")
     texts = materialize(joined.select(f"{found}.node", text_of().alias("text")))
 
-    stars = contract_to_stars(_similar(members.where("node > parent"), texts, likeness))
+    stars = contract_to_stars(_similar(members.where("node != parent"), texts, likeness))
     doubtful = materialize(texts.join(_in_mixed_buckets(members, stars), "node"))
     if doubtful.isEmpty():
         return stars
@@ -96,6 +93,19 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     return stars if links.isEmpty() else contract_to_stars(stars.union(links))
 
 
+def _bucket_members(nodes: DataFrame) -> DataFrame:
+    """(node, bucket, size, parent) for the buckets of several nodes. `parent` is a bucket's most central node.
+
+    That is the one with the most company over all its buckets. Among the variants of one text it is the
+    closest to the original, and so is similar to nearly all that are similar to any.
+    """
+    banded = nodes.select("node", F.explode("buckets").alias("bucket"))
+    sizes = banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = join_summary(banded, sizes.hint("shuffle_hash"), "bucket", "inner")
+    weighed = shared.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
+    return with_totals(weighed, "bucket", "node", parent=F.max_by("node", F.struct("company", "node")))
+
+
 def _with_class(nodes: DataFrame, stars: DataFrame) -> DataFrame:
     return nodes.join(stars.toDF("node", "class"), "node", "left").withColumn("class", F.coalesce("class", "node"))
 
@@ -115,7 +125,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
 
 def _in_mixed_buckets(members: DataFrame, stars: DataFrame) -> DataFrame:
     """(node, class) for the nodes that share a bucket with one of another class and were not compared with it."""
-    spokes = _with_class(members.where("node > parent AND size > 2").select("node", "bucket"), stars)
+    spokes = _with_class(members.where("node != parent AND size > 2").select("node", "bucket"), stars)
     mixed = spokes.groupBy("bucket").agg(F.expr("min(class) < max(class) AS mixed")).where("mixed")
     return join_summary(spokes, mixed, "bucket", "left_semi").select("node", "class").distinct()
 
@@ -127,18 +137,24 @@ def _prefix_pairs(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     Two nodes can share no more than the `rest` that either has from their rarest common item on.
     """
     share = likeness.threshold - _ROUNDING
-    prefixes = materialize(_shared_items(nodes, likeness).where(f"rest >= {share}D * total"))
-    lighter = prefixes.where(f"rest >= {2 * share / (1 + share)}D * total")
-
-    # Classes meet first, so that the nodes of one class are never set against each other.
-    ours, theirs = (side.select("item", "class").distinct() for side in (lighter, prefixes))
-    meetings = ours.join(theirs.toDF("item", "rival"), "item").where("class <> rival")
-    heavier = prefixes.select("item", F.col("class").alias("rival"), F.struct("total", "node", "rest").alias("other"))
-    pairs = join_summary(lighter, meetings, ["item", "class"], "inner").join(heavier, ["item", "rival"])
-    return pairs.where(
-        f"""(total < other.total OR total = other.total AND node < other.node)
-            AND least(rest, other.rest) >= {share / (1 + share)}D * (total + other.total)"""
-    ).selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS parent")
+    # The greatest total that a partner may have, if this is the rarest item that the two have in common.
+    bears = F.expr(f"rest * {1 + 1 / share}D - total").alias("bears")
+    prefixes = materialize(_shared_items(nodes, likeness).where(f"rest >= {share}D * total").select("*", bears))
+    lighter = prefixes.where("bears >= total")
+    may_be_similar = "total <= rival_bears AND rival_total <= bears"
+
+    # Classes meet first, by their best figures. So the nodes of one class are never set against each
+    # other, and a large class costs a near miss one comparison.
+    best = F.min("total").alias("total"), F.max("bears").alias("bears")
+    ours, theirs = (side.groupBy("item", "class").agg(*best) for side in (lighter, prefixes))
+    meetings = ours.join(theirs.toDF("item", "rival", "rival_total", "rival_bears"), "item")
+    meetings = meetings.where(f"class != rival AND {may_be_similar}").drop("total", "bears")
+    hopeful = lighter.join(meetings, ["item", "class"]).where(may_be_similar).drop("rival_total", "rival_bears")
+    heavier = prefixes.selectExpr(
+        "item", "class AS rival", "node AS parent", "total AS rival_total", "bears AS rival_bears"
+    )
+    is_lighter = "total < rival_total OR total = rival_total AND node < parent"
+    return hopeful.join(heavier, ["item", "rival"]).where(may_be_similar).where(is_lighter)
 
 
 def _shared_items(nodes: DataFrame, likeness: Likeness) -> DataFrame:
