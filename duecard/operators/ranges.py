@@ -23,7 +23,8 @@ _MIN_GAP = 1_000
 def key_ranges(rows: DataFrame, *keys: str) -> dict[str, Column]:
     """For each of these whole-number columns, a filter of a few ranges that lets through all its values in `rows`."""
     values = rows.unpivot([], list(keys), "key", "value").dropna()
-    cells = values.groupBy("key", F.floor(F.asinh("value") * _CELLS)).agg(F.min("value"), F.max("value")).collect()
+    cell = F.expr(f"floor(signum(value) * log1p(abs(double(value))) * {_CELLS})")
+    cells = values.groupBy("key", cell).agg(F.min("value"), F.max("value")).collect()
     return {key: _covering(key, sorted((low, high) for name, _, low, high in cells if name == key)) for key in keys}
 
 

@@ -163,9 +163,10 @@ def test_totals_are_those_of_a_window_but_a_hot_group_is_spread(spark):
 
 
 def test_key_ranges_cover_every_key_and_little_else(spark):
-    keys = [-(2**63), 5, 7, *range(500_000, 500_100), 2**63 - 1, None]
+    far = [-(2**63), -(2**50), 2**63 - 1]
+    keys = [*far, 5, 7, *range(500_000, 500_100), None]
     reach = key_ranges(spark.createDataFrame([(key, None) for key in keys], "id bigint, other bigint"), "id", "other")
-    table = spark.range(10**6).union(spark.createDataFrame([(-(2**63),), (2**63 - 1,)], "id bigint"))
+    table = spark.range(10**6).union(spark.createDataFrame([(key,) for key in (*far, -(2**55))], "id bigint"))
     assert sorted(row.id for row in table.where(reach["id"]).collect()) == sorted([6, *keys[:-1]])
     assert table.where(reach["other"]).isEmpty()
 
