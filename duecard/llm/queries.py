@@ -34,8 +34,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 2
 
-# The labels only say toxic or not. From so many abusive words on, a toxic text is graded 2 and 3 instead of 1.
-INTENSITY_CUTS = (5, 15)
+# The labels only say toxic or not. The toxic texts are split into so many grades by how much abuse they hold.
+TOXIC_GRADES = 3
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -111,7 +111,7 @@ def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def severity_model(spark: SparkSession, folder: str) -> SeverityModel:
     """The toxicity model that the folder's labelled documents give."""
     labels = read_corpus_table(spark, folder, "labels").selectExpr("doc_id", "toxic AS grade")
-    return train_severity_model(read_corpus_table(spark, folder), labels, INTENSITY_CUTS)
+    return train_severity_model(read_corpus_table(spark, folder), labels, TOXIC_GRADES)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ A text's features are log(1 + count) over its whole length. No weight is negativ
 hidden by adding harmless text. No word list is built in: Spark finds the telling terms from the labels.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -55,7 +54,7 @@ class SeverityModel:
 def train_severity_model(
     docs: DataFrame,
     labels: DataFrame,
-    intensity_cuts: Sequence[int] = (),
+    split_toxic: int | None = None,
     sample_size: int = 24_000,
     max_features: int = 2_000,
     penalty: float = 0.1,
@@ -65,9 +64,9 @@ def train_severity_model(
     It sees at most `sample_size` labelled documents, shared evenly between the grades and weighted back.
     Only their counts of the `max_features` most telling terms are collected.
 
-    Labels that only tell clean from toxic can be refined by `intensity_cuts`. A first fit then finds
-    the abusive terms. A toxic text gets grade 1, and one more for each cut that its number of abusive
-    words reaches, and the model is fitted to those grades.
+    Labels that only tell clean from toxic can be refined with `split_toxic`. A first fit then weighs
+    the abusive terms, the toxic texts are split into so many equal grades by how much of them they
+    hold, and the model is fitted to those grades.
 
     Labels without an id, a grade or a document are left out. Of several labels for one document or one
     text, the worst counts. Unless two grades remain, the model gives every text the same grade.
@@ -80,16 +79,20 @@ def train_severity_model(
         terms = _telling_terms(examples, max_features)
         counted = computed(F.col("text"), "slots array<int>, counts array<int>", partial(_count_lists, terms))
         table = examples.select("grade", "weight", counted.alias("terms"), F.xxhash64("text").alias("key"))
-        table = table.toArrow().sort_by("key").flatten().combine_chunks()
-        model = _fit(table, terms, table["grade"].to_numpy(), penalty)
-        if not intensity_cuts:
-            return model
-
-        abuse = computed(F.col("text"), "bigint", partial(_count_words, model.terms))
-        counts = examples.select(abuse.alias("abuse"), F.xxhash64("text").alias("key")).toArrow().sort_by("key")
-        refined = 1 + np.searchsorted(intensity_cuts, counts["abuse"].to_numpy(), "right")
-        grades = np.where(table["grade"].to_numpy() > 0, refined, 0)
-        return _fit(table, terms, grades, penalty, only=model.terms)
+        sample = table.toArrow().sort_by("key").flatten()
+
+    slots, counts = (pc.list_flatten(sample[name]).to_numpy() for name in ("terms.slots", "terms.counts"))
+    rows = owners(pc.list_value_length(sample["terms.slots"]).to_numpy())
+    features, grades = _damped(SparseRows(len(sample), rows, slots, counts)), sample["grade"].to_numpy()
+    fit = partial(fit_ordinal, features, len(terms), importance=sample["weight"].to_numpy(), penalty=penalty)
+    if split_toxic and len(terms):
+        is_toxic = grades > 0
+        abuse = features.times(fit(is_toxic.astype(int))[0])
+        cuts = np.quantile(abuse[is_toxic], np.arange(1, split_toxic) / split_toxic)
+        grades = is_toxic * (1 + np.searchsorted(cuts, abuse))
+    levels, ranks = np.unique(grades, return_inverse=True)
+    weights, thresholds = fit(ranks)
+    return SeverityModel(terms[weights > 0], weights[weights > 0], levels if len(levels) else np.array([0]), thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5, column: str = "text") -> DataFrame:
@@ -123,28 +126,12 @@ def _telling_terms(examples: DataFrame, count: int) -> np.ndarray:
     return np.array([row.term for row in telling.orderBy(evidence.desc(), "term").limit(count).collect()], np.int64)
 
 
-def _fit(
-    table: pa.Table, terms: np.ndarray, grades: np.ndarray, penalty: float, only: np.ndarray | None = None
-) -> SeverityModel:
-    slots, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("terms.slots", "terms.counts"))
-    rows = owners(pc.list_value_length(table["terms.slots"]).to_numpy())
-    allowed = np.isin(terms, terms if only is None else only)[slots]
-    features = _damped(SparseRows(len(table), rows[allowed], slots[allowed], counts[allowed]))
-    levels, ranks = np.unique(grades, return_inverse=True)
-    weights, thresholds = fit_ordinal(features, len(terms), ranks, table["weight"].to_numpy(), penalty)
-    return SeverityModel(terms[weights > 0], weights[weights > 0], levels if len(levels) else np.array([0]), thresholds)
-
-
-def _slots_of_words(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, its text, and the places in `terms` of the word and of each of its stems, or -1."""
+def _term_counts(texts: pa.Array, terms: np.ndarray) -> SparseRows:
+    """How often each text holds each of the `terms`, as a word or as a stem."""
     words = read_words(texts, STEM_LENGTHS)
     slots = pc.index_in(np.concatenate([words.hashes, *words.stems]).view(np.int64), pa.array(terms))
-    return owners(np.diff(words.bounds)), slots.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
-
-
-def _term_counts(texts: pa.Array, terms: np.ndarray) -> SparseRows:
-    rows, slots = _slots_of_words(texts, terms)
-    cells = np.sort((rows * len(terms) + slots)[slots >= 0])
+    slots = slots.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
+    cells = np.sort((owners(np.diff(words.bounds)) * len(terms) + slots)[slots >= 0])
     runs = run_bounds(cells)
     return SparseRows(len(texts), *np.divmod(cells[runs[:-1]], len(terms)), np.diff(runs))
 
@@ -159,11 +146,6 @@ def _count_lists(terms: np.ndarray, texts: pa.Array) -> pa.Array:
     return struct_array(slots=list_array(counts.columns, bounds), counts=list_array(counts.values, bounds))
 
 
-def _count_words(terms: np.ndarray, texts: pa.Array) -> pa.Array:
-    rows, slots = _slots_of_words(texts, terms)
-    return pa.array(np.bincount(rows[(slots >= 0).any(axis=0)], minlength=len(texts)))
-
-
 def _distinct_terms(texts: pa.Array) -> pa.Array:
     words = read_words(texts, STEM_LENGTHS)
     terms = np.stack([words.hashes, *words.stems], axis=1).view(np.int64)

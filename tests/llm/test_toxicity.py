@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from duecard.llm.ordinal import SparseRows, fit_ordinal
-from duecard.llm.queries import INTENSITY_CUTS, read_corpus_table, toxicity_grades
+from duecard.llm.queries import TOXIC_GRADES, read_corpus_table, toxicity_grades
 from duecard.llm.toxicity import drop_toxic, score_severity, train_severity_model
 from tests.llm.support import numbered, prose
 from tests.support.tables import records, tuples
@@ -59,14 +59,14 @@ def test_abuse_is_found_in_another_form_and_at_the_end_of_a_long_text(spark, mod
 @pytest.mark.parametrize("labels", [[], [(0, 0)]])
 def test_without_toxic_labels_nothing_is_toxic(spark, labels):
     docs = numbered(spark, ["some words", None])
-    model = train_severity_model(docs, spark.createDataFrame(labels, LABELS), INTENSITY_CUTS)
+    model = train_severity_model(docs, spark.createDataFrame(labels, LABELS), TOXIC_GRADES)
     assert tuples(score_severity(docs, model).drop("doc_id", "text")) == [(0, 0, 0, False)] * 2
 
 
 def test_held_out_documents_are_told_apart(spark, data_root):
     docs, labels = (read_corpus_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     labels = labels.selectExpr("doc_id", "toxic AS grade")
-    model = train_severity_model(docs, labels.where("doc_id % 4 > 0"), INTENSITY_CUTS)
+    model = train_severity_model(docs, labels.where("doc_id % 4 > 0"), TOXIC_GRADES)
 
     held_out = docs.join(labels.where("doc_id % 4 = 0").toDF("doc_id", "label"), "doc_id")
     verdicts = score_severity(held_out, model).selectExpr("label", "int(toxic) AS flagged")
