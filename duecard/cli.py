@@ -121,6 +121,8 @@ def _close_days(spark: SparkSession, args: Namespace) -> None:
     warehouse, requests = Warehouse(spark, args.warehouse), read_table(spark, args.inputs, "desk_requests")
     closed = closing.close_days(warehouse, requests, args.through, _policy(args), fixed_horizon=not args.rolling)
     closing.LEDGER.read(closed).orderBy(F.desc("business_day")).show()
+    if late := closing.late_requests(closed, requests).count():
+        print(f"{late} requests came after their day was closed; answer them with the command serve")
 
 
 def _rebuild_status(spark: SparkSession, args: Namespace) -> None:

@@ -39,7 +39,7 @@ def close_days(
     """Close every day of the log after the last closed one, up to `through` or else to the log's end.
 
     The tables, the ledger and the last closed day are published together. A closed day is final:
-    requests that turn up for it later are left to `apply_requests`.
+    its `late_requests` are left to `apply_requests`.
 
     With `fixed_horizon`, returns and payments reach only what was stored before the first close. All
     the days are then decided as one batch, so catching up on a month takes no more steps than closing
@@ -60,6 +60,12 @@ def close_days(
     return snapshot
 
 
+def late_requests(snapshot: Snapshot, requests: DataFrame) -> DataFrame:
+    """The distinct requests that turned up after their day was closed, and have not been answered since."""
+    closed = F.lit(snapshot.progress.get(_LAST_CLOSED_DAY)).cast("date")
+    return unanswered(snapshot, requests.where(_business_day() <= closed)).distinct()
+
+
 def _business_day() -> Column:
     return F.to_date("requested_at").alias("business_day")
 

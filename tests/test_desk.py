@@ -7,7 +7,7 @@ import pytest
 
 from duecard import Policy
 from duecard.desk import queries
-from duecard.desk.closing import LEDGER, close_days
+from duecard.desk.closing import LEDGER, close_days, late_requests
 from duecard.desk.decisions import JOURNAL
 from duecard.desk.direct import DIRECT_JOURNAL, insert_requests
 from duecard.desk.jobs import apply_requests, pay_fines
@@ -235,6 +235,9 @@ def test_a_rolling_close_reaches_the_loans_and_fines_of_the_days_before(spark, m
 
     balances = LEDGER.read(closed).orderBy("business_day").select("open_loans", "copies_on_loan", "unpaid_amount")
     assert tuples(balances) == [(3, 3, 0), (2, 2, 2), (2, 2, 0)]
+    stragglers = in_order((checkout(2, 2, requested_at=datetime(2026, 6, day)) for day in (3, 4)), first=8)
+    grown = read_table(spark, make_folder(desk_requests=log + stragglers), "desk_requests")
+    assert tuples(late_requests(closed, grown).select("seq")) == [(8,)]
 
 
 @pytest.mark.parametrize("arguments", [{"max_open_loans": 0}, {"daily_fine": Decimal("-1")}])
