@@ -83,7 +83,7 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     members = materialize(_bucket_members(nodes))
     involved = materialize(nodes.join(members.select("node").distinct(), "node").select("node", "claim.*"))
     joined, found = join_by_row(docs, broadcast_if_few(involved, involved.count()), "inner")
-    texts = materialize(joined.select(f"{found}.node", text_of().alias("text")))
+    texts = materialize(joined.select(f"{found}.node", text_of().alias("text")).distinct())
 
     stars = contract_to_stars(_similar(members.where("node != parent"), texts, likeness))
     doubtful = materialize(texts.join(_in_mixed_buckets(members, stars), "node"))

@@ -110,6 +110,20 @@ def test_crowded_buckets_cost_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 10 * 2_500
 
 
+def test_rows_that_are_repeated_whole_are_compared_once(spark, monkeypatch):
+    sizes, similar = [], near_copies._similar
+
+    def counting(pairs, texts, likeness):
+        sizes.append(texts.count())
+        return similar(pairs, texts, likeness)
+
+    monkeypatch.setattr(near_copies, "_similar", counting)
+    docs = spark.createDataFrame([(1, prose(1, 100)), (2, prose(1, 99))] * 300, DOCS)
+
+    assert tuples(drop_near_duplicates(docs)) == [(1, prose(1, 100))]
+    assert sizes == [2]
+
+
 def test_odd_rows_have_a_class_and_exactly_one_row_of_each_stays(spark):
     text = prose(1, 50)
     rows = [(7, text), (7, text), (None, text.upper()), (8, None), (9, ""), (3, "?!"), (4, "!?"), (5, "Hi, you")]
