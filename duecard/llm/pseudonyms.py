@@ -59,7 +59,9 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     value = ["kind", "surrogate"]
     taken, assigned, waiting = [entities.select("kind", F.col("entity").alias("surrogate"))], [], entities
     for first in range(0, _MAX_PASSES * _ATTEMPTS_PER_PASS, _ATTEMPTS_PER_PASS):
-        attempts = waiting.withColumn("attempt", F.explode(F.lit(list(range(first, first + _ATTEMPTS_PER_PASS)))))
+        # Proposals cost much more to make than their entities do to read, so those are spread over all tasks.
+        spread = waiting.repartition(int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions")), "entity")
+        attempts = spread.withColumn("attempt", F.explode(F.lit(list(range(first, first + _ATTEMPTS_PER_PASS)))))
         proposals = attempts.withColumn("seed", keyed_seed(key, *map(F.col, ("kind", "attempt", "entity")))).withColumn(
             "surrogate", propose(*map(F.col, ("kind", "entity", "role", "seed", "attempt")))
         )
