@@ -84,9 +84,20 @@ def mention_pattern(name_words: Column) -> Column:
 
 
 def kind_of(match: Column) -> Column:
-    """The kind of a match of `mention_pattern`."""
+    """The kind of a match of `mention_pattern`. Null for a bare number whose check digit is not a card's."""
     formatted = (F.when(match.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items())
-    return F.coalesce(*formatted, F.lit("name"))
+    is_other_number = F.when(match.rlike(r"^\d+$"), luhn_sum(match) % 10 != 0).otherwise(False)
+    return F.when(~is_other_number, F.coalesce(*formatted, F.lit("name")))
+
+
+def luhn_sum(digits: Column) -> Column:
+    """The sum that is a multiple of ten for a valid card number."""
+
+    def worth(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
+
+    from_the_right = F.regexp_extract_all(F.reverse(digits), F.lit(r"\d"), 0)
+    return F.aggregate(F.transform(from_the_right, worth), F.lit(0), lambda left, right: left + right)
 
 
 def entity_of(kind: Column, written: Column) -> Column:

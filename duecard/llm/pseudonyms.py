@@ -37,8 +37,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     path = scratch_path(spark, "replacements")
     with scratch_scope(spark):
         mentions = materialize(_mentions(docs))
-        entities = mentions.groupBy("kind", "entity").agg(F.min("role").alias("role"))
-        replaced = join_summary(mentions, assign_surrogates(materialize(entities), key), ["kind", "entity"], "inner")
+        entities = mentions.dropna(subset="kind").groupBy("kind", "entity").agg(F.min("role").alias("role"))
+        replaced = join_summary(mentions, assign_surrogates(materialize(entities), key), ["kind", "entity"])
         edits, count = _edits_by_document(replaced), mentions.count()
         edits.write.parquet(path)
 
@@ -47,7 +47,8 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     gaps = F.split(text_of(), mention_pattern(people_in(text_of())["word"]))
     rewritten = F.concat_ws("", F.zip_with(gaps, edit["match"], lambda gap, match: F.concat_ws("", gap, match)))
     text = F.when(edit.isNull(), F.col("text")).otherwise(rewritten)
-    return joined.withColumns({"text": text, "surrogates": F.coalesce(edit["span"], F.array())}).drop(found)
+    spans = F.filter(edit["span"], lambda span: span["kind"].isNotNull())
+    return joined.withColumns({"text": text, "surrogates": F.coalesce(spans, F.array())}).drop(found)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -78,7 +79,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """One row per mention: its `place` in its text, the length of the `gap` before it, and what it is."""
+    """One row per match: its `place` in its text, the length of the `gap` before it, and what it is, if anything."""
     text, match = F.col("text"), F.col("match")
     named = keyed_texts(docs).where(has_entities(text)).withColumn("people", people_in(text))
     pattern = mention_pattern(F.col("people.word"))
@@ -104,7 +105,9 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 def _edits_by_document(mentions: DataFrame) -> DataFrame:
     """(doc_id, row_hash, edits): in order, what replaces each match and where its surrogate will stand."""
-    rewritten = mentions.withColumn("new", written_like(F.col("surrogate"), F.col("kind"), F.col("written")))
+    surrogate, kind, written = map(F.col, ("surrogate", "kind", "written"))
+    new = F.when(kind.isNull(), written).otherwise(written_like(surrogate, kind, written))
+    rewritten = mentions.withColumn("new", new)
     stop = F.sum(F.expr("gap + length(label) + length(new)")).over(Window.partitionBy(*ROW_KEY).orderBy("place"))
     edit = F.expr("struct(place, label || new AS match, struct(kind, stop - length(new) AS start, stop) AS span)")
     return rewritten.withColumn("stop", stop).groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(edit)).alias("edits"))

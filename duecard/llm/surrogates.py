@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duecard.llm.entities import GIVEN_NAMES, KEY_PREFIX
+from duecard.llm.entities import GIVEN_NAMES, KEY_PREFIX, luhn_sum
 
 # From this attempt on, a given name is coined instead of drawn from the list.
 LISTED_ATTEMPTS = 3
@@ -172,11 +172,7 @@ def _address(entity: Column, seed: Column, any_length: Column) -> Column:
 
 
 def _with_luhn_digit(digits: Column) -> Column:
-    def worth(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
-
-    total = F.aggregate(F.transform(_letters(F.reverse(digits)), worth), F.lit(0), lambda left, right: left + right)
-    return F.concat(digits, F.pmod(-total, F.lit(10)).cast("string"))
+    return F.concat(digits, F.pmod(-luhn_sum(F.concat(digits, F.lit("0"))), F.lit(10)).cast("string"))
 
 
 def _with_iban_check(iban: Column) -> Column:

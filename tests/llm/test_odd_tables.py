@@ -62,6 +62,12 @@ def docs(request, spark):
     return materialize(spark.createDataFrame(ROWS if request.param == "odd" else [], DOCS).withColumns(others))
 
 
+def test_the_pipeline_takes_tables_that_are_all_empty(spark, sample_folder, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        queries.read_corpus_table(spark, sample_folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize(
     "name",
     [

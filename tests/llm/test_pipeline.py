@@ -4,6 +4,7 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from duecard.llm.__main__ import main
@@ -39,7 +40,9 @@ def write_corpus(folder):
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_every_stage_takes_effect(spark, tmp_path, monkeypatch, may_broadcast):
+    monkeypatch.setattr("duecard.llm.frames.MAX_BROADCAST_ROWS", 1_000 if may_broadcast else -1)
     given = []
 
     def watched(stage):
