@@ -2,9 +2,10 @@
 
 import base64
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -19,15 +20,13 @@ from duecard.llm.pieces import PieceMemo
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
-_SLICE_BYTES = 6 << 20
-
 
 class BytePairCodec:
     """A vocabulary, applied to whole arrays of texts or of id lists."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._tree = MergeTree(ranks)
-        self._memo = PieceMemo(self._encode_pieces)
+        self._memo = PieceMemo()
 
     @classmethod
     def from_file(cls, rank_file: str) -> "BytePairCodec":
@@ -37,7 +36,7 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids. The encodings of the pattern's matches join by plain concatenation."""
-        return list_array(*self._memo.encode(texts))
+        return list_array(*self._memo.encode(texts, self._encode_pieces))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """Each list's bytes, or null if it is null or holds an id that the vocabulary lacks."""
@@ -48,12 +47,13 @@ class BytePairCodec:
         ids = self.encode(texts)
         return struct_array(ids=ids, decoded=self.decode(ids))
 
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = array("i"), [0]
         for piece in pieces:
-            ids = array("i")
             for match in _SPLIT.findall(piece):
                 ids.extend(self._tree.encode_match(match.encode()))
-            yield ids.tobytes()
+            bounds.append(len(ids))
+        return np.asarray(ids), np.array(bounds)
 
     def _try_decode(self, ids: pa.ListScalar) -> bytes | None:
         try:
@@ -69,7 +69,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec, column: str = "text") ->
     gives none. Other columns pass through, except that one named `ids` is replaced.
     """
     shared = share(docs.sparkSession, codec)
-    ids = computed(text_of(column), "array<int>", lambda texts: shared.value.encode(texts), _SLICE_BYTES)
+    ids = computed(text_of(column), "array<int>", lambda texts: shared.value.encode(texts))
     return docs.withColumn("ids", ids)
 
 
@@ -83,4 +83,4 @@ def encode_and_decode(docs: DataFrame, codec: BytePairCodec, column: str = "text
     """`encode_texts` and then `decode_ids`, in one visit to Python."""
     shared = share(docs.sparkSession, codec)
     ddl = "ids array<int>, decoded binary"
-    return with_fields(docs, computed(text_of(column), ddl, lambda texts: shared.value.round_trip(texts), _SLICE_BYTES))
+    return with_fields(docs, computed(text_of(column), ddl, lambda texts: shared.value.round_trip(texts)))

@@ -37,14 +37,14 @@ def in_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (values[part] for part in bounded_slices(_sizes(values) + _ROW_BYTES, limit))
 
 
-def computed(source: Column, ddl: str, compute: Callable[[pa.Array], pa.Array], limit: int = SLICE_BYTES) -> Column:
+def computed(source: Column, ddl: str, compute: Callable[[pa.Array], pa.Array]) -> Column:
     """The column of type `ddl` that `compute` makes of `source`, slice by slice. No other column leaves the JVM."""
     result_type = DataType.fromDDL(ddl)
     arrow_type = to_arrow_type(result_type)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in in_slices(batch, limit):
+            for part in in_slices(batch):
                 yield compute(part).cast(arrow_type)
 
     return F.arrow_udf(run, result_type)(source)

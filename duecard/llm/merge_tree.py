@@ -23,7 +23,7 @@ LEAF_BYTES = 4
 LEAF_IDS = 2048
 
 # Short subtrees and windows recur in many words. So many encodings of up to so many bytes are remembered.
-_MEMO_ENTRIES = 300_000
+_MEMO_ENTRIES = 170_000
 _MEMO_BYTES = 10
 
 

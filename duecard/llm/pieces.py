@@ -6,17 +6,21 @@ Texts are cut at places where tokenizers split them anyway:
 """
 
 import string
-from collections.abc import Callable, Iterable
-from itertools import islice
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from duecard.llm.arrays import cut_bytes, flat_bytes
+from duecard.llm.arrays import cut_bytes, flat_bytes, ranges, scramble
 
-# The memo holds at most this many pieces of at most this many bytes: about 100 MB of ordinary words.
-_CAPACITY = 690_000
-_LONGEST_PIECE = 48
+# Gives the ids of a list of pieces end to end, and the bounds of each piece in them.
+Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+
+# The memo has room for so many pieces, with so many bytes of text and as many of ids. In all it takes 64 MB.
+_MAX_ENTRIES = 1 << 20
+_MAX_BYTES = 16 << 20
+_SLOT_BITS = 22
 
 # Kinds of bytes. A space is any byte with which a white-space character can begin in UTF-8.
 _OTHER, _LETTER, _MARK, _SPACE = range(4)
@@ -27,36 +31,81 @@ _KINDS[[sign.encode()[0] for sign in map(chr, range(0x3001)) if sign.isspace()]]
 
 
 class PieceMemo:
-    """Remembers what `encode` made of short pieces. It gives each piece's ids as the bytes of an int32 array."""
+    """Remembers the ids of pieces.
+
+    A piece's hash picks a slot, which points to the last piece that fell into it. Any other is encoded anew.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._pieces, self._encodings = _Store(), _Store()
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+    def __reduce__(self) -> tuple:
+        """A memo is sent to the executors empty."""
+        return PieceMemo, ()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, encode_new: Encode) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the bounds of each text in them."""
         data, text_bounds = flat_bytes(texts)
         cuts = _cuts(data, text_bounds)
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        encodings = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = flat_bytes(pa.array(encodings, pa.large_binary()).take(pieces.indices))
+        ids, id_bounds = flat_bytes(self._look_up(pieces.dictionary, encode_new).take(pieces.indices))
         return ids.view(np.int32), id_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        encodings = list(map(self._known.get, pieces))
-        missing = [place for place, encoding in enumerate(encodings) if encoding is None]
-        if len(self._known) + len(missing) > _CAPACITY:
+    def _look_up(self, pieces: pa.Array, encode_new: Encode) -> pa.Array:
+        """The ids of each of the distinct `pieces`, as bytes."""
+        slots = _hashes(pieces) >> (64 - _SLOT_BITS)
+        remembered = self._encodings.take(self._slots[slots])
+        missing = np.flatnonzero(pc.not_equal(self._pieces.take(self._slots[slots]), pieces))
+        if not len(missing):
+            return remembered
+        new = pieces.take(missing)
+        ids, bounds = encode_new(new.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+        encodings = cut_bytes(ids.astype(np.int32), 4 * bounds)
+        self._remember(slots[missing], new, encodings)
+        places = np.arange(len(pieces))
+        places[missing] = len(pieces) + np.arange(len(new))
+        return pa.concat_arrays([remembered, encodings]).take(places)
+
+    def _remember(self, slots: np.ndarray, pieces: pa.Array, encodings: pa.Array) -> None:
+        if self._pieces.has_room_for(pieces) and self._encodings.has_room_for(encodings):
+            self._slots[slots] = self._pieces.size + np.arange(len(pieces))
+            self._pieces.extend(pieces)
+            self._encodings.extend(encodings)
+        else:
             # Frequent pieces are met early, so the oldest entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), _CAPACITY * 2 // 3))
-        for place, encoding in zip(missing, self._encode([pieces[place].decode() for place in missing])):
-            encodings[place] = encoding
-            if len(pieces[place]) <= _LONGEST_PIECE:
-                self._known[pieces[place]] = encoding
-        return encodings
+            self._pieces.size = self._encodings.size = max(self._pieces.size * 3 // 4, 1)
+            self._slots[self._slots >= self._pieces.size] = 0
+
+
+class _Store:
+    """A list of byte strings in buffers of a fixed size. It starts with the empty string."""
+
+    def __init__(self):
+        self.size = 1
+        self._data, self._bounds = np.zeros(_MAX_BYTES, np.uint8), np.zeros(_MAX_ENTRIES + 1, np.int64)
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return cut_bytes(self._data, self._bounds[: self.size + 1]).take(entries)
+
+    def has_room_for(self, strings: pa.Array) -> bool:
+        free_bytes = _MAX_BYTES - self._bounds[self.size]
+        return len(strings) <= _MAX_ENTRIES - self.size and len(flat_bytes(strings)[0]) <= free_bytes
+
+    def extend(self, strings: pa.Array) -> None:
+        (data, bounds), start = flat_bytes(strings), self._bounds[self.size]
+        self._data[start : start + len(data)] = data
+        self._bounds[self.size : self.size + len(bounds)] = start + bounds
+        self.size += len(strings)
+
+
+def _hashes(pieces: pa.Array) -> np.ndarray:
+    data, bounds = flat_bytes(pieces)
+    return np.add.reduceat(scramble((ranges(0, np.diff(bounds)) << 8 | data).view(np.uint64)), bounds[:-1])
 
 
 def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    kinds = _KINDS[data]
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     ends_space = kinds[1:] != _SPACE
     ends_line = ends_space & (data[:-1] == ord("\n"))
     is_cut = np.zeros(len(data) + 1, bool)

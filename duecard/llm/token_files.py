@@ -7,7 +7,7 @@ the manifest row of only one attempt. What a lost executor leaves behind is ther
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 from urllib.parse import quote
 from uuid import uuid4
@@ -33,7 +33,7 @@ _MANIFEST_SCHEMA = pa.schema(
     | dict.fromkeys(["shard", "first_doc_id", "last_doc_id", "n_documents", "n_tokens"], pa.int64())
 )
 
-_WRITE_BYTES = 6 << 20
+_WRITE_BYTES = 2 << 20
 _READ_IDS = 1 << 18
 _WORDS_PER_CALL = 256
 
@@ -49,22 +49,23 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text("utf-8"))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = PieceMemo(self._encode_words) if by_word else None
+        self._memo = PieceMemo() if by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and the bounds of each text in them."""
         if self._memo:
-            return self._memo.encode(texts)
+            return self._memo.encode(texts, self._encode_words)
         rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(rows), np.int32), bounds_of([len(row) for row in rows])
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, sizes = [], []
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, np.int32).tobytes()
-            bounds = 4 * np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(some) + 1))
-            yield from (data[start:stop] for start, stop in pairwise(bounds.tolist()))
+            ids += encoding.ids
+            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        return np.array(ids, np.int32), bounds_of(np.concatenate(sizes))
 
 
 def write_token_files(docs: DataFrame, folder: str, encoder: TextEncoder, end_id: int) -> DataFrame:

@@ -16,12 +16,6 @@ from duecard.llm.arrays import bounds_of, ranges, scramble
 _BASE = 0x9E3779B97F4A7C15
 _UNSPACED = range(0x3040, 0xA000)
 
-# For each code point of the first two planes, its lower case if it can be part of a word, and else 0.
-_FOLDED = np.array(
-    [ord(sign.lower()[0]) if unicodedata.category(sign)[0] in "LMN" else 0 for sign in map(chr, range(0x20000))],
-    np.uint32,
-)
-
 
 class Words(NamedTuple):
     """The words of text `i` are `hashes[bounds[i]:bounds[i + 1]]`. Each of `stems` is laid out like `hashes`."""
@@ -34,9 +28,7 @@ class Words(NamedTuple):
 def read_words(texts: pa.Array, stem_lengths: Sequence[int] = ()) -> Words:
     """The words of all `texts`, and for each of the `stem_lengths` their first so many letters, or 0 if too short."""
     strings = [unicodedata.normalize("NFC", text) for text in texts.to_pylist()]
-    points = np.frombuffer(" ".join(["", *strings, ""]).encode("utf-32-le"), np.uint32)
-    folded = _FOLDED.take(points, mode="clip")
-    np.copyto(folded, points, where=points >= len(_FOLDED))
+    folded = _folded(np.frombuffer(" ".join(["", *strings, ""]).encode("utf-32-le"), np.uint32).astype(np.intp))
 
     in_word = folded != 0
     joins = in_word & ((folded < _UNSPACED.start) | (folded >= _UNSPACED.stop))
@@ -72,3 +64,11 @@ def shingles(words: Words, size: int) -> Words:
     padded[ranges(starts, lengths)] = words.hashes
     counts = np.maximum(lengths - size + 1, lengths > 0)
     return Words(ngrams(padded, size)[ranges(starts, counts)], bounds_of(counts))
+
+
+def _folded(points: np.ndarray) -> np.ndarray:
+    """Each code point in lower case if it can be part of a word, and else 0."""
+    present = np.flatnonzero(np.bincount(points))
+    table = np.zeros(present[-1] + 1, np.uint32)
+    table[present] = [ord(sign.lower()[0]) * (unicodedata.category(sign)[0] in "LMN") for sign in map(chr, present)]
+    return table.take(points)

@@ -65,6 +65,14 @@ def test_any_batch_of_texts_is_encoded_as_by_the_library(codec, library_ids, tex
     assert codec.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
+def test_a_memo_that_overflows_and_collides_changes_no_id(monkeypatch, tokenizer_dir, library_ids):
+    for name, value in {"_MAX_ENTRIES": 300, "_MAX_BYTES": 3_000, "_SLOT_BITS": 7}.items():
+        monkeypatch.setattr(f"duecard.llm.pieces.{name}", value)
+    codec = BytePairCodec.from_file(tokenizer_dir / BYTE_PAIR_RANKS)
+    for text in (prose(seed % 9, 900 if seed == 20 else 60) for seed in range(60)):
+        assert codec.encode(pa.array([text])).to_pylist() == [library_ids(text)]
+
+
 def test_odd_and_very_long_texts_make_the_round_trip(spark, codec, library_ids):
     texts = [*AWKWARD_TEXTS, prose(1, 30_000), prose(2, 3_000).replace(" ", ""), " " + "a" * 20_001, "\n" * 5_001]
 
