@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from duecard.desk.decisions import CHECKOUT, RESERVATION, RETURN
 from duecard.functions.lending import late_fine
 from duecard.operators.keyed import join_summary, lookup
-from duecard.operators.ordered import in_passing_slices, number_where
+from duecard.operators.ordered import number_where, sliced_by
 from duecard.policy import AVAILABLE, DEFAULT_POLICY, ON_LOAN, Policy
 from duecard.schema import INPUT_SCHEMAS, MONEY, TABLES
 from duecard.sources.library import Library
@@ -55,7 +55,8 @@ def insert_requests(warehouse: Warehouse, requests: DataFrame, policy: Policy =
     """
     snapshot = warehouse.latest()
     library = snapshot.library
-    batch = DIRECT_JOURNAL.lacking(snapshot, requests.where(F.col("kind").isin(*_TARGETS)), "seq").distinct()
+    unrecorded = DIRECT_JOURNAL.lacking(snapshot, requests.where(F.col("kind").isin(*_TARGETS)), "seq")
+    batch = sliced_by(unrecorded, "seq").distinct()
     last_ids = library.last_ids("loans", "reservations", "loan_returns", "fines")
     with scratch_scope(warehouse.spark):
         lendings = _judge_lendings(library, batch.where(F.col("kind") != RETURN), last_ids)
@@ -75,7 +76,7 @@ def _judge_lendings(library: Library, requests: DataFrame, last_ids: Mapping[str
         employee_id=library.employees.selectExpr("employee_id", "true AS employee_known"),
     ).selectExpr(*requests.columns, f"{_LENDING_OUTCOME} AS outcome")
     series = {kind: (F.expr(_is_inserted(kind)), last_ids[_TARGETS[kind][0]]) for kind in (CHECKOUT, RESERVATION)}
-    numbered, _ = number_where(in_passing_slices(judged, "seq"), **series)
+    numbered, _ = number_where(judged, **series)
     moved = f"if({_is_inserted(CHECKOUT)}, copy_id, NULL) AS moved_copy_id"
     return numbered.selectExpr(*judged.columns, f"coalesce({', '.join(series)}) AS new_id", moved)
 
@@ -99,7 +100,7 @@ def _judge_returns(
         F.when(inserted, late_fine("request_date", policy, due_on="loan.due_date")).alias("fine_amount"),
     )
     numbered, _ = number_where(
-        in_passing_slices(judged, "seq"),
+        judged,
         new_id=(inserted, last_ids["loan_returns"]),
         new_fine_id=(F.isnotnull("fine_amount"), last_ids["fines"]),
     )

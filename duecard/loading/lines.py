@@ -56,7 +56,7 @@ def read_lines(staged: DataFrame, only: Iterable[Table] = ()) -> DataFrame:
              WHEN failed_check IS NOT NULL THEN 'check_failed' END"""
     return (
         staged.withColumn("fields", _computed_once(fields))
-        .withColumn("table_no", F.expr(f"int(array_position(array{tuple(TABLES)}, table_name)) - 1"))
+        .withColumn("table_no", F.expr(f"coalesce(int(array_position(array{tuple(TABLES)}, table_name)), 0) - 1"))
         .withColumns({f"text_{slot}": _text(slot) for slot in SLOTS})
         .withColumns({slot: _value(slot) for slot in SLOTS})
         .withColumn("failed_check", _failed_check())
@@ -84,7 +84,9 @@ def _declared(slot: str, attribute: str) -> str:
 
 
 def _is_required(slot: str) -> str:
-    return f"{_declared(slot, 'required')} IS TRUE"
+    """A bit mask keeps the generated code short enough for the JVM to compile it."""
+    mask = sum(field.required << list(TABLES).index(name) for name, field in SLOTS[slot].items())
+    return f"(shiftright({mask}, table_no) & 1) = 1"
 
 
 def _text(slot: str) -> Column:

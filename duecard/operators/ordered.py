@@ -5,10 +5,12 @@ about equal size. Each slice is worked on alone, and then corrected by one summa
 slice before it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -24,13 +26,19 @@ def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     There are at most as many slices as shuffle partitions. Spark finds the cuts by sampling, so the
     result is written out: every later reader, and every retried task, has to see the same cuts.
     """
-    return materialize(in_passing_slices(rows, *order))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
 
 
-def in_passing_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """As `in_slices`, but not written out. The result must be read only once, and `order` must have no ties."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
+def sliced_by(rows: DataFrame, number: str) -> DataFrame:
+    """Add `SLICE` by the quantiles of a numeric column, and that column as `POSITION`, gaps and all.
+
+    The cuts are fixed in the plan, so the rows need neither a shuffle nor to be written out.
+    """
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = set(rows.approxQuantile(number, [part / count for part in range(1, count)], 0.1 / count)) or {0}
+    slicer = Bucketizer(splits=[-math.inf, *sorted(cuts), math.inf], inputCol=number, outputCol=SLICE)
+    return slicer.transform(rows).selectExpr(*rows.columns, f"int({SLICE}) AS {SLICE}", f"{number} AS {POSITION}")
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, series: str | None = None) -> DataFrame:
@@ -51,7 +59,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, serie
 def number_where(sliced: DataFrame, **series: tuple[Column, int]) -> tuple[DataFrame, dict[str, int]]:
     """For each (condition, last), add a column that numbers the rows meeting the condition on from `last`.
 
-    `sliced` is in slices or passing slices, possibly filtered or joined since, and is read once. Returns
+    `sliced` comes from `in_slices` or `sliced_by`, possibly filtered or joined since, and is read once. Returns
     its rows with the numbers, which are null where the condition fails, and each column's last number.
     """
     so_far = Window.partitionBy(SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -104,7 +112,7 @@ def latest(value: Column) -> Fold:
 def running(sliced: DataFrame, keys: Sequence[str], **folds: Fold) -> DataFrame:
     """Add one column per fold, taken over the rows that have the same keys and come strictly earlier.
 
-    `sliced` comes from `in_slices`, possibly filtered or joined since. Keys must not be null.
+    `sliced` comes from `in_slices` or `sliced_by`, possibly filtered or joined since. Keys must not be null.
     """
     part = [*keys, SLICE]
     earlier_slices, earlier_rows = _earlier(keys, [SLICE]), _earlier(part, [POSITION])

@@ -37,6 +37,10 @@ def _covering(key: str, spans: list[tuple[int, int]]) -> Column:
     if not spans:
         return F.lit(False)
     gaps = ((before, after) for (_, before), (after, _) in pairwise(spans) if after - before >= _MIN_GAP)
-    widest = sorted(nlargest(_MAX_GAPS, gaps, key=lambda gap: gap[1] - gap[0]))
-    ends = [spans[0][0], *(end for gap in widest for end in gap), spans[-1][1]]
+    ends, covered = [spans[0][0], spans[-1][1]], spans[-1][1] - spans[0][0]
+    for before, after in nlargest(_MAX_GAPS, gaps, key=lambda gap: gap[1] - gap[0]):
+        # Each further range slows the scan down, so it has to spare a fair part of what is left.
+        if (after - before) * _MAX_GAPS < covered:
+            break
+        ends, covered = sorted([*ends, before, after]), covered - (after - before)
     return F.expr(" OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for low, high in zip(ends[::2], ends[1::2])))

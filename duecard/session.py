@@ -19,8 +19,6 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ids and dates compress so well that a table's size on disk would pass millions of rows as fit to broadcast.
     "spark.sql.sources.fileCompressionFactor": "4",
-    # The JVM never compiles a longer method, so a stage that parses many columns is better off in smaller ones.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Long texts would make batches for Python of 64 MB, which are held several times outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # The traffic stream remembers every request id, which is more than a heap should hold.

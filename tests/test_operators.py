@@ -27,6 +27,7 @@ from duecard.operators.ordered import (
     number_rows,
     number_where,
     running_by_key,
+    sliced_by,
     total,
 )
 from duecard.operators.ranges import key_ranges
@@ -69,6 +70,12 @@ def test_slices_are_even_although_one_key_has_most_rows(spark):
     assert len(sizes) == 8 and max(sizes) < 1500
 
 
+def test_slices_by_a_number_are_even_and_in_order_despite_its_gaps(spark):
+    rows = spark.range(8000).selectExpr("if(id < 7000, id, id * 1000000000000000) AS seq")
+    slices = [row[SLICE] for row in sliced_by(rows, "seq").orderBy("seq").collect()]
+    assert slices == sorted(slices) and max(Counter(slices).values()) < 1500
+
+
 def test_a_key_is_hot_when_it_would_overfill_a_partition(spark):
     rows = spark.range(9000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 9 = 1 THEN -2 ELSE id END AS key")
     assert hot_keys(rows, "key") == [-1]
