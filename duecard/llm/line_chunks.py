@@ -4,6 +4,8 @@
    wherever it has a local minimum (Bjorner, Blass and Gurevich, "Content-dependent chunking for
    differential compression", 2010). Cuts depend only on the lines around them, so a passage is cut the
    same way wherever it stands. Chunks have three lines on average.
+   A passage of a few lines may hold no whole chunk. So the shortest run of over `PASSAGE_WORDS` words
+   from each line, and the shortest up to it, count as chunks too. They cover every longer run of lines.
 2. The chunks' digests are counted over the whole corpus, which names the first occurrence of each.
 3. Every later occurrence is compared with the first one byte for byte, and removed if they are equal.
    The ends of a passage share their chunks with other text, so the comparison goes on line by line
@@ -12,8 +14,9 @@
 A short line is never removed by itself. One of over `PASSAGE_WORDS` words is a passage, and a chunk of its own.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,7 +42,8 @@ def remove_repeated_chunks(docs: DataFrame, report: str = "removed_lines") -> Da
     """`docs` with the repeats taken out of `text`, and the numbers of the lines that went, from 0, in `report`.
 
     Lines end at line feeds. The first occurrence is the earliest one in the document of the lowest
-    id; a null id counts as lowest, and a hash of the row breaks ties. Repeats within one text go too.
+    id; a null id counts as lowest, and a hash of the row breaks ties. Repeats within one text go too,
+    also where they overlap, so a long loop of the same lines shrinks to its first turn.
     Rows that are equal in all columns count as one document, and all get its result. Null and empty
     texts stay as they are, and a text that loses every line becomes empty. Every row gives one row.
     Other columns pass through, except that one named like `report` is replaced.
@@ -75,6 +79,17 @@ def _is_passage(line: bytes) -> bool:
     return len(line) > 2 * PASSAGE_WORDS and len(line.split(None, PASSAGE_WORDS)) > PASSAGE_WORDS
 
 
+def _passage_spans(lines: list[bytes]) -> list[tuple[int, int]]:
+    """(start, stop) of the shortest passage that starts, and of the shortest that ends, at each line with words."""
+    counts = [len(line.split(None, PASSAGE_WORDS)) for line in lines]
+    before, spans = [0, *accumulate(counts)], set()
+    for number, count in enumerate(counts):
+        if count:
+            spans.add((number, bisect_right(before, before[number] + PASSAGE_WORDS)))
+            spans.add((bisect_left(before, before[number + 1] - PASSAGE_WORDS) - 1, number + 1))
+    return sorted((start, stop) for start, stop in spans if start >= 0 and stop <= len(lines))
+
+
 def _chunk_digest(lines: list[bytes]) -> int:
     return xxh3_64_intdigest(b"\n".join(lines)) - (1 << 63)
 
@@ -95,6 +110,11 @@ def _chunks(text: bytes) -> Iterator[tuple[int, ...]]:
             low, high = start - reach(own - 1, own - 2), stop + reach(own + 1, own + 2)
             yield _chunk_digest(lines[start:stop]), low, start, stop, high
 
+    # These need no neighbours. Their digests are inverted, so that none is the first occurrence of a chunk that does.
+    for start, stop in _passage_spans(lines):
+        if stop - start > 1:
+            yield ~_chunk_digest(lines[start:stop]), start, start, stop, stop
+
 
 def _chunk_lists(texts: pa.Array) -> pa.Array:
     return pa.array([list(_chunks(text)) for text in texts.cast(pa.binary()).to_pylist()], pa.list_(_CHUNK_TYPE))
