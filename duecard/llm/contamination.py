@@ -1,14 +1,16 @@
 """Finds the training documents that contain a benchmark's test items.
 
-Spark builds a BM25 index of the items. Every passage of every document is a query against it, and all
-items that score enough are retrieved (see `wand`). A retrieved item counts only if the document also has
-the words of its question and answer in their order. The documents are never shuffled.
+Spark builds a BM25 index of the items. Every document is a query against it, and all items that score
+enough are retrieved (see `wand`). A retrieved item counts only if the document also has its words in their
+order: half of them, the whole question, or one long run. The documents are never shuffled.
 
-Scores are shares of what an item scores against itself, so one threshold serves items of any length.
+Each item is retrieved from the least score that such an overlap can have, so retrieval loses no leak.
+A leak's score is that of the document's best passage, as a share of what the item scores against itself.
 """
 
 from collections import defaultdict
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -37,16 +39,24 @@ class LeakSettings:
     # A passage starts at every so many words and is twice as long. Longer items are indexed in parts
     # of this length, so that each part fits into one passage wherever it stands.
     stride: int = 64
-    # The share of its own BM25 score from which an item is retrieved.
-    min_score: float = 0.45
     # A word of an item overlaps if it is in a run of so many words that the document has too.
     ngram: int = 5
     # A leak overlaps in this share of the item's words, and in this many words unless the item has fewer.
     min_overlap: float = 0.5
     min_words: int = 8
+    # So many consecutive words of an item are a leak, however long the item is.
+    min_run: int = 50
     # The benchmark is broadcast in shards of this many words, plus one item. Each costs a scan of the corpus.
     shard_words: int = 1_000_000
 
+    def words_needed(self, length: int) -> int:
+        """How many overlapping words, wherever they stand, make a leak of an item of `length` words."""
+        return max(ceil(self.min_overlap * length), min(self.min_words, length), 1)
+
+    def is_telling(self, question: np.ndarray) -> bool:
+        """Whether a question is a leak without its answer. A very short one also occurs by chance."""
+        return len(question) >= max(self.min_words, 1)
+
 
 def questions_and_answers(items: DataFrame) -> DataFrame:
     """(item_id, question, answer) for items that come as one `text`.
@@ -134,49 +144,95 @@ class _ShardSearcher:
     """The index and the words of one shard of the benchmark."""
 
     def __init__(self, items: pa.Table, postings: pa.Table, settings: LeakSettings):
-        postings = postings.sort_by([("item", "ascending"), ("part", "ascending")])
+        postings = postings.sort_by([(name, "ascending") for name in ("item", "part", "term")])
         item, part, term, impact = (postings[name].to_numpy() for name in ("item", "part", "term", "impact"))
         entries = run_bounds(item, part)
         items = items.sort_by("item")
         self._settings = settings
-        self._index = BlockMaxIndex(term, owners(np.diff(entries)), impact)
+        self._entries, self._terms, self._impacts = entries, term, impact
         self._items = items["item"].to_numpy()
         self._item_of_entry = np.searchsorted(self._items, item[entries[:-1]])
+        self._first_entries = run_bounds(self._item_of_entry)
         self._parts = [items[name].combine_chunks() for name in ("question", "answer")]
+        self._runs = self._runs_by_size()
+        # With impacts in units of their entry's least score, every entry is retrieved from a score of 1.
+        least, entry = np.array([*map(self._least_score, range(len(entries) - 1))]), owners(np.diff(entries))
+        self._index = BlockMaxIndex(term, entry, impact / least[entry])
 
     def matches(self, texts: pa.Array) -> pa.Array:
         words = read_words(texts)
         matches: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for (text, item), score in self._retrieve(words).items():
-            if overlaps := self._verify(item, words.hashes[words.bounds[text] : words.bounds[text + 1]]):
-                matches[text].append((self._items[item], min(round(score, 9), 1), *overlaps))
+        for text, item in self._retrieve(words):
+            own = words.hashes[words.bounds[text] : words.bounds[text + 1]]
+            if overlaps := self._verify(item, own):
+                matches[text].append((self._items[item], min(round(self._best_score(item, own), 9), 1), *overlaps))
         return pa.array(matches, pa.list_(_MATCH_TYPE))
 
-    def _retrieve(self, words: Words) -> dict[tuple[int, int], float]:
-        """The best score of a passage, for each text and item where that is high enough."""
-        lengths, stride = np.diff(words.bounds), self._settings.stride
-        passages = np.maximum(-(-lengths // stride) - 1, 1)
-        lists = self._index.lists_of(words.hashes.view(np.int64))
-        indexed = np.flatnonzero(lists >= 0)
-        texts, steps = owners(lengths)[indexed], ranges(0, lengths)[indexed] // stride
-        # A word is in the passage that starts in its own stride, and in the one before.
-        first, last = bounds_of(passages)[texts], passages[texts] - 1
-        queries = np.concatenate([first + np.maximum(steps - 1, 0), first + np.minimum(steps, last)])
-
-        best, text_of_passage = defaultdict(float), owners(passages)
-        for passage, entry, score in self._index.search(queries, np.tile(lists[indexed], 2), self._settings.min_score):
-            pair = text_of_passage[passage], self._item_of_entry[entry]
-            best[pair] = max(best[pair], score)
-        return best
+    def _words_of(self, item: int) -> list[np.ndarray]:
+        return [part[item].values.to_numpy().view(np.uint64) for part in self._parts]
+
+    def _runs_by_size(self) -> dict[int, np.ndarray]:
+        """The sorted hashes of the runs of words that an overlap with any item is made of."""
+        runs, size = defaultdict(list), min(self._settings.ngram, self._settings.min_run)
+        for parts in map(self._words_of, range(len(self._items))):
+            for words in (np.concatenate(parts), *(part for part in parts if 0 < len(part) < size)):
+                runs[min(size, len(words))].append(ngrams(words, min(size, len(words))))
+        return {size: np.unique(np.concatenate(hashes)) for size, hashes in runs.items()}
+
+    def _least_score(self, entry: int) -> float:
+        """A bound such that every leak of an item reaches that of at least one of its entries."""
+        settings, item = self._settings, self._item_of_entry[entry]
+        (question, answer), (first, beyond) = self._words_of(item), self._first_entries[item : item + 2]
+        whole = np.concatenate([question, answer]).view(np.int64)
+        words = whole[: (entry - first + 1) * settings.stride][-settings.stride :]
+        # A term's impact is divided among its repeats, so no choice of words adds up to more than it scores.
+        _, terms, repeats = np.unique(words, return_inverse=True, return_counts=True)
+        worth = (self._impacts[self._entries[entry] : self._entries[entry + 1]] / repeats)[terms]
+
+        # Of scattered words, some entry has at least its even share. Of a run, some entry has half or is filled.
+        scores = [np.sort(worth)[: -(-settings.words_needed(len(whole)) // (beyond - first))].sum()]
+        if len(whole) >= settings.min_run:
+            scores.append(np.convolve(worth, np.ones(min(-(-settings.min_run // 2), len(worth))), "valid").min())
+        if entry == first and settings.is_telling(question):
+            scores.append(worth[: len(question)].sum())
+        return min(scores)
+
+    def _retrieve(self, words: Words) -> list[tuple[int, int]]:
+        """Each (text, item) that may be a leak. A text's query is its words in runs that some item has too."""
+        texts, shared = owners(np.diff(words.bounds)), np.zeros(len(words.hashes), bool)
+        for size, runs in self._runs.items():
+            starts = np.flatnonzero(_is_among(ngrams(words.hashes, size), runs))
+            shared[starts[:, None] + np.arange(size)] = True
+        lists = self._index.lists_of(words.hashes[shared].view(np.int64))
+        hits = self._index.search(texts[shared][lists >= 0], lists[lists >= 0], 1)
+        return sorted({(text, self._item_of_entry[entry]) for text, entry, _ in hits})
 
     def _verify(self, item: int, text: np.ndarray) -> list[float | None] | None:
-        """The shares of the question and of the answer that the text has, if together they make a leak."""
-        parts = [part[item].values.to_numpy().view(np.uint64) for part in self._parts]
-        covered = [_covered_words(part, text, self._settings.ngram) for part in parts]
-        length = sum(map(len, parts))
-        if sum(covered) < max(self._settings.min_overlap * length, min(self._settings.min_words, length)):
-            return None
-        return [count / len(part) if len(part) else None for count, part in zip(covered, parts)]
+        """The shares of the question and of the answer that the text has, if they make a leak."""
+        settings, parts = self._settings, self._words_of(item)
+        covered, whole = [_covered_words(part, text, settings.ngram) for part in parts], np.concatenate(parts)
+        is_leak = (
+            sum(covered) >= settings.words_needed(len(whole))
+            or (covered[0] == len(parts[0]) and settings.is_telling(parts[0]))
+            or (len(whole) >= settings.min_run and _covered_words(whole, text, settings.min_run) > 0)
+        )
+        return [count / len(part) if len(part) else None for count, part in zip(covered, parts)] if is_leak else None
+
+    def _best_score(self, item: int, text: np.ndarray) -> float:
+        """The highest score of any passage of the text against any entry of the item."""
+        best, words = 0.0, text.view(np.int64)
+        for entry in range(*self._first_entries[item : item + 2]):
+            own = slice(*self._entries[entry : entry + 2])
+            terms, impacts = self._terms[own], self._impacts[own]
+            places = np.flatnonzero(_is_among(words, terms))
+            by_stride = np.zeros((len(words) // self._settings.stride + 2, len(terms)), bool)
+            by_stride[places // self._settings.stride, np.searchsorted(terms, words[places])] = True
+            best = max(best, float(((by_stride[:-1] | by_stride[1:]) * impacts).sum(axis=1).max()))
+        return best
+
+
+def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
 
 
 def _covered_words(part: np.ndarray, text: np.ndarray, size: int) -> int:
@@ -184,6 +240,5 @@ def _covered_words(part: np.ndarray, text: np.ndarray, size: int) -> int:
     size = min(size, len(part))
     if not 0 < size <= len(text):
         return 0
-    own, present = ngrams(part, size), np.sort(ngrams(text, size))
-    shared = present.take(np.searchsorted(present, own), mode="clip") == own
+    shared = _is_among(ngrams(part, size), np.sort(ngrams(text, size)))
     return np.count_nonzero(np.convolve(shared, np.ones(size)))

@@ -42,7 +42,8 @@ def test_items_are_found_wherever_they_stand_and_lookalikes_are_not(spark, shard
         ("So two plus two = 4.", ("tiny", 1, 1)),
         ("So two plus two = 5.", None),
         (" ".join(sorted(f"{question} {answer}".split())), None),
-        (prose(3, 100), None),
+        (prose(3, 100), ("long", 0.25, None)),
+        (prose(3, 49), None),
         *((clean, None) for clean in (answer, prose(104, 500), "", None)),
     ]
     docs, settings = numbered(spark, [text for text, _ in cases]), LeakSettings(shard_words=shard_words)
@@ -53,6 +54,31 @@ def test_items_are_found_wherever_they_stand_and_lookalikes_are_not(spark, shard
     assert by_id(leaks)[0]["score"] == 1
 
 
+def leaking_docs(spark, texts, items):
+    leaks = find_leaks(numbered(spark, texts), spark.createDataFrame(items, ITEMS))
+    return sorted(tuples(leaks.select("doc_id", "item_id")))
+
+
+def test_a_whole_question_or_a_long_run_is_a_leak_however_long_the_answer(spark):
+    question, answer = prose(1, 12), prose(2, 288)
+    words = f"{question} {answer}".split()
+    runs = [[f"{prose(3, at)} {' '.join(words[at : at + size])}" for at in range(251)] for size in (50, 49)]
+    leaking, clean = [f"{prose(4, 60)} {question}", *runs[0]], [prose(1, 11), *runs[1][1:]]
+
+    found = leaking_docs(spark, leaking + clean, [("essay", question, answer)])
+
+    assert found == [(n, "essay") for n in range(len(leaking))]
+
+
+def test_half_of_an_item_is_retrieved_though_its_words_are_common_or_far_apart(spark):
+    common = prose(1, 20).split()
+    items = [("main", f"{' '.join(common)} {prose(2, 20)}", None)]
+    items += [(f"other {n}", " ".join(reversed(common)), prose(n, 20)) for n in range(10, 40)]
+    scattered = f" {prose(3, 300)} ".join(" ".join(common[at : at + 5]) for at in range(0, 20, 5))
+
+    assert leaking_docs(spark, [prose(1, 20), scattered, prose(1, 19)], items) == [(0, "main"), (1, "main")]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     marked = mark_contaminated(numbered(spark, ["some text"]), spark.createDataFrame([], ITEMS))
     assert tuples(marked) == [(0, "some text", False, [])]
