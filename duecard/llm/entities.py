@@ -41,7 +41,7 @@ LABEL = r"""(?i:password|passwd|(?:client_)?secret|(?:access_|auth_)?token|api[_
 # Each kind's pattern. Where several match at one place, the first counts.
 PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "secret": rf"""{LABEL}[^\s"']{{5,255}}[\p{{L}}\p{{N}}=]|(?:{KEY_PREFIX})[A-Za-z0-9_-]{{16,255}}+""",
+    "secret": rf"""{LABEL}[^\s"']{{5,}}[\p{{L}}\p{{N}}=_]|(?:{KEY_PREFIX})[A-Za-z0-9_-]{{16,}}+""",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{4}\d[A-Z0-9]{6,25}|(?: [A-Z0-9]{4})(?: \d[A-Z0-9]{3}){2,6}(?: \d{1,3})?)",
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?=\p{{XDigit}}*\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",

@@ -94,7 +94,7 @@ def propose(kind: Column, entity: Column, role: Column, seed: Column, attempt: C
             name=F.coalesce(_given_name(scrambled, role, seed, attempt), scrambled),
         )
 
-    return _bind(F.concat(head, _scramble(body, seed, hexadecimal), tail), finish)
+    return _bind(F.concat(head, _bind(hexadecimal, lambda is_hex: _scramble(body, seed, is_hex)), tail), finish)
 
 
 def written_like(surrogate: Column, kind: Column, written: Column) -> Column:
