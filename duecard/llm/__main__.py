@@ -7,9 +7,11 @@ from duecard.llm import queries
 from duecard.session import build_session
 
 JOBS = (
+    queries.url_verdicts,
     queries.page_texts,
     queries.document_languages,
     queries.toxicity_grades,
+    queries.filter_interactions,
     queries.pseudonymized_texts,
     queries.exact_duplicates,
     queries.texts_without_repeats,
@@ -17,6 +19,7 @@ JOBS = (
     queries.benchmark_leaks,
     queries.byte_pair_round_trip,
     queries.packed_token_ids,
+    queries.compressed_embeddings,
 )
 
 

@@ -1,7 +1,8 @@
 """Each corpus operator as a ready-made job over a folder of tables, with its production settings.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `pages` (page_id, url, html),
-`labels` (doc_id, toxic) and `benchmark` (item_id, text), each as `NAME.parquet`.
+`labels` (doc_id, quality, toxic), `benchmark` (item_id, text) and `embeddings` (vec_id, embedding, label),
+each as `NAME.parquet`.
 """
 
 import logging
@@ -13,13 +14,18 @@ from pyspark.sql import functions as F
 from duecard.llm.byte_pairs import BytePairCodec, encode_and_decode
 from duecard.llm.contamination import mark_contaminated, questions_and_answers
 from duecard.llm.exact_copies import mark_copies
+from duecard.llm.filter_audit import audit_filters
 from duecard.llm.html_text import extract_text
 from duecard.llm.languages import identify_languages, train_language_model
 from duecard.llm.line_chunks import remove_repeated_chunks
 from duecard.llm.near_copies import near_duplicate_classes
 from duecard.llm.pseudonyms import pseudonymize
+from duecard.llm.quality_rules import RULES, rule_failures
 from duecard.llm.token_files import TextEncoder, read_token_files, write_token_files
 from duecard.llm.toxicity import SeverityModel, score_severity, train_severity_model
+from duecard.llm.url_rules import ALLOW, BLOCK, judge_urls
+from duecard.llm.vector_codes import compress_vectors
+from duecard.operators.keyed import join_summary, with_totals
 from duecard.session import tune
 from duecard.sources.library import table_path
 from duecard.sources.scratch import scratch_path
@@ -37,6 +43,18 @@ END_OF_DOCUMENT = 2
 # The labels only say toxic or not. The toxic texts are split into so many grades by how much abuse they hold.
 TOXIC_GRADES = 3
 
+# The letters by which an audit names the quality rules.
+RULE_LETTERS = dict(zip("ABCDE", RULES, strict=True))
+
+# The listed URLs, each with its verdict.
+URL_RULES = {
+    "com/": ALLOW,
+    "example.com/en/": BLOCK,
+    "www.example.com/en/": ALLOW,
+    "net/es/": BLOCK,
+    "net/fr/": BLOCK,
+}
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One table of the folder, in a session that is tuned for the operators."""
@@ -103,6 +121,37 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_chunks(read_corpus_table(spark, folder).select("doc_id", "text"))
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of the five quality rules removes from each source, at each step of all their 120 orders."""
+    failures = rule_failures(read_corpus_table(spark, folder), "source")
+    labels = read_corpus_table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("bool_or(quality = 1) AS is_good"), F.expr("bool_or(toxic = 1) AS is_toxic"))
+    audit = audit_filters(
+        join_summary(failures, labels, "doc_id"),
+        {letter: F.col(rule) for letter, rule in RULE_LETTERS.items()},
+        part=F.coalesce("source", F.lit("")),
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sound embedding as a code of four bytes, with the error that this leaves in it and in its label."""
+    compressed = compress_vectors(read_corpus_table(spark, folder, "embeddings").select("vec_id", "embedding", "label"))
+    # Inside a struct, null labels equal each other.
+    coded = compressed.rows.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "struct(label) AS label")
+    totalled = with_totals(coded, "label", "vec_id", label_error=F.sum("error"))
+    fingerprint = F.lit(compressed.fingerprint()).alias("codebooks_sha256")
+    return totalled.select("vec_id", "code", "error", "label_error", fingerprint)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule. What no rule fits is allowed."""
+    listed = F.create_map(*(F.lit(text) for rule in URL_RULES.items() for text in rule))
+    rules = spark.range(0, 1, 1, 1).select(F.explode(listed).alias("url", "verdict"))
+    return judge_urls(read_corpus_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
 def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's test items, as questions and answers."""
     return questions_and_answers(read_corpus_table(spark, folder, "benchmark"))

@@ -5,7 +5,10 @@ import re
 from collections import Counter
 from random import Random
 
-from tests.support.tables import records
+import duckdb
+
+from duecard.definitions import sql_definition
+from tests.support.tables import assert_same_rows, records
 
 DOCS = "doc_id bigint, text string"
 
@@ -47,6 +50,17 @@ def by_id(frame):
     return {row["doc_id"]: row for row in records(frame)}
 
 
+def assert_equals_its_sql(spark, query, folder, *tables):
+    """The query gives the columns and rows of its SQL. Each table is one Parquet file."""
+    with duckdb.connect() as database:
+        for name in tables:
+            database.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+        expected = database.sql(sql_definition(query)).to_arrow_table()
+    actual = query(spark, str(folder)).toArrow()
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
 def shingle_weights(text, size=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
     runs = Counter(tuple(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words))))
