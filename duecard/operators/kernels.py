@@ -1,10 +1,9 @@
-"""The two small routines that run inside tasks, each on a bounded part of the rows."""
+"""The vectorised routines that run inside tasks, each on a bounded part of the rows."""
 
 import sys
-from collections import Counter
 from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,38 +12,44 @@ from pyspark import cloudpickle
 # Sent along with each task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# What is known about a claim, from best to worst. A bidder fares as their worst claim does.
-HOLDS, OPEN, FAILS = range(3)
+# The entries whose bidders are settled together. A chain of conflicts costs one sweep of a block for each link.
+BLOCK_ENTRIES = 512
 
 # The most edges that are contracted together.
 MAX_EDGES = 2_000_000
 
+_NO_LIMIT = 2**62
 
-def judge_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Judge one `slice` of claims (turn, resource, places, rivals), in which each bidder's claims are adjacent.
 
-    `rivals` counts the earlier claims that would take the resource, in any slice, up to the most places there are.
-    """
-    batches = [batch for batch in batches if len(batch)]
-    if not batches:
-        return
-    claims = pa.Table.from_batches(batches)
-    counts = (claims[name].to_pylist() for name in ("places", "rivals"))
-    rows = zip(_codes(claims["turn"]), _codes(claims["resource"]), *counts)
-    # For each resource, how many bidders got it for certain and how many may have.
-    certain, possible, verdicts = Counter(), {}, []
-    # A slice's first bidder may have further claims in the slice before.
-    is_whole = claims["slice"][0].as_py() == 0
-    for _, bid in groupby(rows, key=itemgetter(0)):
-        bid = [(resource, places, possible.setdefault(resource, rivals)) for _, resource, places, rivals in bid]
-        verdict = max(_verdict(places, certain[resource], at_most) for resource, places, at_most in bid)
-        for resource, places, _ in bid:
-            if places and verdict != FAILS:
-                possible[resource] += 1
-                certain[resource] += is_whole and verdict == HOLDS
-        verdicts += [verdict] * len(bid)
-        is_whole = True
-    yield from claims.drop(["rivals", "slice"]).append_column("verdict", pa.array(verdicts, pa.int8())).to_batches()
+class _Entries(NamedTuple):
+    """The columns that `contests` describes, with small numbers for bidders and resources, and without nulls."""
+
+    bidder: np.ndarray
+    resource: np.ndarray
+    places: np.ndarray
+    needs: np.ndarray
+    amount: np.ndarray
+    clears: np.ndarray
+
+
+def failing_bidders(table: pa.Table) -> pa.Table:
+    """(turn, slice) for the bidders who fail a test among one slice of entries. Tests without a turn only bar."""
+    table = table.sort_by("position", null_placement="at_start")
+    codes = (table[name].cast(pa.large_string()).fill_null("").combine_chunks() for name in ("bidder", "resource"))
+    defaults = {"places": _NO_LIMIT, "needs": -_NO_LIMIT, "amount": 0, "clears": 0}
+    entries = _Entries(
+        *(names.dictionary_encode().indices.to_numpy() for names in codes),
+        *(table[name].cast(pa.int64()).fill_null(default).to_numpy() for name, default in defaults.items()),
+    )
+    levels, admitted, fails = np.zeros(len(table), np.int64), np.ones(len(table), bool), np.zeros(len(table), bool)
+    # A bidder's tests are adjacent, and no block may end among them.
+    bids = np.flatnonzero(np.diff(entries.bidder, prepend=-1, append=-1))
+    cuts = bids[bids.searchsorted([*range(0, len(table), BLOCK_ENTRIES), len(table)])]
+    for start, stop in pairwise(np.unique(cuts)):
+        block = start + entries.resource[start:stop].argsort(kind="stable")
+        fails[block] = _settle_block(_Entries(*(column[block] for column in entries)), levels, admitted)
+    failed = np.flatnonzero(fails & table["turn"].is_valid().to_numpy())
+    return table.select(["turn", "slice"]).take(failed[np.unique(entries.bidder[failed], return_index=True)[1]])
 
 
 def link_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,16 +64,28 @@ def link_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _stars(pa.Table.from_batches(gathered))
 
 
-def _verdict(places: int | None, at_least: int, at_most: int) -> int:
-    if places is None:
-        return HOLDS if at_least else OPEN if at_most else FAILS
-    return HOLDS if at_most < places else OPEN if at_least < places else FAILS
-
+def _settle_block(block: _Entries, levels: np.ndarray, admitted: np.ndarray) -> np.ndarray:
+    """Which entries fail, of a block that is ordered by resource and then time. Updates `levels` and `admitted`.
 
-def _codes(values: pa.ChunkedArray) -> Iterator[tuple[int, ...]]:
-    """Small numbers that are equal where the values, or all their fields, are."""
-    fields = (field.combine_chunks().dictionary_encode(null_encoding="encode") for field in values.flatten())
-    return zip(*(field.indices.to_numpy().tolist() for field in fields))
+    A sweep takes all levels as running sums over those admitted so far, and tests all entries against them.
+    """
+    is_first, rows = np.diff(block.resource, prepend=-1) != 0, np.arange(len(block.resource))
+    opening, fails = np.where(is_first, levels[block.resource], 0), np.zeros(len(rows), bool)
+    was_admitted, restarts = admitted[block.bidder], is_first.copy()
+    while True:
+        counts = admitted[block.bidder]
+        added, cleared = block.amount * counts, counts & (block.clears != 0)
+        restarts[1:] = is_first[1:] | cleared[:-1]
+        before = added.cumsum() - added
+        level = before + (opening - before)[np.maximum.accumulate(rows * restarts)]
+        failed_before, fails = fails, (level >= block.places) | (level < block.needs)
+        if np.array_equal(fails, failed_before):
+            break
+        admitted[block.bidder] = was_admitted
+        admitted[block.bidder[fails]] = False
+    is_last = np.append(is_first[1:], True)
+    levels[block.resource[is_last]] = np.where(cleared, 0, level + added)[is_last]
+    return fails
 
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:

@@ -20,13 +20,13 @@ SLICE = "_slice"
 POSITION = "_position"
 
 
-def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+def in_slices(rows: DataFrame, *order: Column | str, count: int | None = None) -> DataFrame:
     """Add `SLICE` and `POSITION`, which both rise with `order`. Positions are consecutive within a slice.
 
-    There are at most as many slices as shuffle partitions. Spark finds the cuts by sampling, so the
-    result is written out: every later reader, and every retried task, has to see the same cuts.
+    There are at most `count` slices, or else as many as shuffle partitions. Spark finds the cuts by sampling,
+    so the result is written out: every later reader, and every retried task, has to see the same cuts.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = rows.repartitionByRange(*([count] if count else []), *order).sortWithinPartitions(*order)
     return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
 
 

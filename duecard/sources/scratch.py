@@ -11,7 +11,8 @@ from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from duecard.sources.files import TemporaryFolder
 
@@ -59,6 +60,13 @@ def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     return _stored(rows, scratch_path(rows.sparkSession, "table"), by)
 
 
+def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also give how many rows were written, or how many met a condition, at no further job."""
+    written = Observation()
+    counted = F.count("*") if condition is None else F.count(F.when(condition, 1))
+    return materialize(rows.observe(written, counted.alias("rows"))), written.get["rows"]
+
+
 class SuccessiveTables:
     """The scratch tables of a loop, of which only the latest is kept."""
 

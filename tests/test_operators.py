@@ -144,11 +144,11 @@ def test_admission_gets_through_a_long_chain_of_conflicts(spark):
 
 
 def test_separate_chains_of_conflicts_are_settled_side_by_side(spark, caplog):
-    caplog.set_level("INFO", "duecard.operators.admission")
+    caplog.set_level("INFO", "duecard.operators.contests")
     claims = [(turn, str(turn + 20 * step), 1) for turn in range(2000) for step in (0, 1)]
     refused = refused_turns(spark.createDataFrame(claims, CLAIMS), slice_claims=1000)
     assert sorted(tuples(refused)) == refused_one_by_one(claims)
-    assert sum(record.name.endswith("admission") for record in caplog.records) <= 2
+    assert sum(record.name.endswith("contests") for record in caplog.records) <= 2
 
 
 def test_a_bidder_may_span_many_slices_and_others_may_require_what_it_got(spark):
