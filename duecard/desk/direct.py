@@ -60,7 +60,7 @@ def insert_requests(warehouse: Warehouse, requests: DataFrame, policy: Policy =
     last_ids = library.last_ids("loans", "reservations", "loan_returns", "fines")
     with scratch_scope(warehouse.spark):
         lendings = _judge_lendings(library, batch.where(F.col("kind") != RETURN), last_ids)
-        returns = _judge_returns(library, batch.where(F.col("kind") == RETURN), lendings, last_ids, policy)
+        returns = _judge_returns(library.lifetime, batch.where(F.col("kind") == RETURN), lendings, last_ids, policy)
         return snapshot.commit(_changes(library, lendings.unionByName(returns, allowMissingColumns=True)))
 
 

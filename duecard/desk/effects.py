@@ -1,4 +1,4 @@
-"""What new loans, returns and payments do to the other tables. No rule is checked here."""
+"""What new loans and returns do to the other tables. No rule is checked here."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +35,3 @@ def fines_for(returns: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """As `late_fines`, for returns that already carry their loan's `due_date`."""
     late = returns.where(returned_late())
     return late.select("return_id", late_fine("return_date", policy).alias("amount"), F.lit(False).alias("paid"))
-
-
-def newly_paid_fines(fines: DataFrame, payments: DataFrame) -> DataFrame:
-    """The fines that the payments change, as they stand afterwards. Paying twice or an unknown id changes none."""
-    return having_key(fines.where("paid IS NOT TRUE"), payments, "fine_id").withColumn("paid", F.lit(True))

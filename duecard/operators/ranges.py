@@ -2,12 +2,15 @@
 
 Parquet records the lowest and highest value of every page, and skips the pages that a filter rules out.
 Ids rise with time, so the rows that a batch of recent events asks for lie in a few pages of a long history.
+
+Ranges do not help where the keys are scattered, or the table is not in their order. A small batch's keys are
+therefore listed too. Parquet looks them up in each row group's Bloom filter, and skips the groups that hold none.
 """
 
 from heapq import nlargest
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row
 from pyspark.sql import functions as F
 
 from duecard.operators.keyed import having_key
@@ -19,21 +22,62 @@ _CELLS = 256
 _MAX_GAPS = 31
 _MIN_GAP = 1_000
 
+# The most keys of a batch that are listed in a filter. More would find a match in nearly every row group.
+MAX_LISTED_KEYS = 1_000
+
+# A row group is read if any listed key passes its Bloom filter, so a single key must do so very rarely by chance.
+_FALSE_POSITIVES = 0.1 / MAX_LISTED_KEYS
+_BLOOM_BYTES_PER_KEY = 4
+ROWS_PER_GROUP = 1 << 18
+
 
 def key_ranges(rows: DataFrame, *keys: str) -> dict[str, Column]:
     """For each of these whole-number columns, a filter of a few ranges that lets through all its values in `rows`."""
-    values = rows.unpivot([], list(keys), "key", "value").dropna()
-    cell = F.expr(f"floor(signum(value) * log1p(abs(double(value))) * {_CELLS})")
-    cells = values.groupBy("key", cell).agg(F.min("value"), F.max("value")).collect()
-    return {key: _covering(key, sorted((low, high) for name, _, low, high in cells if name == key)) for key in keys}
+    return {key: _covering(key, cells) for key, cells in _cells(rows, keys).items()}
+
+
+def key_filters(rows: DataFrame, *keys: str) -> dict[str, Column]:
+    """Like `key_ranges`, and where a column has at most `MAX_LISTED_KEYS` values, the filter lets through no other."""
+    cells = _cells(rows, keys)
+    filters = {key: _covering(key, cells[key]) for key in keys}
+    if few := [key for key in keys if 0 < sum(cell.size for cell in cells[key]) <= MAX_LISTED_KEYS]:
+        for key, values in zip(few, rows.agg(*map(F.collect_set, few)).first()):
+            filters[key] &= F.expr(f"{key} IN ({', '.join(f'{value}L' for value in sorted(values))})")
+    return filters
 
 
 def rows_for(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of `table` whose key occurs in `batch`, without reading or shuffling most of the others."""
-    return having_key(table.where(key_ranges(batch, key)[key]), batch, key)
+    return having_key(table.where(key_filters(batch, key)[key]), batch, key)
+
+
+def with_bloom_filters(writer: DataFrameWriter, *keys: str, rows_per_group: int = ROWS_PER_GROUP) -> DataFrameWriter:
+    """Have Parquet write row groups of bounded size, each with a Bloom filter for each of these columns."""
+    options = {
+        "parquet.block.row.count.limit": rows_per_group,
+        # Parquet fits each filter to its group's values, but only from some hundreds of them up.
+        "parquet.bloom.filter.max.bytes": max(rows_per_group, 1_024) * _BLOOM_BYTES_PER_KEY,
+        "parquet.bloom.filter.adaptive.enabled": True,
+    }
+    for key in keys:
+        options[f"parquet.bloom.filter.enabled#{key}"] = True
+        options[f"parquet.bloom.filter.fpp#{key}"] = _FALSE_POSITIVES
+    return writer.options(**options)
+
+
+def _cells(rows: DataFrame, keys: tuple[str, ...]) -> dict[str, list[Row]]:
+    """For each key, the `low` and `high` value and the `size` of each occupied cell, in order."""
+    if not keys:
+        return {}
+    values = rows.unpivot([], list(keys), "key", "value").dropna()
+    cell = F.expr(f"floor(signum(value) * log1p(abs(double(value))) * {_CELLS})")
+    extent = (F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
+    cells = sorted(values.groupBy("key", cell).agg(*extent).collect(), key=lambda cell: cell.low)
+    return {key: [cell for cell in cells if cell.key == key] for key in keys}
 
 
-def _covering(key: str, spans: list[tuple[int, int]]) -> Column:
+def _covering(key: str, cells: list[Row]) -> Column:
+    spans = [(cell.low, cell.high) for cell in cells]
     if not spans:
         return F.lit(False)
     gaps = ((before, after) for (_, before), (after, _) in pairwise(spans) if after - before >= _MIN_GAP)

@@ -20,6 +20,11 @@ def open_loans(library: Library) -> DataFrame:
     return library.loans.join(library.loan_returns, "loan_id", "left_anti")
 
 
+def unlent_copies(library: Library) -> DataFrame:
+    """The copies that appear in no loan."""
+    return library.copies.join(library.loans.select("copy_id").distinct(), "copy_id", "left_anti")
+
+
 def loans_with_returns(library: Library) -> DataFrame:
     """Every loan, with null return columns while it is open."""
     return library.loans.join(library.loan_returns, "loan_id", "left")
@@ -31,7 +36,12 @@ def loans_with_fines(library: Library) -> DataFrame:
 
 
 def fines_with_loans(library: Library) -> DataFrame:
-    """The fines that can be traced to a loan, and so to a member."""
+    """The fines that can be traced to a loan, and so to a member.
+
+    Starting from the fines keeps both joins small. But that would shuffle returns which lie beside their loans.
+    """
+    if library.is_bucketed:
+        return library.fines.join(library.loan_returns.join(library.loans, "loan_id"), "return_id")
     return library.fines.join(library.loan_returns, "return_id").join(library.loans, "loan_id")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from duecard.functions.sql import register_sql
 from duecard.operators.keyed import first_by_key, join_summary, latest_by_key, lookup, row_counts, union_all
+from duecard.operators.ranges import key_filters
 from duecard.plans.reports import available_copies
 from duecard.schema import TABLES
 from duecard.sources.library import Library
@@ -43,13 +44,17 @@ def members_except_latest_borrower(library: Library, count: int = 1) -> DataFram
 
 
 def request_context(library: Library, requests: DataFrame) -> DataFrame:
-    """What the tables say about the copy, loan and fine that each desk request names."""
-    found = lookup(
-        requests.select("seq", "copy_id", "loan_id", "fine_id"),
-        copy_id=library.copies.selectExpr("copy_id", "status AS copy_status"),
-        loan_id=library.loans.selectExpr("loan_id", "copy_id AS loan_copy_id", "due_date AS loan_due_date"),
-        fine_id=library.fines.selectExpr("fine_id", "paid AS fine_paid"),
-    )
+    """What the tables say about the copy, loan and fine that each desk request names.
+
+    The requests' ids are pushed into the scans, so a few of them read a few row groups of each table.
+    """
+    tables = {
+        "copy_id": library.copies.selectExpr("copy_id", "status AS copy_status"),
+        "loan_id": library.loans.selectExpr("loan_id", "copy_id AS loan_copy_id", "due_date AS loan_due_date"),
+        "fine_id": library.fines.selectExpr("fine_id", "paid AS fine_paid"),
+    }
+    reach = key_filters(requests, *tables)
+    found = lookup(requests.select("seq", *tables), **{key: rows.where(reach[key]) for key, rows in tables.items()})
     return found.select("seq", "copy_status", "loan_copy_id", "loan_due_date", "fine_paid").distinct()
 
 

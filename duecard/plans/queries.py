@@ -3,11 +3,15 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from duecard.operators.keyed import union_all
 from duecard.plans import accounts, audits, lookups, matching, reports, reservations, stock, trends
 from duecard.policy import DEFAULT_AS_OF, HISTORY_START
 from duecard.registry import named_query
+from duecard.sources.layout import ArrangedLibrary, arrange_library
 from duecard.sources.library import read_table
+from duecard.sources.scratch import scratch_path
 from duecard.sources.warehouse import open_library
 
 
@@ -297,3 +301,41 @@ def similar_author_names(spark: SparkSession, folder: str) -> DataFrame:
 def similar_books(spark: SparkSession, folder: str) -> DataFrame:
     """Pair the books that have half their readers or more in common."""
     return matching.similar_books(open_library(spark, folder))
+
+
+@named_query
+def bucketed_loan_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """List returns, fines, unpaid fines and open loans from loans and returns that lie in the same buckets."""
+    library = _arranged(spark, folder)
+    return _stacked(
+        return_history=reports.return_history(library),
+        fine_ledger=reports.fine_ledger(library),
+        unpaid_fines=reports.unpaid_fines(library),
+        member_open_loans=accounts.member_open_loans(library),
+    )
+
+
+@named_query
+def recent_loan_rankings(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Rank titles and staff by their recent loans, opening only the months that count."""
+    library = _arranged(spark, folder)
+    return _stacked(
+        most_borrowed_titles=reports.most_borrowed_titles(library, as_of).toDF("name", "loan_count"),
+        employee_loans_latest_month=reports.employee_loans_latest_month(library).toDF("name", "loan_count"),
+    )
+
+
+@named_query
+def journal_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Show the stored copy, loan and fine behind each call of the journal, from tables with Bloom filters."""
+    return lookups.request_context(_arranged(spark, folder), read_table(spark, folder, "desk_journal"))
+
+
+def _arranged(spark: SparkSession, folder: str) -> ArrangedLibrary:
+    """The library in `folder` if it is arranged, or else an arranged copy in scratch space."""
+    library = open_library(spark, folder)
+    return library if library.is_bucketed else arrange_library(library, scratch_path(spark, "arranged"))
+
+
+def _stacked(**results: DataFrame) -> DataFrame:
+    return union_all(rows.select(F.lit(name).alias("report"), "*") for name, rows in results.items())

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecard.functions.dates import add_months, month_of
+from duecard.functions.dates import add_months
 from duecard.functions.lending import unpaid
-from duecard.plans.common import fines_with_loans, loans_per_title, with_book
+from duecard.plans.common import fines_with_loans, loans_per_title, unlent_copies, with_book
 from duecard.policy import AVAILABLE
 from duecard.sources.library import Library
 
@@ -50,7 +50,7 @@ def fine_ledger(library: Library) -> DataFrame:
 
 def most_borrowed_titles(library: Library, as_of: date, months: int = 3) -> DataFrame:
     """Titles ranked by their loans since `months` calendar months before `as_of`. Later-dated loans count too."""
-    recent = library.loans.where(F.col("loan_date") >= add_months(as_of, -months))
+    recent = library.loans_since(add_months(as_of, -months))
     return loans_per_title(recent, library).orderBy(F.desc("loan_count"), "title")
 
 
@@ -67,14 +67,12 @@ def author_title_counts(library: Library) -> DataFrame:
 
 def never_loaned_copies(library: Library) -> DataFrame:
     """The copies that appear in no loan, with their title."""
-    unlent = library.copies.join(library.loans.select("copy_id").distinct(), "copy_id", "left_anti")
-    return unlent.join(library.books, "book_id").select("copy_id", "title")
+    return unlent_copies(library).join(library.books, "book_id").select("copy_id", "title")
 
 
 def employee_loans_latest_month(library: Library) -> DataFrame:
     """Employee names ranked by the loans they made in the month of the latest loan. Namesakes count as one."""
-    month_start = library.loans.agg(month_of(F.max("loan_date"))).scalar()
-    loans = library.loans.where(F.col("loan_date") >= month_start)
+    loans = library.loans_of_latest_month()
     return _rank_by_name(loans, library.employees, "employee_id").toDF("employee", "loan_count")
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from duecard.functions.dates import month_of
 from duecard.plans.common import with_book, with_book_id
 from duecard.sources.library import Library
-from duecard.sources.warehouse import JobTable, Replace, Snapshot, Upsert, Warehouse
+from duecard.sources.rewrites import merge_rows
+from duecard.sources.scratch import scratch_scope
+from duecard.sources.warehouse import JobTable, Replace, Snapshot, Warehouse
 
 MONTHLY_LOANS = JobTable(
     "monthly_book_loans", "loan_month date, book_id bigint, loan_count bigint, last_loan_id bigint"
@@ -41,9 +43,11 @@ def refresh_monthly_book_loans(library: Library, target: Warehouse, up_to: int |
         .groupBy(month_of("loan_date").alias("loan_month"), "book_id")
         .agg(F.count("*").alias("new_loans"), F.max("loan_id").alias("last_loan_id"))
     )
-    merged = fresh.join(MONTHLY_LOANS.read(snapshot).drop("last_loan_id"), key, "left")
+    stored = MONTHLY_LOANS.read(snapshot)
+    merged = fresh.join(stored.drop("last_loan_id"), key, "left")
     merged = merged.selectExpr(*key, "zeroifnull(loan_count) + new_loans AS loan_count", "last_loan_id")
-    return snapshot.commit({MONTHLY_LOANS.name: Upsert(merged, key)}, {"last_counted_loan": last_id})
+    with scratch_scope(target.spark):
+        return snapshot.commit({MONTHLY_LOANS.name: merge_rows(stored, merged, *key)}, {"last_counted_loan": last_id})
 
 
 def publish_reader_sketches(library: Library, target: Warehouse, since: date | None = None) -> Snapshot:
@@ -54,8 +58,10 @@ def publish_reader_sketches(library: Library, target: Warehouse, since: date | N
         .groupBy("category_id", month_of("loan_date").alias("loan_month"))
         .agg(F.count("*").alias("loan_count"), F.hll_sketch_agg("member_id", _SKETCH_BITS).alias("sketch"))
     )
-    change = Upsert(sketches, ["category_id", "loan_month"]) if since else Replace(sketches)
-    return target.latest().commit({_SKETCHES: change})
+    snapshot = target.latest()
+    if since and _SKETCHES in snapshot.tables:
+        sketches = sketches.unionByName(snapshot.table(_SKETCHES).where(F.col("loan_month") < since.replace(day=1)))
+    return snapshot.commit({_SKETCHES: Replace(sketches)})
 
 
 def active_readers(snapshot: Snapshot) -> DataFrame:

@@ -152,10 +152,11 @@ NUMBERED_TABLES = [table for table in _DECLARED if table.key_width == 1]
 # A stored library keeps its three name lists in one table, `catalog_names`, told apart by `kind`.
 CATALOG_KINDS = {"categories": "category", "publishers": "publisher", "authors": "author"}
 
-STORED_SCHEMAS = {
-    "catalog_names": "name_id bigint, kind string, name string",
-    **{table.name: table.ddl for table in _DECLARED if table.name not in CATALOG_KINDS},
-}
+_CATALOG_NAMES = Table("catalog_names", (Field("name_id", ID), Field("kind", "string"), _text("name", 100)))
+
+STORED_TABLES = {table.name: table for table in (_CATALOG_NAMES, *_DECLARED) if table.name not in CATALOG_KINDS}
+
+STORED_SCHEMAS = {name: table.ddl for name, table in STORED_TABLES.items()}
 
 # The generated key of each stored table that has one.
 STORED_KEYS = {
@@ -163,11 +164,18 @@ STORED_KEYS = {
     **{table.name: table.key[0] for table in NUMBERED_TABLES if table.name not in CATALOG_KINDS},
 }
 
+# The tables whose settled rows can be archived, and the table that each one's go to.
+ARCHIVE_NAMES = {name: f"archived_{name}" for name in ("loans", "loan_returns", "fines")}
+
+_DESK_REQUEST = (
+    "seq bigint, requested_at timestamp_ntz, kind string, request_date date, due_date date, "
+    "member_id bigint, copy_id bigint, employee_id bigint, loan_id bigint, fine_id bigint"
+)
+
 INPUT_SCHEMAS = {
-    "desk_requests": (
-        "seq bigint, requested_at timestamp_ntz, kind string, request_date date, due_date date, "
-        "member_id bigint, copy_id bigint, employee_id bigint, loan_id bigint, fine_id bigint"
-    ),
+    "desk_requests": _DESK_REQUEST,
+    # A return or payment in this log may name the call that made its loan or fine, in place of an id.
+    "desk_journal": f"{_DESK_REQUEST}, origin_seq bigint",
     "import_rows": "line_id bigint, statement_id bigint, table_name string, payload string",
     # Rows of any stored table, in one set of all their columns.
     "recovered_rows": ", ".join(
@@ -183,6 +191,13 @@ def stored_name(table_name: str) -> str:
     return "catalog_names" if table_name in CATALOG_KINDS else table_name
 
 
+def limit_sql(table: Table, field: Field) -> str:
+    """SQL for the length limit of a text in a row of a stored table. That of a catalog name depends on its kind."""
+    if table is not _CATALOG_NAMES:
+        return str(field.limit)
+    return f"if(kind = 'category', {TABLES['categories'].fields[1].limit}, {field.limit})"
+
+
 def _generation(table: Table) -> int:
     return max((_generation(TABLES[link.parent]) + 1 for link in table.links), default=0)
 

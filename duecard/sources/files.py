@@ -1,10 +1,16 @@
 """The few folder operations that jobs need, on whichever file system Spark is set up to reach."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def address_of(uri: str) -> str:
+    """A file as Spark reports it, in the form that `Folder.address` gives and that readers take."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 

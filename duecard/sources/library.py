@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duecard.functions.dates import month_of
 from duecard.schema import CATALOG_KINDS, SCHEMAS, STORED_KEYS, STORED_SCHEMAS, TABLES
 
 
@@ -32,10 +34,19 @@ def _table(name: str) -> property:
 
 
 class Library:
-    """One unchanging state of a library's tables. A table is opened when it is first used."""
+    """One unchanging state of a library's tables. A table is opened when it is first used.
 
-    def __init__(self, read: Callable[[str], DataFrame]):
+    `read` gives a table's live rows, and `read_archived` those that were moved out of it, or None.
+    """
+
+    # Whether `loans` and `loan_returns` are stored in the same buckets, and so meet without a shuffle.
+    is_bucketed = False
+
+    def __init__(
+        self, read: Callable[[str], DataFrame], read_archived: Callable[[str], DataFrame | None] | None = None
+    ):
         self._read = cache(read)
+        self._read_archived = read_archived
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Library:
@@ -58,13 +69,32 @@ class Library:
 
     def replacing(self, **tables: DataFrame) -> Library:
         """This library with other rows in some of its stored tables."""
-        return Library(lambda name: tables[name] if name in tables else self._read(name))
+        return Library(lambda name: tables[name] if name in tables else self._read(name), self._read_archived)
+
+    @property
+    def lifetime(self) -> Library:
+        """The library as if nothing had ever been archived."""
+
+        def read(name: str) -> DataFrame:
+            archived = self._read_archived(name)
+            return self._read(name) if archived is None else self._read(name).unionByName(archived)
+
+        return Library(read) if self._read_archived else self
+
+    def loans_since(self, day: date) -> DataFrame:
+        """The loans made on this day or later."""
+        return self.loans.where(F.col("loan_date") >= day)
+
+    def loans_of_latest_month(self) -> DataFrame:
+        """The loans made in the calendar month of the latest one."""
+        return self.loans.where(F.col("loan_date") >= self.loans.agg(month_of(F.max("loan_date"))).scalar())
 
     def last_ids(self, *names: str) -> dict[str, int]:
-        """The largest key of each of these stored tables, or 0. New rows are numbered on from there."""
+        """The largest key of each of these stored tables, live or archived, or 0. New rows are numbered on from it."""
         if not names:
             return {}
-        keys = (self.table(name).selectExpr(f"'{name}' AS name", f"{STORED_KEYS[name]} AS id") for name in names)
+        ever = self.lifetime
+        keys = (ever.table(name).selectExpr(f"'{name}' AS name", f"{STORED_KEYS[name]} AS id") for name in names)
         largest = reduce(DataFrame.union, keys).groupBy("name").max("id").collect()
         return dict.fromkeys(names, 0) | dict(largest)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -20,16 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duecard.operators.ranges import with_bloom_filters
 from duecard.parallel import run_together
-from duecard.schema import CATALOG_KINDS, STORED_SCHEMAS
-from duecard.sources.files import Folder
+from duecard.schema import ARCHIVE_NAMES, CATALOG_KINDS, ID, STORED_SCHEMAS
+from duecard.sources.files import Folder, address_of
+from duecard.sources.layout import ArrangedLibrary, is_arranged
 from duecard.sources.library import Library, empty_table, table_path
 from duecard.sources.scratch import scratch_path
 
 _log = logging.getLogger(__name__)
 
-# Reading a table applies its pending upserts. After this many, the next one rewrites the table.
-MAX_PENDING_UPSERTS = 16
+# The most rows in one file of a table that is laid out by key. Changing one row rewrites no more than these.
+ROWS_PER_RANGE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -47,10 +50,11 @@ class Replace:
 
 
 @dataclass(frozen=True)
-class Upsert:
-    """Put each row in place of the stored row with its key, or add it. Only these rows are written."""
+class ReplaceFiles:
+    """Write the rows, one range of `key` per file, in place of some of a table's `files`. See `rewrites`."""
 
     rows: DataFrame
+    files: Sequence[str]
     key: Sequence[str]
 
 
@@ -66,7 +70,7 @@ class ReplacePartitions:
         return self.only is not None and folder_name not in {f"{self.by}={value}" for value in self.only}
 
 
-Change = Append | Replace | Upsert | ReplacePartitions
+Change = Append | Replace | ReplaceFiles | ReplacePartitions
 
 
 @dataclass(frozen=True)
@@ -94,32 +98,32 @@ class Snapshot:
         """The rows of a table, under `schema` if given. In that case a table that was never written is empty."""
         if name not in self.tables and schema:
             return empty_table(self.warehouse.spark, schema)
-        entry = self.tables[name]
-        schema = schema or entry["schema"]
-        rows = self._scan(name, entry["folders"], schema)
-        if not entry.get("upserts"):
-            return rows
-        changed = self._scan(name, entry["upserts"], f"{schema}, _version int")
-        if len(entry["upserts"]) > 1:
-            values = [F.max_by(column, "_version").alias(column) for column in rows.drop(*entry["key"]).columns]
-            changed = changed.groupBy(entry["key"]).agg(*values)
-        return _overlay(rows, changed, entry["key"])
+        schema = schema or self.tables[name]["schema"]
+        if not (folders := self.folders(name)):
+            return empty_table(self.warehouse.spark, schema)
+        reader = self.warehouse.spark.read.schema(schema)
+        if not self.tables[name].get("partitioned"):
+            return reader.option("recursiveFileLookup", True).parquet(*folders)
+        return reader.option("basePath", self._resolve(name)).parquet(*folders).select(StructType.fromDDL(schema).names)
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders of a table, for other tools to read. Compact it first if it has had upserts."""
-        if self.tables[name].get("upserts"):
-            raise ValueError(f"{name} has pending upserts; compact it first")
+        """The folders, and single files, that hold a table. Any Parquet reader finds exactly its rows in them."""
         return [self._resolve(folder) for folder in self.tables[name]["folders"]]
 
     @cached_property
     def library(self) -> Library:
-        return Library(self._library_table)
+        """The live tables. Its `lifetime` has the archived rows too."""
+        return Library(self._library_table, self._archived_rows)
 
     def commit(self, changes: Mapping[str, Change], progress: Mapping[str, Any] | None = None) -> Snapshot:
         """Write the changes, then publish them and the progress in one step, as this snapshot's successor."""
+        return self.stage(changes)._publish({}, progress or {})
+
+    def stage(self, changes: Mapping[str, Change]) -> Snapshot:
+        """Write the changes for a job's next step to build on. Nobody else sees them until the result commits."""
         writes = (partial(self._write, name, change) for name, change in changes.items())
         written = dict(zip(changes, run_together(self.warehouse.spark, *writes)))
-        return self._publish(written, progress or {})
+        return Snapshot(self.warehouse, self.version, {**self.tables, **written}, self.progress)
 
     def _publish(self, tables: Mapping[str, dict], progress: Mapping[str, Any]) -> Snapshot:
         manifest = {"tables": {**self.tables, **tables}, "progress": {**self.progress, **progress}}
@@ -127,7 +131,7 @@ class Snapshot:
             self.warehouse.manifests.publish_text(_manifest_name(self.version + 1), json.dumps(manifest, indent=1))
         except FileExistsError as error:
             raise ConcurrentCommitError(f"{self.warehouse.root} has moved on from version {self.version}") from error
-        _log.info("published version %d of %s: %s", self.version + 1, self.warehouse.root, ", ".join(tables))
+        _log.info("published version %d of %s", self.version + 1, self.warehouse.root)
         return Snapshot(self.warehouse, self.version + 1, **manifest)
 
     def _write(self, name: str, change: Change) -> dict:
@@ -146,16 +150,33 @@ class Snapshot:
             kept = [old for old in entry["folders"] if change.keeps(old.rpartition("/")[2])]
             return {**entry, "partitioned": True, "folders": kept + [f"{folder}/{part}" for part in written]}
 
-        if isinstance(change, Upsert) and entry["folders"]:
-            pending = entry.get("upserts", [])
-            if len(pending) < MAX_PENDING_UPSERTS:
-                rows.withColumn("_version", F.lit(self.version + 1)).write.parquet(path)
-                return {**entry, "key": list(change.key), "upserts": [*pending, folder]}
-            return self._write(name, Replace(_overlay(self.table(name), rows, list(change.key))))
+        if isinstance(change, ReplaceFiles):
+            ids = (column for column, kind in rows.dtypes if column in change.key and kind == ID)
+            writer = rows.orderBy(*change.key).write.option("maxRecordsPerFile", ROWS_PER_RANGE)
+            with_bloom_filters(writer, *ids).parquet(path)
+            kept = self._without_files(name, change.files) if change.files else entry["folders"]
+            return {**entry, "folders": [*kept, folder]}
 
         rows.write.parquet(path)
         return {**entry, "folders": [*entry["folders"], folder]}
 
+    def _without_files(self, name: str, gone: Sequence[str]) -> list[str]:
+        """A table's folders that lose no file, and the remaining files of the others."""
+        root = f"{Folder(self.warehouse.spark, self.warehouse.root).address()}/"
+        listed, gone = set(self.tables[name]["folders"]), {file.removeprefix(root) for file in gone}
+        files = {address_of(uri).removeprefix(root) for uri in self.table(name).inputFiles()}
+        if not gone <= files:
+            raise ValueError(f"not files of {name}: {sorted(gone - files)}")
+        contents, kept = defaultdict(set), []
+        for file in files:
+            contents[file.rpartition("/")[0]].add(file)
+        for folder, held in sorted(contents.items()):
+            kept += [folder] if folder in listed and held.isdisjoint(gone) else sorted(held - gone)
+        return kept
+
+    def _archived_rows(self, name: str) -> DataFrame | None:
+        return self.table(ARCHIVE_NAMES[name], STORED_SCHEMAS[name]) if ARCHIVE_NAMES.get(name) in self.tables else None
+
     def _library_table(self, name: str) -> DataFrame:
         rows = self.table(name, STORED_SCHEMAS[name])
         if name == "catalog_names":
@@ -165,15 +186,6 @@ class Snapshot:
                 rows = rows.unionByName(names.withColumn("kind", F.lit(CATALOG_KINDS[list_name])))
         return rows
 
-    def _scan(self, name: str, folders: Sequence[str], schema: str) -> DataFrame:
-        if not folders:
-            return empty_table(self.warehouse.spark, schema)
-        reader = self.warehouse.spark.read.schema(schema)
-        if not self.tables[name].get("partitioned"):
-            return reader.parquet(*map(self._resolve, folders))
-        rows = reader.option("basePath", self._resolve(name)).parquet(*map(self._resolve, folders))
-        return rows.select(StructType.fromDDL(schema).names)
-
     def _resolve(self, folder: str) -> str:
         """Own folders are listed relative to the root, and adopted ones by their full address."""
         return folder if ":/" in folder else f"{self.warehouse.root}/{folder}"
@@ -206,9 +218,9 @@ class Warehouse:
     def replace_library(self, tables: Mapping[str, DataFrame]) -> Snapshot:
         """Publish the twelve declared tables, and any others given, in place of whichever library was here."""
         snapshot = self.latest()
-        if "catalog_names" in snapshot.tables:
-            tables = {**tables, "catalog_names": empty_table(self.spark, STORED_SCHEMAS["catalog_names"])}
-        return snapshot.commit({name: Replace(rows) for name, rows in tables.items()})
+        obsolete = snapshot.tables.keys() & {"catalog_names", *ARCHIVE_NAMES.values()}
+        emptied = {name: empty_table(self.spark, snapshot.tables[name]["schema"]) for name in obsolete}
+        return snapshot.commit({name: Replace(rows) for name, rows in {**tables, **emptied}.items()})
 
     def latest(self) -> Snapshot:
         return self.snapshot(self._latest_version())
@@ -258,9 +270,14 @@ class JobTable:
 
 
 def open_library(spark: SparkSession, folder: str) -> Library:
-    """The library in `folder`: the latest state of a warehouse, or else plain `NAME.parquet` tables."""
+    """The whole library in `folder`, for reading.
+
+    That is the latest state of a warehouse with its archive, or else `NAME.parquet` tables, plain or arranged.
+    """
     warehouse = Warehouse(spark, folder)
-    return warehouse.latest().library if warehouse.manifests.exists() else Library.from_folder(spark, folder)
+    if warehouse.manifests.exists():
+        return warehouse.latest().library.lifetime
+    return ArrangedLibrary(spark, folder) if is_arranged(spark, folder) else Library.from_folder(spark, folder)
 
 
 def _library_entries(spark: SparkSession, address: str) -> dict[str, dict]:
@@ -269,9 +286,9 @@ def _library_entries(spark: SparkSession, address: str) -> dict[str, dict]:
     if source.version == 0:
         return {name: {"schema": ddl, "folders": [table_path(address, name)]} for name, ddl in STORED_SCHEMAS.items()}
     return {
-        name: entry | {part: list(map(source._resolve, entry.get(part, []))) for part in ("folders", "upserts")}
+        name: entry | {"folders": source.folders(name)}
         for name, entry in source.tables.items()
-        if name in STORED_SCHEMAS or name in CATALOG_KINDS
+        if name in (*STORED_SCHEMAS, *CATALOG_KINDS, *ARCHIVE_NAMES.values())
     }
 
 
@@ -288,7 +305,3 @@ def _conform(rows: DataFrame, ddl: str) -> DataFrame:
     if sorted(rows.columns) != sorted(schema.names):
         raise ValueError(f"expected the columns {schema.names}, got {rows.columns}")
     return rows.to(schema)
-
-
-def _overlay(rows: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
-    return changed.select(rows.columns).unionByName(rows.join(changed, key, "left_anti"))

@@ -7,9 +7,10 @@ from duecard.loading.inserts import numbered_after
 from duecard.operators.keyed import union_all
 from duecard.parallel import run_together
 from duecard.plans.matching import duplicate_books, linked_members
-from duecard.schema import STORED_KEYS, TABLES
+from duecard.schema import ARCHIVE_NAMES, STORED_KEYS
 from duecard.sources.scratch import materialize, scratch_scope
 from duecard.sources.warehouse import Append, JobTable, Replace, Snapshot, Warehouse
+from duecard.upkeep.archive import dated_archive
 
 # One row per removed or moved row: its own key, the member or book that went, and the one that was kept.
 CHANGE_LOG = JobTable(
@@ -20,8 +21,8 @@ CHANGE_LOG = JobTable(
 def consolidate(warehouse: Warehouse) -> Snapshot:
     """Keep the lowest id of each group of duplicates, and move the others' loans, reservations and copies to it.
 
-    Moved copies are numbered on from those that the kept book had, in the order of their ids. The six
-    tables and the `CHANGE_LOG` are published together. Running this again changes nothing.
+    Moved copies are numbered on from those that the kept book had, in the order of their ids. Archived loans
+    move too. The tables and the `CHANGE_LOG` are published together. Running this again changes nothing.
     """
     snapshot = warehouse.latest()
     library = snapshot.library
@@ -37,14 +38,17 @@ def consolidate(warehouse: Warehouse) -> Snapshot:
             log.append(moves.selectExpr(f"'{name}' AS table_name", "old_id AS row_key", "old_id", "new_id"))
         tables["book_authors"] = _unaffected(library.book_authors, "book_id", books)
 
-        for name in ("loans", "reservations", "copies"):
+        linking = [(name, name, library.table(name)) for name in ("loans", "reservations", "copies")]
+        if ARCHIVE_NAMES["loans"] in snapshot.tables:
+            linking.append((ARCHIVE_NAMES["loans"], "loans", dated_archive(snapshot, "loans")))
+        for stored_as, name, rows in linking:
             link, moves = ("book_id", books) if name == "copies" else ("member_id", members)
-            moved = library.table(name).join(moves, F.col(link) == F.col("old_id")).withColumn(link, F.col("new_id"))
+            moved = rows.join(moves, F.col(link) == F.col("old_id")).withColumn(link, F.col("new_id"))
             entry = [f"'{name}' AS table_name", f"{STORED_KEYS[name]} AS row_key", "old_id", "new_id"]
             if name == "copies":
                 moved = numbered_after(library.copies, moved, "copy_id")
                 entry.append("copy_number AS new_copy_number")
-            tables[name] = _unaffected(library.table(name), link, moves).union(moved.select(TABLES[name].columns))
+            tables[stored_as] = _unaffected(rows, link, moves).union(moved.select(rows.columns))
             log.append(moved.selectExpr(*entry))
         changes = {name: Replace(rows) for name, rows in tables.items()}
         return snapshot.commit(changes | {CHANGE_LOG.name: Append(union_all(log))})

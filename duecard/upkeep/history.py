@@ -8,8 +8,9 @@ from duecard.operators.keyed import union_all
 from duecard.policy import AVAILABLE, ON_LOAN
 from duecard.schema import STORED_KEYS
 from duecard.sources.library import Library
+from duecard.sources.rewrites import rewrite_ranges
 from duecard.sources.scratch import materialize, scratch_scope
-from duecard.sources.warehouse import JobTable, Replace, Snapshot, Warehouse
+from duecard.sources.warehouse import JobTable, Snapshot, Warehouse
 
 # One row per copy and longest stretch of days with one status, from `valid_from` up to but not including `valid_to`.
 STATUS_HISTORY = JobTable(
@@ -22,7 +23,8 @@ def update_status_history(library: Library, warehouse: Warehouse) -> Snapshot:
     """Take in the loans and returns entered since the last run, and work out the copies that they reach anew.
 
     Rows count as entered by ascending id. Late entries thus correct past periods, and a return may come
-    before its loan. The last ids are published with the history, so a repeated run doubles nothing.
+    before its loan. Only the key ranges of those copies are rewritten. The last ids are published with
+    the history, so a repeated run doubles nothing.
     """
     snapshot = warehouse.latest()
     seen = snapshot.progress.get(STATUS_HISTORY.name, {})
@@ -40,9 +42,10 @@ def update_status_history(library: Library, warehouse: Warehouse) -> Snapshot:
     with scratch_scope(warehouse.spark):
         named = union_all(rows.select("copy_id") for rows in reached).distinct()
         copies = materialize(named.join(library.copies, "copy_id", "left_semi"))
-        updated = history.join(copies, "copy_id", "left_anti").unionByName(_stretches(library, copies))
+        anew = _stretches(library, copies)
+        updated = rewrite_ranges(history, copies, lambda old: old.join(copies, "copy_id", "left_anti").union(anew))
         progress = seen | {name: last for name, last in newest.items() if last is not None}
-        return snapshot.commit({STATUS_HISTORY.name: Replace(updated)}, {STATUS_HISTORY.name: progress})
+        return snapshot.commit({STATUS_HISTORY.name: updated}, {STATUS_HISTORY.name: progress})
 
 
 def _stretches(library: Library, copies: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.functions.parsing import bounded_text
@@ -10,7 +10,7 @@ from duecard.loading.inserts import first_name_where, with_unknown_link
 from duecard.operators.admission import refused_turns
 from duecard.operators.keyed import having_key, join_summary, union_all
 from duecard.parallel import run_together
-from duecard.schema import GENERATIONS, ID, STORED_SCHEMAS, TABLES, Field, Table
+from duecard.schema import GENERATIONS, STORED_TABLES, Table, limit_sql
 from duecard.sources.library import Library
 from duecard.sources.scratch import materialize, scratch_scope
 from duecard.sources.warehouse import Append, Replace, Snapshot, Warehouse
@@ -19,9 +19,6 @@ from duecard.sources.warehouse import Append, Replace, Snapshot, Warehouse
 OUTCOMES = "restore_outcomes"
 QUARANTINE = "restore_quarantine"
 
-_CATALOG_NAMES = Table("catalog_names", (Field("name_id", ID), Field("kind", "string"), TABLES["authors"].fields[1]))
-_STORED_TABLES = [TABLES.get(name, _CATALOG_NAMES) for name in STORED_SCHEMAS]
-
 
 def restore_rows(warehouse: Warehouse, recovered: DataFrame) -> Snapshot:
     """Insert the rows that the library lacks, parents first and then by `row_id`, in one commit.
@@ -35,7 +32,7 @@ def restore_rows(warehouse: Warehouse, recovered: DataFrame) -> Snapshot:
     with scratch_scope(warehouse.spark):
         rows = materialize(recovered.distinct().sortWithinPartitions("table_name"))
         for generation in sorted(set(GENERATIONS.values())):
-            tables = [table for table in _STORED_TABLES if GENERATIONS.get(table.name, 0) == generation]
+            tables = [table for name, table in STORED_TABLES.items() if GENERATIONS.get(name, 0) == generation]
             verdicts = run_together(warehouse.spark, *(partial(_judge, library, table, rows) for table in tables))
             for table, verdict in zip(tables, verdicts):
                 inserted = verdict.where("outcome = 'inserted'").select(table.columns)
@@ -72,7 +69,8 @@ def _judge(library: Library, table: Table, recovered: DataFrame) -> DataFrame:
 
 def _with_own_fault(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns with surplus spaces cut off, a row's own `fault`, and its `faulty_column`."""
-    cut = {field.name: bounded_text(F.col(field.name), _limit(table, field)) for field in table.fields if field.limit}
+    limits = {field.name: F.expr(limit_sql(table, field)) for field in table.fields if field.limit}
+    cut = {name: bounded_text(F.col(name), limit) for name, limit in limits.items()}
     too_long = first_name_where({name: F.isnotnull(name) & text.isNull() for name, text in cut.items()})
     missing = first_name_where({field.name: F.isnull(field.name) for field in table.fields if field.required})
     faults = {"too_long": too_long.isNotNull(), "null_value": missing.isNotNull()}
@@ -86,12 +84,6 @@ def _with_own_fault(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def _limit(table: Table, field: Field) -> Column:
-    if table is not _CATALOG_NAMES:
-        return F.lit(field.limit)
-    return F.when(F.col("kind") == "category", TABLES["categories"].fields[1].limit).otherwise(field.limit)
-
-
 def _inserted(rows: DataFrame, stored: DataFrame, contests: list[list[str]]) -> DataFrame:
     """The sound rows that find their key, and any unique value, free when their turn comes."""
     hopeful = rows.where("fault IS NULL AND unknown_link IS NULL")
