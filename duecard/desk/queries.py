@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecard.desk import closing, cycle, direct, effects, jobs
+from duecard.desk import closing, cycle, direct, effects, holds, jobs, journal
 from duecard.desk.decisions import ACCEPTED, CHECKOUT, JOURNAL, PAYMENT, RESERVATION, RETURN
 from duecard.plans.common import open_loans
 from duecard.policy import DEFAULT_AS_OF
@@ -40,6 +40,14 @@ def process_desk_log(spark: SparkSession, folder: str) -> DataFrame:
     return answered.select("seq", "kind", (F.col("outcome") == ACCEPTED).alias("accepted"))
 
 
+@named_query
+def serve_desk_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve a log whose returns and payments quote its own earlier calls, and show each call's receipt."""
+    served = journal.serve_journal(Warehouse.scratch(spark).adopt(folder), read_table(spark, folder, "desk_journal"))
+    receipts = journal.RECEIPTS.read(served)
+    return receipts.select("seq", "kind", "outcome", "new_id", "closed_loan_id", "affected_fine_id", "fine_amount")
+
+
 @named_query
 def daily_close(spark: SparkSession, folder: str) -> DataFrame:
     """Close every day of the log and show the ledger."""
@@ -56,6 +64,12 @@ def lending_cycle(
     return cycle.run_cycle(Warehouse.scratch(spark).adopt(folder), *days)
 
 
+@named_query
+def fill_reservations(spark: SparkSession, folder: str) -> DataFrame:
+    """Set available copies aside for the waiting reservations, oldest first, and show what became of each."""
+    return holds.HOLDS.read(holds.fill_reservations(open_library(spark, folder), Warehouse.scratch(spark)))
+
+
 @named_query
 def insert_with_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the requests without the lending rules, and show each one's outcome, fine and copy's final status."""

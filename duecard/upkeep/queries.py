@@ -9,7 +9,7 @@ from duecard.registry import named_query
 from duecard.sources.library import read_table
 from duecard.sources.warehouse import Warehouse, open_library
 from duecard.streaming.replay import delivery_of
-from duecard.upkeep import archive, consolidation, history, recovery
+from duecard.upkeep import archive, consolidation, history, recovery, rollover
 
 
 @named_query
@@ -36,6 +36,13 @@ def archive_settled_loans(
     return archive.holdings_by_member(warehouse.latest())
 
 
+@named_query
+def monthly_rollover(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive and serve month by month, and trace every loan, return and fine to its call and its archiving."""
+    warehouse, calls = Warehouse.scratch(spark).adopt(folder), read_table(spark, folder, "desk_journal")
+    return rollover.row_lineage(rollover.close_months(warehouse, calls))
+
+
 @named_query
 def copy_status_history(spark: SparkSession, folder: str, runs: int = 3) -> DataFrame:
     """Build every copy's dated status history over several runs, as the loans and returns were entered."""

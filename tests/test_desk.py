@@ -13,39 +13,15 @@ from duecard.desk.direct import DIRECT_JOURNAL, insert_requests
 from duecard.desk.jobs import apply_requests, pay_fines
 from duecard.plans import accounts
 from duecard.sources.library import read_table
+from tests.support.calls import TODAY, branch_tables, checkout, in_order, request
 from tests.support.odd_library import odd_tables
 from tests.support.serial_desk import ANSWER_COLUMNS, CHANGING_TABLES, SerialDesk
 from tests.support.tables import assert_same_rows, read_folder, records, tuples
 
-TODAY = date(2026, 6, 1)
-
-
-def request(kind, **arguments):
-    return {"requested_at": datetime(2026, 6, 1, 9), "kind": kind, "request_date": TODAY, **arguments}
-
-
-def checkout(member, copy, **overrides):
-    return request("loan", member_id=member, copy_id=copy, employee_id=1, due_date=TODAY + timedelta(7)) | overrides
-
-
-def in_order(requests, first=1):
-    return [{"seq": seq, **row} for seq, row in enumerate(requests, first)]
-
 
 @pytest.fixture
 def branch():
-    """Member 1 holds two loans, member 2 nothing, and member 3 owes a fine of 0.00. Copy 9 is being repaired."""
-    lent_on, due_on = date(2026, 5, 1), date(2026, 6, 1)
-    statuses = {**dict.fromkeys(range(1, 7), "Disponible"), 7: "Prestado", 8: "Prestado", 9: "En reparación"}
-    # The people are made up for the test.
-    return {
-        "employees": [(1, "Eva", "Mostrador")],
-        "members": [(n, f"Member {n}", "", f"m{n}@example.org") for n in (1, 2, 3)],
-        "copies": [(copy, copy, status, "A1", 1) for copy, status in statuses.items()],
-        "loans": [(1, lent_on, due_on, 1, 7, 1), (2, lent_on, due_on, 1, 8, 1), (3, lent_on, lent_on, 3, 1, 1)],
-        "loan_returns": [(1, date(2026, 5, 2), 3)],
-        "fines": [(1, Decimal("0.00"), False, 1)],
-    }
+    return branch_tables()
 
 
 @pytest.fixture
