@@ -11,22 +11,22 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duecard.desk import closing, direct, effects, jobs
+from duecard.desk import closing, direct, effects, holds, jobs, journal
 from duecard.desk.decisions import JOURNAL
 from duecard.functions.sql import register_spanish_sql
-from duecard.loading import branches, inserts, quarantine, statements
+from duecard.loading import branches, inserts, integrity, quarantine, script, statements
 from duecard.operators.keyed import row_counts
 from duecard.policy import DEFAULT_POLICY, Policy
 from duecard.publishing import extracts, seed, summaries
 from duecard.registry import named_queries
 from duecard.schema import TABLES
 from duecard.session import build_session
-from duecard.sources import spanish
+from duecard.sources import layout, spanish
 from duecard.sources.library import read_table
 from duecard.sources.warehouse import Replace, Snapshot, Warehouse, open_library
 from duecard.streaming import circulation, intake
 from duecard.streaming.runner import read_feed
-from duecard.upkeep import archive, consolidation, history, recovery
+from duecard.upkeep import archive, consolidation, history, recovery, rollover
 
 # Each streaming job with the feeds that it takes, in order.
 _STREAMS = {
@@ -42,7 +42,8 @@ _STREAMS = {
 
 _FOLDERS = {
     "library": "a warehouse, or a folder with one NAME.parquet per table",
-    "inputs": "the folder with desk_requests.parquet, import_rows.parquet or recovered_rows.parquet",
+    "inputs": "the folder with desk_requests, desk_journal, import_rows or recovered_rows, each as NAME.parquet",
+    "script": "the folder with the SQL files of a seed script",
     "export": "the folder with one NAME.csv per table",
     "rows": "Parquet files with the table's columns, except its generated key",
     "warehouse": "the warehouse to write to",
@@ -81,6 +82,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     _report(loaded, loaded.tables)
 
 
+def _import_seed(spark: SparkSession, args: Namespace) -> None:
+    """Build a library from a SQL seed script with English or Spanish names."""
+    script.load_script(Warehouse(spark, args.warehouse), args.script).table(statements.ROW_COUNTS).show()
+
+
 def _merge_branch(spark: SparkSession, args: Namespace) -> None:
     """Merge a branch's staged dump into the library."""
     staged = read_table(spark, args.inputs, "import_rows")
@@ -110,6 +116,25 @@ def _serve(spark: SparkSession, args: Namespace) -> None:
     _show_outcomes(JOURNAL.read(served))
 
 
+def _serve_journal(spark: SparkSession, args: Namespace) -> None:
+    """Answer the open calls of a log whose returns and payments may quote its own earlier calls."""
+    warehouse, calls = Warehouse(spark, args.warehouse), read_table(spark, args.inputs, "desk_journal")
+    _show_outcomes(journal.RECEIPTS.read(journal.serve_journal(warehouse, calls, _policy(args), not args.rolling)))
+
+
+def _close_months(spark: SparkSession, args: Namespace) -> None:
+    """Archive the settled loans and serve the journal month by month, resuming after the last closed one."""
+    warehouse, calls = Warehouse(spark, args.warehouse), read_table(spark, args.inputs, "desk_journal")
+    closed = rollover.close_months(warehouse, calls, args.through, _policy(args))
+    print(f"last closed month: {rollover.last_closed_month(closed)}")
+
+
+def _fill_reservations(spark: SparkSession, args: Namespace) -> None:
+    """Assign available copies to the waiting reservations, and publish the list to fetch from the shelves."""
+    library, target = open_library(spark, args.library), Warehouse(spark, args.warehouse)
+    _show_outcomes(holds.HOLDS.read(holds.fill_reservations(library, target, _policy(args))))
+
+
 def _record(spark: SparkSession, args: Namespace) -> None:
     """Record loans, reservations and returns that have happened, with their effects. No lending rule applies."""
     warehouse, requests = Warehouse(spark, args.warehouse), read_table(spark, args.inputs, "desk_requests")
@@ -138,6 +163,12 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     _show_outcomes(restored.table(recovery.OUTCOMES))
 
 
+def _list_violations(spark: SparkSession, args: Namespace) -> None:
+    """Publish every stored row that breaks a declared constraint, with its values."""
+    published = integrity.publish_violations(open_library(spark, args.library), Warehouse(spark, args.warehouse))
+    integrity.VIOLATIONS.read(published).groupBy("rule").count().orderBy("rule").show()
+
+
 def _consolidate(spark: SparkSession, args: Namespace) -> None:
     """Fold duplicate members and books into one record each."""
     consolidated = consolidation.consolidate(Warehouse(spark, args.warehouse))
@@ -163,6 +194,11 @@ def _export_seed(spark: SparkSession, args: Namespace) -> None:
     print(seed.script_folder(exported))
 
 
+def _arrange(spark: SparkSession, args: Namespace) -> None:
+    """Write a copy of the library that is bucketed, partitioned and indexed for reports and lookups."""
+    layout.arrange_library(open_library(spark, args.library), args.output, args.buckets)
+
+
 def _publish_reports(spark: SparkSession, args: Namespace) -> None:
     """Publish the ten circulation reports."""
     library, target = open_library(spark, args.library), Warehouse(spark, args.warehouse)
@@ -275,6 +311,7 @@ def _parser() -> ArgumentParser:
     command(_load, "inputs", "warehouse").add_argument(
         "--quarantine", action="store_true", help="set bad lines aside instead of failing their statements"
     )
+    command(_import_seed, "script", "warehouse")
     command(_merge_branch, "inputs", "warehouse").add_argument("--branch", required=True, help="a name for this dump")
     command(_upsert_members, "inputs", "warehouse")
     insert = command(_insert, "rows", "warehouse", names=TABLES, policy=True)
@@ -284,13 +321,18 @@ def _parser() -> ArgumentParser:
     close = command(_close_days, "inputs", "warehouse", policy=True)
     close.add_argument("--through", **day)
     close.add_argument("--rolling", **rolling)
+    command(_serve_journal, "inputs", "warehouse", policy=True).add_argument("--rolling", **rolling)
+    command(_close_months, "inputs", "warehouse", policy=True).add_argument("--through", **day)
+    command(_fill_reservations, "library", "warehouse", policy=True)
     command(_record, "inputs", "warehouse", policy=True)
     command(_rebuild_status, "warehouse")
     command(_restore, "inputs", "warehouse")
+    command(_list_violations, "library", "warehouse")
     command(_consolidate, "warehouse")
     command(_archive, "warehouse").add_argument("--before", required=True, **day)
     command(_update_history, "library", "warehouse")
     command(_export_seed, "library", "warehouse")
+    command(_arrange, "library", "output").add_argument("--buckets", type=int, help="default: the shuffle partitions")
     command(_publish_reports, "library", "warehouse").add_argument("--as-of", default=date.today(), **day)
     command(_publish_facts, "library", "warehouse").add_argument("--month", action="append", default=[], **day)
     command(_export_catalog, "library", "output")

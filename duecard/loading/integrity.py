@@ -1,55 +1,133 @@
-"""Audits stored tables against the declared constraints, which Parquet itself does not enforce."""
+"""Audits stored tables against the declared constraints, which Parquet itself does not enforce.
 
-from collections.abc import Iterator
+The values that break a constraint between rows are found first, from key columns alone. They are few in most
+libraries, so Spark can broadcast them, and the whole rows are then read once and never shuffled.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecard.functions.parsing import bounded_text
+from duecard.loading.keys import key_sql
 from duecard.operators.keyed import union_all
-from duecard.schema import TABLES, Table
+from duecard.schema import ID, STORED_TABLES, Table, limit_sql
 from duecard.sources.library import Library
+from duecard.sources.scratch import materialize, scratch_scope
+from duecard.sources.warehouse import JobTable, Replace, Snapshot, Warehouse
+
+# One row per offending row, rule and column. `row_values` is the whole row as a JSON object.
+VIOLATIONS = JobTable(
+    "constraint_violations",
+    "table_name string, row_ref string, rule string, column_name string, row_key string, row_values string",
+)
+
+_CONSTRAINT = ["table_name", "rule", "column_name"]
+
+
+def publish_violations(library: Library, target: Warehouse) -> Snapshot:
+    """Publish the `offending_rows` as `VIOLATIONS`, in place of those of the run before. No checked table changes."""
+    with scratch_scope(target.spark):
+        return target.latest().commit({VIOLATIONS.name: Replace(offending_rows(library))})
+
+
+def offending_rows(library: Library) -> DataFrame:
+    """The rows of `VIOLATIONS` for the ten stored tables.
+
+    The rules are 'null_value', 'too_long', 'check_failed', 'duplicate_key', 'duplicate_value' and 'unknown_key'.
+    Trailing spaces make no text too long. Every holder of a repeated value offends. A null breaks only the first
+    rule, and a faulty row is still a parent. `row_key` is null if a part of the key is. `row_ref` is 'stored:'
+    and the key, unless the table has a column of that name which says where else the row came from.
+    """
+    offenders = materialize(union_all(_offending_values(library, table) for table in STORED_TABLES.values()))
+    return union_all(_offending_rows(library.table(name), table, offenders) for name, table in STORED_TABLES.items())
 
 
 def constraint_violations(library: Library) -> DataFrame:
     """(table_name, constraint_name, violations): how many rows break each declared constraint, zeros included.
 
     Constraints are named 'not_null:', 'length:', 'check:', 'primary_key:', 'unique:' or 'foreign_key:',
-    followed by the columns or the check's name. All rows that share a key or unique value count.
+    followed by the columns or the check's name. They are broken as in `offending_rows`.
     """
-    parts = union_all(part for table in TABLES.values() for part in _violations(library, table))
-    return parts.groupBy("table_name", "constraint_name").agg(F.sum("count").alias("violations"))
-
-
-def _violations(library: Library, table: Table) -> Iterator[DataFrame]:
-    """Frames of (table_name, constraint_name, count). The first has a row for every constraint of the table."""
-    label = f"'{table.name}' AS table_name"
-    offenders = _offending_groups(library, table)
-    counts = {name: f"count_if({fault})" for name, fault in _row_faults(table).items()} | dict.fromkeys(offenders, "0")
-    entries = ", ".join(f"'{name}', {count}" for name, count in counts.items())
-    totals = library.table(table.name).selectExpr(f"map({entries}) AS counts")
-    yield totals.selectExpr(label, "explode(counts) AS (constraint_name, count)")
-    for name, groups in offenders.items():
-        yield groups.selectExpr(label, f"'{name}' AS constraint_name", "count")
-
-
-def _row_faults(table: Table) -> dict[str, str]:
-    """For each constraint that a row can break on its own, SQL that says whether it does."""
-    faults = {f"not_null:{field.name}": f"{field.name} IS NULL" for field in table.fields if field.required}
-    faults |= {f"length:{field.name}": f"length({field.name}) > {field.limit}" for field in table.fields if field.limit}
+    counts = offending_rows(library).groupBy(_CONSTRAINT).count()
+    declared = (
+        (table.name, rule, column, _constraint_name(table, rule, column))
+        for table in STORED_TABLES.values()
+        for rule, column in _own_faults(table) | _compared_values(table)
+    )
+    names = counts.sparkSession.sql(f"VALUES {', '.join(map(repr, declared))}").toDF(*_CONSTRAINT, "constraint_name")
+    counted = names.join(counts, _CONSTRAINT, "left")
+    return counted.select("table_name", "constraint_name", F.zeroifnull("count").alias("violations"))
+
+
+def _constraint_name(table: Table, rule: str, column: str) -> str:
+    if rule == "check_failed":
+        return f"check:{table.check.name}"
+    if rule == "duplicate_key":
+        return f"primary_key:{','.join(table.key)}"
+    kinds = {"null_value": "not_null", "too_long": "length", "duplicate_value": "unique", "unknown_key": "foreign_key"}
+    return f"{kinds[rule]}:{column}"
+
+
+def _own_faults(table: Table) -> dict[tuple[str, str], Column]:
+    """By rule and column, whether a row breaks a constraint all by itself."""
+    faults = {("null_value", field.name): F.isnull(field.name) for field in table.fields if field.required}
+    for field in (field for field in table.fields if field.limit):
+        fitting = bounded_text(F.col(field.name), F.expr(limit_sql(table, field)))
+        faults["too_long", field.name] = F.isnotnull(field.name) & fitting.isNull()
     if table.check:
-        faults[f"check:{table.check.name}"] = f"NOT ({table.check.sql()})"
+        faults["check_failed", table.check.column] = ~F.expr(table.check.sql())
     return faults
 
 
-def _offending_groups(library: Library, table: Table) -> dict[str, DataFrame]:
-    """For each constraint between rows, the values that break it with their `count` of rows."""
+def _compared_values(table: Table) -> dict[tuple[str, str], Column]:
+    """By rule and column, the value by which a row is compared with others. Null if a part of it is."""
+    values = {("duplicate_key", table.key[0]): _value_of(table, *table.key)}
+    if table.unique:
+        values["duplicate_value", table.unique] = _value_of(table, table.unique)
+    return values | {("unknown_key", link.name): _value_of(table, link.name) for link in table.links}
+
+
+def _value_of(table: Table, *columns: str) -> Column:
+    is_id = table.fields[table.columns.index(columns[0])].type == ID
+    value = key_sql(*columns) if is_id else key_sql(text=columns[0])
+    return F.expr(f"if({' AND '.join(f'{column} IS NOT NULL' for column in columns)}, {value}, NULL)")
+
+
+def _labels(*constraint: str) -> list[Column]:
+    return [F.lit(label).alias(name) for name, label in zip(_CONSTRAINT, constraint, strict=True)]
+
+
+def _offending_values(library: Library, table: Table) -> DataFrame:
+    """Each repeated key, repeated unique value and link without a parent, once, with its constraint."""
 
     def counted(*columns: str) -> DataFrame:
         return library.table(table.name).dropna(subset=columns).groupBy(*columns).count()
 
-    groups = {f"primary_key:{','.join(table.key)}": counted(*table.key).where("count > 1")}
+    groups = {("duplicate_key", table.key[0]): counted(*table.key).where("count > 1")}
     if table.unique:
-        groups[f"unique:{table.unique}"] = counted(table.unique).where("count > 1")
+        groups["duplicate_value", table.unique] = counted(table.unique).where("count > 1")
     for link in table.links:
-        groups[f"foreign_key:{link.name}"] = counted(link.name).join(library.table(link.parent), link.name, "left_anti")
-    return groups
+        groups["unknown_key", link.name] = counted(link.name).join(library.table(link.parent), link.name, "left_anti")
+    return union_all(
+        groups[constraint].select(*_labels(table.name, *constraint), value.alias("value"))
+        for constraint, value in _compared_values(table).items()
+    )
+
+
+def _offending_rows(rows: DataFrame, table: Table, offenders: DataFrame) -> DataFrame:
+    def probe(constraint: tuple[str, str], applies: Column, value: Column) -> Column:
+        return F.when(applies, F.struct(*_labels(table.name, *constraint), value.alias("value")))
+
+    probes = [
+        *(probe(constraint, value.isNotNull(), value) for constraint, value in _compared_values(table).items()),
+        *(probe(constraint, fault, F.lit(None)) for constraint, fault in _own_faults(table).items()),
+    ]
+    probed = rows.withColumn("probe", F.explode(F.array(*probes))).where("probe IS NOT NULL").select("*", "probe.*")
+    found = probed.join(offenders.withColumn("offends", F.lit(True)), [*_CONSTRAINT, "value"], "left")
+    origin = "row_ref" if "row_ref" in rows.columns else "NULL"
+    described = {
+        "row_ref": F.expr(f"coalesce({origin}, 'stored:' || concat_ws(',', {', '.join(table.key)}))"),
+        "row_key": F.expr(" || ',' || ".join(f"string({column})" for column in table.key)),
+        "row_values": F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}),
+    }
+    return found.where("offends OR value IS NULL").withColumns(described).select(VIOLATIONS.columns)

@@ -130,8 +130,8 @@ def test_each_planted_fault_in_stored_tables_is_counted(spark, make_folder):
         fines=[(1, Decimal("-0.01"), None, None)],
     )
     assert broken_constraints(Library.from_folder(spark, folder)) == {
-        ("categories", "length:name"): 1,
-        ("publishers", "not_null:name"): 1,
+        ("catalog_names", "length:name"): 1,
+        ("catalog_names", "not_null:name"): 1,
         ("members", "length:phone"): 1,
         ("members", "primary_key:member_id"): 2,
         ("members", "unique:email"): 2,
