@@ -24,10 +24,11 @@ def in_slices(rows: DataFrame, *order: Column | str, count: int | None = None) -
     """Add `SLICE` and `POSITION`, which both rise with `order`. Positions are consecutive within a slice.
 
     There are at most `count` slices, or else as many as shuffle partitions. Spark finds the cuts by sampling,
-    so the result is written out: every later reader, and every retried task, has to see the same cuts.
+    so a result that has any is written out: every later reader, and every retried task, has to see the same.
     """
     ordered = rows.repartitionByRange(*([count] if count else []), *order).sortWithinPartitions(*order)
-    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
+    sliced = ordered.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
+    return sliced if count == 1 else materialize(sliced)
 
 
 def sliced_by(rows: DataFrame, number: str) -> DataFrame:

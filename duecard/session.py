@@ -11,6 +11,10 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds a jar, and a class loader per session would compile each stream's generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan for the event log after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # These can be given to a running session. None of them changes a result.

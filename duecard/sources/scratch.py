@@ -11,7 +11,7 @@ from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duecard.sources.files import TemporaryFolder
@@ -60,11 +60,10 @@ def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     return _stored(rows, scratch_path(rows.sparkSession, "table"), by)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also give how many rows were written, or how many met a condition, at no further job."""
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also give the number of rows, which the write itself observes."""
     written = Observation()
-    counted = F.count("*") if condition is None else F.count(F.when(condition, 1))
-    return materialize(rows.observe(written, counted.alias("rows"))), written.get["rows"]
+    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
 
 
 class SuccessiveTables:
@@ -85,7 +84,7 @@ class SuccessiveTables:
 
 
 def _stored(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
-    rows.write.parquet(path, partitionBy=by)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -57,8 +57,8 @@ def test_holders_who_give_back_are_refused_as_one_by_one(spark, many_partitions,
     assert [turn for (turn,) in sorted(tuples(refused))] == refused_one_by_one(entries) != []
 
 
-def test_sure_bidders_and_those_whom_they_beat_are_decided_without_a_contest(spark, many_partitions, monkeypatch):
-    alone = [(turn, f"own {turn}", 1) for turn in range(300)]
+def test_bidders_who_want_only_what_suffices_are_admitted_without_a_contest(spark, many_partitions, monkeypatch):
+    alone = [(turn, f"ample {turn // 3}", 3) for turn in range(300)]
     crowd = [(turn, "hot", 1) for turn in range(300, 600)]
     chain = [(600, "hot", 1), (600, "a", 1), (601, "a", 1), (601, "b", 1), (602, "b", 1)]
     settle, contenders = admission.settle, set()
@@ -68,10 +68,11 @@ def test_sure_bidders_and_those_whom_they_beat_are_decided_without_a_contest(spa
         return settle(entries, *sizes)
 
     monkeypatch.setattr(admission, "settle", noting_the_contenders)
-    refused = refused_turns(spark.createDataFrame(alone + crowd + chain, "turn bigint, resource string, places int"))
+    claims = spark.createDataFrame(alone + crowd + chain, "turn bigint, resource string, places int")
+    refused = refused_turns(claims, slice_claims=50)
 
     assert sorted(tuples(refused)) == [(turn,) for turn in (*range(301, 601), 602)]
-    assert contenders == {601, 602}
+    assert contenders == set(range(300, 603))
 
 
 def test_without_bidders_nobody_is_refused(spark):

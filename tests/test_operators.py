@@ -132,7 +132,7 @@ def test_admission_equals_serving_bidders_one_by_one(spark, slice_claims):
         for turn in range(400)
         for resource in sorted({any_resource(), any_resource()})
     ]
-    refused = refused_turns(spark.createDataFrame(claims, CLAIMS), max_places=3, slice_claims=slice_claims)
+    refused = refused_turns(spark.createDataFrame(claims, CLAIMS), slice_claims=slice_claims)
     assert sorted(tuples(refused)) == refused_one_by_one(claims)
 
 
@@ -155,7 +155,7 @@ def test_a_bidder_may_span_many_slices_and_others_may_require_what_it_got(spark)
     claims = [(0, "r0", 1), *((turn, f"r{n}", 1) for turn, low in ((1, 0), (2, 1), (3, 1)) for n in range(low, 300))]
     claims += [(4, "r299", None), (4, "s", 1), (5, "nobody's", None), (5, "t", 1), (6, "t", None), (7, "s", None)]
     claims += [(8, "u", None), (9, "u", 1), (10, "v", 0)]
-    refused = refused_turns(spark.createDataFrame(claims, CLAIMS))
+    refused = refused_turns(spark.createDataFrame(claims, CLAIMS), slice_claims=120)
     assert sorted(tuples(refused)) == refused_one_by_one(claims) == [(1,), (3,), (5,), (6,), (8,), (10,)]
 
 
