@@ -1,23 +1,28 @@
 """Finds the training documents that contain a benchmark's test items.
 
-Spark builds a BM25 index of the items. Every document is a query against it, and all items that score
-enough are retrieved (see `wand`). A retrieved item counts only if the document also has its words in their
-order: half of them, the whole question, or one long run. The documents are never shuffled.
+Spark builds a BM25 index of the items. Every passage of every document is a query against it, with all its
+words, and all items that score enough are retrieved (see `wand`). A document of several passages is also asked
+as a whole, since pieces of an item may lie far apart. A retrieved item counts only if the document has its words
+in their order: half of them, the whole question, or one long run. The documents are never shuffled.
 
 Each item is retrieved from the least score that such an overlap can have, so retrieval loses no leak.
-A leak's score is that of the document's best passage, as a share of what the item scores against itself.
+A leak's score is that of the best passage that retrieved it, or else of the whole document, as a share of
+what the item scores against itself.
 """
 
-from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecard.llm.arrays import bounds_of, list_array, owners, ranges, run_bounds
+from duecard.llm.arrays import bounded_slices, bounds_of, list_array, owners, ranges, run_bounds, scramble
 from duecard.llm.frames import ROW_KEY, broadcast_if_few, computed, join_by_row, keyed_texts, share, text_of
 from duecard.llm.wand import BlockMaxIndex
 from duecard.llm.words import Words, ngrams, read_words
@@ -28,6 +33,9 @@ from duecard.sources.scratch import materialize
 # The usual constants of BM25: how fast repeats of a term saturate, and how much an entry's length counts.
 _K1, _B = 1.2, 0.75
 
+# Retrieved items are compared with their documents in groups of so many runs of words.
+_MAX_RUNS = 1 << 20
+
 _MATCHES = "array<struct<item: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 _MATCH_TYPE = pa.struct({"item": pa.int64()} | dict.fromkeys(["score", "question_overlap", "answer_overlap"], "f8"))
 
@@ -76,7 +84,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, settings: LeakSettings = LeakS
     `items` has the columns item_id, question and answer. Case and punctuation do not count. A null
     text, question or answer is empty, and an empty part has a null overlap. An item without words
     matches nothing. Ids may be null or repeated, and rows that are equal in all columns count as
-    one. If either table is empty, so is the result.
+    one. If either table is empty, so is the result. A text of any length is read whole, and its
+    runs of words are hashed once however many items it holds.
     """
     numbered = _numbered_items(items, settings.shard_words)
     postings = materialize(_postings(numbered, settings.stride))
@@ -154,30 +163,38 @@ class _ShardSearcher:
         self._item_of_entry = np.searchsorted(self._items, item[entries[:-1]])
         self._first_entries = run_bounds(self._item_of_entry)
         self._parts = [items[name].combine_chunks() for name in ("question", "answer")]
-        self._runs = self._runs_by_size()
+        self._run_size = min(settings.ngram, settings.min_run)
+        runs = [*map(self._needed_runs, range(len(self._items)))]
+        self._runs = Words(np.concatenate(runs), bounds_of([*map(len, runs)]))
         # With impacts in units of their entry's least score, every entry is retrieved from a score of 1.
-        least, entry = np.array([*map(self._least_score, range(len(entries) - 1))]), owners(np.diff(entries))
-        self._index = BlockMaxIndex(term, entry, impact / least[entry])
-
-    def matches(self, texts: pa.Array) -> pa.Array:
-        words = read_words(texts)
-        matches: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for text, item in self._retrieve(words):
+        self._least_scores = np.array([*map(self._least_score, range(len(entries) - 1))])
+        entry = owners(np.diff(entries))
+        self._index = BlockMaxIndex(term, entry, impact / self._least_scores[entry])
+
+    def matches(self, batch: pa.Array) -> pa.Array:
+        words = read_words(batch)
+        retrieved = self._retrieve(words)
+        hopeful = self._share_a_run(words, *retrieved[:2])
+        texts, items, scores = (column[hopeful] for column in retrieved)
+        matches: list[list[tuple]] = [[] for _ in range(len(batch))]
+        for start, stop in pairwise(run_bounds(texts)):
+            text = texts[start]
             own = words.hashes[words.bounds[text] : words.bounds[text + 1]]
-            if overlaps := self._verify(item, own):
-                matches[text].append((self._items[item], min(round(self._best_score(item, own), 9), 1), *overlaps))
+            sorted_runs = cache(lambda size, own=own: np.sort(ngrams(own, size)))
+            for item, score in zip(items[start:stop], scores[start:stop]):
+                if overlaps := self._verify(item, sorted_runs):
+                    matches[text].append((self._items[item], min(round(score, 9), 1), *overlaps))
         return pa.array(matches, pa.list_(_MATCH_TYPE))
 
     def _words_of(self, item: int) -> list[np.ndarray]:
         return [part[item].values.to_numpy().view(np.uint64) for part in self._parts]
 
-    def _runs_by_size(self) -> dict[int, np.ndarray]:
-        """The sorted hashes of the runs of words that an overlap with any item is made of."""
-        runs, size = defaultdict(list), min(self._settings.ngram, self._settings.min_run)
-        for parts in map(self._words_of, range(len(self._items))):
-            for words in (np.concatenate(parts), *(part for part in parts if 0 < len(part) < size)):
-                runs[min(size, len(words))].append(ngrams(words, min(size, len(words))))
-        return {size: np.unique(np.concatenate(hashes)) for size, hashes in runs.items()}
+    def _needed_runs(self, item: int) -> np.ndarray:
+        """The item's runs of words, of which a leak has at least one. None, if parts shorter than a run may do."""
+        settings, parts = self._settings, self._words_of(item)
+        whole, in_short_parts = np.concatenate(parts), sum(len(part) for part in parts if len(part) < self._run_size)
+        may_do_without = in_short_parts >= min(settings.words_needed(len(whole)), max(settings.min_words, 1))
+        return ngrams(whole[:0] if may_do_without else whole, self._run_size)
 
     def _least_score(self, entry: int) -> float:
         """A bound such that every leak of an item reaches that of at least one of its entries."""
@@ -197,18 +214,36 @@ class _ShardSearcher:
             scores.append(worth[: len(question)].sum())
         return min(scores)
 
-    def _retrieve(self, words: Words) -> list[tuple[int, int]]:
-        """Each (text, item) that may be a leak. A text's query is its words in runs that some item has too."""
-        texts, shared = owners(np.diff(words.bounds)), np.zeros(len(words.hashes), bool)
-        for size, runs in self._runs.items():
-            starts = np.flatnonzero(_is_among(ngrams(words.hashes, size), runs))
-            shared[starts[:, None] + np.arange(size)] = True
-        lists = self._index.lists_of(words.hashes[shared].view(np.int64))
-        hits = self._index.search(texts[shared][lists >= 0], lists[lists >= 0], 1)
-        return sorted({(text, self._item_of_entry[entry]) for text, entry, _ in hits})
-
-    def _verify(self, item: int, text: np.ndarray) -> list[float | None] | None:
-        """The shares of the question and of the answer that the text has, if they make a leak."""
+    def _retrieve(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(texts, items, scores) for each item that a text's queries retrieve, in order."""
+        lengths, lists = np.diff(words.bounds), self._index.lists_of(words.hashes.view(np.int64))
+        passages = np.maximum(-(-lengths // self._settings.stride) - 1, 1)
+        # A text's queries are its passages and then its whole. A word is in two passages, or one at either end.
+        first_queries, indexed = bounds_of(passages + 1), np.flatnonzero(lists >= 0)
+        text = owners(lengths)[indexed]
+        stride, count = (indexed - words.bounds[text]) // self._settings.stride, passages[text]
+        places = [np.maximum(stride - 1, 0), np.minimum(stride, count - 1), np.where(count > 1, count, 0)]
+        hits = self._index.search((first_queries[text] + places).ravel(), np.tile(lists[indexed], len(places)), 1)
+
+        texts, items = first_queries.searchsorted(hits.queries, "right") - 1, self._item_of_entry[hits.entries]
+        scores, is_passage = hits.scores * self._least_scores[hits.entries], hits.queries + 1 < first_queries[texts + 1]
+        order = np.lexsort((scores, is_passage, items, texts))
+        best = order[run_bounds(texts[order], items[order])[1:] - 1]
+        return texts[best], items[best], scores[best]
+
+    def _share_a_run(self, words: Words, texts: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """The first step of verifying, for all retrieved pairs at once: the text has a run that a leak needs."""
+        sizes, salts = np.diff(self._runs.bounds)[items], scramble(np.arange(len(words.bounds), dtype=np.uint64))
+        runs, shares = ngrams(words.hashes, self._run_size), sizes == 0
+        present = pa.array(runs + salts[owners(np.diff(words.bounds))[: len(runs)]])
+        for group in bounded_slices(sizes, max(_MAX_RUNS, len(runs))):
+            pairs = group.start + owners(sizes[group])
+            wanted = self._runs.hashes[ranges(self._runs.bounds[items[group]], sizes[group])] + salts[texts[pairs]]
+            shares[pairs[pc.is_in(wanted, present).to_numpy(zero_copy_only=False)]] = True
+        return shares
+
+    def _verify(self, item: int, text: Callable[[int], np.ndarray]) -> list[float | None] | None:
+        """The shares of the question and of the answer that a text has, if they make a leak."""
         settings, parts = self._settings, self._words_of(item)
         covered, whole = [_covered_words(part, text, settings.ngram) for part in parts], np.concatenate(parts)
         is_leak = (
@@ -218,27 +253,14 @@ class _ShardSearcher:
         )
         return [count / len(part) if len(part) else None for count, part in zip(covered, parts)] if is_leak else None
 
-    def _best_score(self, item: int, text: np.ndarray) -> float:
-        """The highest score of any passage of the text against any entry of the item."""
-        best, words = 0.0, text.view(np.int64)
-        for entry in range(*self._first_entries[item : item + 2]):
-            own = slice(*self._entries[entry : entry + 2])
-            terms, impacts = self._terms[own], self._impacts[own]
-            places = np.flatnonzero(_is_among(words, terms))
-            by_stride = np.zeros((len(words) // self._settings.stride + 2, len(terms)), bool)
-            by_stride[places // self._settings.stride, np.searchsorted(terms, words[places])] = True
-            best = max(best, float(((by_stride[:-1] | by_stride[1:]) * impacts).sum(axis=1).max()))
-        return best
-
 
 def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered.take(np.searchsorted(ordered, values), mode="clip") == values
 
 
-def _covered_words(part: np.ndarray, text: np.ndarray, size: int) -> int:
-    """How many words of `part` lie in a run of `size` words, or of all its words, that `text` has too."""
+def _covered_words(part: np.ndarray, text: Callable[[int], np.ndarray], size: int) -> int:
+    """How many words of `part` lie in a run of `size` words, or of all its words, among the `text`'s sorted runs."""
     size = min(size, len(part))
-    if not 0 < size <= len(text):
+    if not size or not len(text(size)):
         return 0
-    shared = _is_among(ngrams(part, size), np.sort(ngrams(text, size)))
-    return np.count_nonzero(np.convolve(shared, np.ones(size)))
+    return np.count_nonzero(np.convolve(_is_among(ngrams(part, size), text(size)), np.ones(size)))

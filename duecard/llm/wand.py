@@ -10,6 +10,7 @@ all lists aligned to the same ranges of entries. Many queries are answered at on
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,18 @@ _MAX_CURSORS = 1 << 17
 _ROUNDING = 1e-9
 
 
+class Hits(NamedTuple):
+    """Pairs of a query and an entry, with their scores."""
+
+    queries: np.ndarray
+    entries: np.ndarray
+    scores: np.ndarray
+
+
 class BlockMaxIndex:
     """Built from postings: a term's hash, the number of an entry that holds it, and what it adds to its score."""
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, block_size: int = 8):
+    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, block_size: int = 4):
         vocabulary, lists = np.unique(terms, return_inverse=True)
         order = np.lexsort((entries, lists))
         lists, self._entries, self._impacts = lists[order], entries[order], impacts[order]
@@ -46,8 +55,9 @@ class BlockMaxIndex:
         """The number of each term's list, or -1 if no entry holds it."""
         return pc.index_in(terms, self._vocabulary).fill_null(-1).to_numpy()
 
-    def search(self, queries: np.ndarray, lists: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
-        """Every (query, entry, score) from `threshold` up. The queries are given as pairs of a number and a list."""
+    def search(self, queries: np.ndarray, lists: np.ndarray, threshold: float) -> Hits:
+        """Every hit that scores `threshold` or more. The queries are given as pairs of a number and a list."""
+        found = [Hits(queries[:0], self._entries[:0], self._impacts[:0])]
         pairs = np.sort(queries * len(self._vocabulary) + lists)
         queries, lists = np.divmod(pairs[run_bounds(pairs)[:-1]], len(self._vocabulary))
         first_runs, run_counts = self._list_bounds[lists], np.diff(self._list_bounds)[lists]
@@ -58,10 +68,11 @@ class BlockMaxIndex:
             numbers = owners(np.diff(bounds[group.start : group.stop + 1]))
             visits = np.repeat(numbers * self._blocks, run_counts[own]) + self._run_blocks[runs]
             live = (np.bincount(visits, self._run_maxima[runs]) >= threshold - _ROUNDING)[visits]
-            for visit, entry, score in self._walk(visits[live], runs[live], threshold - _ROUNDING):
-                yield int(queries[bounds[group.start + visit // self._blocks]]), entry, score
+            for hits in self._walk(visits[live], runs[live], threshold - _ROUNDING):
+                found.append(hits._replace(queries=queries[bounds[group.start + hits.queries // self._blocks]]))
+        return Hits(*map(np.concatenate, zip(*found)))
 
-    def _walk(self, visits: np.ndarray, runs: np.ndarray, threshold: float) -> Iterator[tuple[int, int, float]]:
+    def _walk(self, visits: np.ndarray, runs: np.ndarray, threshold: float) -> Iterator[Hits]:
         """Move the cursors of all visits of a query to a block side by side."""
         at = self._run_bounds[runs]
         while len(at):
@@ -83,7 +94,7 @@ class BlockMaxIndex:
             matched = self._entries[landed] == pivot
             scores = np.add.reduceat(self._impacts[landed] * matched, heads)
             hits = scores >= threshold
-            yield from zip(visits[heads[hits]].tolist(), pivots[hits].tolist(), scores[hits].tolist())
+            yield Hits(visits[heads[hits]], pivots[hits], scores[hits])
 
             at += matched
             going = hopeful & (at < ends)

@@ -1,5 +1,7 @@
 """WAND retrieves what scoring every entry would, and only documents that really hold an item are flagged."""
 
+from random import Random
+
 import numpy as np
 import pytest
 
@@ -21,7 +23,7 @@ def test_wand_equals_scoring_every_entry(monkeypatch, block_size, threshold):
     (entries, terms), (queries, wanted) = np.nonzero(impacts), np.nonzero(asked & impacts.any(axis=0))
     index = BlockMaxIndex(terms * -7, entries, impacts[entries, terms], block_size)
 
-    hits = list(index.search(np.tile(queries, 2), np.tile(index.lists_of(wanted * -7), 2), threshold))
+    hits = list(zip(*index.search(np.tile(queries, 2), np.tile(index.lists_of(wanted * -7), 2), threshold)))
 
     scores = asked @ impacts.T
     assert hits and sorted(hit[:2] for hit in hits) == list(zip(*np.nonzero(scores >= threshold)))
@@ -79,6 +81,46 @@ def test_half_of_an_item_is_retrieved_though_its_words_are_common_or_far_apart(s
     assert leaking_docs(spark, [prose(1, 20), scattered, prose(1, 19)], items) == [(0, "main"), (1, "main")]
 
 
+def leak_rules_met(text, question, answer):
+    def covered(words, size):
+        size = min(size, len(words))
+        starts = (at for at in range(len(words) - size + 1) if f" {' '.join(words[at : at + size])} " in f" {text} ")
+        return len({place for at in starts for place in range(at, at + size)})
+
+    whole = question + answer
+    rules = {
+        "half": covered(question, 5) + covered(answer, 5) >= max(len(whole) / 2, min(8, len(whole))),
+        "question": covered(question, 5) == len(question) >= 8,
+        "run": len(whole) >= 50 and covered(whole, 50) > 0,
+    }
+    return tuple(rule for rule, is_met in rules.items() if is_met)
+
+
+def test_all_three_rules_find_what_comparing_every_pair_would(spark):
+    random, vocabulary = Random(8), sorted(set(prose(0, 300).split()))
+    sizes = [(random.choice([2, 7, 8, 20, 70]), random.choice([0, 3, 30, 150])) for _ in range(30)]
+    items = [[random.choices(vocabulary, k=size) for size in parts] for parts in sizes]
+
+    def excerpts(whole):
+        for _ in range(random.randint(1, 4)):
+            start = random.choice([0, random.randrange(len(whole))])
+            yield from whole[start : start + random.choice([4, 5, 8, 20, 49, 50])]
+            yield from random.choices(vocabulary, k=random.choice([0, 1, 150]))
+
+    texts = [" ".join(excerpts(sum(random.choice(items), []))) for _ in range(300)]
+    found = leaking_docs(spark, texts, [(f"{key:02}", *map(" ".join, item)) for key, item in enumerate(items)])
+
+    met = {(n, f"{k:02}"): leak_rules_met(text, *item) for n, text in enumerate(texts) for k, item in enumerate(items)}
+    assert found == [pair for pair, rules in met.items() if rules]
+    assert {("half",), ("question",), ("run",)} < set(met.values())
+
+
+def test_a_dump_of_the_whole_benchmark_is_found_item_by_item(spark):
+    items = [(f"{number:04}", prose(number, 50), prose(-number - 1, 10)) for number in range(0, 4_000, 2)]
+    dump = "\n".join(f"{question} {answer}" for _, question, answer in items)
+    assert leaking_docs(spark, [dump], items) == [(0, key) for key, _, _ in items]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     marked = mark_contaminated(numbered(spark, ["some text"]), spark.createDataFrame([], ITEMS))
     assert tuples(marked) == [(0, "some text", False, [])]
