@@ -44,8 +44,7 @@ def process_desk_log(spark: SparkSession, folder: str) -> DataFrame:
 def serve_desk_journal(spark: SparkSession, folder: str) -> DataFrame:
     """Serve a log whose returns and payments quote its own earlier calls, and show each call's receipt."""
     served = journal.serve_journal(Warehouse.scratch(spark).adopt(folder), read_table(spark, folder, "desk_journal"))
-    receipts = journal.RECEIPTS.read(served)
-    return receipts.select("seq", "kind", "outcome", "new_id", "closed_loan_id", "affected_fine_id", "fine_amount")
+    return journal.receipts_of(served)
 
 
 @named_query
