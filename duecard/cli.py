@@ -31,6 +31,7 @@ from duecard.upkeep import archive, consolidation, history, recovery, rollover
 # Each streaming job with the feeds that it takes, in order.
 _STREAMS = {
     "desk": (intake.serve_requests, ["desk_requests"]),
+    "journal": (intake.serve_journal_calls, ["desk_journal"]),
     "desk-traffic": (intake.track_desk_traffic, ["desk_requests"]),
     "import-validation": (intake.validate_imports, ["import_rows"]),
     "late-fines": (circulation.raise_late_fines, ["loan_returns"]),

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from duecard.desk.decisions import JOURNAL
+from duecard.desk.journal import receipts_of
 from duecard.registry import named_query
 from duecard.sources.library import read_table
 from duecard.sources.warehouse import Warehouse, open_library
@@ -21,6 +22,13 @@ def stream_desk_requests(spark: SparkSession, folder: str) -> DataFrame:
     return opened.selectExpr("seq", "new_loan_id AS loan_id", "member_id", "copy_id")
 
 
+@named_query
+def stream_desk_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the desk over the self-quoting journal as it arrives, and show each call's receipt."""
+    warehouse = Warehouse.scratch(spark).adopt(folder)
+    return receipts_of(replay(intake.serve_journal_calls, warehouse, _raw(spark, folder, "desk_journal")))
+
+
 @named_query
 def stream_desk_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """Count the desk's calls by hour and kind as they arrive."""

@@ -7,6 +7,7 @@ from duecard.cli import main
 from duecard.desk.closing import LEDGER
 from duecard.registry import named_queries
 from duecard.streaming.circulation import LATE_FINES
+from tests.support.calls import checkout, in_order, request
 from tests.support.serial_loading import load_by_statement
 from tests.support.tables import read_folder, write_rows
 
@@ -61,6 +62,31 @@ def test_a_day_of_operations(spark, odd_folder, warehouse, tmp_path):
         main(["show", published.root, "circulation_facts", "--version", "1"])
 
 
+def test_a_seed_script_is_loaded_served_audited_and_arranged(spark, make_folder, warehouse, tmp_path, capsys):
+    # The people are made up for the test.
+    (tmp_path / "seed").mkdir()
+    (tmp_path / "seed" / "all.sql").write_text(
+        """INSERT INTO employees (name, job_title) VALUES ('Eva', 'Mostrador');
+        INSERT INTO members (name, phone, email) VALUES ('Bo', '', 'bo@example.org'), ('Cy', '', 'cy@example.org');
+        INSERT INTO copies (copy_number, status, shelf, book_id) VALUES (1, 'Disponible', 'A', 404);"""
+    )
+    calls = [checkout(1, 1), request("reservation", member_id=2, copy_id=1), request("return", origin_seq=1)]
+    inputs, arranged = make_folder(desk_journal=in_order(calls)), str(tmp_path / "arranged")
+    for command in (
+        ["import-seed", str(tmp_path / "seed"), warehouse.root],
+        ["close-months", inputs, warehouse.root, "--through", "2026-06-01"],
+        ["serve-journal", inputs, warehouse.root],
+        ["arrange", warehouse.root, arranged, "--buckets", "2"],
+        ["fill-reservations", arranged, warehouse.root],
+        ["list-violations", arranged, warehouse.root],
+    ):
+        main(command)
+
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert all(line in printed for line in ("|members|2|", "month:2026-06-01", "|assigned|1|", "|unknown_key|1|"))
+    assert open_library(spark, arranged).loan_returns.count() == 1
+
+
 def test_inserted_rows_are_numbered_in_the_given_order(spark, warehouse, tmp_path):
     rows = str(tmp_path / "rows")
     spark.createDataFrame([(2, "Sur"), (1, "Norte"), (3, None)], "n int, name string").write.parquet(rows)
