@@ -1,5 +1,6 @@
 """The forms in which names, titles and contact details are compared."""
 
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +13,11 @@ def folded(text: Column | str) -> Column:
     return F.regexp_replace(F.trim(F.lower(text)), " {2,}", " ")
 
 
+def decomposed(text: Column | str) -> Column:
+    """With every accent as a mark of its own (NFD), for which Spark has no built-in function."""
+    return F.arrow_udf(lambda texts: pc.utf8_normalize(texts, "NFD"), "string")(text)
+
+
 def email_key(email: Column | str) -> Column:
     """An email without regard to case or outer spaces. Null if it is blank."""
     return F.nullif(F.lower(F.trim(email)), F.lit(""))

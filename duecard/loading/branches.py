@@ -6,11 +6,11 @@ reused; employees, copies and their history are always new. Every link is then r
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecard.desk.effects import mark_copies_loaned
-from duecard.functions.text import email_key, folded
+from duecard.functions.text import decomposed, email_key, folded
 from duecard.loading.inserts import as_stored, assign_ids, numbered_after
 from duecard.loading.keys import with_keys
 from duecard.loading.quarantine import JudgedLines, rejected_lines, screen
@@ -30,8 +30,8 @@ _ALWAYS_NEW = ["employees", "copies", "loans", "loan_returns", "fines", "reserva
 def merge_branch(warehouse: Warehouse, staged: DataFrame, branch: str) -> Snapshot:
     """Add the sound lines of a dump to the library in one commit.
 
-    Names match apart from case and spacing, and members by their email unless it is blank. Books match
-    by title, year, publisher and the set of their authors. Merging the same dump under the same
+    Names match apart from case, spacing and Unicode form, and members by their email unless it is blank.
+    Books match by title, year, publisher and the set of their authors. Merging the same dump under the same
     `branch` again does nothing, and another dump under that name is refused.
 
     The table `MERGE_LOG` accounts for every line: its `action` is 'reused', 'inserted' or the reason it
@@ -68,22 +68,26 @@ def merge_branch(warehouse: Warehouse, staged: DataFrame, branch: str) -> Snapsh
         return snapshot.commit(changes, {"merged_dumps": {**merged, branch: fingerprint}})
 
 
+def _spelling(column: str) -> Column:
+    return folded(decomposed(column))
+
+
 def _identities(read: Callable[[str], DataFrame], *extra: str) -> DataFrame:
     """(table_name, id, identity) and the `extra` columns, for the tables whose rows can be recognised.
 
     The identity is null for a row that nothing identifies.
     """
-    authors = read("authors").select("author_id", folded("name").alias("author"))
+    authors = read("authors").select("author_id", _spelling("name").alias("author"))
     credits = read("book_authors").join(authors, "author_id").select("book_id", "author").distinct()
     books = (
         read("books")
-        .join(read("publishers").select("publisher_id", folded("name").alias("publisher")), "publisher_id")
+        .join(read("publishers").select("publisher_id", _spelling("name").alias("publisher")), "publisher_id")
         .join(credits.groupBy("book_id").agg(set_fingerprint("author").alias("authors")), "book_id", "left")
     )
     known_by = {
-        **{name: (read(name), folded("name")) for name in CATALOG_KINDS},
+        **{name: (read(name), _spelling("name")) for name in CATALOG_KINDS},
         "members": (read("members"), email_key("email")),
-        "books": (books, F.to_json(F.struct(folded("title"), "publication_year", "publisher", "authors"))),
+        "books": (books, F.to_json(F.struct(_spelling("title"), "publication_year", "publisher", "authors"))),
     }
     return union_all(
         rows.select(F.lit(name), TABLES[name].key[0], identity, *extra).toDF("table_name", "id", "identity", *extra)

@@ -155,7 +155,7 @@ class Snapshot:
             writer = rows.orderBy(*change.key).write.option("maxRecordsPerFile", ROWS_PER_RANGE)
             with_bloom_filters(writer, *ids).parquet(path)
             kept = self._without_files(name, change.files) if change.files else entry["folders"]
-            return {**entry, "folders": [*kept, folder]}
+            return {**entry, "key": list(change.key), "folders": [*kept, folder]}
 
         rows.write.parquet(path)
         return {**entry, "folders": [*entry["folders"], folder]}
@@ -232,9 +232,14 @@ class Warehouse:
         return Snapshot(self, version, **json.loads(self.manifests.read_text(_manifest_name(version))))
 
     def compact(self, *names: str) -> Snapshot:
-        """Rewrite tables that many commits have spread over many folders into one folder each."""
+        """Rewrite tables that commits have spread over many folders into one folder each, keeping any key order."""
         snapshot = self.latest()
-        return snapshot.commit({name: Replace(snapshot.table(name)) for name in names})
+
+        def rewritten(rows: DataFrame, key: Sequence[str] | None) -> Change:
+            return ReplaceFiles(rows, list(map(address_of, rows.inputFiles())), key) if key else Replace(rows)
+
+        keys = {name: snapshot.tables[name].get("key") for name in names}
+        return snapshot.commit({name: rewritten(snapshot.table(name), key) for name, key in keys.items()})
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing them all."""

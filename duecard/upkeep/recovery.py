@@ -47,7 +47,7 @@ def restore_rows(warehouse: Warehouse, recovered: DataFrame) -> Snapshot:
 
 def _judge(library: Library, table: Table, recovered: DataFrame) -> DataFrame:
     """One table's rows with their `outcome` and `column_name`."""
-    stored = library.table(table.name)
+    stored = library.lifetime.table(table.name)
     rows = _with_own_fault(recovered.where(F.col("table_name") == table.name), table)
     whole = F.struct(*table.columns).alias("whole")
     twins = having_key(stored, rows, table.key[0]).select(whole, F.lit(True).alias("is_stored"))

@@ -11,7 +11,7 @@ from tests.support.tables import tuples
 def test_reservations_are_filled_in_order_and_listed_by_shelf(spark, make_folder, warehouse):
     books = {1: 10, 2: 20, 3: 20, 4: 30, 5: 40, 6: 50, 7: 60, 8: 60, 9: 70}
     tables = branch_tables()
-    tables["copies"] = [(copy, 1, status, "ZYXWVUTSR"[copy - 1], books[copy]) for copy, _, status, *_ in tables["copies"]]
+    tables["copies"] = [(key, 1, status, "ZYXWVUTSR"[key - 1], books[key]) for key, _, status, *_ in tables["copies"]]
     wishes = [(3, 3), (1, 3), (1, 2), (1, 4), (2, 4), (2, 3), (3, 4), (1, 8), (2, 9), (404, 5), (2, 404)]
     tables["reservations"] = [(-n, date(2026, 5, 10 + n), *wish) for n, wish in enumerate(wishes)]
     tables["reservations"].append((99, date(2026, 5, 1), 3, 1))

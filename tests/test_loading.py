@@ -215,7 +215,7 @@ def test_merging_the_same_members_again_changes_nothing(spark, odd_folder, wareh
 def test_a_branch_reuses_what_the_library_has_and_its_links_follow(spark, make_folder, warehouse):
     # The people are made up for the test.
     folder = make_folder(
-        catalog_names=[(10, "category", "Novela"), (11, "publisher", "Sur"), (12, "author", "Ana Paz")],
+        catalog_names=[(10, "category", "Novela"), (11, "publisher", "Sur"), (12, "author", "Ana Páez")],
         members=[(20, "Bo", "1", "bo@example.org")],
         books=[(30, "El mar", 1990, 10, 11)],
         book_authors=[(30, 12)],
@@ -223,7 +223,7 @@ def test_a_branch_reuses_what_the_library_has_and_its_links_follow(spark, make_f
         import_rows=staged(
             ("categories", (1, "NOVELA")),
             ("publishers", (1, " sur")),
-            ("authors", (1, "ana  paz"), (2, "Cy"), (3, "cy")),
+            ("authors", (1, "ana  pa\u0301ez"), (2, "Cy"), (3, "cy")),
             ("employees", (1, "Di", "Mostrador")),
             ("members", (1, "Bob", "2", "Bo@example.org "), (2, "Ed", "3", "ed@example.org")),
             ("books", (1, "el mar", 1990, 1, 1), (2, "El mar", 2020, 1, 1)),
@@ -237,7 +237,7 @@ def test_a_branch_reuses_what_the_library_has_and_its_links_follow(spark, make_f
     merged = merge_branch(warehouse.adopt(folder), read_table(spark, folder, "import_rows"), "north")
 
     library = merged.library
-    assert sorted(tuples(library.authors)) == [(12, "Ana Paz"), (13, "Cy")]
+    assert sorted(tuples(library.authors)) == [(12, "Ana Páez"), (13, "Cy")]
     assert sorted(tuples(library.books)) == [(30, "El mar", 1990, 10, 11), (31, "El mar", 2020, 10, 11)]
     assert sorted(tuples(library.book_authors)) == [(30, 12), (31, 13)]
     assert sorted(tuples(library.copies))[1:] == [(41, 3, "Prestado", "B", 30), (42, 1, "Disponible", "B", 31)]
