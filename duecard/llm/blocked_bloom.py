@@ -1,7 +1,7 @@
 """A blocked Bloom filter in built-in functions (Putze, Sanders and Singler, WEA 2007).
 
 A key picks one block the size of a cache line, and sets one bit in each of the block's eight words. The filter
-is a scalar subquery, so Spark builds it once per action and sends it along with the tasks that probe it.
+is written once, and read as a scalar subquery, which Spark sends along with the tasks that probe it.
 """
 
 from collections.abc import Callable
@@ -12,6 +12,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecard.sources.scratch import materialize
+
 _BLOCK_WORDS = 8
 _BLOCK_BYTES = 8 * _BLOCK_WORDS
 
@@ -40,7 +42,8 @@ class BlockedBloom:
             .groupBy("block")
             .agg(F.array(*map(F.bit_or, words)).alias("words"))
         )
-        return blocks.agg(F.flatten(F.sort_array(F.collect_list(F.struct("block", "words")))["words"])).scalar()
+        in_order = F.sort_array(F.collect_list(F.struct("block", "words")))
+        return materialize(blocks.agg(F.flatten(in_order["words"]).alias("words"))).scalar()
 
     def passing(self, words: Column, keys: Column) -> Column:
         """Those of an array of keys that the filter may hold.
