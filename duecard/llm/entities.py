@@ -1,7 +1,8 @@
 """Finds personal data in texts with regular expressions, as Spark columns.
 
-People are found by a title, or by a known given name before a surname. Each word of such a name is an
-entity of its own and is then found anywhere in that text, so that "Anna Berg" and a later "Berg" corefer.
+People are found by a title, or by a known given name before a surname, whatever its case and accents. Each
+word of such a name is an entity of its own and is then found anywhere in that text, so that "Anna Berg" and a
+later "Berg" corefer. No entity is too long to be found whole.
 """
 
 from pyspark.sql import Column
@@ -32,27 +33,46 @@ KEY_PREFIX = r"A[KS]IA|gh[opsu]_|sk-|sk_live_|xox[abp]-"
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{M}\p{N}_])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
-_WORD = r"\p{Lu}[\p{Ll}\p{M}][\p{L}\p{M}]{0,40}+"
-_WORDS = rf"{_WORD}(?:[ -]{_WORD}){{0,2}}"
+_WORD = rf"(?:\p{{Lu}}['’])?\p{{Lu}}[\p{{Ll}}\p{{M}}][\p{{L}}\p{{M}}]*+{_END}"
+_CAPITALS = rf"(?:\p{{Lu}}['’])?\p{{Lu}}[\p{{Lu}}\p{{M}}]++{_END}"
 
-# What introduces a secret. It is part of the match, but is not replaced.
-LABEL = r"""(?i:password|passwd|(?:client_)?secret|(?:access_|auth_)?token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])"""
+# The accented forms under which a given name is still recognised.
+_ACCENTED = {"a": "áàâäã", "c": "ç", "e": "éèêë", "i": "íìîï", "n": "ñ", "o": "óòôöõ", "u": "úùûü"}
+
+# What introduces a secret: a setting's name, an authorization scheme, or the first line of a private key.
+_SETTING = (
+    r"""(?=\w++(?:-\w++)?["']? ?[=:])(?i:(?:\w*_)?(?:passw(?:or)?d["']? ?[=:] ?["']?"""
+    r"""|(?:secret|token|(?:access|api|private|secret)[_-]?key)["']? ?(?:= ?["']?|: ?["'])))"""
+)
+_BEARER = "Bearer "
+_PRIVATE_KEY = r"BEGIN (?:[A-Z]++ )?PRIVATE KEY-----\s*+"
+
+# It is part of the match, but is not replaced.
+LABEL = f"(?:{_SETTING}|{_BEARER}|{_PRIVATE_KEY})"
 
 # Each kind's pattern. Where several match at one place, the first counts.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "secret": rf"""{LABEL}[^\s"']{{5,}}[\p{{L}}\p{{N}}=_]|(?:{KEY_PREFIX})[A-Za-z0-9_-]{{16,}}+""",
+    "email": r"(?<![\p{L}\p{N}][._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[\p{L}\p{N}-][\p{L}\p{N}.-]*(?<!\.)\.\p{L}{2,}",
+    "secret": rf"""{_SETTING}[^\s"']{{5,}}[\p{{L}}\p{{N}}=_]|(?:{KEY_PREFIX})[A-Za-z0-9_-]{{16,}}+"""
+    rf"|{_BEARER}[\w.~+/=-]{{19,}}[\w=]|{_PRIVATE_KEY}[\w+/=]++(?:\r?\n[ \t]*+[\w+/=]++)*+",
     "iban": r"[A-Z]{2}\d\d(?:[A-Z0-9]{4}\d[A-Z0-9]{6,25}|(?: [A-Z0-9]{4})(?: \d[A-Z0-9]{3}){2,6}(?: \d{1,3})?)",
     "ipv6": rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?=\p{{XDigit}}*\d)(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}}",
     "ipv4": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "card": r"[2-6]\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}",
+    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14}"
+    r"|0[1-9]\d{0,3}[ -]\d{3,4}[ -]\d{4}|0[1-9](?:[ .]\d\d){4}",
 }
 
-_ALL_GIVEN = " ".join(GIVEN_NAMES.values()).replace(" ", "|")
+_ALL_GIVEN = "".join(
+    f"[{letter}{_ACCENTED[letter]}]" if letter in _ACCENTED else letter
+    for letter in " ".join(GIVEN_NAMES.values()).lower().replace(" ", "|")
+)
 _ALL_TITLES = " ".join(TITLES.values()).replace(" ", "|")
-_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:(?:{_ALL_TITLES})\.? ){{1,3}}|(?:{_ALL_GIVEN}) ){_WORDS}"
+_PERSON = (
+    rf"(?=\p{{Lu}}\p{{L}}++\.? \p{{Lu}})(?:(?:(?:(?:{_ALL_TITLES})\.? )++|(?iu:{_ALL_GIVEN}) ){_WORD}(?:[ -]{_WORD})*+"
+    rf"|(?={_CAPITALS})(?iu:{_ALL_GIVEN})(?:[ -]{_CAPITALS})++)"
+)
 _FORMATTED = "|".join(PATTERNS.values())
 
 
@@ -64,7 +84,7 @@ def people_in(text: Column) -> Column:
     """The words of the names in a text, as (word, role). The role is 'female', 'male' or 'surname'."""
 
     def words_of(person: Column) -> Column:
-        words = F.array_except(F.regexp_extract_all(person, F.lit(_WORD), 0), F.lit(_ALL_TITLES.split("|")))
+        words = F.array_except(F.split(person, r"\.? |-"), F.lit(_ALL_TITLES.split("|")))
         titled = (F.when(person.rlike(rf"^(?:{TITLES[g].replace(' ', '|')})\b"), g) for g in ("female", "male"))
         gender = F.coalesce(*titled)
 
@@ -77,6 +97,16 @@ def people_in(text: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(people, words_of)))
 
 
+def role_of(word: Column, before: Column, people: Column) -> Column:
+    """The role of one mention of a word of `people_in`. Where the word has several, a title just `before` it tells."""
+    roles = F.filter(people, lambda name: name["word"] == word)["role"]
+    titled = (
+        F.when(F.array_contains(roles, gender) & before.rlike(rf"\b(?:{'|'.join(titles.split())})\.? \z"), gender)
+        for gender, titles in TITLES.items()
+    )
+    return F.coalesce(*titled, F.array_min(roles), F.lit(""))
+
+
 def mention_pattern(name_words: Column) -> Column:
     """The pattern of every mention in a text in which these words are names."""
     alternatives = F.concat_ws("|", F.lit(_FORMATTED), name_words)
@@ -107,9 +137,13 @@ def entity_of(kind: Column, written: Column) -> Column:
         F.when(kind.isin("email", "ipv6"), F.lower(written))
         .when(kind.isin("card", "iban", "ssn"), signs)
         .when(kind == "phone", F.right(signs, F.lit(10)))
+        .when((kind == "name") & (written == F.upper(written)), F.initcap(written))
         .otherwise(written)
     )
 
 
 def _gender_of(word: Column) -> Column:
-    return F.coalesce(*(F.when(word.isin(names.split()), gender) for (gender, _), names in GIVEN_NAMES.items()))
+    plain = "".join(letter * len(forms) for letter, forms in _ACCENTED.items())
+    folded = F.translate(F.lower(word), "".join(_ACCENTED.values()), plain)
+    genders = (F.when(folded.isin(names.lower().split()), gender) for (gender, _), names in GIVEN_NAMES.items())
+    return F.coalesce(*genders)

@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duecard.llm.entities import LABEL, entity_of, has_entities, kind_of, mention_pattern, people_in
+from duecard.llm.entities import LABEL, entity_of, has_entities, kind_of, mention_pattern, people_in, role_of
 from duecard.llm.frames import ROW_KEY, broadcast_if_few, join_by_row, keyed_texts, text_of
 from duecard.llm.surrogates import keyed_seed, propose, written_like
 from duecard.operators.keyed import join_summary, union_all
@@ -22,12 +22,19 @@ _log = logging.getLogger(__name__)
 _ATTEMPTS_PER_PASS = 4
 _MAX_PASSES = 16
 
+# A word is another entity as a woman's name than as a man's, or as a surname. Other kinds have an empty role.
+_IDENTITY = ["kind", "entity", "role"]
+
+# For the size of a broadcast, a mention counts as one narrow row for every so many of its bytes.
+_NARROW_BYTES = 64
+
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """`docs` with surrogates in `text`, and `surrogates`: their (kind, start, stop) in the new text, from 0.
 
     The kinds are those of `entities.PATTERNS`, and 'name'. A text without personal data, null and empty
-    ones included, stays exactly as it is. Every row gives one row, and ids may be null or repeated.
+    ones included, stays exactly as it is, and a text of any length is rewritten to its end.
+    Every row gives one row, and ids may be null or repeated.
     Other columns pass through, except that one named `surrogates` is replaced. The key shows in
     query plans. The scratch tables that hold real values are removed before this returns.
     """
@@ -37,9 +44,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     path = scratch_path(spark, "replacements")
     with scratch_scope(spark):
         mentions = materialize(_mentions(docs))
-        entities = mentions.dropna(subset="kind").groupBy("kind", "entity").agg(F.min("role").alias("role"))
-        replaced = join_summary(mentions, assign_surrogates(materialize(entities), key), ["kind", "entity"])
-        edits, count = _edits_by_document(replaced), mentions.count()
+        entities = mentions.dropna(subset="kind").select(_IDENTITY).distinct()
+        edits = _edits_by_document(join_summary(mentions, assign_surrogates(materialize(entities), key), _IDENTITY))
+        count = mentions.selectExpr(f"zeroifnull(sum(1 + octet_length(written) div {_NARROW_BYTES}))").first()[0]
         edits.write.parquet(path)
 
     joined, found = join_by_row(docs, broadcast_if_few(spark.read.schema(edits.schema).parquet(path), count))
@@ -52,26 +59,25 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
-    """(kind, entity, surrogate) for the distinct `entities` (kind, entity, role), one to one within each kind.
+    """Add a `surrogate` to the distinct `entities` (kind, entity, role), one to one within each kind.
 
     A proposal fails if it is a real value or is given away already. Where several are the same, the
     earliest attempt gets it, and then the lowest seed. Whoever is left proposes again.
     """
-    value = ["kind", "surrogate"]
+    value, entities = ["kind", "surrogate"], entities.fillna({"role": ""})
     taken, assigned, waiting = [entities.select("kind", F.col("entity").alias("surrogate"))], [], entities
     for first in range(0, _MAX_PASSES * _ATTEMPTS_PER_PASS, _ATTEMPTS_PER_PASS):
         # Proposals cost much more to make than their entities do to read, so those are spread over all tasks.
         spread = waiting.repartition(int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions")), "entity")
         attempts = spread.withColumn("attempt", F.explode(F.lit(list(range(first, first + _ATTEMPTS_PER_PASS)))))
-        proposals = attempts.withColumn("seed", keyed_seed(key, *map(F.col, ("kind", "attempt", "entity")))).withColumn(
-            "surrogate", propose(*map(F.col, ("kind", "entity", "role", "seed", "attempt")))
-        )
+        seeded = attempts.withColumn("seed", keyed_seed(key, *map(F.col, ("kind", "role", "attempt", "entity"))))
+        proposals = seeded.withColumn("surrogate", propose(*map(F.col, (*_IDENTITY, "seed", "attempt"))))
         free = proposals.join(union_all(taken), value, "left_anti")
-        won = free.groupBy(value).agg(F.min(F.struct("attempt", "seed", "entity")).alias("winner"))
+        won = free.groupBy(value).agg(F.min(F.struct("attempt", "seed", "entity", "role")).alias("winner"))
         earliest = F.min_by("surrogate", "winner.attempt").alias("surrogate")
-        assigned.append(materialize(won.groupBy("kind", "winner.entity").agg(earliest)))
+        assigned.append(materialize(won.groupBy("kind", "winner.entity", "winner.role").agg(earliest)))
         taken.append(assigned[-1].select(value))
-        waiting = materialize(waiting.join(assigned[-1], ["kind", "entity"], "left_anti"))
+        waiting = materialize(waiting.join(assigned[-1], _IDENTITY, "left_anti"))
         if not (left := waiting.count()):
             return union_all(assigned)
         _log.info("%d entities have no free surrogate yet", left)
@@ -89,7 +95,7 @@ def _mentions(docs: DataFrame) -> DataFrame:
         lambda found, gap: F.struct(
             found.alias("match"),
             F.length(gap).alias("gap"),
-            F.array_min(F.filter("people", lambda name: name["word"] == found)["role"]).alias("role"),
+            role_of(found, gap, F.col("people")).alias("role"),
         ),
     )
     rows = named.select(*ROW_KEY, F.posexplode(matches)).select(*ROW_KEY, F.col("pos").alias("place"), "col.*")

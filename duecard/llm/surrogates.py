@@ -116,7 +116,21 @@ def written_like(surrogate: Column, kind: Column, written: Column) -> Column:
 
     surplus = F.left(signs, F.length(signs) - count(written))
     laid_over = F.concat_ws("", surplus, F.transform(_letters(written), replace))
-    return F.when(kind.isin("ipv4", "name", "secret"), surrogate).otherwise(laid_over)
+    return (
+        F.when(kind == "email", _cased_like(surrogate, written))
+        .when((kind == "name") & (written == F.upper(written)), F.upper(surrogate))
+        .when(kind.isin("ipv4", "name", "secret"), surrogate)
+        .otherwise(laid_over)
+    )
+
+
+def _cased_like(text: Column, model: Column) -> Column:
+    """A lower-case text with capitals where the model has them, counting from the right."""
+
+    def cased(new: Column, old: Column) -> Column:
+        return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
+    return F.concat_ws("", F.reverse(F.zip_with(F.reverse(_letters(text)), F.reverse(_letters(model)), cased)))
 
 
 def _by_kind(kind: Column, otherwise: Column | str, **values: Column) -> Column:
