@@ -1,4 +1,8 @@
-"""Lays a tree of elements out as plain text, the way a text browser with an endless line would."""
+"""Lays a tree of elements out as plain text, the way a text browser with an endless line would.
+
+A step that has to lay out what an element holds yields that step instead of calling it. `render` keeps the
+unfinished steps on a stack of its own, so a page may be nested to any depth.
+"""
 
 import re
 import unicodedata
@@ -7,7 +11,7 @@ from dataclasses import dataclass
 
 from duecard.llm.html_tree import BLOCKS, CELLS, LISTS, PARAGRAPHS, PREFORMATTED, TABLE_PARTS, Element, tags
 
-# A column is padded up to this width. A wider cell is written whole, and pushes the rest of its line aside.
+# By default, a column is padded up to this width. A wider cell is written whole, and pushes the rest of its line aside.
 MAX_COLUMN_WIDTH = 80
 
 _COLUMN_GAP = 2
@@ -22,11 +26,18 @@ _PREFORMATTED_STYLES = tags("break-spaces pre pre-wrap")
 _SPACES = re.compile("  +")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 
+_Step = Iterator["_Step"]
+
 
-def render(nodes: list, preformatted: bool = False) -> list[str]:
+def render(nodes: list, max_column_width: int | None = MAX_COLUMN_WIDTH) -> list[str]:
     """The lines of text that a list of elements and strings shows."""
-    page = _Page()
-    page.add(nodes, preformatted)
+    page = _Page(max_column_width)
+    unfinished = [page.add(nodes, preformatted=False)]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
     page.separate(1)
     return page.lines
 
@@ -39,19 +50,21 @@ def display_width(text: str) -> int:
 
 
 class _Page:
-    def __init__(self):
+    def __init__(self, max_column_width: int | None):
         self.lines: list[str] = []
+        self._max_column_width = max_column_width
         self._line: list[str] = []
         self._blank_lines = 0
-        # What each enclosing block puts before the next line. A list marker turns into spaces once it is used.
-        self._margins: list[str] = []
+        # What the enclosing blocks put before the next line. A list marker turns into indentation once it is used.
+        self._indentation = 0
+        self._unused_margins: list[str] = []
         # The next number of each enclosing list, or None for bullets.
         self._numbers: list[int | None] = []
 
-    def add(self, nodes: list, preformatted: bool) -> None:
+    def add(self, nodes: list, preformatted: bool) -> _Step:
         for node in nodes:
             if isinstance(node, Element):
-                self._add_element(node, preformatted)
+                yield self._add_element(node, preformatted)
             elif preformatted:
                 self._add_verbatim(node)
             else:
@@ -63,10 +76,11 @@ class _Page:
             self._end_line()
             self._blank_lines = max(self._blank_lines, breaks - 1)
 
-    def _add_element(self, element: Element, preformatted: bool) -> None:
+    def _add_element(self, element: Element, preformatted: bool) -> _Step:
         tag, children = element.tag, element.children
         if tag == "br":
-            return self._break_line()
+            self._break_line()
+            return
         if "white-space" in element.style:
             preformatted = element.style["white-space"] in _PREFORMATTED_STYLES
         elif tag in PREFORMATTED:
@@ -76,17 +90,21 @@ class _Page:
 
         breaks = self._breaks_around(element)
         self.separate(breaks)
-        self._margins.append(self._marker(element) if tag == "li" and breaks else _INDENT if tag in _INDENTED else "")
+        margin = self._marker(element) if tag == "li" and breaks else _INDENT if tag in _INDENTED else ""
+        self._unused_margins.append(margin)
         if tag == "table":
-            self._add_table(element, preformatted)
+            yield from self._add_table(element, preformatted)
         elif tag in LISTS:
             self._numbers.append(_number(element, "start", 1) if tag == "ol" else None)
-            self.add(children, preformatted)
+            yield from self.add(children, preformatted)
             self._numbers.pop()
         else:
-            self.add(children, preformatted)
+            yield from self.add(children, preformatted)
         self.separate(breaks)
-        self._margins.pop()
+        if self._unused_margins:
+            self._unused_margins.pop()
+        else:
+            self._indentation -= len(margin)
 
     def _breaks_around(self, element: Element) -> int:
         display = element.style.get("display", "")
@@ -103,13 +121,21 @@ class _Page:
         self._numbers[-1] = number + 1
         return f"{number}. "
 
-    def _add_table(self, table: Element, preformatted: bool) -> None:
-        """The caption, and any content that stands outside the cells, goes above the rows."""
+    def _add_table(self, table: Element, preformatted: bool) -> _Step:
+        """The caption, and any content outside the cells, goes above the rows. A single column needs no aligning."""
         outside: list = []
         rows = [list(_find(row, CELLS, outside)) for row in _find(table, {"tr"}, outside)]
-        self.add(outside, preformatted)
+        yield self.add(outside, preformatted)
         self.separate(1)
-        for line in _table_lines(_place_cells(rows, preformatted)):
+        placed = _place_cells(rows)
+        cells = [cell for row in placed for cell in row]
+        is_one_column = all(cell.start == 0 for cell in cells)
+        for cell in cells:
+            page = self if is_one_column else _Page(self._max_column_width)
+            yield page.add(cell.content, preformatted)
+            page.separate(1)
+            cell.lines = [] if is_one_column else page.lines
+        for line in _table_lines(placed, self._max_column_width):
             self._line.append(line)
             self._end_line()
 
@@ -136,33 +162,37 @@ class _Page:
         line, self._line = "".join(self._line).replace("\xa0", " ").rstrip(), []
         if line:
             self.lines += [""] * self._blank_lines if self.lines else []
-            self.lines.append("".join(self._margins) + line)
-            self._margins, self._blank_lines = [" " * len(margin) for margin in self._margins], 0
+            margin = " " * self._indentation + "".join(self._unused_margins)
+            self.lines.append(margin + line)
+            self._indentation, self._unused_margins, self._blank_lines = len(margin), [], 0
         return bool(line)
 
 
 @dataclass(slots=True)
 class _Cell:
-    """The lines of a cell, which takes the columns from `start` up to `stop`."""
+    """A cell, which takes the columns from `start` up to `stop`, and the lines that its content gives."""
 
     start: int
     stop: int
+    content: list
     lines: list[str]
 
 
 def _find(parent: Element, wanted: frozenset[str] | set[str], others: list) -> Iterator[Element]:
     """The `wanted` parts of a table, also inside row groups and forms. All else is appended to `others`."""
-    for child in parent.children:
+    ahead = parent.children[::-1]
+    while ahead:
+        child = ahead.pop()
         tag = child.tag if isinstance(child, Element) else None
         if tag in wanted:
             yield child
         elif tag in ("form", "tbody", "tfoot", "thead"):
-            yield from _find(child, wanted, others)
+            ahead += reversed(child.children)
         else:
             others.append(child)
 
 
-def _place_cells(rows: list[list[Element]], preformatted: bool) -> list[list[_Cell]]:
+def _place_cells(rows: list[list[Element]]) -> list[list[_Cell]]:
     """Give each cell the first columns of its row that no cell from above reaches into."""
     placed: list[list[_Cell]] = []
     spans: dict[int, tuple[int, int]] = {}
@@ -174,16 +204,17 @@ def _place_cells(rows: list[list[Element]], preformatted: bool) -> list[list[_Ce
                 column = spans[column][1]
             stop = column + max(_number(cell, "colspan", 1), 1)
             spans[column] = (number + (_number(cell, "rowspan", 1) or len(rows)), stop)
-            placed[-1].append(_Cell(column, stop, render(cell.children, preformatted)))
+            placed[-1].append(_Cell(column, stop, cell.children, []))
             column = stop
     return placed
 
 
-def _table_lines(rows: list[list[_Cell]]) -> Iterator[str]:
+def _table_lines(rows: list[list[_Cell]], max_width: int | None) -> Iterator[str]:
     # Every cell starts where another stops, so going by their stops meets each column's position in time.
     positions, reached = {0: 0}, 0
     for cell in sorted((cell for row in rows for cell in row), key=lambda cell: cell.stop):
-        width = min(max(map(display_width, cell.lines), default=0), MAX_COLUMN_WIDTH)
+        width = max(map(display_width, cell.lines), default=0)
+        width = width if max_width is None else min(width, max_width)
         reached = positions[cell.stop] = max(reached, positions[cell.start] + (width and width + _COLUMN_GAP))
     for row in rows:
         height = max((len(cell.lines) for cell in row), default=0)

@@ -1,34 +1,38 @@
 """Extracts all visible text from web pages, keeping paragraphs, lists and the alignment of tables."""
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from duecard.llm.arrays import struct_array
 from duecard.llm.frames import computed, text_of, with_fields
-from duecard.llm.html_layout import render
+from duecard.llm.html_layout import MAX_COLUMN_WIDTH, render
 from duecard.llm.html_tree import parse_page
 
 
-def extract_text(pages: DataFrame, column: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, column: str = "html", max_column_width: int | None = MAX_COLUMN_WIDTH) -> DataFrame:
     """Add each page's `title` and its `text` as a reader would see it. Nothing is shuffled.
 
     Paragraphs and headings are set off by a blank line, other blocks start a new one, list items get
     their markers and indentation, and table cells are padded into columns. Scripts, styles, comments
-    and hidden elements are left out. Navigation and footers are visible, so they stay.
+    and hidden elements are left out. Navigation and footers are visible, so they stay. A cell wider than
+    `max_column_width` is written whole but does not widen its column. None aligns at any width.
 
     A null or empty page has an empty text, and a page without a title has a null one. Broken markup
-    is repaired, never refused. Every row gives one row, repeated ones too. Other columns pass through,
-    except that those two are replaced.
+    is repaired, never refused, and a page of any length or depth is laid out whole. Every row gives one
+    row, repeated ones too. Other columns pass through, except that those two are replaced.
     """
-    return with_fields(pages, computed(text_of(column), "title string, text string", _extract))
+    extract = partial(_extract, max_column_width=max_column_width)
+    return with_fields(pages, computed(text_of(column), "title string, text string", extract))
 
 
-def page_text(html: str) -> tuple[str | None, str]:
+def page_text(html: str, max_column_width: int | None = MAX_COLUMN_WIDTH) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     body, title = parse_page(html)
-    return title, "\n".join(render(body.children))
+    return title, "\n".join(render(body.children, max_column_width))
 
 
-def _extract(pages: pa.Array) -> pa.Array:
-    titles, texts = zip(*map(page_text, pages.to_pylist()))
+def _extract(pages: pa.Array, max_column_width: int | None) -> pa.Array:
+    titles, texts = zip(*(page_text(page, max_column_width) for page in pages.to_pylist()))
     return struct_array(title=pa.array(titles, pa.string()), text=pa.array(texts, pa.string()))

@@ -2,7 +2,7 @@
 
 It follows the parts of the HTML standard that affect text: raw-text elements, implied end tags, the
 scope of an end tag, and the default style sheet's hidden elements. Of CSS, only inline styles are read.
-Any input gives a tree, in time that is linear in its length.
+Any input gives a tree, however deep, in time that is linear in its length.
 """
 
 import re
@@ -33,16 +33,19 @@ _RAW_TEXT = tags("iframe noembed noframes noscript plaintext script style textar
 _UNSHOWN = tags("audio canvas datalist defs desc iframe noembed noframes noscript rp script style template title video")
 _IMPLIED = tags("body colgroup head html")
 _FOREIGN = tags("math svg")
+_FORMATTING = tags("a b big code em font i nobr s small strike strong tt u")
 
 # An end tag closes nothing outside the nearest of these.
 _TABLE_SCOPE = tags("table template")
 _SCOPE = _TABLE_SCOPE | CELLS | tags("caption marquee object")
 _INLINE_SCOPE = _SCOPE | BLOCKS
 
+# The end tags that close the blocks inside their element too. Any other cannot reach out of an open block.
+_CLOSING_BLOCKS = _INLINE_SCOPE | _FOREIGN | tags("button select")
+
 # For a start tag: the open elements that it closes, and the elements beyond which it does not look for them.
 _CLOSES = {
     "li": [(["li"], _SCOPE | LISTS)],
-    "a": [(["a"], _INLINE_SCOPE)],
     "option": [(["option"], ["select"])],
     "optgroup": [(["option"], ["select"]), (["optgroup"], ["select"])],
     "tr": [(CELLS | {"caption"}, _TABLE_SCOPE), (["tr"], _TABLE_SCOPE)],
@@ -52,9 +55,6 @@ _CLOSES = {
     **dict.fromkeys(ROW_GROUPS, [(part, _TABLE_SCOPE) for part in (CELLS | {"caption"}, ["tr"], ROW_GROUPS)]),
 }
 
-# As in browsers, the content of elements nested deeper than this goes to their ancestor.
-MAX_DEPTH = 100
-
 _MARKUP = re.compile(
     r"""<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?"""
     r"""|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?""",
@@ -83,15 +83,21 @@ class _Open:
     tag: str
     content: list
     visible: bool = True
+    # Where the first summary of closed details goes, which is all that they show.
+    summary_slot: list | None = None
+    # Its end tag came inside a block, so it closes as soon as that does.
+    has_ended: bool = False
 
 
 def parse_page(html: str) -> tuple[Element, str | None]:
     """The body of a page without what is hidden, and its title if it has one."""
-    builder, title, at = _TreeBuilder(), None, 0
+    builder, title, at, is_shown = _TreeBuilder(), None, 0, True
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while markup := _MARKUP.search(html, at):
         builder.text(_decode(html[at : markup.start()]))
         at, tag = markup.end(), (markup["tag"] or "").lower()
+        if tag in ("body", "html") and not markup["end"]:
+            is_shown &= builder.style_page(_element(tag, markup["attributes"]))
         if not tag or tag in _IMPLIED:
             continue
         if markup["end"]:
@@ -103,7 +109,7 @@ def parse_page(html: str) -> tuple[Element, str | None]:
             if tag == "title" and title is None and not builder.nearest(_FOREIGN):
                 title = " ".join(_decode(content).split())
     builder.text(_decode(html[at:]))
-    return builder.body, title
+    return builder.body if is_shown else Element("body"), title
 
 
 class _TreeBuilder:
@@ -116,32 +122,50 @@ class _TreeBuilder:
         if text and self._open[-1].visible:
             self._open[-1].content.append(text)
 
+    def style_page(self, root: Element) -> bool:
+        """Apply the visibility of the html or body element. Returns whether that element is shown at all."""
+        self._open[0].visible = _is_visible(root, self._open[0].visible)
+        return _is_shown(root)
+
     def start(self, tag: str, source: str) -> bool:
         """Add an element with the attributes written in `source`. Returns whether it stays open."""
         for closed, scope in _CLOSES.get(tag, ()):
             self._close(closed, scope)
         if tag in BLOCKS:
             self._close(["p"], _SCOPE)
+            if tag in HEADINGS and self._open[-1].tag in HEADINGS:
+                self.end(tag)
+        elif tag == "a":
+            self.end(tag)
         elif tag in CELLS and self.nearest(["table"]) > self.nearest(["tr"]):
             self.start("tr", "")
 
         element, parent = _element(tag, source), self._open[-1]
-        shown = _is_shown(element)
-        if shown:
-            parent.content.append(element)
+        siblings = parent.content
+        if tag == "summary" and parent.summary_slot is not None:
+            siblings, parent.summary_slot = parent.summary_slot, None
+        if _is_shown(element):
+            siblings.append(element)
         if tag in _VOID or source.endswith("/") and (tag in _FOREIGN or self.nearest(_FOREIGN)):
             return False
-        visibility = element.style.get("visibility")
-        visible = visibility == "visible" or parent.visible and visibility not in ("hidden", "collapse")
-        content = parent.content if shown and len(self._open) > MAX_DEPTH else element.children
+        entry = _Open(tag, element.children, _is_visible(element, parent.visible))
+        if tag == "details" and "open" not in element.attributes:
+            entry.content, entry.summary_slot = [], element.children
         self._depths[tag].append(len(self._open))
-        self._open.append(_Open(tag, content, visible))
+        self._open.append(entry)
         return True
 
     def end(self, tag: str) -> None:
-        closed = self._close([tag], _TABLE_SCOPE if tag in TABLE_PARTS or tag == "table" else _SCOPE)
-        if not closed and tag in ("br", "p"):
+        if tag in TABLE_PARTS or tag in _TABLE_SCOPE:
+            scope = ["template"] if tag == "template" else _TABLE_SCOPE
+        else:
+            scope = _SCOPE if tag in _CLOSING_BLOCKS else _INLINE_SCOPE
+        if self._close(HEADINGS if tag in HEADINGS else [tag], scope):
+            return
+        if tag in ("br", "p"):
             self._open[-1].content.append(Element(tag))
+        elif tag in _FORMATTING and (depth := self.nearest([tag])) and depth > self.nearest(_SCOPE):
+            self._open[self._depths[tag].pop()].has_ended = True
 
     def nearest(self, names: Iterable[str]) -> int:
         """The depth of the innermost open element with one of these names, or 0."""
@@ -151,9 +175,9 @@ class _TreeBuilder:
         depth = self.nearest(names)
         if not depth or depth < len(self._open) - 1 and depth < self.nearest(scope):
             return False
-        closing, self._open[depth:] = self._open[depth:], []
-        for entry in closing:
-            self._depths[entry.tag].pop()
+        while len(self._open) > depth or self._open[-1].has_ended:
+            if not (entry := self._open.pop()).has_ended:
+                self._depths[entry.tag].pop()
         return True
 
 
@@ -164,6 +188,11 @@ def _element(tag: str, source: str) -> Element:
     return Element(tag, attributes, dict(_STYLE.findall(attributes.get("style", "").lower())))
 
 
+def _is_visible(element: Element, inherited: bool) -> bool:
+    visibility = element.style.get("visibility")
+    return visibility == "visible" or inherited and visibility not in ("hidden", "collapse")
+
+
 def _is_shown(element: Element) -> bool:
     if element.tag in _UNSHOWN or element.style.get("opacity") in ("0", "0.0"):
         return False

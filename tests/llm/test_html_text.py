@@ -2,6 +2,8 @@
 
 import re
 from html import unescape
+from itertools import count, zip_longest
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,6 +31,11 @@ def text_of(html):
         ("<blockquote><p>a<p>b</blockquote><dl><dt>c<dd>d<dt>e</dl>", "  a\n\n  b\n\nc\n  d\ne"),
         ("<ul><li>a<li>b<ol start=9><li>c<br>d<li>e</ol><li><p>f</ul>", "* a\n* b\n  9. c\n     d\n  10. e\n\n* f"),
         ("<ol><li>a<li hidden>b<li value=7>c<li>d</ol>", "1. a\n7. c\n8. d"),
+        ("<h1>a</h2>b<h1 hidden>x</h2>c<h3 hidden>x<h4>d", "a\n\nbc\n\nd"),
+        ("<b><p>a</b>b</p><i hidden><p>x</i></p>c", "ab\n\nc"),
+        ("<details>x<summary>a</summary><summary>x</summary></details><details open>b</details>", "a\nb"),
+        ("<body hidden>x", ""),
+        ("<html style='visibility: hidden'>x<b style='visibility: visible'>a", "a"),
         ("<select><option>a<option>b</select>", "a\nb"),
         ('<a title="x > y" href=/z/>a</a><img alt="b"></div></span>c<p', "ac"),
     ],
@@ -49,6 +56,7 @@ def test_blocks_lists_and_implied_tags(html, expected):
         "<span style='color:red; DISPLAY : none !important'><b>x</span>",
         "<span style='visibility:hidden'><b>x</b></span>",
         "<dialog>x</dialog>",
+        "<span><div hidden>x</span>x</div>",
         "<svg><title>x</title><defs/></svg>",
     ],
 )
@@ -85,11 +93,57 @@ def test_no_visible_word_is_lost_or_doubled_in_any_markup(names):
     assert sorted(map(int, re.findall(r"w(\d+)", text_of(html)))) == list(range(len(names)))
 
 
+def random_block(random, words, depth):
+    """The markup of a block, with optional end tags left out at random, and the lines that it shows."""
+
+    def inner(number):
+        return [random_block(random, words, depth - 1) for _ in range(number)]
+
+    def optionally_closed(tag, html):
+        return f"<{tag}>{html}" + random.choice(["", f"</{tag}>"])
+
+    kind = random.choice(["text", "div", "hidden", "ol", "table"]) if depth else "text"
+    if kind == "text":
+        first, second = next(words), next(words)
+        return f"<div> {first}\n <b>{second}</b><i style='visibility:hidden'>x</i></div>", [f"{first} {second}"]
+    if kind == "table":
+        rows = [inner(2) for _ in range(2)]
+        width = max((len(line) + 2 for (_, left), _ in rows for line in left), default=0)
+        pairs = (pair for (_, left), (_, right) in rows for pair in zip_longest(left, right, fillvalue=""))
+        cells = ("".join(optionally_closed("td", html) for html, _ in row) for row in rows)
+        markup = "".join(optionally_closed("tr", html) for html in cells)
+        return f"<table style='display:inline'>{markup}</table>", [(a.ljust(width) + b).rstrip() for a, b in pairs]
+    parts = inner(random.randint(1, 3))
+    if kind == "ol":
+        markup = "".join(optionally_closed("li", html) for html, _ in parts)
+        marked = ((n, at, line) for n, (_, lines) in enumerate(parts, 1) for at, line in enumerate(lines))
+        return f"<ol style='display:inline'>{markup}</ol>", [("   " if at else f"{n}. ") + x for n, at, x in marked]
+    shown = [line for _, lines in parts for line in lines if kind != "hidden"]
+    return f"<div {kind}>{''.join(html for html, _ in parts)}</div>", shown
+
+
+def test_random_pages_equal_the_layout_that_they_were_built_from():
+    for seed in range(300):
+        html, lines = random_block(Random(seed), (f"w{number**2}" for number in count()), depth=4)
+        assert page_text(html, max_column_width=None)[1] == "\n".join(lines), seed
+
+
 @pytest.mark.parametrize("opening", ["<div>w ", "<table><tr><td>w ", "<ul><li>w ", "<b></i>w ", "<p>w <!--x-->"])
 def test_very_deep_or_long_pages_keep_every_word(opening):
     assert text_of(opening * 5_000 + "<p hidden>w").count("w") == 5_000
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>", "<table><tr><td>", "<table><tbody><form><tr><td>"])
+def test_the_layout_is_the_same_at_any_depth(opening):
+    body = "<p>one</p>two<ol><li>a<ul><li>b</ul></ol><pre>c\n d</pre><table><tr><td>e<td>f<tr><td>ggg<td>h</table>"
+    assert text_of(opening * 3_000 + body) == text_of(body) == "one\n\ntwo\n\n1. a\n   * b\n\nc\n d\n\ne    f\nggg  h"
+
+
+def test_columns_of_any_width_line_up_on_request():
+    table = f"<table><tr><td>{'x' * 500}<td>y<tr><td>a<td>b"
+    assert [len(line) for line in page_text(table, max_column_width=None)[1].split("\n")] == [503, 503]
+
+
 def test_absurd_sizes_do_not_blow_the_text_up():
     table = f"<table><tr><td colspan=999999999>{'x' * 50_000}<td>y" + "<tr><td>a<td>b" * 500
     assert len(text_of(table)) < 60_000
