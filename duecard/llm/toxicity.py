@@ -56,13 +56,13 @@ def train_severity_model(
     labels: DataFrame,
     split_toxic: int | None = None,
     sample_size: int = 24_000,
-    max_features: int = 2_000,
+    max_features: int | None = None,
     penalty: float = 0.1,
 ) -> SeverityModel:
     """Fit a model to `labels` (doc_id, grade), where grade 0 is clean and higher whole numbers are worse.
 
     It sees at most `sample_size` labelled documents, shared evenly between the grades and weighted back.
-    Only their counts of the `max_features` most telling terms are collected.
+    Only their counts of the telling terms are collected: of all those, or of the `max_features` best.
 
     Labels that only tell clean from toxic can be refined with `split_toxic`. A first fit then weighs
     the abusive terms, the toxic texts are split into so many equal grades by how much of them they
@@ -109,7 +109,7 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5, colum
     return docs.where(~computed(text_of(column), _SCORES, partial(model.predict, cutoff=cutoff))["toxic"])
 
 
-def _telling_terms(examples: DataFrame, count: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame, count: int | None) -> np.ndarray:
     """The hashes of the terms that mark toxic examples most clearly, by the G test on the texts that hold them."""
     toxic, clean = examples.selectExpr("count_if(grade > 0)", "count_if(grade <= 0)").first()
     if not toxic or not clean:
@@ -123,7 +123,8 @@ def _telling_terms(examples: DataFrame, count: int) -> np.ndarray:
         for side, total in (("toxic", toxic), ("clean", clean))
     )
     telling = holders.where(f"toxic / {toxic} >= {_MIN_LIFT} * clean / {clean}").where(evidence >= _MIN_EVIDENCE)
-    return np.array([row.term for row in telling.orderBy(evidence.desc(), "term").limit(count).collect()], np.int64)
+    ranked = telling.orderBy(evidence.desc(), "term")
+    return np.array([row.term for row in (ranked if count is None else ranked.limit(count)).collect()], np.int64)
 
 
 def _term_counts(texts: pa.Array, terms: np.ndarray) -> SparseRows:

@@ -1,13 +1,17 @@
 """The ordinal model recovers ordered grades, and finds toxic documents that it was not trained on."""
 
+import math
+from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from duecard.llm.ordinal import SparseRows, fit_ordinal
 from duecard.llm.queries import TOXIC_GRADES, read_corpus_table, toxicity_grades
-from duecard.llm.toxicity import drop_toxic, score_severity, train_severity_model
+from duecard.llm.toxicity import STEM_LENGTHS, drop_toxic, score_severity, train_severity_model
+from duecard.llm.words import read_words
 from tests.llm.support import numbered, prose
 from tests.support.tables import records, tuples
 
@@ -50,6 +54,20 @@ def test_unseen_texts_get_their_grade_as_their_expected_severity(spark, model):
     assert [row["expected_severity"] for row in rows] == pytest.approx(grades, abs=0.25)
 
 
+def test_scores_equal_adding_up_the_weights_word_by_word(spark, model):
+    def terms_of(word):
+        hashed = read_words(pa.array([word]), STEM_LENGTHS)
+        return np.concatenate([hashed.hashes, *hashed.stems]).view(np.int64).tolist()
+
+    texts = ["", "yucky yucky fine", "wazzocks and a vexhound", f"{prose(1, 300)} zhwarf yecchy"]
+    weights = dict(zip(model.terms.tolist(), model.weights))
+    for text, row in zip(texts, records(score_severity(numbered(spark, texts), model).orderBy("doc_id")), strict=True):
+        counts = Counter(term for word in text.split() for term in terms_of(word))
+        score = sum(weights.get(term, 0) * math.log1p(count) for term, count in counts.items())
+        above = [1 / (1 + math.exp(threshold - score)) for threshold in model.thresholds]
+        assert (row["expected_severity"], row["toxic_probability"]) == pytest.approx((sum(above), above[0]))
+
+
 def test_abuse_is_found_in_another_form_and_at_the_end_of_a_long_text(spark, model):
     long = prose(1, 150_000)
     docs = numbered(spark, [None, "", long, f"{long} ZHWARF!", "zhwarfish zhwarfs"])
