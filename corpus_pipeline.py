@@ -2,6 +2,9 @@
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the folder with the tables
 `documents`, `labels` and `benchmark`. All but the last give back the columns that they were given.
+
+Every stage reads texts of any length whole, gives no rows for an empty table, and takes nulls in any column.
+Extra columns never clash with a stage's own, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +21,20 @@ from duecard.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than clean. A null or empty text counts as one without abuse."""
+    """Drop the documents that are more likely toxic than clean, judging each whole text by itself.
+
+    A null or empty text counts as one without abuse, and an even chance keeps a document. Repeated rows fare alike.
+    Extra columns pass through, and an empty table stays empty.
+    """
     return drop_toxic(docs, severity_model(spark, sf_dir))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated runs of lines and correct `n_chars`. A document goes if that leaves it blank.
 
-    Documents that lose nothing stay as they are, also those that were null or blank already.
+    Documents that lose nothing stay as they are, also those that were null or blank already. A long
+    text is cut to its end. Rows that are equal in all columns count as one document and share its result, and a
+    hash of the row orders ids that tie. Extra columns pass through, and an empty table stays empty.
     """
     tune(spark)
     report = unused_name(docs, "removed_lines")
@@ -37,18 +46,30 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the lowest id from each class of near duplicates. Null and empty texts are one class."""
+    """Keep the document of the lowest id from each class of near duplicates, by the whole texts as given.
+
+    Null and empty texts are one class. Exactly one row stays also where ids or whole rows are repeated, and a
+    null id comes last. Extra columns pass through, and an empty table stays empty.
+    """
     tune(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a test item. Null and empty texts contain none."""
+    """Drop the documents that contain a test item anywhere, however long they are.
+
+    Null and empty texts contain none. Ids may be null or repeated, and repeated rows fare alike. Extra columns pass
+    through, and an empty table stays empty.
+    """
     return drop_contaminated(docs, benchmark_items(spark, sf_dir))
 
 
 def encode_byte_pairs(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's `ids`, with the digests of those and of what they decode to. Null encodes as empty."""
+    """Give each document's `ids`, with the digests of those and of what they decode to.
+
+    Null encodes as empty, and a long text whole. Every row gives one row, also a repeated one or one with a null
+    id. No column but `doc_id` is passed on, and an empty table stays empty.
+    """
     tune(spark)
     return round_trip_digests(docs)
 

@@ -35,7 +35,7 @@ def mark_copies(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> Data
 
     A null text equals the empty one. A null id loses to any other. Repeated rows all count towards
     `group_size`, and exactly one row of each group is `kept`. Other columns are ignored, and an empty
-    table gives no rows. The texts are read once, and only their digests are stored and shuffled.
+    table gives no rows. Texts of any length are read whole and once, and only their digests are shuffled.
     """
     # The number only tells apart rows that tie. It is written out, so that retried tasks see the same ones.
     claim = F.struct("doc_id", F.monotonically_increasing_id().alias("number"))

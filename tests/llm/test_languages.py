@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from duecard.llm.byte_network import ByteNetwork, NetworkShape
+from duecard.llm.byte_network import PADDING, ByteNetwork, NetworkShape
 from duecard.llm.fitting import balanced_sample
 from duecard.llm.languages import identify_languages, train_language_model
 from duecard.llm.queries import document_languages
@@ -31,6 +31,30 @@ def model(spark):
     return train_language_model(spark.createDataFrame(rows + odd, LABELLED), steps=120)
 
 
+def test_predictions_equal_a_forward_pass_in_plain_loops(spark, model):
+    embedding, *kernels, feature_bias, output, output_bias = model.network.parameters
+
+    def probabilities(window):
+        pooled = [
+            max(weights @ embedding[list(window[at : at + width])].ravel() for at in range(len(window) - width + 1))
+            for kernel, width in zip(kernels, model.network.shape.widths)
+            for weights in kernel
+        ]
+        odds = np.exp(output @ np.maximum(pooled + feature_bias[:, 0], 0) + output_bias[:, 0], dtype=float)
+        return odds / odds.sum()
+
+    texts = ["a", "abc dcb", f"{speak('up', 30)} 12345 {speak('down', 25)} {speak('east', 9)}"]
+    rows = by_id(identify_languages(numbered(spark, texts), model))
+    for number, data in enumerate(text.encode() for text in texts):
+        windows = (data[at : at + 64] for at in range(0, len(data), 64))
+        votes = sum(
+            probabilities(window.ljust(64, bytes([PADDING]))) * len(window.translate(None, b" 12345"))
+            for window in windows
+        )
+        assert rows[number]["lang_pred"] == model.languages[votes.argmax()]
+        assert rows[number]["score"] == pytest.approx(votes.max() / votes.sum(), abs=1e-4)
+
+
 def test_gradients_agree_with_finite_differences():
     network, random = ByteNetwork(NetworkShape(12, 3, (1, 4), 4), classes=3), np.random.default_rng(1)
     windows, labels = random.integers(97, 123, (6, 12)).astype(np.uint8), np.array([0, 1, 2, 0, 1, 2])
