@@ -9,7 +9,8 @@
 2. The chunks' digests are counted over the whole corpus, which names the first occurrence of each.
 3. Every later occurrence is compared with the first one byte for byte, and removed if they are equal.
    The ends of a passage share their chunks with other text, so the comparison goes on line by line
-   into the chunks on either side.
+   into the chunks on either side. The runs that start within `PASSAGE_WORDS` words of each other all overlap,
+   so of those that are repeats only the outer two are compared, and no line is carried more than a few times.
 
 A short line is never removed by itself. One of over `PASSAGE_WORDS` words is a passage, and a chunk of its own.
 """
@@ -34,8 +35,10 @@ _WINDOW = 2
 _BASE, _MODULUS = 0x9E3779B97F4A7C15, 1 << 64
 
 # A chunk has the lines from `start` up to `stop`. With its neighbours, it has those from `low` up to `high`.
-_CHUNKS = "array<struct<digest: bigint, low: int, start: int, stop: int, high: int>>"
-_CHUNK_TYPE = pa.struct({"digest": pa.int64()} | dict.fromkeys(["low", "start", "stop", "high"], pa.int32()))
+# All chunks of one `cell` of a text have a line in common.
+_BOUNDS = ["start", "stop", "low", "high"]
+_CHUNKS = "array<struct<digest: bigint, low: int, start: int, stop: int, high: int, cell: int>>"
+_CHUNK_TYPE = pa.struct({"digest": pa.int64()} | dict.fromkeys(["low", "start", "stop", "high", "cell"], pa.int32()))
 
 
 def remove_repeated_chunks(docs: DataFrame, report: str = "removed_lines") -> DataFrame:
@@ -79,15 +82,16 @@ def _is_passage(line: bytes) -> bool:
     return len(line) > 2 * PASSAGE_WORDS and len(line.split(None, PASSAGE_WORDS)) > PASSAGE_WORDS
 
 
-def _passage_spans(lines: list[bytes]) -> list[tuple[int, int]]:
-    """(start, stop) of the shortest passage that starts, and of the shortest that ends, at each line with words."""
+def _passage_spans(lines: list[bytes]) -> list[tuple[int, int, int]]:
+    """(start, stop, cell) of the shortest passage that starts, and the shortest that ends, at each line with words."""
     counts = [len(line.split(None, PASSAGE_WORDS)) for line in lines]
     before, spans = [0, *accumulate(counts)], set()
     for number, count in enumerate(counts):
         if count:
             spans.add((number, bisect_right(before, before[number] + PASSAGE_WORDS)))
             spans.add((bisect_left(before, before[number + 1] - PASSAGE_WORDS) - 1, number + 1))
-    return sorted((start, stop) for start, stop in spans if start >= 0 and stop <= len(lines))
+    inside = ((start, stop) for start, stop in sorted(spans) if start >= 0 and stop <= len(lines))
+    return [(start, stop, before[start] // PASSAGE_WORDS) for start, stop in inside]
 
 
 def _chunk_digest(lines: list[bytes]) -> int:
@@ -108,12 +112,12 @@ def _chunks(text: bytes) -> Iterator[tuple[int, ...]]:
     for own, (start, stop) in enumerate(spans, 2):
         if not sizes[own] or sum(1 for line in lines[start:stop] if line.strip()) > 1:
             low, high = start - reach(own - 1, own - 2), stop + reach(own + 1, own + 2)
-            yield _chunk_digest(lines[start:stop]), low, start, stop, high
+            yield _chunk_digest(lines[start:stop]), low, start, stop, high, ~start
 
     # These need no neighbours. Their digests are inverted, so that none is the first occurrence of a chunk that does.
-    for start, stop in _passage_spans(lines):
+    for start, stop, cell in _passage_spans(lines):
         if stop - start > 1:
-            yield ~_chunk_digest(lines[start:stop]), start, start, stop, stop
+            yield ~_chunk_digest(lines[start:stop]), start, start, stop, stop, cell
 
 
 def _chunk_lists(texts: pa.Array) -> pa.Array:
@@ -121,13 +125,16 @@ def _chunk_lists(texts: pa.Array) -> pa.Array:
 
 
 def _repeats_by_document(docs: DataFrame) -> DataFrame:
-    """(doc_id, row_hash, chunks): each document's chunks whose digest occurs again, and which are the first."""
+    """(doc_id, row_hash, chunks): each document's repeats that are to be compared, and their first occurrences."""
     chunks = materialize(keyed_texts(docs).select(*ROW_KEY, F.inline(computed(F.col("text"), _CHUNKS, _chunk_lists))))
-    place = F.struct(*ROW_KEY, "start")
+    place = F.struct(*ROW_KEY, *_BOUNDS)
     firsts = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-    repeated = join_summary(chunks, firsts.where("occurrences > 1"), "digest", "inner")
-    chunk = F.struct("digest", "low", "start", "stop", "high", (place == F.col("first")).alias("is_first"))
-    return repeated.groupBy(*ROW_KEY).agg(F.collect_set(chunk).alias("chunks"))
+    repeats = join_summary(chunks, firsts.where("occurrences > 1"), "digest", "inner").where(place != F.col("first"))
+    repeat = F.struct("digest", F.array("first", place).alias("sides"))
+    outer = F.array(F.min_by(repeat, F.struct("start", "stop")), F.max_by(repeat, F.struct("stop", "start")))
+    compared = repeats.groupBy(*ROW_KEY, "cell").agg(F.array_distinct(outer).alias("outer")).select(F.inline("outer"))
+    sides = compared.select("digest", F.posexplode("sides")).selectExpr("digest", "col.*", "pos = 0 AS is_first")
+    return sides.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("digest", *_BOUNDS, "is_first")).alias("chunks"))
 
 
 def _occurrences(docs: DataFrame, repeats: DataFrame) -> DataFrame:
