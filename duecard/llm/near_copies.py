@@ -6,6 +6,7 @@
 3. A bucket that still spans several classes may hide further links. Its nodes go through an exact
    prefix filter, which pairs only nodes of different classes that share enough to be similar. A
    passage that many texts have in common therefore makes no pairs, and no bucket needs a cap.
+4. Those pairs are compared a few per node at a time, and dropped as soon as their nodes are in one class.
 
 So any two texts that share a bucket and are similar end up in one class, and no link is a false one.
 """
@@ -25,12 +26,15 @@ from duecard.llm.frames import (
 )
 from duecard.llm.shingle_sets import Likeness
 from duecard.operators.components import contract_to_stars
-from duecard.operators.keyed import join_summary, with_totals
-from duecard.sources.scratch import materialize
+from duecard.operators.keyed import join_summary, top_per_group, with_totals
+from duecard.sources.scratch import materialize, materialize_counting
 
 # Sums of weights are compared with this much to spare, so that a pair right at the threshold is not lost.
 _ROUNDING = 1e-9
 
+# A node is at first compared with so many of its possible partners, and each later pass takes so many times more.
+_FIRST_PARTNERS = 4
+
 _CONTENTS = "array<struct<shingle: bigint, weight: double, total: double>>"
 
 
@@ -40,7 +44,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     `class_id` is the lowest id in the class, and exactly one row with that id is `kept`, also where ids
     or whole rows are repeated. A null id comes after all others. Case and punctuation do not count. A
     text shorter than a shingle is like only those with the same words, and one without words only like
-    its exact copies; null is empty. Other columns are ignored, and an empty table gives no rows.
+    its exact copies; null is empty. A text of any length is sketched and compared whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     return _classify(docs.select("doc_id", "text"), likeness).drop("row_hash")
 
@@ -89,8 +94,21 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFr
     doubtful = materialize(texts.join(_in_mixed_buckets(members, stars), "node"))
     if doubtful.isEmpty():
         return stars
-    links = _similar(_prefix_pairs(doubtful, likeness), doubtful, likeness)
-    return stars if links.isEmpty() else contract_to_stars(stars.union(links))
+    pairs, count = materialize_counting(_prefix_pairs(doubtful, likeness).select("node", "parent").distinct())
+    partners = _FIRST_PARTNERS
+    while count:
+        tried = top_per_group(pairs, ["node"], [F.xxhash64("node", "parent"), "parent"], partners)
+        if not (links := _similar(tried, doubtful, likeness)).isEmpty():
+            stars = contract_to_stars(stars.union(links))
+        pairs, count = materialize_counting(_across_classes(pairs.join(tried, pairs.columns, "left_anti"), stars))
+        partners *= _FIRST_PARTNERS
+    return stars
+
+
+def _across_classes(pairs: DataFrame, stars: DataFrame) -> DataFrame:
+    """The pairs (node, parent) whose nodes are in different classes."""
+    turned = _with_class(pairs, stars).selectExpr("node AS first", "parent AS node", "class AS first_class")
+    return _with_class(turned, stars).where("class != first_class").select("first", "node").toDF("node", "parent")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:

@@ -110,6 +110,24 @@ def test_crowded_buckets_cost_few_comparisons(spark, monkeypatch):
     assert sum(compared) < 10 * 2_500
 
 
+def test_filled_in_forms_are_not_compared_once_they_are_in_one_class(spark, monkeypatch):
+    compared, similar, random, form = [], near_copies._similar, Random(1), prose(1, 300).split()
+
+    def counting(pairs, *others):
+        compared.append(pairs.select("node", "parent").distinct().count())
+        return similar(pairs, *others)
+
+    def filled_in():
+        fields = random.sample(range(5, 300, 10), 5)
+        return " ".join(f"other{place}" if place in fields else word for place, word in enumerate(form))
+
+    monkeypatch.setattr(near_copies, "_similar", counting)
+    texts = [filled_in() for _ in range(500)]
+
+    assert sorted(tuples(near_duplicate_classes(numbered(spark, texts)))) == classes_by_all_pairs(texts)
+    assert sum(compared) < 40 * len(texts), compared
+
+
 def test_rows_that_are_repeated_whole_are_compared_once(spark, monkeypatch):
     sizes, similar = [], near_copies._similar
 
