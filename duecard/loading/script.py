@@ -82,12 +82,7 @@ def _with_statements(clauses: DataFrame) -> DataFrame:
     table_name = _looked_up(table_name, {alias: name for name in TABLES for alias in (name, SPANISH_NAMES[name][0])})
     names = F.transform("items", lambda name: F.lower(name))
     heading = F.when(F.col("kind") == "insert", F.struct(table_name.alias("table_name"), names.alias("names")))
-    placed = running(
-        clauses,
-        [],
-        previous=latest(F.when(ends, "end").otherwise(F.col("kind"))),
-        heading=latest(heading),
-    )
+    placed = running(clauses, [], previous=latest(F.coalesce(F.when(ends, "end"), "kind")), heading=latest(heading))
     sound_pairs = [f"{before} {kind}" for kind, (_, earlier) in _CLAUSES.items() for before in earlier]
     is_in_order = F.concat_ws(" ", F.coalesce("previous", F.lit("end")), "kind").isin(sound_pairs)
     # A clause of no kind is not noted as `previous`, so an idle statement goes on up to its end.
@@ -136,7 +131,9 @@ def _status_updates(clauses: DataFrame) -> DataFrame:
 
 
 def _stop_at_first_fault(clauses: DataFrame, judged: list[DataFrame]) -> None:
-    first = union_all(rows.where("is_faulty").select(POSITION) for rows in judged).agg(F.min(POSITION)).first()[0]
+    # A filter would be pushed below the typing, and repeat each literal's parsing wherever it is used.
+    flags = union_all(rows.select(POSITION, "is_faulty") for rows in judged)
+    first = flags.agg(F.min(F.when(F.col("is_faulty"), F.col(POSITION)))).first()[0]
     if first is not None:
         file, excerpt = clauses.where(F.col(POSITION) == first).selectExpr("file", "left(text, 200)").first()
         raise UnreadableScriptError(f"cannot read {excerpt.strip()!r} in {file}")

@@ -5,6 +5,7 @@ about equal size. Each slice is worked on alone, and then corrected by one summa
 slice before it.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from itertools import accumulate
@@ -14,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duecard.sources.scratch import materialize
+from duecard.sources.scratch import materialize, materialize_observing
 
 SLICE = "_slice"
 POSITION = "_position"
@@ -63,18 +64,22 @@ def number_where(sliced: DataFrame, **series: tuple[Column, int]) -> tuple[DataF
     `sliced` comes from `in_slices` or `sliced_by`, possibly filtered or joined since, and is read once. Returns
     its rows with the numbers, which are null where the condition fails, and each column's last number.
     """
-    so_far = Window.partitionBy(SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    places = {name: F.when(condition, F.count_if(condition).over(so_far)) for name, (condition, _) in series.items()}
-    placed = materialize(sliced.withColumns(places))
-    sizes = placed.groupBy(SLICE).agg(*(F.count(name).alias(name) for name in series)).collect()
-    slices = range(max((row[SLICE] for row in sizes), default=0) + 1)
+    in_order = Window.partitionBy(SLICE).orderBy(POSITION)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = {name: F.count_if(condition).over(so_far) for name, (condition, _) in series.items()}
+    places = {name: F.when(condition, counts[name]) for name, (condition, _) in series.items()}
+    # The last row of each slice reports that slice's counts.
+    report = F.struct(SLICE, *(count.alias(name) for name, count in counts.items()))
+    reporting = sliced.withColumns({**places, "_report": F.when(F.lead(POSITION).over(in_order).isNull(), report)})
+    placed, reports = materialize_observing(reporting, F.to_json(F.collect_list("_report")))
+    sizes = {report[SLICE]: report for report in json.loads(reports)}
 
     numbers, last_numbers = {}, {}
     for name, (_, last) in series.items():
-        counts = {row[SLICE]: row[name] for row in sizes}
-        *offsets, last_numbers[name] = accumulate((counts.get(number, 0) for number in slices), initial=last)
+        per_slice = (sizes[number][name] if number in sizes else 0 for number in range(max(sizes, default=0) + 1))
+        *offsets, last_numbers[name] = accumulate(per_slice, initial=last)
         numbers[name] = F.expr(f"{name} + array({', '.join(f'{offset}L' for offset in offsets)})[{SLICE}]")
-    return placed.withColumns(numbers), last_numbers
+    return placed.drop("_report").withColumns(numbers), last_numbers
 
 
 class Fold(NamedTuple):

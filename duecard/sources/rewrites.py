@@ -1,34 +1,61 @@
 """Changes rows of a plain Parquet table by key, rewriting only the files that hold those keys.
 
-What is rewritten is laid out in the order of the key, so each file covers one range of it, and a batch costs
-as much as the ranges that it touches.
+Each file covers one range of the key, so a batch costs as much as the ranges that it touches. A small batch is
+broadcast to those files, whose rows stay where they are. A large one is joined to them, and the result is cut
+into ranges anew.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.operators.ranges import key_filters
+from duecard.schema import ID
 from duecard.sources.files import address_of
-from duecard.sources.scratch import materialize
+from duecard.sources.scratch import materialize_counting
 from duecard.sources.warehouse import ReplaceFiles
 
+MAX_BROADCAST_CHANGES = 100_000
 
-def rewrite_ranges(scan: DataFrame, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> ReplaceFiles:
-    """Replace the files in which `scan` finds one of `keys` by what `change` makes of all their rows.
 
-    `scan` is a stored table, with at most a filter that spares reading all of it. `keys` has just the key's columns.
+class Rewrite:
+    """A batch of `changes`, which is read once, and the files in which `scan` finds one of its keys.
+
+    `scan` is a stored table, with at most a filter for the rows that can be affected.
     """
-    holders = scan.withColumn("file", F.input_file_name()).join(keys, keys.columns, "left_semi")
-    files = [address_of(row.file) for row in holders.select("file").distinct().collect()]
-    held = scan.sparkSession.read.schema(scan.schema).parquet(*files) if files else scan.limit(0)
-    return ReplaceFiles(change(held), files, keys.columns)
+
+    def __init__(self, scan: DataFrame, changes: DataFrame, key: Sequence[str]):
+        self._key = list(key)
+        self.changes, count = materialize_counting(changes)
+        self._is_small = count <= MAX_BROADCAST_CHANGES
+        self._joined = F.broadcast(self.changes) if self._is_small else self.changes
+        ids = (name for name, kind in changes.dtypes if name in key and kind == ID)
+        for reach in key_filters(self.changes, *ids).values():
+            scan = scan.where(reach)
+        self._held = scan.withColumn("file", F.input_file_name()).join(self._joined, self._key, "left_semi")
+        self._files = [address_of(row.file) for row in self._held.select("file").distinct().collect()]
+        self._rows = scan.sparkSession.read.schema(scan.schema).parquet(*self._files) if self._files else scan.limit(0)
+
+    def unmatched(self) -> DataFrame:
+        """The changes whose key is not stored."""
+        return self.changes.join(self._held, self._key, "left_anti")
+
+    def replacing(self, update: Callable[[DataFrame], DataFrame], added: DataFrame | None = None) -> ReplaceFiles:
+        """What to commit. `update` gets all rows of the files, each with its `change` as a struct, or null."""
+        changes = self._joined.select(*self._key, F.struct("*").alias("change"))
+        rows = update(self._rows.join(changes, self._key, "left")).select(self._rows.columns)
+        if added is not None:
+            rows = rows.unionByName(added.repartitionByRange(*self._key) if self._is_small else added)
+        ordered = rows.sortWithinPartitions(*self._key) if self._is_small else rows.orderBy(*self._key)
+        return ReplaceFiles(ordered, self._files, self._key)
 
 
 def merge_rows(scan: DataFrame, rows: DataFrame, *key: str) -> ReplaceFiles:
-    """Put each row in place of the stored one with its key, or add it. `rows` is read once."""
-    rows = materialize(rows.select(scan.columns))
-    for reach in key_filters(rows, *(name for name, kind in rows.dtypes if name in key and kind == "bigint")).values():
-        scan = scan.where(reach)
-    return rewrite_ranges(scan, rows.select(*key), lambda old: rows.unionByName(old.join(rows, list(key), "left_anti")))
+    """Put each row in place of the stored one with its key, or add it."""
+
+    def replaced(stored: DataFrame) -> DataFrame:
+        return stored.select(F.coalesce("change", F.struct(*scan.columns)).alias("row")).select("row.*")
+
+    rewrite = Rewrite(scan, rows.select(scan.columns), key)
+    return rewrite.replacing(replaced, added=rewrite.unmatched())

@@ -9,9 +9,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from duecard.sources.files import TemporaryFolder
@@ -60,10 +61,15 @@ def materialize(rows: DataFrame, by: str | None = None) -> DataFrame:
     return _stored(rows, scratch_path(rows.sparkSession, "table"), by)
 
 
-def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, and also give the number of rows, which the write itself observes."""
+def materialize_observing(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Like `materialize`, and also give an aggregate of bounded size, which the write works out on its way."""
     written = Observation()
-    return materialize(rows.observe(written, F.count("*").alias("rows"))), written.get["rows"]
+    return materialize(rows.observe(written, aggregate.alias("value"))), written.get["value"]
+
+
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The scratch table of `rows` and their number, from one job."""
+    return materialize_observing(rows, F.count("*"))
 
 
 class SuccessiveTables:

@@ -51,7 +51,7 @@ class Replace:
 
 @dataclass(frozen=True)
 class ReplaceFiles:
-    """Write the rows, one range of `key` per file, in place of some of a table's `files`. See `rewrites`."""
+    """Write rows that come in ranges of `key` in place of some of a table's `files`. See `rewrites`."""
 
     rows: DataFrame
     files: Sequence[str]
@@ -152,8 +152,7 @@ class Snapshot:
 
         if isinstance(change, ReplaceFiles):
             ids = (column for column, kind in rows.dtypes if column in change.key and kind == ID)
-            writer = rows.orderBy(*change.key).write.option("maxRecordsPerFile", ROWS_PER_RANGE)
-            with_bloom_filters(writer, *ids).parquet(path)
+            with_bloom_filters(rows.write.option("maxRecordsPerFile", ROWS_PER_RANGE), *ids).parquet(path)
             kept = self._without_files(name, change.files) if change.files else entry["folders"]
             return {**entry, "key": list(change.key), "folders": [*kept, folder]}
 
@@ -236,7 +235,8 @@ class Warehouse:
         snapshot = self.latest()
 
         def rewritten(rows: DataFrame, key: Sequence[str] | None) -> Change:
-            return ReplaceFiles(rows, list(map(address_of, rows.inputFiles())), key) if key else Replace(rows)
+            files = [address_of(uri) for uri in rows.inputFiles()]
+            return ReplaceFiles(rows.orderBy(*key), files, key) if key else Replace(rows)
 
         keys = {name: snapshot.tables[name].get("key") for name in names}
         return snapshot.commit({name: rewritten(snapshot.table(name), key) for name, key in keys.items()})

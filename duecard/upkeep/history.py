@@ -8,8 +8,8 @@ from duecard.operators.keyed import union_all
 from duecard.policy import AVAILABLE, ON_LOAN
 from duecard.schema import STORED_KEYS
 from duecard.sources.library import Library
-from duecard.sources.rewrites import rewrite_ranges
-from duecard.sources.scratch import materialize, scratch_scope
+from duecard.sources.rewrites import Rewrite
+from duecard.sources.scratch import scratch_scope
 from duecard.sources.warehouse import JobTable, Snapshot, Warehouse
 
 # One row per copy and longest stretch of days with one status, from `valid_from` up to but not including `valid_to`.
@@ -41,9 +41,8 @@ def update_status_history(library: Library, warehouse: Warehouse) -> Snapshot:
     ]
     with scratch_scope(warehouse.spark):
         named = union_all(rows.select("copy_id") for rows in reached).distinct()
-        copies = materialize(named.join(library.copies, "copy_id", "left_semi"))
-        anew = _stretches(library, copies)
-        updated = rewrite_ranges(history, copies, lambda old: old.join(copies, "copy_id", "left_anti").union(anew))
+        rewrite = Rewrite(history, named.join(library.copies, "copy_id", "left_semi"), ["copy_id"])
+        updated = rewrite.replacing(lambda stored: stored.where("change IS NULL"), _stretches(library, rewrite.changes))
         progress = seen | {name: last for name, last in newest.items() if last is not None}
         return snapshot.commit({STATUS_HISTORY.name: updated}, {STATUS_HISTORY.name: progress})
 
