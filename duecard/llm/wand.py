@@ -36,7 +36,7 @@ class Hits(NamedTuple):
 class BlockMaxIndex:
     """Built from postings: a term's hash, the number of an entry that holds it, and what it adds to its score."""
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, block_size: int = 4):
+    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, block_size: int = 2):
         vocabulary, lists = np.unique(terms, return_inverse=True)
         order = np.lexsort((entries, lists))
         lists, self._entries, self._impacts = lists[order], entries[order], impacts[order]
