@@ -36,7 +36,7 @@ _CLAUSES = {
     "end": (";", ("first_row", "next_row", "update", "end")),
     "insert": (rf"INSERT\s+INTO\s+\w+\s*{_LIST}", ("end",)),
     "update": (rf"{_STATUS_UPDATE}\s*{_LIST}", ("end",)),
-    "idle": (r"(?:SELECT|BEGIN|COMMIT)\b.*", ("end",)),
+    "idle": (r"(?:SELECT|BEGIN|COMMIT)\b.*[);]", ("end",)),
     "blank": ("", ("end",)),
 }
 
@@ -86,7 +86,7 @@ def _with_statements(clauses: DataFrame) -> DataFrame:
     sound_pairs = [f"{before} {kind}" for kind, (_, earlier) in _CLAUSES.items() for before in earlier]
     is_in_order = F.concat_ws(" ", F.coalesce("previous", F.lit("end")), "kind").isin(sound_pairs)
     # A clause of no kind is not noted as `previous`, so an idle statement goes on up to its end.
-    is_idle = F.expr("previous <=> 'idle' AND (kind IS NULL OR kind IN ('end', 'blank'))")
+    is_idle = F.expr("previous <=> 'idle' AND (kind IS NULL OR kind = 'end') AND right(text, 1) IN (')', ';')")
     is_faulty = ~(is_in_order | is_idle) | ((F.col("kind") == "insert") & table_name.isNull())
     return placed.select(*clauses.columns, "heading.*", is_faulty.alias("is_faulty"))
 

@@ -79,6 +79,7 @@ def test_a_script_with_spanish_names_is_numbered_across_statements_and_files(scr
         "INSERT INTO poets (name) VALUES ('a');",
         "INSERT INTO loan_returns (return_date) VALUES ('2025-02-29');",
         "UPDATE copies SET status = 'a' WHERE copy_id IN (one);",
+        "SELECT 'open; INSERT INTO fines (amount) VALUES (1);",
         "SELECT COUNT(*) FROM authors; DELETE FROM authors;",
     ],
 )
