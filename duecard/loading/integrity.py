@@ -36,10 +36,11 @@ def offending_rows(library: Library) -> DataFrame:
     The rules are 'null_value', 'too_long', 'check_failed', 'duplicate_key', 'duplicate_value' and 'unknown_key'.
     Trailing spaces make no text too long. Every holder of a repeated value offends. A null breaks only the first
     rule, and a faulty row is still a parent. `row_key` is null if a part of the key is. `row_ref` is 'stored:'
-    and the key, unless the table has a column of that name which says where else the row came from.
+    and the key, unless the table has a column of that name which says where else the row came from. In a
+    library whose name lists were numbered apart, a `name_id` is repeated only within its kind.
     """
     offenders = materialize(union_all(_offending_values(library, table) for table in STORED_TABLES.values()))
-    return union_all(_offending_rows(library.table(name), table, offenders) for name, table in STORED_TABLES.items())
+    return union_all(_offending_rows(library, table, offenders) for table in STORED_TABLES.values())
 
 
 def constraint_violations(library: Library) -> DataFrame:
@@ -52,7 +53,7 @@ def constraint_violations(library: Library) -> DataFrame:
     declared = (
         (table.name, rule, column, _constraint_name(table, rule, column))
         for table in STORED_TABLES.values()
-        for rule, column in _own_faults(table) | _compared_values(table)
+        for rule, column in _own_faults(table) | _compared_columns(library, table)
     )
     names = counts.sparkSession.sql(f"VALUES {', '.join(map(repr, declared))}").toDF(*_CONSTRAINT, "constraint_name")
     counted = names.join(counts, _CONSTRAINT, "left")
@@ -79,17 +80,19 @@ def _own_faults(table: Table) -> dict[tuple[str, str], Column]:
     return faults
 
 
-def _compared_values(table: Table) -> dict[tuple[str, str], Column]:
-    """By rule and column, the value by which a row is compared with others. Null if a part of it is."""
-    values = {("duplicate_key", table.key[0]): _value_of(table, *table.key)}
+def _compared_columns(library: Library, table: Table) -> dict[tuple[str, str], list[str]]:
+    """By rule and column, the columns by which a row is compared with others."""
+    within_kind = ["kind"] if table.name == "catalog_names" and library.lists_apart else []
+    compared = {("duplicate_key", table.key[0]): table.key + within_kind}
     if table.unique:
-        values["duplicate_value", table.unique] = _value_of(table, table.unique)
-    return values | {("unknown_key", link.name): _value_of(table, link.name) for link in table.links}
+        compared["duplicate_value", table.unique] = [table.unique]
+    return compared | {("unknown_key", link.name): [link.name] for link in table.links}
 
 
-def _value_of(table: Table, *columns: str) -> Column:
-    is_id = table.fields[table.columns.index(columns[0])].type == ID
-    value = key_sql(*columns) if is_id else key_sql(text=columns[0])
+def _value_of(table: Table, columns: list[str]) -> Column:
+    """The columns as one value of the same type for all constraints. Null if one of them is."""
+    ids = [field.name for field in table.fields if field.name in columns and field.type == ID]
+    value = key_sql(*ids, text=next((column for column in columns if column not in ids), "NULL"))
     return F.expr(f"if({' AND '.join(f'{column} IS NOT NULL' for column in columns)}, {value}, NULL)")
 
 
@@ -100,26 +103,25 @@ def _labels(*constraint: str) -> list[Column]:
 def _offending_values(library: Library, table: Table) -> DataFrame:
     """Each repeated key, repeated unique value and link without a parent, once, with its constraint."""
 
-    def counted(*columns: str) -> DataFrame:
-        return library.table(table.name).dropna(subset=columns).groupBy(*columns).count()
+    def offending(rule: str, column: str, columns: list[str]) -> DataFrame:
+        values = library.table(table.name).dropna(subset=columns).groupBy(columns).count()
+        if rule == "unknown_key":
+            values = values.join(library.table(table.fields[table.columns.index(column)].parent), column, "left_anti")
+        else:
+            values = values.where("count > 1")
+        return values.select(*_labels(table.name, rule, column), _value_of(table, columns).alias("value"))
 
-    groups = {("duplicate_key", table.key[0]): counted(*table.key).where("count > 1")}
-    if table.unique:
-        groups["duplicate_value", table.unique] = counted(table.unique).where("count > 1")
-    for link in table.links:
-        groups["unknown_key", link.name] = counted(link.name).join(library.table(link.parent), link.name, "left_anti")
-    return union_all(
-        groups[constraint].select(*_labels(table.name, *constraint), value.alias("value"))
-        for constraint, value in _compared_values(table).items()
-    )
+    return union_all(offending(*name, columns) for name, columns in _compared_columns(library, table).items())
 
 
-def _offending_rows(rows: DataFrame, table: Table, offenders: DataFrame) -> DataFrame:
+def _offending_rows(library: Library, table: Table, offenders: DataFrame) -> DataFrame:
     def probe(constraint: tuple[str, str], applies: Column, value: Column) -> Column:
         return F.when(applies, F.struct(*_labels(table.name, *constraint), value.alias("value")))
 
+    rows = library.table(table.name)
+    values = {name: _value_of(table, columns) for name, columns in _compared_columns(library, table).items()}
     probes = [
-        *(probe(constraint, value.isNotNull(), value) for constraint, value in _compared_values(table).items()),
+        *(probe(constraint, value.isNotNull(), value) for constraint, value in values.items()),
         *(probe(constraint, fault, F.lit(None)) for constraint, fault in _own_faults(table).items()),
     ]
     probed = rows.withColumn("probe", F.explode(F.array(*probes))).where("probe IS NOT NULL").select("*", "probe.*")

@@ -50,7 +50,7 @@ class ArrangedLibrary(Library):
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, Folder(spark, folder)
         self._layout = json.loads(self._folder.read_text(_LAYOUT_FILE))
-        super().__init__(self._stored_table)
+        super().__init__(self._stored_table, lists_apart=self._layout["lists_apart"])
 
     def loans_since(self, day: date) -> DataFrame:
         """The earlier months are pruned when the query is planned."""
@@ -113,5 +113,6 @@ def arrange_library(
         writer.saveAsTable(tables[name], partitionBy=_BUCKETED[name], path=path)
 
     run_together(spark, *(partial(write, name) for name in STORED_SCHEMAS))
-    target.publish_text(_LAYOUT_FILE, json.dumps({"buckets": buckets, "tables": tables}))
+    layout = {"buckets": buckets, "tables": tables, "lists_apart": library.lists_apart}
+    target.publish_text(_LAYOUT_FILE, json.dumps(layout))
     return ArrangedLibrary(spark, folder)

@@ -37,16 +37,21 @@ class Library:
     """One unchanging state of a library's tables. A table is opened when it is first used.
 
     `read` gives a table's live rows, and `read_archived` those that were moved out of it, or None.
+    With `lists_apart`, categories, publishers and authors were each numbered by themselves, as in a loaded library.
     """
 
     # Whether `loans` and `loan_returns` are stored in the same buckets, and so meet without a shuffle.
     is_bucketed = False
 
     def __init__(
-        self, read: Callable[[str], DataFrame], read_archived: Callable[[str], DataFrame | None] | None = None
+        self,
+        read: Callable[[str], DataFrame],
+        read_archived: Callable[[str], DataFrame | None] | None = None,
+        lists_apart: bool = False,
     ):
         self._read = cache(read)
         self._read_archived = read_archived
+        self.lists_apart = lists_apart
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Library:
@@ -69,7 +74,11 @@ class Library:
 
     def replacing(self, **tables: DataFrame) -> Library:
         """This library with other rows in some of its stored tables."""
-        return Library(lambda name: tables[name] if name in tables else self._read(name), self._read_archived)
+
+        def read(name: str) -> DataFrame:
+            return tables[name] if name in tables else self._read(name)
+
+        return Library(read, self._read_archived, self.lists_apart)
 
     @property
     def lifetime(self) -> Library:
@@ -79,7 +88,7 @@ class Library:
             archived = self._read_archived(name)
             return self._read(name) if archived is None else self._read(name).unionByName(archived)
 
-        return Library(read) if self._read_archived else self
+        return Library(read, lists_apart=self.lists_apart) if self._read_archived else self
 
     def loans_since(self, day: date) -> DataFrame:
         """The loans made on this day or later."""

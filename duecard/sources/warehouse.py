@@ -113,7 +113,7 @@ class Snapshot:
     @cached_property
     def library(self) -> Library:
         """The live tables. Its `lifetime` has the archived rows too."""
-        return Library(self._library_table, self._archived_rows)
+        return Library(self._library_table, self._archived_rows, any(name in self.tables for name in CATALOG_KINDS))
 
     def commit(self, changes: Mapping[str, Change], progress: Mapping[str, Any] | None = None) -> Snapshot:
         """Write the changes, then publish them and the progress in one step, as this snapshot's successor."""
