@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecard.desk.balances import balances_of
+from duecard.desk.balances import balance_counts, balances_of
 from duecard.operators.admission import refused_holders
 from duecard.operators.keyed import having_key, join_summary
 from duecard.operators.ordered import POSITION, SLICE, in_slices, running, total
@@ -77,13 +77,13 @@ def assign_copies(library: Library, policy: Policy = DEFAULT_POLICY) -> DataFram
 
 def _with_opening_facts(queue: DataFrame, stock: DataFrame, balances: DataFrame, policy: Policy) -> DataFrame:
     """What each reservation would find if it were the only one, and whether it would then be filled."""
-    accounts = balances.groupBy("member_id").agg(F.count("loan_id").alias("loans"), F.count("fine_id").alias("debts"))
-    facts = join_summary(join_summary(queue, stock.groupBy("book_id").count(), "book_id"), accounts, "member_id")
+    stocked = join_summary(queue, stock.groupBy("book_id").count(), "book_id")
+    facts = join_summary(stocked, balance_counts(balances), "member_id")
     return facts.selectExpr(
         *queue.columns,
         f"{POSITION} AS turn",
         "zeroifnull(count) AS shelved_copies",
         "zeroifnull(count) AS free_copies",
-        f"{policy.max_open_loans} - zeroifnull(loans) AS free_places",
-        "debts > 0 AS in_debt",
+        f"{policy.max_open_loans} - zeroifnull(stored_loans) AS free_places",
+        "stored_debts > 0 AS in_debt",
     ).withColumn("is_hopeful", F.expr(f"{_OUTCOME} = '{ASSIGNED}'"))

@@ -66,11 +66,13 @@ def number_where(sliced: DataFrame, **series: tuple[Column, int]) -> tuple[DataF
     """
     in_order = Window.partitionBy(SLICE).orderBy(POSITION)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = {name: F.count_if(condition).over(so_far) for name, (condition, _) in series.items()}
-    places = {name: F.when(condition, counts[name]) for name, (condition, _) in series.items()}
+    counts = {f"_{name}": F.count_if(name).over(so_far) for name in series}
+    flagged = sliced.withColumns({name: condition for name, (condition, _) in series.items()})
+    counted = flagged.withColumns({**counts, "_next": F.lead(POSITION).over(in_order)})
     # The last row of each slice reports that slice's counts.
-    report = F.struct(SLICE, *(count.alias(name) for name, count in counts.items()))
-    reporting = sliced.withColumns({**places, "_report": F.when(F.lead(POSITION).over(in_order).isNull(), report)})
+    report = F.when(F.isnull("_next"), F.struct(SLICE, *(F.col(f"_{name}").alias(name) for name in series)))
+    places = {name: F.expr(f"if({name}, _{name}, NULL)") for name in series}
+    reporting = counted.withColumns({**places, "_report": report}).drop(*counts, "_next")
     placed, reports = materialize_observing(reporting, F.to_json(F.collect_list("_report")))
     sizes = {report[SLICE]: report for report in json.loads(reports)}
 
