@@ -4,24 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecard.desk.effects import mark_copies_loaned
+from duecard.loading.fates import judge_statements
 from duecard.loading.generations import stage_lines
-from duecard.loading.keys import key_sql, with_keys
 from duecard.loading.lines import rows_of
-from duecard.operators.admission import refused_turns
-from duecard.operators.keyed import join_summary, union_all
 from duecard.schema import GENERATIONS, TABLES
-from duecard.sources.scratch import materialize, scratch_scope
+from duecard.sources.scratch import materialize_observing, scratch_scope
 from duecard.sources.warehouse import Snapshot, Warehouse
 
 # What a load reports: whether each statement loaded, and how many rows each table got.
 STATEMENTS = "load_statements"
 ROW_COUNTS = "load_row_counts"
 
-# A statement as one value, which also gives its place in the order of loading.
-_TURN = "struct(table_no, statement_id) AS turn"
-
-# What statements contend for. The last stands for all keys and values that only one statement has.
-_KEY, _UNIQUE_VALUE, _STATEMENT = range(3)
+# Up to so many failed statements are listed in the filters of the scans. More are taken out by a join.
+MAX_LISTED_FAILURES = 10_000
 
 
 def load_statements(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
@@ -34,8 +29,8 @@ def load_statements(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
     """
     with scratch_scope(warehouse.spark):
         lines = stage_lines(staged)
-        statements = materialize(_judge_statements(lines))
-        tables = {name: _loaded_rows(lines, statements, name) for name in TABLES}
+        statements, failures = materialize_observing(judge_statements(lines), F.expr("count_if(NOT loaded)"))
+        tables = _loaded_rows(lines, statements.where("NOT loaded").select("table_name", "statement_id"), failures)
         open_loans = tables["loans"].join(tables["loan_returns"], "loan_id", "left_anti")
         tables["copies"] = mark_copies_loaned(tables["copies"], open_loans)
         totals = (f"zeroifnull(sum(line_count) FILTER (WHERE table_name = '{name}')) AS {name}" for name in TABLES)
@@ -43,43 +38,15 @@ def load_statements(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
         return warehouse.replace_library({**tables, STATEMENTS: statements, ROW_COUNTS: counts})
 
 
-def _judge_statements(lines: DataFrame) -> DataFrame:
-    """The statements of all tables bid in turn for their keys and values, and require those of their parents."""
-    refused = refused_turns(materialize(_claims(lines))).selectExpr("turn.*", "true AS refused")
-    statements = lines.groupBy("table_name", "table_no", "statement_id").agg(
-        F.count("*").alias("line_count"), F.count("fault").alias("faults")
-    )
-    judged = statements.join(refused, ["table_no", "statement_id"], "left")
-    return judged.selectExpr("table_name", "statement_id", "line_count", "faults = 0 AND refused IS NULL AS loaded")
-
-
-def _claims(lines: DataFrame) -> DataFrame:
-    """One row per statement and resource. A statement with a fault, or with a key twice, finds no place."""
-
-    def resource(table_no: str, sort: int, value: str) -> str:
-        return f"struct({table_no} AS table_no, {sort} AS sort, {value}.id, {value}.second_id, {value}.text)"
-
-    sound = with_keys(lines.where("fault IS NULL"))
-    own = f"{resource('table_no', _KEY, 'row_key')}, {resource('table_no', _UNIQUE_VALUE, 'unique_value')}"
-    taken = sound.selectExpr(
-        _TURN, f"explode(slice(array({own}), 1, if(unique_value IS NULL, 1, 2))) AS resource", "1 AS places"
-    )
-    required = sound.selectExpr(_TURN, "inline(links)").selectExpr(
-        "turn", f"{resource('parent_no', _KEY, key_sql('parent_id'))} AS resource"
-    )
-    takers = taken.groupBy("resource").agg(F.min("turn.statement_id").alias("first"), F.count("*").alias("takers"))
-    only_taker = resource("resource.table_no", _STATEMENT, key_sql("first"))
-    claims = join_summary(union_all([taken, required]), takers, "resource").selectExpr(
-        "turn", f"if(takers = 1, {only_taker}, resource) AS resource", "places"
-    )
-    faulty = lines.where("fault IS NOT NULL").selectExpr(
-        _TURN, f"{resource('table_no', _STATEMENT, key_sql('statement_id'))} AS resource", "0 AS places"
-    )
-    places = F.expr(f"if(count(places) > 1 AND resource.sort != {_STATEMENT}, 0, min(places)) AS places")
-    return claims.union(faulty).groupBy("turn", "resource").agg(places)
+def _loaded_rows(lines: DataFrame, failed: DataFrame, failures: int) -> dict[str, DataFrame]:
+    """Each table's rows without those of the `failed` statements, of which there are `failures`."""
+    listed = failed.collect() if failures <= MAX_LISTED_FAILURES else None
 
+    def loaded_lines(name: str) -> DataFrame:
+        own = lines.where(F.col("generation") == GENERATIONS[name])
+        if listed is None:
+            return own.join(failed, failed.columns, "left_anti")
+        ids = ", ".join(f"{row.statement_id}L" for row in listed if row.table_name == name)
+        return own.where(f"statement_id NOT IN ({ids})") if ids else own
 
-def _loaded_rows(lines: DataFrame, statements: DataFrame, name: str) -> DataFrame:
-    rows = rows_of(lines.where(F.col("generation") == GENERATIONS[name]), TABLES[name], "statement_id")
-    failed = statements.where(f"table_name = '{name}' AND NOT loaded")
-    return rows.join(failed, "statement_id", "left_anti").drop("statement_id")
+    return {name: rows_of(loaded_lines(name), table) for name, table in TABLES.items()}
