@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The keys of a batch that is known to have at most so many rows are broadcast as they are, repeats and all.
+MAX_BROADCAST_KEYS = 100_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null in its rows."""
@@ -45,21 +48,28 @@ def with_totals(rows: DataFrame, key: str, spread_by: str, having: str = "true",
     return salted.join(groups.where(having).withColumn("_salt", used), [key, "_salt"]).drop("_salt", "_salts")
 
 
-def lookup(rows: DataFrame, asked: DataFrame | None = None, /, **tables: DataFrame) -> DataFrame:
+def lookup(
+    rows: DataFrame, asked: DataFrame | None = None, at_most: int | None = None, /, **tables: DataFrame
+) -> DataFrame:
     """Add the columns of each table, by the key column that its keyword names. A null or unknown key gives nulls.
 
     A plain left join can only broadcast its right side, so it would shuffle a large table even for a
     handful of rows. Each table is therefore first narrowed to the keys that occur in `rows`, or in
-    `asked` if that has the same keys and is cheaper to read.
+    `asked` if that has the same keys and is cheaper to read. `at_most` is as in `having_key`.
     """
     asked = rows if asked is None else asked
     for key, table in tables.items():
-        rows = join_summary(rows, having_key(table, asked, key), key)
+        rows = join_summary(rows, having_key(table, asked, key, at_most), key)
     return rows
 
 
-def having_key(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of `table` whose key occurs in `wanted`, however often."""
+def having_key(table: DataFrame, wanted: DataFrame, key: str, at_most: int | None = None) -> DataFrame:
+    """The rows of `table` whose key occurs in `wanted`, however often.
+
+    A caller that has counted `wanted` says that it has `at_most` so many rows, which spares a small batch a shuffle.
+    """
+    if at_most is not None and at_most <= MAX_BROADCAST_KEYS:
+        return table.join(F.broadcast(wanted.select(key)), key, "left_semi")
     return join_summary(table, wanted.select(key).distinct(), key, "left_semi")
 
 

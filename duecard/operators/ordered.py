@@ -32,13 +32,20 @@ def in_slices(rows: DataFrame, *order: Column | str, count: int | None = None) -
     return sliced if count == 1 else materialize(sliced)
 
 
-def sliced_by(rows: DataFrame, number: str) -> DataFrame:
+def slice_cuts(rows: DataFrame, number: str) -> Column:
+    """The aggregate that gives `sliced_by` its cuts: the quantiles of a column, for a slice per shuffle partition."""
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [part / count for part in range(1, count)] or [0.0]
+    return F.percentile_approx(F.col(number).cast("double"), shares, 10 * count)
+
+
+def sliced_by(rows: DataFrame, number: str, cuts: Sequence[float] | None = None) -> DataFrame:
     """Add `SLICE` by the quantiles of a numeric column, and that column as `POSITION`, gaps and all.
 
-    The cuts are fixed in the plan, so the rows need neither a shuffle nor to be written out.
+    The cuts are fixed in the plan, so the rows need neither a shuffle nor to be written out. A caller that
+    aggregates the rows anyway can take the `slice_cuts` along, and pass them in.
     """
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = set(rows.approxQuantile(number, [part / count for part in range(1, count)], 0.1 / count)) or {0}
+    cuts = set(cuts or rows.agg(slice_cuts(rows, number)).first()[0] or [0])
     slicer = Bucketizer(splits=[-math.inf, *sorted(cuts), math.inf], inputCol=number, outputCol=SLICE)
     return slicer.transform(rows).selectExpr(*rows.columns, f"int({SLICE}) AS {SLICE}", f"{number} AS {POSITION}")
 

@@ -7,7 +7,7 @@ into ranges anew.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecard.operators.ranges import key_filters
@@ -22,17 +22,18 @@ MAX_BROADCAST_CHANGES = 100_000
 class Rewrite:
     """A batch of `changes`, which is read once, and the files in which `scan` finds one of its keys.
 
-    `scan` is a stored table, with at most a filter for the rows that can be affected.
+    `scan` is a stored table, with at most a filter for the rows that can be affected. A caller that already
+    has a filter which lets through all keys of the changes passes it as `reach`, and spares a pass over them.
     """
 
-    def __init__(self, scan: DataFrame, changes: DataFrame, key: Sequence[str]):
+    def __init__(self, scan: DataFrame, changes: DataFrame, key: Sequence[str], reach: Column | None = None):
         self._key = list(key)
         self.changes, count = materialize_counting(changes)
         self._is_small = count <= MAX_BROADCAST_CHANGES
         self._joined = F.broadcast(self.changes) if self._is_small else self.changes
         ids = (name for name, kind in changes.dtypes if name in key and kind == ID)
-        for reach in key_filters(self.changes, *ids).values():
-            scan = scan.where(reach)
+        for narrowing in key_filters(self.changes, *ids).values() if reach is None else [reach]:
+            scan = scan.where(narrowing)
         self._held = scan.withColumn("file", F.input_file_name()).join(self._joined, self._key, "left_semi")
         self._files = [address_of(row.file) for row in self._held.select("file").distinct().collect()]
         self._rows = scan.sparkSession.read.schema(scan.schema).parquet(*self._files) if self._files else scan.limit(0)

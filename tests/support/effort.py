@@ -1,8 +1,21 @@
-"""Counts the rows that Spark reads and shuffles, from an event log that is kept only while it is needed."""
+"""Counts Spark's jobs and the rows it reads and shuffles, from an event log that is kept only while it is needed."""
 
 import json
 from collections import Counter
 from contextlib import contextmanager
+from uuid import uuid4
+
+
+def jobs_run_by(spark, action):
+    """The number of Spark jobs that an action starts, on any thread."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    return len(context.statusTracker().getJobIdsForGroup(group))
 
 
 @contextmanager
