@@ -1,13 +1,19 @@
 """Finds personal data in texts with regular expressions, as Spark columns.
 
-People are found by a title, or by a known given name before a surname, whatever its case and accents. Each
-word of such a name is an entity of its own and is then found anywhere in that text, so that "Anna Berg" and a
-later "Berg" corefer. No entity is too long to be found whole.
+People are found by a title, by a known given name before a surname, whatever its case and accents, or else by
+the `name_cues`: the words around a name, or the shape of its surname. Each word of such a name is an entity of its
+own and is then found anywhere in that text, so that "Anna Berg" and a later "Berg" corefer. No entity is too long
+to be found whole, except that a cue after a name reaches back only `CUE_REACH` words.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from duecard.llm import name_cues
+
+# A cue after a name covers so many words. Without a bound, a long run of capitalised words would take quadratic time.
+CUE_REACH = 6
+
 # Common given names, by gender and script. They serve both to find people and to rename them.
 GIVEN_NAMES = {
     ("female", "Latin"): "Alice Ana Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Greta Hannah Isabel "
@@ -69,22 +75,37 @@ _ALL_GIVEN = "".join(
     for letter in " ".join(GIVEN_NAMES.values()).lower().replace(" ", "|")
 )
 _ALL_TITLES = " ".join(TITLES.values()).replace(" ", "|")
+_NAME_WORD = rf"(?!(?i:{name_cues.NO_NAME}|{_ALL_TITLES}){_END})(?:{_WORD}|{_CAPITALS})"
+_NEXT_WORD = rf"(?:(?: ++|-){_NAME_WORD})"
+_CUED = (
+    rf"(?:(?={_WORD} (?:{name_cues.SURNAME}){_END})"
+    rf"|(?={_WORD}(?:(?: ++|-){_WORD}){{1,{CUE_REACH - 1}}}+(?:{name_cues.AFTER}))"
+    rf"|(?<={_START}(?iu:{name_cues.BEFORE})\s{{1,2}})){_NAME_WORD}{_NEXT_WORD}++(?! \p{{Lu}}\p{{Ll}})"
+)
+_ARABIC_NAME = rf"(?=[ء-ي])(?<={_START}(?:{name_cues.ARABIC_BEFORE}) )[ء-ي]{{2,}}+(?: [ء-ي]{{3,}}+)?"
+# Han is written without spaces, so such a name has no word boundaries.
+_HAN = "[一-鿿]"
+_HAN_NAME = rf"(?={_HAN})(?:{name_cues.HAN_SURNAME}){_HAN}{{0,2}}?(?={name_cues.HAN_HONORIFIC})"
 _PERSON = (
     rf"(?=\p{{Lu}}\p{{L}}++\.? \p{{Lu}})(?:(?:(?:(?:{_ALL_TITLES})\.? )++|(?iu:{_ALL_GIVEN}) ){_WORD}(?:[ -]{_WORD})*+"
     rf"|(?={_CAPITALS})(?iu:{_ALL_GIVEN})(?:[ -]{_CAPITALS})++)"
+    rf"|(?=\p{{Lu}}[\p{{L}}\p{{M}}'’]++(?: ++|-)\p{{Lu}}){_CUED}|{_ARABIC_NAME}"
 )
 _FORMATTED = "|".join(PATTERNS.values())
 
+# Two or more capitalised words in a row.
+CAPITALISED_RUN = rf"{_START}{_WORD}(?:(?: ++|-){_WORD})++"
+
 
 def has_entities(text: Column) -> Column:
-    return text.rlike(f"{_START}(?:{_FORMATTED}|{_PERSON}){_END}")
+    return text.rlike(f"{_START}(?:{_FORMATTED}|{_PERSON}){_END}|{_HAN_NAME}")
 
 
 def people_in(text: Column) -> Column:
     """The words of the names in a text, as (word, role). The role is 'female', 'male' or 'surname'."""
 
     def words_of(person: Column) -> Column:
-        words = F.array_except(F.split(person, r"\.? |-"), F.lit(_ALL_TITLES.split("|")))
+        words = F.array_except(F.split(person, r"\.? +|-"), F.lit(_ALL_TITLES.split("|")))
         titled = (F.when(person.rlike(rf"^(?:{TITLES[g].replace(' ', '|')})\b"), g) for g in ("female", "male"))
         gender = F.coalesce(*titled)
 
@@ -93,8 +114,10 @@ def people_in(text: Column) -> Column:
 
         return F.transform(words, lambda word, place: F.struct(word.alias("word"), role(word, place).alias("role")))
 
-    people = F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_START}{_PERSON}{_END}"), 0))
-    return F.array_distinct(F.flatten(F.transform(people, words_of)))
+    people = F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_START}(?:{_PERSON}){_END}|{_HAN_NAME}"), 0))
+    # A single character would be found again in many other words.
+    words = F.transform(F.filter(people, lambda person: F.length(person) > 1), words_of)
+    return F.array_distinct(F.flatten(words))
 
 
 def role_of(word: Column, before: Column, people: Column) -> Column:
@@ -110,7 +133,8 @@ def role_of(word: Column, before: Column, people: Column) -> Column:
 def mention_pattern(name_words: Column) -> Column:
     """The pattern of every mention in a text in which these words are names."""
     alternatives = F.concat_ws("|", F.lit(_FORMATTED), name_words)
-    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
+    longest_first = F.sort_array(F.filter(name_words, lambda word: word.rlike(f"^{_HAN}")), asc=False)
+    return F.concat_ws("|", F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}")), longest_first)
 
 
 def kind_of(match: Column) -> Column:
@@ -142,8 +166,12 @@ def entity_of(kind: Column, written: Column) -> Column:
     )
 
 
-def _gender_of(word: Column) -> Column:
+def folded(word: Column) -> Column:
+    """A name in lower case and without its common accents."""
     plain = "".join(letter * len(forms) for letter, forms in _ACCENTED.items())
-    folded = F.translate(F.lower(word), "".join(_ACCENTED.values()), plain)
-    genders = (F.when(folded.isin(names.lower().split()), gender) for (gender, _), names in GIVEN_NAMES.items())
+    return F.translate(F.lower(F.regexp_replace(word, r"\p{M}", "")), "".join(_ACCENTED.values()), plain)
+
+
+def _gender_of(word: Column) -> Column:
+    genders = (F.when(folded(word).isin(names.lower().split()), gender) for (gender, _), names in GIVEN_NAMES.items())
     return F.coalesce(*genders)

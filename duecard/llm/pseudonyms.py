@@ -7,14 +7,15 @@ The mapping follows from the key and the corpus alone, and cannot be worked out
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecard.llm.entities import LABEL, entity_of, has_entities, kind_of, mention_pattern, people_in, role_of
 from duecard.llm.frames import ROW_KEY, broadcast_if_few, join_by_row, keyed_texts, text_of
+from duecard.llm.gazetteer import listed_people
 from duecard.llm.surrogates import keyed_seed, propose, written_like
 from duecard.operators.keyed import join_summary, union_all
-from duecard.sources.scratch import materialize, scratch_path, scratch_scope
+from duecard.sources.scratch import materialize, materialize_observing, scratch_path, scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -29,7 +30,7 @@ _IDENTITY = ["kind", "entity", "role"]
 _NARROW_BYTES = 64
 
 
-def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: bytes, given_names: DataFrame | None = None) -> DataFrame:
     """`docs` with surrogates in `text`, and `surrogates`: their (kind, start, stop) in the new text, from 0.
 
     The kinds are those of `entities.PATTERNS`, and 'name'. A text without personal data, null and empty
@@ -37,21 +38,23 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     Every row gives one row, and ids may be null or repeated.
     Other columns pass through, except that one named `surrogates` is replaced. The key shows in
     query plans. The scratch tables that hold real values are removed before this returns.
+
+    `given_names` (name, gender) finds further people, who have no title or cue. See `gazetteer.listed_people`.
     """
     if not key:
         raise ValueError("the key must not be empty")
     spark = docs.sparkSession
     path = scratch_path(spark, "replacements")
     with scratch_scope(spark):
-        mentions = materialize(_mentions(docs))
+        mentions = materialize(_mentions(_with_people(docs, given_names)))
         entities = mentions.dropna(subset="kind").select(_IDENTITY).distinct()
         edits = _edits_by_document(join_summary(mentions, assign_surrogates(materialize(entities), key), _IDENTITY))
-        count = mentions.selectExpr(f"zeroifnull(sum(1 + octet_length(written) div {_NARROW_BYTES}))").first()[0]
+        count = mentions.select(_narrow_rows(F.col("written"))).first()[0]
         edits.write.parquet(path)
 
     joined, found = join_by_row(docs, broadcast_if_few(spark.read.schema(edits.schema).parquet(path), count))
     edit = F.col(found)["edits"]
-    gaps = F.split(text_of(), mention_pattern(people_in(text_of())["word"]))
+    gaps = F.split(text_of(), mention_pattern(F.col(found)["names"]))
     rewritten = F.concat_ws("", F.zip_with(gaps, edit["match"], lambda gap, match: F.concat_ws("", gap, match)))
     text = F.when(edit.isNull(), F.col("text")).otherwise(rewritten)
     spans = F.filter(edit["span"], lambda span: span["kind"].isNotNull())
@@ -84,10 +87,27 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError("the corpus holds more entities of one kind than there are values left for them")
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _with_people(docs: DataFrame, given_names: DataFrame | None) -> DataFrame:
+    """(doc_id, row_hash, text, people) for the texts that hold any entity."""
+    texts, text = keyed_texts(docs), F.col("text")
+    if given_names is None:
+        return texts.where(has_entities(text)).withColumn("people", people_in(text))
+    found = listed_people(docs, given_names).toDF("listed_id", "listed_hash", "listed")
+    found, size = materialize_observing(found, _narrow_rows(F.col("listed").cast("string")))
+    same_row = F.expr("doc_id <=> listed_id AND row_hash = listed_hash")
+    joined, listed = texts.join(broadcast_if_few(found, size), same_row, "left"), F.col("listed")
+    people = F.array_union(people_in(text), F.coalesce(listed, F.array()))
+    return joined.where(listed.isNotNull() | has_entities(text)).select(*texts.columns, people.alias("people"))
+
+
+def _narrow_rows(value: Column) -> Column:
+    """The aggregate that says how many narrow rows would take as much room as these values."""
+    return F.zeroifnull(F.sum(1 + F.floor(F.octet_length(value) / _NARROW_BYTES)))
+
+
+def _mentions(named: DataFrame) -> DataFrame:
     """One row per match: its `place` in its text, the length of the `gap` before it, and what it is, if anything."""
     text, match = F.col("text"), F.col("match")
-    named = keyed_texts(docs).where(has_entities(text)).withColumn("people", people_in(text))
     pattern = mention_pattern(F.col("people.word"))
     matches = F.zip_with(
         F.regexp_extract_all(text, pattern, 0),
@@ -110,10 +130,12 @@ def _mentions(docs: DataFrame) -> DataFrame:
 
 
 def _edits_by_document(mentions: DataFrame) -> DataFrame:
-    """(doc_id, row_hash, edits): in order, what replaces each match and where its surrogate will stand."""
+    """(doc_id, row_hash, edits, names): in order, what replaces each match and where, and the names to match."""
     surrogate, kind, written = map(F.col, ("surrogate", "kind", "written"))
     new = F.when(kind.isNull(), written).otherwise(written_like(surrogate, kind, written))
     rewritten = mentions.withColumn("new", new)
     stop = F.sum(F.expr("gap + length(label) + length(new)")).over(Window.partitionBy(*ROW_KEY).orderBy("place"))
     edit = F.expr("struct(place, label || new AS match, struct(kind, stop - length(new) AS start, stop) AS span)")
-    return rewritten.withColumn("stop", stop).groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+    edits = F.sort_array(F.collect_list(edit)).alias("edits")
+    names = F.expr("collect_set(written) FILTER (WHERE role != '') AS names")
+    return rewritten.withColumn("stop", stop).groupBy(*ROW_KEY).agg(edits, names)
