@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecard.llm.contamination import drop_contaminated
+from duecard.llm.excerpts import uncut_texts
 from duecard.llm.frames import unused_name
 from duecard.llm.line_chunks import remove_repeated_chunks
 from duecard.llm.near_copies import drop_near_duplicates
@@ -46,13 +47,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of the lowest id from each class of near duplicates, by the whole texts as given.
+    """Keep the document of the lowest id from each class of near duplicates, with its text as given.
+
+    The stage before cuts out of a near copy the very lines that make it one. So a text that is an excerpt of the
+    one in `documents` is judged both as it is and as it was.
 
     Null and empty texts are one class. Exactly one row stays also where ids or whole rows are repeated, and a
     null id comes last. Extra columns pass through, and an empty table stays empty.
     """
-    tune(spark)
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, former_texts=uncut_texts(docs, read_corpus_table(spark, sf_dir)))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

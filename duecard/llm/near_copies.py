@@ -11,6 +11,8 @@
 So any two texts that share a bucket and are similar end up in one class, and no link is a false one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ from duecard.llm.frames import (
 )
 from duecard.llm.shingle_sets import Likeness
 from duecard.operators.components import contract_to_stars
-from duecard.operators.keyed import join_summary, top_per_group, with_totals
+from duecard.operators.keyed import join_summary, top_per_group, union_all, with_totals
 from duecard.sources.scratch import materialize, materialize_counting
 
 # Sums of weights are compared with this much to spare, so that a pair right at the threshold is not lost.
@@ -47,14 +49,26 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     its exact copies; null is empty. A text of any length is sketched and compared whole. Other columns are
     ignored, and an empty table gives no rows.
     """
-    return _classify(docs.select("doc_id", "text"), likeness).drop("row_hash")
+    return _classify([docs.select("doc_id", "text")], likeness).drop("row_hash", "version")
+
 
+def drop_near_duplicates(
+    docs: DataFrame, likeness: Likeness = Likeness(), former_texts: DataFrame | None = None
+) -> DataFrame:
+    """One row of each of the `near_duplicate_classes`, the one that is kept, with its columns unchanged.
 
-def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """One row of each of the `near_duplicate_classes`, the one that is kept, with its columns unchanged."""
-    verdicts = _classify(docs, likeness).where("class_size > 1").groupBy(*ROW_KEY)
-    surplus = materialize(verdicts.agg(F.max("kept").alias("one_stays"), F.min("kept").alias("all")).where("NOT all"))
-    count = surplus.count()
+    Cutting shared lines out of a near copy hides what it was. `former_texts` (doc_id, text) may give what some
+    documents said before. Those texts are classed too, and a document goes if either of its texts is in the
+    class of a lower id.
+    """
+    versions = [docs] if former_texts is None else [docs, former_texts.select("doc_id", "text")]
+    verdicts = _classify(versions, likeness).where("class_size > 1").groupBy(*ROW_KEY, "version", "class_id")
+    verdicts = verdicts.agg(F.max("kept").alias("one_stays"), F.min("kept").alias("all"))
+    surplus, count = materialize_counting(verdicts.where("NOT all"))
+    if former_texts is not None:
+        outranked = surplus.where("version > 0 AND class_id < doc_id").select("doc_id")
+        docs = docs.join(broadcast_if_few(outranked, count), docs["doc_id"] == outranked["doc_id"], "left_anti")
+    surplus = surplus.where("version = 0").select(*ROW_KEY, "one_stays")
     untouched, _ = join_by_row(docs, broadcast_if_few(surplus, count), "left_anti")
 
     # Where the kept row is itself repeated in every column, only its place among the repeats tells it apart.
@@ -64,31 +78,36 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return untouched.union(numbered.where(F.col(place) == 1).drop(found, place))
 
 
-def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
+def _classify(versions: Sequence[DataFrame], likeness: Likeness) -> DataFrame:
+    """Class the rows of several tables together. Of rows with one id, those of the first table come first."""
+    texts = union_all(keyed_texts(docs).withColumn("version", F.lit(number)) for number, docs in enumerate(versions))
     sketch = computed(F.col("text"), "digest binary, buckets array<bigint>", likeness.sketch)
     # Rows are ordered by this. Its number is written out with it, so that retried tasks see the same one.
-    claim = F.struct(F.isnull("doc_id").alias("unnamed"), *ROW_KEY, F.monotonically_increasing_id().alias("number"))
-    rows = materialize(with_fields(keyed_texts(docs), sketch).select(claim.alias("claim"), "digest", "buckets"))
+    number = F.monotonically_increasing_id().alias("number")
+    claim = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "version", "row_hash", number)
+    rows = materialize(with_fields(texts, sketch).select(claim.alias("claim"), "digest", "buckets"))
     distinct = rows.groupBy("digest").agg(
         F.min("claim").alias("claim"), F.first("buckets").alias("buckets"), F.count("*").alias("copies")
     )
     nodes = materialize(distinct.withColumn("node", F.col("claim.number")))
 
-    classed = _with_class(nodes, _link_nodes(docs, nodes, likeness))
+    classed = _with_class(nodes, _link_nodes(versions, nodes, likeness))
     classes = classed.groupBy("class").agg(F.min("claim").alias("first"), F.sum("copies").alias("class_size"))
     by_digest = join_summary(classed.select("digest", "class"), classes, "class", "inner")
     return join_summary(rows, by_digest, "digest", "inner").selectExpr(
-        *("claim.doc_id", "claim.row_hash", "first.doc_id AS class_id", "class_size"),
+        *("claim.doc_id", "claim.row_hash", "claim.version", "first.doc_id AS class_id", "class_size"),
         "claim.number = first.number AS kept",
     )
 
 
-def _link_nodes(docs: DataFrame, nodes: DataFrame, likeness: Likeness) -> DataFrame:
+def _link_nodes(versions: Sequence[DataFrame], nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """(node, parent): the lowest node of each class, for all its other nodes."""
     members = materialize(_bucket_members(nodes))
-    involved = materialize(nodes.join(members.select("node").distinct(), "node").select("node", "claim.*"))
-    joined, found = join_by_row(docs, broadcast_if_few(involved, involved.count()), "inner")
-    texts = materialize(joined.select(f"{found}.node", text_of().alias("text")).distinct())
+    involved = nodes.join(members.select("node").distinct(), "node").select("node", "claim.doc_id", "claim.row_hash")
+    involved = broadcast_if_few(*materialize_counting(involved))
+    joined = (join_by_row(docs, involved, "inner") for docs in versions)
+    texts = union_all(rows.select(f"{found}.node", text_of().alias("text")) for rows, found in joined)
+    texts = materialize(texts.distinct())
 
     stars = contract_to_stars(_similar(members.where("node != parent"), texts, likeness))
     doubtful = materialize(texts.join(_in_mixed_buckets(members, stars), "node"))

@@ -8,20 +8,27 @@ import pytest
 
 import corpus_pipeline
 from duecard.llm.__main__ import main
-from tests.llm.support import by_id, prose
+from duecard.llm.excerpts import uncut_texts
+from duecard.llm.near_copies import drop_near_duplicates
+from tests.llm.support import DOCS, by_id, prose
+from tests.support.tables import tuples
 
 CLEAN = {number: "\n".join(prose(100 * number + line, 9) for line in range(6)) for number in range(1, 101)}
 # The word of abuse is made up for the test.
 TOXIC = {number: f"{prose(number, 30)} zhwarf zhwarf" for number in range(201, 231)}
 FOOTER = "\n".join(prose(90_000 + line, 7) for line in range(15))
 ITEM = f"{prose(91_000, 30)}? {prose(91_001, 6)}."
+ARTICLE = [prose(94_000 + line, 30) for line in range(12)]
 OTHERS = {
-    301: f"first\n{FOOTER}",
+    301: f"{prose(95_000, 40)}\n{FOOTER}",
     302: f"second\n{FOOTER}",
     303: CLEAN[1],
     304: prose(92_000, 200),
     305: prose(92_000, 195),
     306: f"{prose(93_000, 80)} {ITEM} {prose(93_001, 80)}",
+    307: "\n".join(ARTICLE),
+    # A near copy, of which little more than the retouched line outlasts the removal of repeated lines.
+    308: "\n".join([*ARTICLE[:6], f"{ARTICLE[6]} indeed", *ARTICLE[7:]]),
 }
 
 
@@ -53,14 +60,34 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch, may_broadcast):
     encoded = by_id(corpus_pipeline.run(spark, write_corpus(tmp_path)))
 
     dropped = [before.keys() - after.keys() for before, after in zip(given, [*given[1:], encoded])]
-    assert dropped == [TOXIC.keys(), {303}, {305}, {306}, set()]
+    assert dropped == [TOXIC.keys(), {303}, {305, 308}, {306}, set()]
+    assert len(given[2][308]["text"]) < len(OTHERS[308]) / 2
     assert given[-1][302] == given[0][302] | {"text": "second", "n_chars": 6}
-    assert all(given[-1][key] == given[0][key] for key in [*CLEAN, 301, 304])
+    assert all(given[-1][key] == given[0][key] for key in [*CLEAN, 301, 304, 307])
     for key, row in encoded.items():
         assert row["decoded_sha256"] == sha256(given[-1][key]["text"].encode()).hexdigest()
         assert row["n_tokens"] == len(row["ids"]) > 0
 
 
+def test_only_an_excerpt_under_an_unambiguous_id_has_an_uncut_text(spark):
+    whole = "one\ntwo\nthree"
+    originals = spark.createDataFrame([(key, whole) for key in (1, 2, 3, 4, 5, 6, 6, None, 9)], DOCS)
+    given = [(1, "one\nthree"), (2, whole), (3, "four"), (4, None), (5, "one"), (5, "two"), (6, "one"), (None, "one")]
+    docs = spark.createDataFrame([*given, (8, "one"), (9, f"{whole}\none")], DOCS)
+
+    assert tuples(uncut_texts(docs, originals)) == [(1, whole)]
+    assert uncut_texts(docs.limit(0), originals).isEmpty()
+
+
+def test_no_document_is_a_near_duplicate_of_its_own_former_text(spark):
+    former = [(key, prose(key, 200)) for key in range(20)]
+    docs = spark.createDataFrame([(key, prose(key, 195)) for key in range(20)], DOCS)
+
+    kept = drop_near_duplicates(docs, former_texts=spark.createDataFrame([*former, (19, prose(3, 200))], DOCS))
+
+    assert sorted(tuples(kept)) == sorted(tuples(docs))[:19]
+
+
 def test_the_command_line_writes_a_jobs_result(spark, tmp_path):
     main(["exact_duplicates", write_corpus(tmp_path), str(tmp_path / "result")])
     assert by_id(spark.read.parquet(str(tmp_path / "result")))[1]["keep_id"] == 303
