@@ -6,6 +6,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duecard.operators.bitmaps import Renumbering
+from duecard.operators.kernels import join_consecutive
 from duecard.operators.keyed import row_counts, union_all
 from duecard.operators.ordered import number_rows
 from duecard.parallel import run_together
@@ -20,27 +22,36 @@ SEED_COUNTS = "seed_counts"
 
 _SCRIPT = "seed_script"
 
+_PARENTS = {link.parent for table in TABLES.values() for link in table.links}
+
 
 def export_seed(library: Library, warehouse: Warehouse, rows_per_statement: int = 1_000) -> Snapshot:
     """Write the script, and publish it with `SEED_ROWS` and `SEED_COUNTS` in place of any former export.
 
     Rows get their `place` by ascending key, and a link is written as its parent's place. A row whose
     parent is not exported is left out. Read in the order of their paths, the files in `script_folder`
-    give parents first and each table's rows by place. Every file holds whole statements.
+    give parents first and each table's rows by place. Every file holds whole statements, of at most
+    `rows_per_statement` rows each.
     """
     snapshot, folder = warehouse.latest(), f"{_SCRIPT}/{uuid4().hex}"
     placed: dict[str, DataFrame] = {}
+    parents: dict[str, Renumbering] = {}
+
+    def place(table: Table) -> None:
+        placed[table.name] = _placed(library, table, parents)
+        if table.name in _PARENTS:
+            parents[table.name] = Renumbering(placed[table.name], table.key[0], "place")
+
     with scratch_scope(warehouse.spark):
         for generation in sorted(set(GENERATIONS.values())):
-            names = [name for name in TABLES if GENERATIONS[name] == generation]
-            tables = run_together(warehouse.spark, *(partial(_placed, library, TABLES[name], placed) for name in names))
-            placed |= zip(names, tables)
-        texts, writes = [], []
+            tables = (table for name, table in TABLES.items() if GENERATIONS[name] == generation)
+            run_together(warehouse.spark, *(partial(place, table) for table in tables))
+        texts = []
         for number, (name, table) in enumerate(TABLES.items(), 1):
             texts.append(placed[name].selectExpr(f"'{name}' AS table_name", "place", f"{_row_sql(table)} AS row_text"))
-            lines = _statements(texts[-1], table, rows_per_statement)
-            writes.append(partial(lines.write.text, f"{warehouse.root}/{folder}/{number:02}_{name}"))
-        run_together(warehouse.spark, *writes)
+            label = f"{number:02}_{name}"
+            statements = _statements(texts[-1], table, rows_per_statement, label)
+            statements.write.mode("append").partitionBy(label).text(f"{warehouse.root}/{folder}")
 
         stored = row_counts({name: library.table(name) for name in TABLES})
         counts = row_counts(placed).toDF("table_name", "exported").join(stored, "table_name")
@@ -60,12 +71,11 @@ def _written_fields(table: Table) -> tuple[Field, ...]:
     return table.fields[1:] if table in NUMBERED_TABLES else table.fields
 
 
-def _placed(library: Library, table: Table, parents: dict[str, DataFrame]) -> DataFrame:
+def _placed(library: Library, table: Table, parents: dict[str, Renumbering]) -> DataFrame:
     """Places rise with keys, so rows whose key consists of links keep their order when those are rewritten."""
     rows = library.table(table.name)
     for link in table.links:
-        places = parents[link.parent].select(link.name, "place")
-        rows = rows.join(places, link.name).drop(link.name).withColumnRenamed("place", link.name)
+        rows = parents[link.parent].rewrite(rows)
     return number_rows(rows, table.key, "place")
 
 
@@ -78,10 +88,14 @@ def _row_sql(table: Table) -> str:
     return f"'(' || concat_ws(', ', {', '.join(map(literal, _written_fields(table)))}) || ')'"
 
 
-def _statements(rows: DataFrame, table: Table, size: int) -> DataFrame:
-    """One line per row, of which the first and the last of a statement carry its beginning and its end."""
+def _statements(rows: DataFrame, table: Table, size: int, label: str) -> DataFrame:
+    """One row per statement, in order, with a column `label` that names its folder.
+
+    A task reads long runs of consecutive places. Each gets a folder that is named by its first place, which puts
+    the files in order without another shuffle.
+    """
     heading = f"INSERT INTO {table.name} ({', '.join(field.name for field in _written_fields(table))}) VALUES\n"
-    place = F.col("place")
-    is_last = (place % size == 0) | (place == rows.agg(F.max("place")).scalar())
-    line = F.concat_ws("", F.when((place - 1) % size == 0, heading), "row_text", F.when(is_last, ";").otherwise(","))
-    return rows.repartitionByRange(F.expr(f"(place - 1) div {size}")).sortWithinPartitions("place").select(line)
+    joining = partial(join_consecutive, size=size, separator=",\n")
+    lists = rows.selectExpr("place", "row_text AS text").mapInArrow(joining, "run bigint, place bigint, text string")
+    ordered = lists.withColumn(label, F.format_string("%019d", "run")).sortWithinPartitions(label, "place")
+    return ordered.select(label, F.concat(F.lit(heading), "text", F.lit(";")))
