@@ -5,22 +5,27 @@ Tables and columns may have their declared names or their Spanish ones. These st
 * `INSERT INTO table (columns) VALUES (...), (...);` with quoted texts and dates, numbers, TRUE, FALSE and NULL.
 * `UPDATE copies SET status = '...' WHERE copy_id IN (...);`, which applies after all inserts. The last one wins.
 * `SELECT`, `BEGIN` and `COMMIT`, which change nothing and are passed over.
+
+Most clauses are further rows of an insert. The statements are worked out from the others, with one stand-in for
+each run of such rows, and then joined to the rows where those lie.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from duecard.functions.parsing import fitted
 from duecard.loading.statements import ROW_COUNTS
+from duecard.operators.bitmaps import broadcast_if_few
 from duecard.operators.keyed import row_counts, union_all
-from duecard.operators.ordered import POSITION, latest, running, total
+from duecard.operators.ordered import POSITION, SLICE, latest, running, total
 from duecard.schema import ID, NUMBERED_TABLES, TABLES, Field, Table
+from duecard.sources.library import empty_table
 from duecard.sources.scratch import materialize, scratch_scope
 from duecard.sources.spanish import SPANISH_NAMES
 from duecard.sources.sql_text import read_clauses
-from duecard.sources.warehouse import Snapshot, Warehouse
+from duecard.sources.warehouse import Replace, Snapshot, Warehouse
 
 _QUOTED = r"'(?:[^']++|'')*+'"
 _LITERAL = rf"(?:{_QUOTED}|[^\s,'();]++)"
@@ -40,6 +45,9 @@ _CLAUSES = {
     "blank": ("", ("end",)),
 }
 
+# A row looks for its statement among those that reach into its block of at most so many clauses.
+_MAX_BLOCK = 1_024
+
 
 class UnreadableScriptError(ValueError):
     """A statement is not of a known form, or has a value that its column cannot hold. Nothing was published."""
@@ -51,26 +59,44 @@ def load_script(warehouse: Warehouse, folder: str) -> Snapshot:
     A column that a statement leaves out takes its default or null. No constraint is checked and no fine is raised.
     """
     with scratch_scope(warehouse.spark):
-        clauses = materialize(_with_statements(materialize(_recognised(read_clauses(warehouse.spark, folder)))))
-        rows = running(clauses.where("kind IN ('first_row', 'next_row')"), ["table_name"], before=total(F.lit(1)))
-        rows = materialize(rows.drop("text", "file"), by="table_name")
-        typed = {name: _typed(rows.where(F.col("table_name") == name), table) for name, table in TABLES.items()}
-        updates = _status_updates(clauses)
-        _stop_at_first_fault(clauses, [clauses, updates, *typed.values()])
-
-        tables = {name: rows.select(TABLES[name].columns) for name, rows in typed.items()}
-        counts = row_counts(tables)
-        statuses = updates.groupBy("copy_id").agg(F.max_by("status", POSITION).alias("new_status"))
-        copies = tables["copies"].join(statuses, "copy_id", "left")
-        tables["copies"] = copies.withColumn("status", F.coalesce("new_status", "status")).drop("new_status")
-        return warehouse.replace_library({**tables, ROW_COUNTS: counts})
+        clauses = read_clauses(warehouse.spark, folder)
+        outline = materialize(_with_statements(_outline(clauses)))
+        inserts, updates = materialize(_inserts(outline)), _status_updates(outline)
+        tables = {name: empty_table(warehouse.spark, table.ddl) for name, table in TABLES.items()}
+        observed = []
+        for extent in _extents(inserts):
+            table = TABLES[extent.table_name]
+            rows = _typed(_rows_of(clauses, inserts, extent), table)
+            rows = _with_new_statuses(rows, updates) if table.name == "copies" else rows
+            observed.append(Observation())
+            tables[table.name] = rows.observe(observed[-1], _first_fault()).select(table.columns)
+
+        staged = warehouse.stage_library(tables)
+        judged = union_all(rows.select(POSITION, "is_faulty") for rows in (outline, updates))
+        reports = [judged.agg(_first_fault()).first(), *(written.get for written in observed)]
+        if faults := [report["fault"] for report in reports if report["fault"] is not None]:
+            file, excerpt = clauses.where(F.col(POSITION) == min(faults)).selectExpr("file", "left(text, 200)").first()
+            raise UnreadableScriptError(f"cannot read {excerpt.strip()!r} in {file}")
+        return staged.commit({ROW_COUNTS: Replace(row_counts({name: staged.table(name) for name in TABLES}))})
+
+
+def _outline(clauses: DataFrame) -> DataFrame:
+    """The recognised clauses, with a single 'next_row' for each run of them. `size` counts what a row stands for."""
+    others = materialize(_recognised(clauses.where(~_is_of_kind("next_row"))).drop("file"))
+    placed = running(others.select(SLICE, POSITION), [], earlier=latest(F.col(POSITION)))
+    start = "coalesce(earlier + 1, 0)"
+    runs = placed.selectExpr(SLICE, f"{POSITION} - {start} AS size", f"{start} AS {POSITION}").where("size > 0")
+    return union_all([others.selectExpr("*", "1L AS size"), runs.selectExpr("*", "'next_row' AS kind", "')' AS text")])
+
+
+def _is_of_kind(kind: str) -> Column:
+    return F.col("text").rlike(rf"(?is)\A\s*+{_CLAUSES[kind][0]}\z")
 
 
 def _recognised(clauses: DataFrame) -> DataFrame:
     """Add each clause's `kind`, null if it has none, and the `items` of the list that it ends with."""
-    text = F.col("text")
-    kinds = (F.when(text.rlike(rf"(?is)\A\s*+{form}\z"), kind) for kind, (form, _) in _CLAUSES.items())
-    listed = F.regexp_replace(text, rf"\A(?:[^'(]++|{_QUOTED})*+", "")
+    kinds = (F.when(_is_of_kind(kind), kind) for kind in _CLAUSES)
+    listed = F.regexp_replace("text", rf"\A(?:[^'(]++|{_QUOTED})*+", "")
     items = F.regexp_extract_all(listed, F.lit(_LITERAL), 0)
     return clauses.withColumns({"kind": F.coalesce(*kinds), "items": items})
 
@@ -95,20 +121,55 @@ def _looked_up(key: Column, values: Mapping[str, str]) -> Column:
     return F.create_map(*(F.lit(text) for entry in values.items() for text in entry))[key]
 
 
-def _typed(rows: DataFrame, table: Table) -> DataFrame:
-    """One table's rows in its declared columns, with their `POSITION` and whether each `is_faulty`."""
-    given = table.fields[1:] if table in NUMBERED_TABLES else table.fields
+def _inserts(outline: DataFrame) -> DataFrame:
+    """Each insert's heading, the `start` and `size` of its rows, and the `shift` from a row's position to its key."""
+    rows = outline.where("kind IN ('first_row', 'next_row') AND table_name IS NOT NULL")
+    counted = running(rows, ["table_name"], before=total(F.col("size")))
+    return counted.groupBy("table_name", "names", F.expr(f"before + 1 - {POSITION}").alias("shift")).agg(
+        F.min(POSITION).alias("start"),
+        F.sum("size").alias("size"),
+        F.min(SLICE).alias("first_slice"),
+        F.max(SLICE).alias("last_slice"),
+    )
+
+
+def _extents(inserts: DataFrame) -> list[Row]:
+    """For each table that gets rows: their number as `size`, that of their `inserts`, and the slices they lie in."""
+    slices = (F.min("first_slice").alias("first_slice"), F.max("last_slice").alias("last_slice"))
+    counts = (F.sum("size").alias("size"), F.count("*").alias("inserts"))
+    return inserts.groupBy("table_name").agg(*counts, *slices).collect()
+
+
+def _given_fields(table: Table) -> tuple[Field, ...]:
+    return table.fields[1:] if table in NUMBERED_TABLES else table.fields
+
+
+def _rows_of(clauses: DataFrame, inserts: DataFrame, extent: Row) -> DataFrame:
+    """One table's rows, each with its insert's `shift`, the `width` of its column list and each column's place."""
+    table, block = TABLES[extent.table_name], min(extent.size // extent.inserts, _MAX_BLOCK)
     spanish = dict(zip(table.columns, SPANISH_NAMES[table.name][1]))
     places = {
-        field.name: F.greatest(F.array_position("names", field.name), F.array_position("names", spanish[field.name]))
-        for field in given
+        f"{name}_place": F.greatest(F.array_position("names", name), F.array_position("names", spanish[name]))
+        for name in (field.name for field in _given_fields(table))
     }
+    own = inserts.where(F.col("table_name") == table.name).withColumns({**places, "width": F.size("names")})
+    reached = own.withColumn("block", F.expr(f"explode(sequence(start div {block}, (start + size - 1) div {block}))"))
+    reached = broadcast_if_few(reached, extent.size // block + 2 * extent.inserts)
+    is_within = F.expr(f"{POSITION} div {block} = block AND {POSITION} >= start AND {POSITION} < start + size")
+    rows = clauses.where(F.col(SLICE).between(extent.first_slice, extent.last_slice)).join(reached, is_within)
+    return rows.withColumn("items", F.regexp_extract_all(F.expr("substr(text, instr(text, '('))"), F.lit(_LITERAL), 0))
+
+
+def _typed(rows: DataFrame, table: Table) -> DataFrame:
+    """One table's rows in its declared columns, with their `POSITION` and whether each `is_faulty`."""
+    given = _given_fields(table)
+    places = {field.name: F.col(f"{field.name}_place") for field in given}
     literals = {f"{name}_literal": F.get("items", (place - 1).cast("int")) for name, place in places.items()}
     values = {field.name: _value(F.col(f"{field.name}_literal"), field) for field in given}
     misfits = " OR ".join(f"{name} IS NULL AND upper({name}_literal) != 'NULL'" for name in values)
     known = sum((place > 0).cast("int") for place in places.values())
-    is_faulty = (F.size("names") != known) | (F.size("items") != known) | F.expr(misfits)
-    numbers = {table.key[0]: F.col("before") + 1} if table in NUMBERED_TABLES else {}
+    is_faulty = (F.col("width") != known) | (F.size("items") != known) | F.expr(misfits)
+    numbers = {table.key[0]: F.col(POSITION) + F.col("shift")} if table in NUMBERED_TABLES else {}
     typed = rows.withColumns(literals).withColumns(numbers | values)
     return typed.select(*table.columns, POSITION, is_faulty.alias("is_faulty"))
 
@@ -130,10 +191,11 @@ def _status_updates(clauses: DataFrame) -> DataFrame:
     return updates.drop("items").withColumn("is_faulty", F.isnull("copy_id"))
 
 
-def _stop_at_first_fault(clauses: DataFrame, judged: list[DataFrame]) -> None:
+def _with_new_statuses(copies: DataFrame, updates: DataFrame) -> DataFrame:
+    statuses = updates.groupBy("copy_id").agg(F.max_by("status", POSITION).alias("new_status"))
+    return copies.join(statuses, "copy_id", "left").withColumn("status", F.coalesce("new_status", "status"))
+
+
+def _first_fault() -> Column:
     # A filter would be pushed below the typing, and repeat each literal's parsing wherever it is used.
-    flags = union_all(rows.select(POSITION, "is_faulty") for rows in judged)
-    first = flags.agg(F.min(F.when(F.col("is_faulty"), F.col(POSITION)))).first()[0]
-    if first is not None:
-        file, excerpt = clauses.where(F.col(POSITION) == first).selectExpr("file", "left(text, 200)").first()
-        raise UnreadableScriptError(f"cannot read {excerpt.strip()!r} in {file}")
+    return F.min(F.when(F.col("is_faulty"), F.col(POSITION))).alias("fault")

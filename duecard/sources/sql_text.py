@@ -1,60 +1,132 @@
 """Reads SQL script files of any size in parallel, cut into *clauses* that end at a ')' or a ';'.
 
-A line break may stand inside a quoted text, and a quote inside a comment, so no line can be read without knowing
-whether it starts in a quote. Every line is therefore tried both ways. It either passes its start on, flips it, or
-ends the same way regardless, and running values over the lines' order then give each its true start.
+Each task cuts the split of a file that it reads, so the text is never shuffled. Only the pieces at the two ends
+of a split go on to meet their neighbours.
+
+A line break may stand inside a quoted text, and a quote inside a comment, so no split can be cut without knowing
+whether it starts in a quote. Each is first cut as if it did not, and reports how it would end in either case.
+That gives every split its true start, and the few that do start in a quote are cut again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+import sys
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecard.operators.ordered import POSITION, SLICE, in_slices, latest, running, total
 from duecard.sources.scratch import materialize
 
-_UP_TO_OPEN_QUOTE = r"\A(?:[^'-]++|'[^']*+'|-(?!-))*+'"
-_UP_TO_COMMENT = r"\A(?:[^'-]++|'[^']*+'?|-(?!-))*+"
-_UP_TO_CLAUSE_END = r"(?!\z)(?:[^');]++|'[^']*+'?)*+[);]?"
+# Sent along with each task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_QUOTE_OR_COMMENT = r"('[^']*+'?)|--[^\n]*+"
+_UP_TO_CLAUSE_END = r"(?!\Z)(?:[^');]++|'[^']*+'?)*+[);]?"
+
+# A split is named by the id of its first line. Only its last, unfinished piece has the columns from `file` on.
+_PIECES = "split bigint, piece bigint, text string, file string, block bigint, if_plain boolean, if_quoted boolean"
 
 
 def read_clauses(spark: SparkSession, folder: str) -> DataFrame:
     """(file, text, `SLICE`, `POSITION`) for the clauses of all files under `folder`, in the order of their paths.
 
     Comments are left out, and quoted texts stay as they are. The last clause holds whatever follows the last end.
-    A task holds a line or a clause at a time, so a statement may be of any length if it is broken into lines.
+    Positions count from 0 without gaps, and a filter on `SLICE` spares reading the other slices.
+    A task holds some lines and a clause at a time, so a statement may be of any length if it is broken into lines.
     """
     lines = spark.read.option("recursiveFileLookup", True).text(folder, lineSep="\n")
     located = lines.selectExpr(
-        "value",
+        "binary(value) AS value",
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line",
     )
-    ends_quoted = {
-        "if_plain": F.col("value").rlike(_UP_TO_OPEN_QUOTE),
-        "if_quoted": F.concat(F.lit("'"), "value").rlike(_UP_TO_OPEN_QUOTE),
-    }
-    sliced = in_slices(located.withColumns(ends_quoted), "file", "block", "line")
-    cut = materialize(_with_starts(sliced).select("file", SLICE, POSITION, _pieces().alias("pieces")))
-
-    numbered = running(cut, [], ended=total(F.size("pieces") - 1)).select("*", F.posexplode("pieces"))
-    clauses = numbered.groupBy(F.expr("ended + pos").alias("clause")).agg(
-        F.sort_array(F.collect_list(F.struct(POSITION, "col", SLICE, "file"))).alias("parts")
-    )
-    last = F.element_at("parts", -1)
-    text = F.array_join(F.col("parts")["col"], "")
-    return clauses.select(last["file"], text, last[SLICE], "clause").toDF("file", "text", SLICE, POSITION)
+
+    def cut(quoted_splits: list[int]) -> DataFrame:
+        pieces = located.mapInArrow(partial(_pieces, quoted_splits=set(quoted_splits)), _PIECES)
+        return materialize(pieces, by="split", compact=True)
+
+    with _fixed_splits(spark):
+        pieces = cut([])
+        splits = materialize(_with_starts(in_slices(pieces.dropna(subset="file").drop("text"), "file", "block")))
+        if quoted := [row["split"] for row in splits.where("starts_quoted").select("split").collect()]:
+            pieces = pieces.where(~F.col("split").isin(quoted)).unionByName(cut(quoted))
+            splits = splits.drop("piece").join(pieces.dropna(subset="file").select("split", "piece"), "split")
+
+    offsets = running(splits, [], ended=total(F.col("piece"))).select("split", "file", "ended", POSITION)
+    offsets = materialize(offsets.withColumnRenamed(POSITION, SLICE))
+    placed = pieces.selectExpr("split", "piece", "text", "piece = 0 OR block IS NOT NULL AS is_edge")
+    placed = placed.join(F.broadcast(offsets), "split").withColumn(POSITION, F.expr("ended + piece"))
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(SLICE, "text")))["text"], "").alias("text")
+    edges = placed.where("is_edge").groupBy(POSITION)
+    edges = materialize(edges.agg(text, F.max_by("file", SLICE).alias("file"), F.max(SLICE).alias(SLICE)))
+    return placed.where("NOT is_edge").select("file", "text", SLICE, POSITION).unionByName(edges)
 
 
-def _with_starts(lines: DataFrame) -> DataFrame:
-    """Add `starts_quoted`, from the last line that ends the same way regardless and the flips since."""
-    flipped = running(lines, [], flips=total(F.expr("int(if_plain AND NOT if_quoted)")))
+@contextmanager
+def _fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Have files split in the same places throughout the block, even if executors come or go."""
+    setting = "spark.sql.files.minPartitionNum"
+    if is_open := spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_open:
+            spark.conf.unset(setting)
+
+
+def _with_starts(splits: DataFrame) -> DataFrame:
+    """Add `starts_quoted`, from the last split that ends the same way regardless and the flips since."""
+    flipped = running(splits, [], flips=total(F.expr("int(if_plain AND NOT if_quoted)")))
     anchored = running(flipped, [], anchor=latest(F.expr("if(if_plain = if_quoted, int(if_plain) + flips, NULL)")))
     return anchored.withColumn("starts_quoted", F.expr("(flips + zeroifnull(anchor)) % 2 = 1"))
 
 
-def _pieces() -> Column:
-    """A line without its comment and with its line break, cut after the end of each clause."""
-    reopened = F.concat(F.when(F.col("starts_quoted"), "'").otherwise(" "), "value")
-    code = F.concat(F.regexp_extract(reopened, _UP_TO_COMMENT, 0), F.lit("\n"))
-    pieces = F.regexp_extract_all(code, F.lit(_UP_TO_CLAUSE_END), 0)
-    return F.transform(pieces, lambda piece, number: F.when(number == 0, F.substr(piece, F.lit(2))).otherwise(piece))
+def _pieces(batches: Iterator[pa.RecordBatch], quoted_splits: set[int]) -> Iterator[pa.RecordBatch]:
+    """Cut every split as if it started outside a quote, or else only the `quoted_splits`, which start in one."""
+
+    def rows(split: int, first: int, texts: list[str], report: tuple = (None,) * 4) -> pa.RecordBatch:
+        kinds = {"file": pa.string(), "block": pa.int64(), "if_plain": pa.bool_(), "if_quoted": pa.bool_()}
+        size = len(texts)
+        told = {name: pa.repeat(pa.scalar(value, kinds[name]), size) for name, value in zip(kinds, report)}
+        cut = {"split": pa.repeat(split, size), "piece": range(first, first + size), "text": texts}
+        return pa.record_batch(cut | told)
+
+    for place, passages in groupby(_passages(batches), itemgetter(0)):
+        _, split, opening = next(passages)
+        if quoted_splits and split not in quoted_splits:
+            continue
+        either_way, count, unfinished = (False, True), 0, []
+        for text in chain([opening], map(itemgetter(2), passages)):
+            codes = {quoted: _without_comments("'" * quoted + text) for quoted in set(either_way)}
+            quoted = either_way[split in quoted_splits]
+            first, *others = re.findall(_UP_TO_CLAUSE_END, codes[quoted])
+            unfinished.append(first[quoted:])
+            if others:
+                yield rows(split, count, ["".join(unfinished), *others[:-1]])
+                count, unfinished = count + len(others), others[-1:]
+            either_way = tuple(codes[quoted].count("'") % 2 == 1 for quoted in either_way)
+        yield rows(split, count, ["".join(unfinished)], (*place, *either_way))
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, str]]:
+    """The lines that a batch has of each split: its file and block, the id of the first line, and their text."""
+    for batch in filter(len, batches):
+        ends = {end for name in ("file", "block") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        for start, stop in pairwise([0, *sorted(ends)]):
+            file, block, line = (batch[name][start].as_py() for name in ("file", "block", "line"))
+            text = b"\n".join([*batch["value"][start:stop].to_pylist(), b""])
+            yield (file, block), line, text.decode(errors="replace")
+
+
+def _without_comments(text: str) -> str:
+    return re.sub(_QUOTE_OR_COMMENT, r"\1", text) if "--" in text else text
