@@ -1,18 +1,22 @@
 """Audits stored tables against the declared constraints, which Parquet itself does not enforce.
 
-The values that break a constraint between rows are found first, from key columns alone. They are few in most
-libraries, so Spark can broadcast them, and the whole rows are then read once and never shuffled.
+The parents' keys and the repeated values are found first, from key columns alone. The former are bitmaps and the
+latter are few in most libraries, so both are broadcast, and the whole rows are read once and not shuffled. Where
+one of them is too large for that, only the table that it concerns is shuffled, once.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecard.functions.parsing import bounded_text
-from duecard.loading.keys import key_sql
+from duecard.operators.bitmaps import KeySet, broadcast_if_few
 from duecard.operators.keyed import union_all
-from duecard.schema import ID, STORED_TABLES, Table, limit_sql
+from duecard.parallel import run_together
+from duecard.schema import STORED_TABLES, Table, limit_sql
 from duecard.sources.library import Library
-from duecard.sources.scratch import materialize, scratch_scope
+from duecard.sources.scratch import materialize_counting, scratch_scope
 from duecard.sources.warehouse import JobTable, Replace, Snapshot, Warehouse
 
 # One row per offending row, rule and column. `row_values` is the whole row as a JSON object.
@@ -39,8 +43,11 @@ def offending_rows(library: Library) -> DataFrame:
     and the key, unless the table has a column of that name which says where else the row came from. In a
     library whose name lists were numbered apart, a `name_id` is repeated only within its kind.
     """
-    offenders = materialize(union_all(_offending_values(library, table) for table in STORED_TABLES.values()))
-    return union_all(_offending_rows(library, table, offenders) for table in STORED_TABLES.values())
+    spark, tables = library.loans.sparkSession, STORED_TABLES.values()
+    keys = {link.parent: link.name for table in tables for link in table.links}
+    found = run_together(spark, *(partial(KeySet.of, library.table(name), key) for name, key in keys.items()))
+    parents = dict(zip(keys, found))
+    return union_all(run_together(spark, *(partial(_offending_rows, library, table, parents) for table in tables)))
 
 
 def constraint_violations(library: Library) -> DataFrame:
@@ -89,47 +96,34 @@ def _compared_columns(library: Library, table: Table) -> dict[tuple[str, str], l
     return compared | {("unknown_key", link.name): [link.name] for link in table.links}
 
 
-def _value_of(table: Table, columns: list[str]) -> Column:
-    """The columns as one value of the same type for all constraints. Null if one of them is."""
-    ids = [field.name for field in table.fields if field.name in columns and field.type == ID]
-    value = key_sql(*ids, text=next((column for column in columns if column not in ids), "NULL"))
-    return F.expr(f"if({' AND '.join(f'{column} IS NOT NULL' for column in columns)}, {value}, NULL)")
-
-
 def _labels(*constraint: str) -> list[Column]:
     return [F.lit(label).alias(name) for name, label in zip(_CONSTRAINT, constraint, strict=True)]
 
 
-def _offending_values(library: Library, table: Table) -> DataFrame:
-    """Each repeated key, repeated unique value and link without a parent, once, with its constraint."""
+def _repeated_values(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Each value of these columns that several rows hold, once."""
+    values = rows.select(columns).dropna()
+    return broadcast_if_few(*materialize_counting(values.groupBy(columns).count().where("count > 1").drop("count")))
+
 
-    def offending(rule: str, column: str, columns: list[str]) -> DataFrame:
-        values = library.table(table.name).dropna(subset=columns).groupBy(columns).count()
+def _offending_rows(library: Library, table: Table, parents: dict[str, KeySet]) -> DataFrame:
+    rows = probed = library.table(table.name)
+    faults = _own_faults(table)
+    for (rule, column), columns in _compared_columns(library, table).items():
+        mark = f"_found_{len(faults)}"
         if rule == "unknown_key":
-            values = values.join(library.table(table.fields[table.columns.index(column)].parent), column, "left_anti")
+            probed = parents[table.fields[table.columns.index(column)].parent].flag(probed, mark)
+            faults[rule, column] = F.isnotnull(column) & ~F.col(mark)
         else:
-            values = values.where("count > 1")
-        return values.select(*_labels(table.name, rule, column), _value_of(table, columns).alias("value"))
-
-    return union_all(offending(*name, columns) for name, columns in _compared_columns(library, table).items())
-
-
-def _offending_rows(library: Library, table: Table, offenders: DataFrame) -> DataFrame:
-    def probe(constraint: tuple[str, str], applies: Column, value: Column) -> Column:
-        return F.when(applies, F.struct(*_labels(table.name, *constraint), value.alias("value")))
-
-    rows = library.table(table.name)
-    values = {name: _value_of(table, columns) for name, columns in _compared_columns(library, table).items()}
-    probes = [
-        *(probe(constraint, value.isNotNull(), value) for constraint, value in values.items()),
-        *(probe(constraint, fault, F.lit(None)) for constraint, fault in _own_faults(table).items()),
-    ]
-    probed = rows.withColumn("probe", F.explode(F.array(*probes))).where("probe IS NOT NULL").select("*", "probe.*")
-    found = probed.join(offenders.withColumn("offends", F.lit(True)), [*_CONSTRAINT, "value"], "left")
+            probed = probed.join(_repeated_values(rows, columns).withColumn(mark, F.lit(True)), columns, "left")
+            faults[rule, column] = F.col(mark)
+    broken = (F.when(fault, F.struct(*_labels(table.name, *constraint))) for constraint, fault in faults.items())
+    faulty = probed.where(F.greatest(*faults.values()))
+    found = faulty.withColumn("broken", F.explode(F.array(*broken))).where("broken IS NOT NULL").select("*", "broken.*")
     origin = "row_ref" if "row_ref" in rows.columns else "NULL"
     described = {
         "row_ref": F.expr(f"coalesce({origin}, 'stored:' || concat_ws(',', {', '.join(table.key)}))"),
         "row_key": F.expr(" || ',' || ".join(f"string({column})" for column in table.key)),
         "row_values": F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"}),
     }
-    return found.where("offends OR value IS NULL").withColumns(described).select(VIOLATIONS.columns)
+    return found.withColumns(described).select(VIOLATIONS.columns)
