@@ -20,7 +20,10 @@ def jobs_run_by(spark, action):
 
 @contextmanager
 def rows_handled(spark, folder):
-    """Yields a counter that holds the rows 'read' and 'shuffled' inside the block once that has ended."""
+    """Yields a counter that holds the rows 'read' and 'shuffled' inside the block once that has ended.
+
+    'busiest' is the most shuffled rows that any one task received.
+    """
     folder.mkdir()
     jvm, context, rows = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -40,3 +43,4 @@ def rows_handled(spark, folder):
         if metrics := json.loads(line).get("Task Metrics"):
             rows["read"] += metrics["Input Metrics"]["Records Read"]
             rows["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            rows["busiest"] = max(rows["busiest"], metrics["Shuffle Read Metrics"]["Total Records Read"])
