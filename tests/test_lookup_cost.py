@@ -2,6 +2,7 @@
 
 from duecard import open_library
 from duecard.plans.lookups import request_context
+from duecard.sources.layout import arrange_library
 from tests.support.effort import rows_handled
 from tests.support.history import long_history
 
@@ -19,3 +20,8 @@ def assert_spread(spark, library, events):
 
 def test_requests_without_an_id_are_spread_over_the_tasks(spark, make_folder, many_partitions, tmp_path):
     assert_spread(spark, open_library(spark, make_folder(**long_history())), tmp_path / "events")
+
+
+def test_they_are_spread_on_an_arranged_library_too(spark, make_folder, many_partitions, tmp_path):
+    arranged = arrange_library(open_library(spark, make_folder(**long_history())), str(tmp_path / "arranged"))
+    assert_spread(spark, arranged, tmp_path / "events")
