@@ -14,7 +14,7 @@ from duecard.functions.parsing import bounded_text
 from duecard.operators.bitmaps import KeySet, broadcast_if_few
 from duecard.operators.keyed import union_all
 from duecard.parallel import run_together
-from duecard.schema import STORED_TABLES, Table, limit_sql
+from duecard.schema import ID, STORED_TABLES, Table, limit_sql
 from duecard.sources.library import Library
 from duecard.sources.scratch import materialize_counting, scratch_scope
 from duecard.sources.warehouse import JobTable, Replace, Snapshot, Warehouse
@@ -101,8 +101,10 @@ def _labels(*constraint: str) -> list[Column]:
 
 
 def _repeated_values(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Each value of these columns that several rows hold, once."""
+    """Each value of these columns that several rows hold, once. Ids are counted singly only in words with a repeat."""
     values = rows.select(columns).dropna()
+    if values.dtypes[0][1] == ID:
+        values = KeySet.around_repeats(values, columns[0]).inside(values)
     return broadcast_if_few(*materialize_counting(values.groupBy(columns).count().where("count > 1").drop("count")))
 
 

@@ -15,3 +15,13 @@ def test_rows_are_not_shuffled_once_for_each_constraint(spark, make_folder, many
 
     assert sorted(found) == [("duplicate_key", "1"), ("duplicate_key", "1"), ("unknown_key", "1")]
     assert rows["shuffled"] < 4 * LOANS
+
+
+def test_ids_that_are_not_repeated_are_not_counted_one_by_one(spark, make_folder, tmp_path):
+    tables = long_history()
+    tables["loans"].append(tables["loans"][0])
+    with rows_handled(spark, tmp_path / "events") as rows:
+        counts = tuples(integrity.constraint_violations(open_library(spark, make_folder(**tables))))
+
+    assert [row for row in counts if row[-1]] == [("loans", "primary_key:loan_id", 2)]
+    assert rows["shuffled"] < LOANS / 4
