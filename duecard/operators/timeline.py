@@ -70,7 +70,11 @@ def as_of_join(
     Both columns are null where there is no such event.
     """
     asked = rows.select(*keys, day, F.lit(True).alias("_asked"))
-    happened = events.select(*keys, F.col(event_day).alias(day), event_id)
+    # Events that no row can match are dropped as they stream past, and never sorted or aggregated.
+    # As in `join_summary`, `greatest` lets a hot key be split. The hint only holds if it comes after that.
+    wanted = rows.select(*keys).distinct().select(*(F.greatest(key, key).alias(key) for key in keys))
+    happened = events.join(wanted.hint("shuffle_hash"), list(keys), "left_semi")
+    happened = happened.select(*keys, F.col(event_day).alias(day), event_id)
     pick = F.min if forward else F.max
     days = union_all([asked, happened]).groupBy(*keys, day)
     days = days.agg(pick(event_id).alias(event_id), F.max("_asked").alias("_asked"))

@@ -8,6 +8,7 @@ from duecard.operators.ordered import hot_keys, running_by_key, total
 from duecard.operators.timeline import as_of_join
 from duecard.plans.common import open_loans, with_book_id
 from duecard.sources.library import Library
+from duecard.sources.scratch import materialize
 
 
 def reservation_queues(library: Library) -> DataFrame:
@@ -28,8 +29,10 @@ def reservation_queues(library: Library) -> DataFrame:
 
 def reservation_waits(library: Library) -> DataFrame:
     """The days from each reservation until its member borrowed any copy of the book. Null if they have not."""
+    # Beside the far larger loans, this join would be left to one or two tasks. It is also read three times.
+    reserved = materialize(with_book_id(library.reservations, library))
     served = as_of_join(
-        with_book_id(library.reservations, library),
+        reserved,
         with_book_id(library.loans, library),
         ["member_id", "book_id"],
         day="reservation_date",
