@@ -333,7 +333,7 @@ def _parser() -> ArgumentParser:
     command(_archive, "warehouse").add_argument("--before", required=True, **day)
     command(_update_history, "library", "warehouse")
     command(_export_seed, "library", "warehouse")
-    command(_arrange, "library", "output").add_argument("--buckets", type=int, help="default: the shuffle partitions")
+    command(_arrange, "library", "output").add_argument("--buckets", type=int, help="default: grows with the loans")
     command(_publish_reports, "library", "warehouse").add_argument("--as-of", default=date.today(), **day)
     command(_publish_facts, "library", "warehouse").add_argument("--month", action="append", default=[], **day)
     command(_export_catalog, "library", "output")

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecard.functions.sql import register_sql
-from duecard.operators.keyed import first_by_key, join_summary, latest_by_key, lookup, row_counts, union_all
+from duecard.operators.keyed import (
+    first_by_key,
+    join_summary,
+    latest_by_key,
+    lookup,
+    row_counts,
+    union_all,
+    without_repeats,
+)
 from duecard.operators.ranges import key_filters
 from duecard.plans.reports import available_copies
 from duecard.schema import TABLES
@@ -55,7 +63,8 @@ def request_context(library: Library, requests: DataFrame) -> DataFrame:
     }
     reach = key_filters(requests, *tables)
     found = lookup(requests.select("seq", *tables), **{key: rows.where(reach[key]) for key, rows in tables.items()})
-    return found.select("seq", "copy_status", "loan_copy_id", "loan_due_date", "fine_paid").distinct()
+    answers = found.select("seq", "copy_status", "loan_copy_id", "loan_due_date", "fine_paid")
+    return without_repeats(answers, requests.count())
 
 
 def checkout_accounts(spark: SparkSession, library: Library, requests: DataFrame) -> DataFrame:
